@@ -1,0 +1,49 @@
+"""Exact medians of groups that are too large to hold in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Bands per unit of log(1 + value): a band spans about a thousandth of its values' size.
+BANDS_PER_LOG_UNIT = 1024
+
+
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, copies: Column | None = None
+) -> DataFrame:
+    """Return ``keys`` and the median of the non-null ``value`` as ``name``.
+
+    Spark's ``median`` keeps all distinct values of a group in one task's memory. Here equal values
+    are counted first, a coarse histogram finds the one or two narrow bands that hold the middle
+    ranks, and only those bands are sorted. For an even count the two middle values are averaged.
+    A row counts ``copies`` times, if given. Groups with a null key or without values give no row.
+    """
+    keys = list(keys)
+    values = rows.withColumn("_value", value).where(F.col("_value").isNotNull())
+    count = F.count("*") if copies is None else F.sum(copies)
+    counts = values.groupBy(*keys, "_value").agg(count.alias("_count"))
+    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * BANDS_PER_LOG_UNIT)
+    counts = counts.withColumn("_band", F.coalesce(band, F.lit(0)))
+
+    group = Window.partitionBy(keys)
+    bands = counts.groupBy(*keys, "_band").agg(F.sum("_count").alias("_count"))
+    bands = bands.withColumns(
+        {
+            "_total": F.sum("_count").over(group),
+            "_below": F.sum("_count").over(group.orderBy("_band")) - F.col("_count"),
+        }
+    )
+    middle_bands = bands.where(_holds_middle()).drop("_count")
+
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
+    candidates = counts.join(middle_bands, [*keys, "_band"]).withColumn(
+        "_below", F.col("_below") + F.sum("_count").over(in_band) - F.col("_count")
+    )
+    return candidates.where(_holds_middle()).groupBy(keys).agg(F.avg("_value").alias(name))
+
+
+def _holds_middle() -> Column:
+    """Whether ``_count`` values that follow ``_below`` others include a middle rank of ``_total``."""
+    below, through = F.col("_below"), F.col("_below") + F.col("_count")
+    return F.col("_total").between(2 * below, 2 * through)

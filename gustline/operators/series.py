@@ -1,0 +1,331 @@
+"""Per-turbine time series that stay parallel when one turbine holds much of the data.
+
+A window partitioned by turbine is the cheapest way to work along a series, but it puts the whole
+series into one task. :class:`Series` counts rows per turbine first and takes two routes:
+
+* Ordinary turbines are shuffled once, and every step is a window over that partitioning.
+* Dense turbines, with more rows than one task should hold, are never gathered. Their statistics
+  are partial aggregates, and their ordered steps run on time slices: each slice is summarised, the
+  summaries are accumulated in order, and each slice starts from a seed row with the outcome.
+
+Both routes give the same result, so operators are written once, against the methods here.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce, wraps
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from gustline.functions.clock import date_of, hours, period_number, since_epoch
+from gustline.functions.measures import least_row
+from gustline.model import DATE, DAY_KEY, KEY, MEASURES, TIME, TURBINE
+from gustline.operators.medians import exact_median
+from gustline.sources.scratch import materialize
+
+TASK_ROWS_SETTING = "spark.gustline.series.maxRowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
+
+# With more dense turbines than this, all turbines take the dense route instead of being listed.
+MAX_LISTED_TURBINES = 1_000
+# Statistics of dense turbines are broadcast up to this many turbine-days, and shuffled beyond it.
+MAX_BROADCAST_DAYS = 500_000
+
+_SLICE = "_slice"
+_SEED = "_seed"
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How :meth:`Series.scan` accumulates one value along a series. Nulls are skipped.
+
+    ``accumulate`` is a window aggregate over ``frame``. ``summarise`` gives its outcome for a whole
+    slice without sorting, from the values and their positions.
+    """
+
+    value: Column
+    accumulate: Callable[[Column], Column]
+    summarise: Callable[[Column, Column], Column]
+    frame: Callable[[WindowSpec], WindowSpec]
+
+
+def latest(value: Column, inclusive: bool = True) -> Fold:
+    """The value met most recently; the row's own counts if ``inclusive``."""
+    frame = _up_to_row if inclusive else _before_row
+    return Fold(value, partial(F.last, ignorenulls=True), F.max_by, frame)
+
+
+def earliest(value: Column) -> Fold:
+    """The first value of the whole series, also for the rows before it."""
+    return Fold(value, partial(F.first, ignorenulls=True), F.min_by, _all_rows)
+
+
+def running_total(value: Column, inclusive: bool = True) -> Fold:
+    """The sum of the values met so far; all those at the row's own time count if ``inclusive``."""
+    frame = _up_to_time if inclusive else _before_row
+    return Fold(value, F.sum, lambda values, _positions: F.sum(values), frame)
+
+
+@dataclass(frozen=True)
+class Series:
+    """Readings, divided into those of ordinary turbines and those of dense ones."""
+
+    ordinary: DataFrame
+    dense: DataFrame | None = None
+    slice_seconds: int = 0
+    dense_days: int = 0
+
+    @classmethod
+    def of(cls, readings: "Readings") -> "Series":
+        """Measure ``readings`` and divide them. This runs a count over the key columns."""
+        if isinstance(readings, Series):
+            return readings
+        task_rows = int(readings.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        is_dense = _dense_turbines(readings, task_rows)
+        if is_dense is None:
+            return cls(readings)
+        dense = readings.where(is_dense)
+        return cls(readings.where(~is_dense), dense, *_measure_density(dense, task_rows))
+
+    @property
+    def columns(self) -> list[str]:
+        return self.ordinary.columns
+
+    def frame(self) -> DataFrame:
+        """All rows as one DataFrame."""
+        return self.ordinary if self.dense is None else self.ordinary.unionByName(self.dense)
+
+    def slice_number(self) -> Column:
+        """The time slice of a dense row. The distinct readings of a turbine's slice fit one task."""
+        return period_number(TIME, self.slice_seconds)
+
+    def route(
+        self, ordinary: Callable[[DataFrame], DataFrame], dense: Callable[[DataFrame], DataFrame]
+    ) -> "Series":
+        """Apply one step to ordinary turbines and its skew-proof equivalent to dense ones."""
+        dense_rows = None if self.dense is None else dense(self.dense)
+        return replace(self, ordinary=ordinary(self.ordinary), dense=dense_rows)
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
+        """Apply a step that treats each turbine on its own and needs no care for skew."""
+        return self.route(step, step)
+
+    def where(self, condition: Column) -> "Series":
+        return self.map(lambda rows: rows.where(condition))
+
+    def select(self, *columns: Column | str) -> "Series":
+        return self.map(lambda rows: rows.select(*columns))
+
+    def with_columns(self, columns: Mapping[str, Column]) -> "Series":
+        return self.map(lambda rows: rows.withColumns(dict(columns)))
+
+    def aggregate(self, by: Sequence[Column | str], *aggregates: Column) -> "Series":
+        """Group each turbine's rows further, reusing the partitioning of ordinary turbines."""
+        return self.map(lambda rows: rows.groupBy(TURBINE, *by).agg(*aggregates))
+
+    def settle(self) -> "Series":
+        """Store the dense rows, so that the passes still to come do not repeat earlier steps."""
+        return self.route(lambda rows: rows, partial(materialize, label="series"))
+
+    def one_per_time(self, order_by: Sequence[str]) -> "Series":
+        """Keep the least row by ``order_by`` (nulls last) of each turbine and time.
+
+        The remaining columns break ties, so the survivor never depends on the order of the input.
+        """
+        columns = self.columns
+        order = _total_order(order_by, columns)
+
+        def first_in_order(rows: DataFrame) -> DataFrame:
+            window = Window.partitionBy(TURBINE).orderBy(TIME, *map(F.asc_nulls_last, order))
+            same_time = F.lag(TIME).over(window).eqNullSafe(F.col(TIME))
+            repeats = same_time & F.lag(F.lit(True), default=False).over(window)
+            return rows.withColumn("_repeats", repeats).where(~F.col("_repeats")).select(columns)
+
+        return self.route(first_in_order, partial(least_copies, order_by=order))
+
+    def scan(
+        self, folds: Mapping[str, Fold], daily: bool = False, backward: bool = False
+    ) -> "Series":
+        """Add a column per fold, accumulated along each turbine's series in time order.
+
+        A null time counts as the earliest. ``daily`` starts afresh on every ``reading_date``, and
+        ``backward`` walks from the latest time to the earliest.
+        """
+        keys = DAY_KEY if daily else (TURBINE,)
+        direction = F.desc if backward else F.asc
+
+        def accumulated(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumns(
+                {
+                    name: fold.accumulate(F.col(name)).over(fold.frame(window))
+                    for name, fold in folds.items()
+                }
+            )
+
+        def whole(rows: DataFrame) -> DataFrame:
+            return accumulated(rows, Window.partitionBy(*keys).orderBy(direction(TIME)))
+
+        def by_slice(rows: DataFrame) -> DataFrame:
+            sliced = rows.withColumn(_SLICE, self.slice_number())
+            seeds = _seed_rows(sliced, folds, keys, backward)
+            window = Window.partitionBy(_SLICE, *keys).orderBy(F.desc(_SEED), direction(TIME))
+            seeded = sliced.unionByName(seeds, allowMissingColumns=True)
+            return accumulated(seeded, window).where(F.col(_SEED).isNull()).drop(_SLICE, _SEED)
+
+        inputs = {name: fold.value for name, fold in folds.items()}
+        return self.with_columns(inputs).route(whole, by_slice)
+
+    def with_stats(self, stats: Mapping[str, Column], daily: bool = False) -> "Series":
+        """Add aggregates of each turbine, or of each of its ``reading_date`` values, to its rows.
+
+        Rows without an id or date belong to no group and get nulls.
+        """
+        aggregates = [stat.alias(name) for name, stat in stats.items()]
+        return self._annotate(stats, daily, lambda rows, keys: rows.groupBy(keys).agg(*aggregates))
+
+    def with_median(self, name: str, value: Column, daily: bool = False) -> "Series":
+        """Like :meth:`with_stats` for an exact median, which partial aggregates cannot bound."""
+        medians = partial(exact_median, value=value, name=name)
+        return self._annotate({name: F.median(value)}, daily, medians)
+
+    def _annotate(
+        self,
+        stats: Mapping[str, Column],
+        daily: bool,
+        summarise: Callable[[DataFrame, list[str]], DataFrame],
+    ) -> "Series":
+        keys = list(DAY_KEY) if daily else [TURBINE]
+
+        def by_window(rows: DataFrame) -> DataFrame:
+            window = Window.partitionBy(keys)
+            grouped = reduce(and_, (F.col(key).isNotNull() for key in keys))
+            return rows.withColumns(
+                {name: F.when(grouped, stat.over(window)) for name, stat in stats.items()}
+            )
+
+        def by_join(rows: DataFrame) -> DataFrame:
+            summary = summarise(rows, keys)
+            if self.dense_days <= MAX_BROADCAST_DAYS:
+                summary = F.broadcast(summary)
+            return rows.join(summary, keys, "left")
+
+        return self.route(by_window, by_join)
+
+
+Readings = DataFrame | Series
+
+
+def series_operator(operator: Callable[..., Series]) -> Callable[..., Readings]:
+    """Let an operator on a :class:`Series` also take a DataFrame, and then return one.
+
+    Chaining operators on a ``Series`` measures and shuffles the readings only once.
+    """
+
+    @wraps(operator)
+    def on_readings(readings: Readings, *args, **kwargs) -> Readings:
+        result = operator(Series.of(readings), *args, **kwargs)
+        return result if isinstance(readings, Series) else result.frame()
+
+    return on_readings
+
+
+def per_turbine(operator: Callable[..., DataFrame]) -> Callable[..., Readings]:
+    """Let a DataFrame operator that treats each turbine on its own also map a :class:`Series`."""
+
+    @wraps(operator)
+    def on_readings(readings: Readings, *args, **kwargs) -> Readings:
+        if isinstance(readings, Series):
+            return readings.map(lambda rows: operator(rows, *args, **kwargs))
+        return operator(readings, *args, **kwargs)
+
+    return on_readings
+
+
+def as_frame(readings: Readings) -> DataFrame:
+    return readings.frame() if isinstance(readings, Series) else readings
+
+
+def aggregate_per_turbine(
+    readings: Readings, by: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
+    """Group by turbine and ``by``. Partial aggregation absorbs skew, so nothing is measured."""
+    series = readings if isinstance(readings, Series) else Series(readings)
+    return series.aggregate(by, *aggregates).frame()
+
+
+def least_copies(rows: DataFrame, order_by: Sequence[str] = MEASURES) -> DataFrame:
+    """:meth:`Series.one_per_time` as an aggregate: any number of copies collapses in the map tasks."""
+    kept = rows.groupBy(*KEY).agg(least_row(_total_order(order_by, rows.columns)).alias("_kept"))
+    return kept.select(*KEY, "_kept.*").select(rows.columns)
+
+
+def _total_order(order_by: Sequence[str], columns: Sequence[str]) -> list[str]:
+    return [*order_by, *(name for name in columns if name not in (*KEY, *order_by))]
+
+
+def _dense_turbines(readings: DataFrame, task_rows: int) -> Column | None:
+    """A never-null condition for the rows of dense turbines, or None if there are none."""
+    counts = readings.groupBy(TURBINE).count().where(F.col("count") > task_rows)
+    largest = counts.orderBy(F.desc("count")).limit(MAX_LISTED_TURBINES + 1)
+    ids = [row[TURBINE] for row in largest.collect()]
+    if not ids:
+        return None
+    if len(ids) > MAX_LISTED_TURBINES:
+        return F.lit(True)
+    turbine = F.col(TURBINE)
+    listed = turbine.isNotNull() & turbine.isin([value for value in ids if value is not None])
+    return listed | turbine.isNull() if None in ids else listed
+
+
+def _measure_density(dense: DataFrame, task_rows: int) -> tuple[int, int]:
+    """Return the slice width in seconds and the number of turbine-days of dense turbines.
+
+    A slice spans as many minutes as would fit a task if each were the busiest one. Where a single
+    minute is too much, slices last a second, which holds at most a million distinct times.
+    """
+    per_minute = dense.groupBy(TURBINE, date_of(), period_number(TIME, 60)).agg(
+        F.count(TIME).alias("rows")
+    )
+    per_day = per_minute.groupBy(TURBINE, DATE).agg(F.max("rows").alias("rows"))
+    busiest, days = per_day.agg(F.max("rows"), F.count("*")).first()
+    return max(1, 60 * (task_rows // max(1, busiest))), days
+
+
+def _seed_rows(
+    sliced: DataFrame, folds: Mapping[str, Fold], keys: Sequence[str], backward: bool
+) -> DataFrame:
+    """One row per slice, holding what each fold has accumulated outside of that slice."""
+    elapsed = F.coalesce(since_epoch(TIME), hours(0))
+    position = -elapsed if backward else elapsed
+    summaries = sliced.groupBy(*keys, _SLICE).agg(
+        *(
+            fold.summarise(F.col(name), F.when(F.col(name).isNotNull(), position)).alias(name)
+            for name, fold in folds.items()
+        )
+    )
+    slices = Window.partitionBy(*keys).orderBy(F.desc(_SLICE) if backward else F.asc(_SLICE))
+    seeds = {
+        name: fold.accumulate(F.col(name)).over(
+            _all_rows(slices) if fold.frame is _all_rows else _before_row(slices)
+        )
+        for name, fold in folds.items()
+    }
+    return summaries.withColumns({**seeds, _SEED: F.lit(True)})
+
+
+def _before_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _up_to_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _up_to_time(window: WindowSpec) -> WindowSpec:
+    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _all_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
