@@ -63,7 +63,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's last known values, and whether it has fallen silent."""
     arrivals, warehouse, progress = _prepare(spark, data_dir)
     status.start_latest_status(arrivals, warehouse.namespace, progress).awaitTermination()
-    return warehouse.read(status.STATUS)
+    return status.with_silence(warehouse.read(status.STATUS))
 
 
 _NEWEST = ", ".join(

@@ -8,7 +8,6 @@ from gustline.functions.clock import date_of, hours
 from gustline.functions.measures import is_valid
 from gustline.model import MEASURES, POWER, SITE, SPEED, TIME, TURBINE
 from gustline.operators.register import sited_turbines
-from gustline.session import cached
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import start_batches
 
@@ -18,13 +17,9 @@ SITE_POWER = "live_site_power"
 
 
 def start_latest_status(
-    readings: DataFrame,
-    namespace: str,
-    progress_folder: str,
-    silent_hours: int = 24,
-    interval: str | None = None,
+    readings: DataFrame, namespace: str, progress_folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each turbine's last known measures, and whether it lags the fleet by ``silent_hours``.
+    """Keep each turbine's last known measures. A late row never displaces a newer value.
 
     Each measure is the newest one that is not null, and the least of those that share a time.
     """
@@ -43,15 +38,17 @@ def start_latest_status(
     )
 
     def publish(fleet: DataFrame, _batch_id: int) -> None:
-        with cached(fleet):
-            now = fleet.agg(F.max("last_time").cast("string")).first()[0]
-            is_silent = F.lit(now).cast("timestamp_ntz") - F.col("last_time") > hours(silent_hours)
-            warehouse.overwrite(STATUS, fleet.withColumn("is_silent", is_silent))
+        warehouse.overwrite(STATUS, fleet)
 
-    # Any arrival can make any other turbine count as silent, so all of them are written.
     return start_batches(status, publish, STATUS, progress_folder, interval, "complete")
 
 
+def with_silence(status: DataFrame, silent_hours: int = 24) -> DataFrame:
+    """Add ``is_silent`` to the status table: the turbine lags the fleet by over ``silent_hours``."""
+    fleet_time = status.agg(F.max("last_time")).scalar()
+    return status.withColumn("is_silent", fleet_time - F.col("last_time") > hours(silent_hours))
+
+
 def start_reporting_sessions(
     readings: DataFrame,
     namespace: str,

@@ -15,7 +15,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for table in SCHEMAS:
             # Loaded rather than viewed: Parquet statistics ignore NaN and would mislead the planner.
             connection.execute(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(
