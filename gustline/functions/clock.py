@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gustline.model import DATE, HOUR, TIME, WEEK
 
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 86400
 
 
 def date_of(time: str = TIME) -> Column:

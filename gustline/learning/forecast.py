@@ -14,7 +14,7 @@ from gustline.learning.hours import LOAD, rated_hours
 from gustline.learning.linear import linear_score
 from gustline.learning.power_curve import PowerCurve
 from gustline.model import DATE, HOUR, PLAUSIBLE_RANGES, POWER, RATED, SITE, SPEED, TURBINE
-from gustline.operators.series import Readings
+from gustline.series import Readings
 from gustline.sources.scratch import materialize
 
 # Changes of wind speed (m/s) whose effect on the power curve the model may weigh.

@@ -21,7 +21,7 @@ from gustline.model import (
 )
 from gustline.operators.cleaning import FILL_SOURCE_COLUMNS, impute_missing
 from gustline.operators.register import with_tidy_models
-from gustline.operators.series import Series, series_operator
+from gustline.series import Series, series_operator
 from gustline.sources.scratch import materialize
 
 # Evidence, in m/s or MW, that a learned factor is 1; it steadies turbines with little history.

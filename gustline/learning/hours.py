@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import date_of, hour_of
 from gustline.model import DATE, HOUR, MODEL, POWER, RATED, SITE, SPEED, TURBINE
 from gustline.operators.register import rated_turbines, with_tidy_models
-from gustline.operators.series import Readings, aggregate_per_turbine
+from gustline.series import Readings, aggregate_per_turbine
 from gustline.sources.scratch import materialize
 
 LOAD = "load"

@@ -13,7 +13,7 @@ from gustline.functions.measures import unit_vector
 from gustline.learning.power_curve import EXPECTED_LOAD, PowerCurve
 from gustline.model import CAP_SIGMAS, DIRECTION, KEY, MEASURES, MODEL, POWER, RATED, SPEED, TURBINE
 from gustline.operators.register import rated_turbines, with_tidy_models
-from gustline.operators.series import Readings, as_frame
+from gustline.series import Readings, as_frame
 from gustline.sources.scratch import materialize
 
 # The features, each with the resolution below which a difference means nothing. The load expected

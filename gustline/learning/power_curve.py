@@ -11,7 +11,7 @@ from gustline.functions.measures import clamp, constant_array
 from gustline.learning.holdout import HOLDOUT_DAYS, holdout_start
 from gustline.model import DATE, KEY, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SPEED, TURBINE
 from gustline.operators.register import rated_turbines, with_tidy_models
-from gustline.operators.series import Readings, as_frame
+from gustline.series import Readings, as_frame
 from gustline.sources.scratch import materialize
 
 EXPECTED_LOAD = "expected_load"

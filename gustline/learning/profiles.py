@@ -11,8 +11,8 @@ from gustline.functions.clock import date_of
 from gustline.functions.measures import constant_array
 from gustline.model import DAY_KEY, EPSILON, HOUR, POWER, RATED, TURBINE
 from gustline.operators.register import rated_turbines
-from gustline.operators.series import Readings, aggregate_per_turbine
 from gustline.operators.summaries import hourly_means
+from gustline.series import Readings, aggregate_per_turbine
 from gustline.sources.scratch import materialize
 
 HOURS = 24

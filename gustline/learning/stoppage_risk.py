@@ -11,7 +11,7 @@ from gustline.learning.hours import LOAD, rated_hours
 from gustline.learning.linear import linear_score
 from gustline.learning.power_curve import EXPECTED_LOAD, PowerCurve
 from gustline.model import DATE, DAY_KEY, HOUR, POWER, TURBINE
-from gustline.operators.series import Readings
+from gustline.series import Readings
 from gustline.sources.scratch import materialize
 
 STOPPED_HOURS = 6

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.model import SPEED, TURBINE
-from gustline.operators.series import Readings, Series
+from gustline.series import Readings, Series
 
 # Speeds are pooled by their log-distance from the turbine's top speed, in bins 1/4096 of that
 # distance wide. Doubles allow under 200,000 such bins, and the fit moves by less than 1e-5.

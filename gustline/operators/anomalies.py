@@ -9,7 +9,7 @@ from gustline.functions.clock import date_of, hour_of, minutes
 from gustline.functions.measures import rounded
 from gustline.model import ANOMALY_THRESHOLD, DATE, HOUR, KEY, POWER, SITE, SPEED, TIME, TURBINE
 from gustline.operators.register import sited_turbines
-from gustline.operators.series import Readings, Series, latest, per_turbine, series_operator
+from gustline.series import Readings, Series, latest, per_turbine, series_operator
 
 Z_SCORE = "z_score"
 SCORE_PLACES = 4
@@ -29,9 +29,12 @@ def daily_scores(readings: Series) -> Series:
     the day's powers do not differ or the reading has none.
     """
     stats = {"daily_mean": F.avg(POWER), "daily_std": F.stddev_samp(POWER)}
-    days = readings.with_columns({DATE: date_of()}).with_stats(stats, daily=True)
-    score = F.try_divide(F.col(POWER) - F.col("daily_mean"), F.col("daily_std"))
-    return days.with_columns({Z_SCORE: F.coalesce(rounded(score, SCORE_PLACES), F.lit(0.0))})
+    extremes = {"_least": F.min(POWER), "_greatest": F.max(POWER)}
+    days = readings.with_columns({DATE: date_of()}).with_stats(stats | extremes, daily=True)
+    # Merging partial aggregates can leave equal powers with a deviation of 1e-16 instead of 0.
+    spread = F.when(F.col("_least") < F.col("_greatest"), F.col("daily_std"))
+    score = rounded(F.try_divide(F.col(POWER) - F.col("daily_mean"), spread), SCORE_PLACES)
+    return days.map(lambda rows: rows.withColumn(Z_SCORE, F.zeroifnull(score)).drop(*extremes))
 
 
 @series_operator
@@ -80,7 +83,7 @@ def anomaly_episodes(
 
     A normal reading ends an episode, and so does a pause longer than ``max_step_minutes``.
     """
-    scored = daily_scores(readings).select(*KEY, Z_SCORE).settle()
+    scored = daily_scores(readings).select(*KEY, Z_SCORE)
     flagged, time = is_anomaly(threshold), F.col(TIME)
     neighbours = {
         "_last_reading": latest(time, inclusive=False),

@@ -12,7 +12,7 @@ from gustline.functions.clock import date_of, hours
 from gustline.functions.measures import rounded
 from gustline.model import ANOMALY_THRESHOLD, CAP_SIGMAS, DATE, EPSILON, KEY, POWER, TIME, TURBINE
 from gustline.operators.anomalies import SCORE_PLACES, Z_SCORE, is_anomaly
-from gustline.operators.series import Fold, Series, running_total, series_operator
+from gustline.series import Fold, Series, running_total, series_operator
 from gustline.sources.scratch import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
@@ -76,12 +76,11 @@ def robust_anomalies(readings: Series, threshold: float = 3.5, min_values: int =
 
     Unlike a standard deviation, that yardstick does not grow with the spikes it should find.
     """
-    powers = _powers(readings).with_columns({DATE: date_of()}).settle()
+    powers = _powers(readings).with_columns({DATE: date_of()})
     offset = F.col(POWER) - F.col("daily_median")
     days = (
         powers.with_stats({"value_count": F.count("*")}, daily=True)
         .with_median("daily_median", F.col(POWER), daily=True)
-        .settle()
         .with_median("daily_mad", F.abs(offset), daily=True)
         .where((F.col("value_count") >= min_values) & (F.col("daily_mad") >= EPSILON))
     )
@@ -111,11 +110,11 @@ def smoothed_power(readings: Series, weight: float = 0.2) -> Series:
         return powers.groupBy(TURBINE).applyInPandas(smooth, schema)
 
     def by_slice(powers: DataFrame) -> DataFrame:
-        sliced = powers.withColumn("slice", readings.slice_number())
+        sliced = powers.withColumn("slice", readings.density.slice_number())
         started = sliced.join(_starting_levels(sliced, weight), [TURBINE, "slice"])
         return started.groupBy(TURBINE, "slice").applyInPandas(smooth, schema)
 
-    levels = _powers(readings).route(whole, by_slice)
+    levels = _powers(readings).settle().route(whole, by_slice)
     return levels.with_columns({"smoothed_mw": rounded("smoothed_mw", 6)})
 
 

@@ -19,7 +19,7 @@ from gustline.model import (
     SPEED,
     TURBINE,
 )
-from gustline.operators.series import (
+from gustline.series import (
     Readings,
     Series,
     earliest,

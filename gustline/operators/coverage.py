@@ -22,7 +22,7 @@ from gustline.model import (
 )
 from gustline.operators.anomalies import daily_scores, is_anomaly
 from gustline.operators.cleaning import clean
-from gustline.operators.series import Series
+from gustline.series import Series
 
 
 def unseen_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:

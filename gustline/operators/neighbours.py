@@ -16,8 +16,8 @@ from gustline.functions.clock import SECONDS_PER_HOUR, period_number
 from gustline.model import HOUR, POWER, SITE, SPEED, TURBINE
 from gustline.operators.components import connected_components
 from gustline.operators.register import sited_turbines
-from gustline.operators.series import Readings, aggregate_per_turbine
 from gustline.operators.summaries import hourly_means
+from gustline.series import Readings, aggregate_per_turbine
 from gustline.sources.scratch import materialize
 
 BLOCK_TURBINES = 256

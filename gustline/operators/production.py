@@ -23,10 +23,9 @@ from gustline.model import (
     TURBINE,
     WEEK,
 )
-from gustline.operators.medians import exact_median
 from gustline.operators.register import rated_turbines, sited_turbines
-from gustline.operators.series import Readings, aggregate_per_turbine, as_frame, per_turbine
 from gustline.operators.summaries import hourly_means
+from gustline.series import Readings, aggregate_per_turbine, as_frame, exact_median, per_turbine
 from gustline.sources.scratch import materialize
 
 LOAD = "load_factor"

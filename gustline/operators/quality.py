@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, NullType
 
 from gustline.functions.clock import utc_now
 from gustline.model import CSV_TIME, KEY, READING_COLUMNS, TIME
-from gustline.operators.series import per_turbine
+from gustline.series import per_turbine
 from gustline.sources.rules import Rule, RuleError, usable_rules
 
 FAILED_RULES = "failed_rules"

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from gustline.functions.clock import date_of, hour_of
 from gustline.functions.measures import rounded
 from gustline.model import DAY_KEY, POWER, READINGS_PER_DAY, TURBINE
-from gustline.operators.series import per_turbine
+from gustline.series import per_turbine
 
 RECORD_COUNT = "record_count"
 

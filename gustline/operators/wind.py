@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import date_of
 from gustline.functions.measures import bearing, rounded, unit_vector
 from gustline.model import DIRECTION, EPSILON, MODEL, POWER, SITE, SPEED, TURBINE
-from gustline.operators.medians import exact_median
 from gustline.operators.register import sited_turbines, with_tidy_models
-from gustline.operators.series import Readings, aggregate_per_turbine, as_frame
+from gustline.series import Readings, aggregate_per_turbine, as_frame, exact_median
 from gustline.sources.scratch import materialize
 
 SECTORS = 16

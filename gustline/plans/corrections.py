@@ -8,10 +8,10 @@ from gustline.functions.measures import is_valid
 from gustline.model import DATE, DAY_KEY, INGESTED_AT, KEY, MEASURES, TURBINE
 from gustline.operators.cleaning import clean, latest_copies
 from gustline.operators.coverage import unseen_rows
-from gustline.operators.series import Series
 from gustline.operators.summaries import RECORD_COUNT, daily_summary
 from gustline.plans import tables
 from gustline.plans.tables import Report, report
+from gustline.series import Series
 from gustline.sources.scratch import materialize
 from gustline.sources.warehouse import Warehouse, clustered_by_day, distinct_days
 

@@ -23,11 +23,11 @@ from gustline.model import (
 from gustline.operators.anomalies import anomaly_summary, detect_anomalies
 from gustline.operators.cleaning import clean
 from gustline.operators.quality import check_rules, quarantined_rows, valid_rows
-from gustline.operators.series import Series
 from gustline.operators.summaries import daily_summary, overall_summary
 from gustline.plans import tables
 from gustline.plans.definitions import TableDefinition, refresh
 from gustline.plans.tables import Report, report
+from gustline.series import Series
 from gustline.session import scoped_settings
 from gustline.sources.csv_files import stream_csv, with_lineage
 from gustline.sources.rules import Rule

@@ -9,8 +9,8 @@ from gustline.functions.clock import date_of
 from gustline.functions.measures import is_valid
 from gustline.model import KEY, MEASURES
 from gustline.operators.cleaning import clean, deduplicate
-from gustline.operators.series import Series
 from gustline.plans import tables
+from gustline.series import Series
 from gustline.sources.dataset import SCHEMAS, Dataset
 from gustline.sources.landing import LANDED_AT, land_files
 from gustline.sources.scratch import scratch_folder

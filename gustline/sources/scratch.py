@@ -3,12 +3,16 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A few tens of megabytes for the narrow tables of statistics that are looked up.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new, empty folder in shared storage. It is removed when the application ends."""
@@ -29,6 +33,16 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, and have it broadcast if its counted rows allow that.
+
+    The other side then stays where it is, however skewed. A larger table is joined by shuffle.
+    """
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), "lookup")
+    return F.broadcast(stored) if written.get["rows"] <= MAX_BROADCAST_ROWS else stored
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

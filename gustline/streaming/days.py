@@ -15,8 +15,8 @@ from gustline.functions.measures import is_valid
 from gustline.model import ANOMALY_THRESHOLD, DATE, DAY_KEY, KEY, MEASURES, POWER, READINGS_PER_DAY
 from gustline.operators.anomalies import Z_SCORE, daily_scores, is_anomaly
 from gustline.operators.cleaning import deduplicate
-from gustline.operators.series import Series
 from gustline.operators.summaries import RECORD_COUNT, daily_summary
+from gustline.series import Series
 from gustline.sources.warehouse import BATCH, Warehouse, clustered_by_day, distinct_days
 from gustline.streaming.runner import start_batches
 

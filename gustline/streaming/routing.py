@@ -14,7 +14,7 @@ from gustline.functions.measures import is_valid
 from gustline.model import DATE, INGESTED_AT, KEY, MEASURES, POWER, SOURCE_FILE
 from gustline.operators.coverage import unseen_rows
 from gustline.operators.quality import FAILED_RULES, check_rules, quarantined_rows, valid_rows
-from gustline.operators.series import least_copies
+from gustline.series import least_copies
 from gustline.session import run_together
 from gustline.sources.rules import Rule
 from gustline.sources.warehouse import BATCH, Warehouse, clustered_by_day, distinct_days

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from gustline.operators.series import TASK_ROWS_SETTING
 from gustline.queries.inputs import new_warehouse
+from gustline.series import TASK_ROWS_SETTING
 from gustline.session import build_session, scoped_settings
 from tests.odd_fleet import write_odd_fleet
 
