@@ -11,7 +11,6 @@ from gustline.model import DATE, HOUR, TIME, WEEK
 
 SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 86400
 
 
 def date_of(time: str = TIME) -> Column:
@@ -21,7 +20,7 @@ def date_of(time: str = TIME) -> Column:
 
 def hour_of(time: str = TIME) -> Column:
     """The start of the clock hour that holds a time."""
-    return at_hour(F.col(time).cast("date"), F.hour(time)).alias(HOUR)
+    return (epoch() + hours(period_number(time, SECONDS_PER_HOUR))).alias(HOUR)
 
 
 def week_of(time: str = TIME) -> Column:
@@ -45,14 +44,17 @@ def minutes(count: int) -> Column:
     return F.expr("INTERVAL 1 MINUTE") * count
 
 
-def since_epoch(time: str) -> Column:
-    """The interval from the start of 1970 to a time."""
-    return F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def epoch() -> Column:
+    """The start of 1970."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def period_number(time: str, seconds: int) -> Column:
-    """Number the consecutive periods of ``seconds`` since 1970; later times never get less."""
-    return F.floor(since_epoch(time).cast("long") / seconds)
+    """Number the consecutive periods of ``seconds`` since the start of 1970."""
+    instant = F.col(time)
+    # ``unix_timestamp`` drops fractions towards zero, which before 1970 would be upwards.
+    lowered = F.when(instant < epoch(), instant - F.expr("INTERVAL 0.999999 SECOND"))
+    return F.floor(F.unix_timestamp(lowered.otherwise(instant)) / seconds)
 
 
 def utc_now() -> Column:

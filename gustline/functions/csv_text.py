@@ -1,17 +1,24 @@
-"""Expressions that take CSV text apart, for checks that need what Spark's CSV reader discards:
-line numbers, header names, and the difference between an empty field and an unparsable one.
+"""Expressions that take CSV text apart and parse its fields.
+
+Checks use them for what Spark's CSV reader discards: line numbers, header names, and the difference
+between an empty field and an unparsable one.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
 
 # A comma and the field after it. Possessive repeats keep matching linear on very long lines.
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 _ENCLOSED = r'(?s)\A"(.*)"\z'
 
-_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_INTEGER = r"\A[+-]?\d+\z"
-_NUMBER = r"(?i)\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|inf|infinity) *\z"
+# The forms that loggers write. Casts alone accept more: a date without a time, "1.0" as an id, or
+# the "0f" of a hexadecimal fault dump as the number 0.
+_FORMS = {
+    TimestampNTZType(): r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
+    LongType(): r"\A[+-]?\d+\z",
+    DoubleType(): r"(?i)\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|inf|infinity) *\z",
+}
 
 
 def lines_of(text: Column) -> Column:
@@ -41,16 +48,10 @@ def header_names(header: Column) -> Column:
     return F.transform(F.split(header, ","), lambda name: F.lower(F.btrim(name, F.lit(' "'))))
 
 
-def parse_time(field: Column) -> Column:
-    """A real time in the form ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(field.rlike(_TIME), field.try_cast("timestamp_ntz"))
-
-
-def parse_integer(field: Column) -> Column:
-    """A 64-bit integer, else null."""
-    return F.when(field.rlike(_INTEGER), field.try_cast("long"))
-
+def parse_as(field: Column, kind: DataType) -> Column:
+    """The value of a field, or null if it is not one of that type.
 
-def parse_number(field: Column) -> Column:
-    """A floating-point number, NaN included, else null."""
-    return F.when(field.rlike(_NUMBER), field.try_cast("double"))
+    Times must be real and in the form ``yyyy-MM-dd HH:mm:ss``. NaN is a number.
+    """
+    value = field.try_cast(kind)
+    return F.when(field.rlike(_FORMS[kind]), value) if kind in _FORMS else value

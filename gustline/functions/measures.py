@@ -79,5 +79,6 @@ def turn_between(start: Column, end: Column) -> Column:
 
 
 def constant_array(values: Iterable[float]) -> Column:
-    """An array of doubles as one literal; ``lit`` would make a JVM call for every element."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    """An array of doubles as one constant; ``lit`` would make an expression of every element."""
+    listed = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(listed), ",").cast("array<double>")

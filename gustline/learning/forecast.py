@@ -12,10 +12,10 @@ from gustline.functions.measures import clamp, is_stopped
 from gustline.learning.holdout import HOLDOUT_DAYS, holdout_start
 from gustline.learning.hours import LOAD, rated_hours
 from gustline.learning.linear import linear_score
-from gustline.learning.power_curve import PowerCurve
-from gustline.model import DATE, HOUR, PLAUSIBLE_RANGES, POWER, RATED, SITE, SPEED, TURBINE
+from gustline.learning.power_curve import PowerCurve, speed_bin
+from gustline.model import DATE, HOUR, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SITE, SPEED, TURBINE
 from gustline.series import Readings
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import lookup_table, materialize
 
 # Changes of wind speed (m/s) whose effect on the power curve the model may weigh.
 WIND_CHANGES = (-3.0, -1.5, -0.5, 0.5, 1.5, 3.0)
@@ -25,7 +25,7 @@ RIDGE = 1e-3
 def forecast_next_hour(
     readings: Readings, register: DataFrame, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
-    """Forecast the hours of the latest days, each from the hour before, after learning from the rest.
+    """Forecast each hour of the latest days from the hour before, after learning from the rest.
 
     A ridge regression predicts the change in load, so with nothing to learn from it repeats the
     last hour. It gains on that because a turbine's own gusts pass while its site's weather stays,
@@ -65,32 +65,35 @@ def _cases(hourly: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(TURBINE).orderBy(HOUR)
     next_hour = F.col(HOUR) + hours(1)
     lately = in_order.rowsBetween(-5, Window.currentRow)
-    known = hourly.join(sites, [SITE, HOUR], "left").withColumns(
+    is_followed = F.lead(HOUR).over(in_order) == next_hour
+    known = hourly.join(lookup_table(sites), [SITE, HOUR], "left").withColumns(
         {
-            "actual_power": F.when(F.lead(HOUR).over(in_order) == next_hour, F.lead(POWER).over(in_order)),
+            "actual_power": F.when(is_followed, F.lead(POWER).over(in_order)),
             "usual_gap": F.avg(F.col(LOAD) - F.col("site_load")).over(lately),
+            "own_wind": speed_bin(F.col(SPEED)),
+            "site_wind": speed_bin(F.coalesce("site_speed", SPEED)),
+            "broken_down": F.coalesce(is_stopped(), F.lit(False)),
         }
     )
     cases = known.dropna(subset=[POWER, "actual_power"]).withColumn(HOUR, next_hour)
-    return cases.withColumn(DATE, date_of(HOUR))
+    return cases.withColumn(DATE, date_of(HOUR)).drop(SITE, MODEL, SPEED, "site_speed")
 
 
 def _features(curve: PowerCurve) -> dict[str, Column]:
-    load, wind = F.col(LOAD), F.coalesce("site_speed", SPEED)
-    slope = curve.fleet_load(wind + 1.5) - curve.fleet_load(wind - 1.5)
+    load, wind, broken_down = F.col(LOAD), F.col("site_wind"), F.col("broken_down")
+    slope = curve.fleet_load(wind, 1.5) - curve.fleet_load(wind, -1.5)
     time_of_day = F.hour(HOUR) * (math.tau / 24)
     while_running = {
         "level": load,
         "excess": F.greatest(load - 1, F.lit(0.0)),
         "gap_to_site": F.col("site_load") - load,
         "lasting_gap": F.col("usual_gap"),
-        "gap_to_own_wind": curve.fleet_load(F.col(SPEED)) - load,
+        "gap_to_own_wind": curve.fleet_load(F.col("own_wind")) - load,
         "gap_to_site_wind": curve.fleet_load(wind) - load,
         "daily_sine": slope * F.sin(time_of_day),
         "daily_cosine": slope * F.cos(time_of_day),
     }
     for number, change in enumerate(WIND_CHANGES):
-        while_running[f"effect_{number}"] = curve.fleet_load(wind + change) - curve.fleet_load(wind)
-    broken_down = F.coalesce(is_stopped(), F.lit(False))
+        while_running[f"effect_{number}"] = curve.fleet_load(wind, change) - curve.fleet_load(wind)
     features = {name: F.when(~broken_down, value) for name, value in while_running.items()}
     return features | {"restart": F.when(broken_down, curve.fleet_load(wind))}

@@ -1,4 +1,4 @@
-"""Filling gaps from the neighbours and the remaining sensors, so that long ones keep their shape."""
+"""Filling gaps from neighbours and the remaining sensors, so that long ones keep their shape."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from gustline.model import (
 from gustline.operators.cleaning import FILL_SOURCE_COLUMNS, impute_missing
 from gustline.operators.register import with_tidy_models
 from gustline.series import Series, series_operator
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import lookup_table, materialize
 
 # Evidence, in m/s or MW, that a learned factor is 1; it steadies turbines with little history.
 PRIOR = 5.0
@@ -52,7 +52,7 @@ def fill_from_neighbours(readings: Series, register: DataFrame) -> Series:
         is_better = (F.col(source) != "measured") & estimate["value"].isNotNull()
         filled[measure] = F.when(is_better, estimate["value"]).otherwise(F.col(measure))
         filled[source] = F.when(is_better, estimate["source"]).otherwise(F.col(source))
-    joined = carried.map(lambda part: part.join(estimates, [TURBINE, HOUR], "left"))
+    joined = carried.join(estimates, by=[HOUR], how="left")
     return joined.with_columns(filled).select(*KEY, *MEASURES, *FILL_SOURCE_COLUMNS.values())
 
 
@@ -75,7 +75,8 @@ def _hourly_estimates(hourly: DataFrame) -> DataFrame:
     rated_guess = F.coalesce(RATED, F.max(POWER).over(Window.partitionBy(TURBINE)))
     compared = _with_neighbours(curve.with_expected_load(hourly)).withColumn(RATED, rated_guess)
 
-    turn_east, turn_north = map(_turbine_total, unit_vector(F.col(DIRECTION) - F.col("near_direction")))
+    turn = F.col(DIRECTION) - F.col("near_direction")
+    turn_east, turn_north = map(_turbine_total, unit_vector(turn))
     vane_offset = bearing(turn_east, turn_north + 1)
     speed = _first_known(
         same_hour=F.col(SPEED),
@@ -86,7 +87,8 @@ def _hourly_estimates(hourly: DataFrame) -> DataFrame:
         same_hour=F.col(DIRECTION), neighbours=(F.col("near_direction") + vane_offset) % 360
     )
     full_power = F.col(RATED) * F.coalesce("near_performance", F.lit(1.0))
-    gain = _turbine_factor(F.when(F.col(POWER) > 0, F.col(POWER)), F.col(EXPECTED_LOAD) * full_power)
+    produced = F.when(F.col(POWER) > 0, F.col(POWER))
+    gain = _turbine_factor(produced, F.col(EXPECTED_LOAD) * full_power)
     winds = compared.select(
         TURBINE,
         HOUR,
@@ -125,12 +127,14 @@ def _with_neighbours(hourly: DataFrame) -> DataFrame:
         "delivered": F.when(producing, F.least(F.col(POWER), expected * 1.5)),
         "expected": F.when(producing, expected),
     }
-    sites = hourly.groupBy(SITE, HOUR).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    totals = (F.sum(term).alias(name) for name, term in terms.items())
+    sites = lookup_table(hourly.groupBy(SITE, HOUR).agg(*totals))
     others = {name: F.col(name) - F.zeroifnull(term) for name, term in terms.items()}
+    direction = F.when(others["directions"] > 0, bearing(others["east"], others["north"]))
     return hourly.join(sites, [SITE, HOUR], "left").select(
         *hourly.columns,
         F.try_divide(others["speed"], others["speeds"]).alias("near_speed"),
-        F.when(others["directions"] > 0, bearing(others["east"], others["north"])).alias("near_direction"),
+        direction.alias("near_direction"),
         ((others["delivered"] + PRIOR) / (others["expected"] + PRIOR)).alias("near_performance"),
     )
 

@@ -1,7 +1,7 @@
 """Readings that are odd only in combination, such as full power in a light breeze."""
 
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 from operator import add
 
 import numpy as np
@@ -13,17 +13,18 @@ from gustline.functions.measures import unit_vector
 from gustline.learning.power_curve import EXPECTED_LOAD, PowerCurve
 from gustline.model import CAP_SIGMAS, DIRECTION, KEY, MEASURES, MODEL, POWER, RATED, SPEED, TURBINE
 from gustline.operators.register import rated_turbines, with_tidy_models
-from gustline.series import Readings, as_frame
-from gustline.sources.scratch import materialize
+from gustline.series import Series, series_operator
+from gustline.sources.scratch import lookup_table
 
 # The features, each with the resolution below which a difference means nothing. The load expected
 # from the speed is one of them, which turns the bent power curve into a straight relation.
 RESOLUTIONS = {SPEED: 0.1, "east": 0.02, "north": 0.02, EXPECTED_LOAD: 0.01, POWER: 0.05}
 
 
+@series_operator
 def joint_anomaly_scores(
-    readings: Readings, register: DataFrame, threshold: float = 5.0, min_readings: int = 24
-) -> DataFrame:
+    readings: Series, register: DataFrame, threshold: float = 5.0, min_readings: int = 24
+) -> Series:
     """Score each complete reading by its Mahalanobis distance from its turbine's usual readings.
 
     ``joint_score`` is that distance. ``single_score`` is the largest z-score of any feature taken
@@ -31,39 +32,23 @@ def joint_anomaly_scores(
     gives away. Turbines with fewer than ``min_readings`` complete readings give no rows.
     """
     turbines = with_tidy_models(register).select(TURBINE, MODEL, RATED)
-    complete = as_frame(readings).select(*KEY, *MEASURES).dropna()
-    points = materialize(complete.join(turbines, TURBINE, "left"), "points")
+    complete = readings.map(lambda rows: rows.select(*KEY, *MEASURES).dropna())
+    points = complete.join(turbines, how="left").store()
+    curve = PowerCurve.fit(rated_turbines(points.frame()))
     east, north = unit_vector(F.col(DIRECTION))
-    points = PowerCurve.fit(rated_turbines(points)).with_expected_load(points)
-    points = points.withColumns({"east": east, "north": north})
+    points = points.map(curve.with_expected_load).with_columns({"east": east, "north": north})
 
-    features = list(RESOLUTIONS)
-    pairs = combinations_with_replacement(features, 2)
-    models = points.groupBy(TURBINE).agg(
-        F.count("*").alias("readings"),
-        F.array(*map(F.avg, features)).alias("means"),
-        F.array(*(F.avg(F.col(a) * F.col(b)) for a, b in pairs)).alias("products"),
-    )
-    models = models.where(F.col("readings") >= min_readings)
-    models = models.select(TURBINE, "means", _whitening("means", "products").alias("model"))
-
-    offsets = [F.col(name) - F.col("means")[at] for at, name in enumerate(features)]
-    weights = (F.col("model.weights")[at] for at in range(len(features) ** 2))
-    whitened = [
-        reduce(add, (next(weights) * offset for offset in offsets[: row + 1]))
-        for row in range(len(features))
-    ]
-    joint = F.sqrt(reduce(add, (F.pow(part, 2) for part in whitened)))
-    single = F.greatest(*(F.abs(offset) / F.col("model.scales")[at] for at, offset in enumerate(offsets)))
-    scores = points.join(models, TURBINE).select(
-        *KEY, *MEASURES, joint.alias("joint_score"), single.alias("single_score")
-    )
+    models = lookup_table(_usual_readings(points.frame(), min_readings))
+    scores = points.join(models).select(*KEY, *MEASURES, *_scores())
     is_hidden = (F.col("joint_score") > threshold) & (F.col("single_score") <= CAP_SIGMAS)
-    return scores.withColumn("is_joint_anomaly", is_hidden)
+    return scores.with_columns({"is_joint_anomaly": is_hidden})
+
 
+def _usual_readings(points: DataFrame, min_readings: int) -> DataFrame:
+    """Per turbine, the ``means`` and ``scales`` of the features, and ``weights`` that whiten them.
 
-def _whitening(means: str, products: str) -> Column:
-    """Each feature's scale, and the lower triangle of the covariance's inverse Cholesky factor."""
+    The weights are the lower triangle, row by row, of the covariance's inverse Cholesky factor.
+    """
     floor = np.diag(np.square(list(RESOLUTIONS.values())))
     upper, lower = np.triu_indices_from(floor), np.tril_indices_from(floor)
 
@@ -77,4 +62,23 @@ def _whitening(means: str, products: str) -> Column:
         scales = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
         return pd.DataFrame({"scales": list(scales), "weights": list(weights)})
 
-    return whiten(means, products)
+    pairs = combinations_with_replacement(RESOLUTIONS, 2)
+    moments = points.groupBy(TURBINE).agg(
+        F.count("*").alias("readings"),
+        F.array(*map(F.avg, RESOLUTIONS)).alias("means"),
+        F.array(*(F.avg(F.col(a) * F.col(b)) for a, b in pairs)).alias("products"),
+    )
+    known = moments.where(F.col("readings") >= min_readings)
+    return known.withColumn("fit", whiten("means", "products")).select(TURBINE, "means", "fit.*")
+
+
+def _scores() -> list[Column]:
+    offsets = [F.col(name) - F.col("means")[at] for at, name in enumerate(RESOLUTIONS)]
+    weights = (F.col("weights")[at] for at in count())
+    whitened = [
+        reduce(add, (next(weights) * offset for offset in offsets[: row + 1]))
+        for row in range(len(offsets))
+    ]
+    joint = F.sqrt(reduce(add, (F.pow(part, 2) for part in whitened)))
+    single = F.greatest(*(F.abs(offset) / F.col("scales")[at] for at, offset in enumerate(offsets)))
+    return [joint.alias("joint_score"), single.alias("single_score")]

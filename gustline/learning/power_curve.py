@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import date_of
 from gustline.functions.measures import clamp, constant_array
 from gustline.learning.holdout import HOLDOUT_DAYS, holdout_start
-from gustline.model import DATE, KEY, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SPEED, TURBINE
+from gustline.model import DATE, KEY, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SPEED
 from gustline.operators.register import rated_turbines, with_tidy_models
-from gustline.series import Readings, as_frame
-from gustline.sources.scratch import materialize
+from gustline.series import Readings, Series
+from gustline.sources.scratch import lookup_table, materialize
 
 EXPECTED_LOAD = "expected_load"
 
@@ -37,11 +37,11 @@ class PowerCurve:
 
     @classmethod
     def fit(cls, points: DataFrame) -> "PowerCurve":
-        """Learn from rows with ``wind_speed``, ``power_output``, ``model_name`` and ``rated_mw``."""
+        """Learn from rows with a speed, a power, ``model_name`` and ``rated_mw``."""
         load = F.rint(clamp(F.try_divide(POWER, RATED), 0.0, MAX_LOAD) * 1000) / 1000
-        cells = points.groupBy(MODEL, _bin(F.col(SPEED)).alias("bin"), load.alias("load")).count()
-        levels = cells.dropna(subset=["bin", "load"]).groupingSets([[MODEL, "bin"], ["bin"]], MODEL, "bin")
-        curves = levels.agg(
+        cells = points.groupBy(MODEL, speed_bin(F.col(SPEED)).alias("bin"), load.alias("load"))
+        cells = cells.count().dropna(subset=["bin", "load"])
+        curves = cells.groupingSets([[MODEL, "bin"], ["bin"]], MODEL, "bin").agg(
             (F.grouping(MODEL) == 1).alias("is_fleet"),
             F.percentile("load", 0.5, F.col("count")).alias("median_load"),
             F.sum("count").alias("readings"),
@@ -50,17 +50,19 @@ class PowerCurve:
 
         seen = sorted(curves.where("is_fleet").select("bin", "median_load").collect()) or [(0, 0.0)]
         trusted = curves.where(F.col(MODEL).isNotNull() & (F.col("readings") >= MIN_BIN_READINGS))
-        return cls(trusted.select(MODEL, "bin", "median_load"), np.interp(range(BINS), *zip(*seen)))
+        by_model = lookup_table(trusted.select(MODEL, "bin", "median_load"))
+        return cls(by_model, np.interp(range(BINS), *zip(*seen)))
 
     def with_expected_load(self, rows: DataFrame) -> DataFrame:
-        """Add ``expected_load`` to rows with ``wind_speed`` and ``model_name``; null without speed."""
-        binned = rows.withColumn("bin", _bin(F.col(SPEED))).join(self.by_model, [MODEL, "bin"], "left")
-        expected = F.coalesce("median_load", self.fleet_load(F.col(SPEED)))
-        return binned.select(*rows.columns, expected.alias(EXPECTED_LOAD))
+        """Add ``expected_load`` to rows with a speed and ``model_name``; null without speed."""
+        binned = rows.withColumn("bin", speed_bin(F.col(SPEED)))
+        expected = F.coalesce("median_load", self.fleet_load(F.col("bin"))).alias(EXPECTED_LOAD)
+        return binned.join(self.by_model, [MODEL, "bin"], "left").select(*rows.columns, expected)
 
-    def fleet_load(self, speed: Column) -> Column:
-        """The load of a typical turbine at a speed."""
-        return F.get(constant_array(self.fleet), _bin(speed))
+    def fleet_load(self, bin_number: Column, change: float = 0.0) -> Column:
+        """The load of a typical turbine in a :func:`speed_bin`, or ``change`` m/s above it."""
+        shifted = np.interp(np.arange(BINS) + change / BIN_WIDTH, range(BINS), self.fleet)
+        return F.get(constant_array(shifted), bin_number)
 
     def speed_at(self, load: Column) -> Column:
         """The speed behind a load on the rising part of the curve; null where the curve is flat."""
@@ -70,19 +72,20 @@ class PowerCurve:
         return F.when(on_slope, F.get(constant_array(speeds), F.floor(load * 100).cast("int")))
 
 
+def speed_bin(speed: Column) -> Column:
+    """The number of the curve's bin that holds a wind speed."""
+    return clamp(F.floor(speed / BIN_WIDTH), 0, BINS - 1).cast("int")
+
+
 def score_recent_power(
     readings: Readings, register: DataFrame, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
-    """Learn the curves from earlier readings, and give the latest days' their ``expected_power``."""
+    """Give the readings of the latest days the ``expected_power`` learned from all earlier ones."""
     turbines = with_tidy_models(rated_turbines(register))
-    points = as_frame(readings).dropna(subset=[SPEED, POWER]).join(turbines, TURBINE)
+    points = Series.of(readings).join(turbines).frame().dropna(subset=[SPEED, POWER])
     points = materialize(points.select(*KEY, SPEED, POWER, MODEL, RATED, date_of()), "points")
     is_recent = F.col(DATE) >= holdout_start(points, holdout_days)
 
     scored = PowerCurve.fit(points.where(~is_recent)).with_expected_load(points.where(is_recent))
     expected = clamp(F.col(EXPECTED_LOAD) * F.col(RATED), *PLAUSIBLE_RANGES[POWER])
     return scored.select(*KEY, SPEED, POWER, expected.alias("expected_power"))
-
-
-def _bin(speed: Column) -> Column:
-    return clamp(F.floor(speed / BIN_WIDTH), 0, BINS - 1).cast("int")

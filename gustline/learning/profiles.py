@@ -36,8 +36,9 @@ def cluster_daily_profiles(
         assigned = _assigned(profiles, sorted(centres, key=sum))
         hourly_mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS)))
         means = dict(assigned.groupBy("cluster_no").agg(hourly_mean).collect())
-        table = F.array(*(constant_array(means.get(number, [0] * HOURS)) for number in range(clusters)))
-        distance = F.sqrt(_squared_distance(table[F.col("cluster_no")]))
+        by_number = (means.get(number, [0] * HOURS) for number in range(clusters))
+        own_mean = F.array(*map(constant_array, by_number))[F.col("cluster_no")]
+        distance = F.sqrt(_squared_distance(own_mean))
         measured = assigned.withColumn("centre_distance", distance)
         if len(means) == clusters:
             break

@@ -22,7 +22,7 @@ FADES = {"day": 1.0, "evening": 0.8}
 def stoppage_risk(
     readings: Readings, register: DataFrame, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
-    """Score the latest turbine-days with the ``risk`` that they are ``stopped``, known the night before.
+    """Give the latest turbine-days their ``risk`` of being ``stopped``, as seen the night before.
 
     A day is stopped if the turbine stood still in usable wind in six of its hours. A logistic
     regression learns from earlier days what announces that: a stop still under way at midnight, or

@@ -56,7 +56,8 @@ def _solve(distances: str, weights: str) -> Column:
     @F.pandas_udf("shape double, relative_scale double")
     def solve(distance_lists: pd.Series, weight_lists: pd.Series) -> pd.DataFrame:
         owner = np.repeat(np.arange(len(weight_lists)), weight_lists.map(len))
-        distance, weight = (np.concatenate(lists.tolist()) for lists in (distance_lists, weight_lists))
+        distance = np.concatenate(distance_lists.tolist())
+        weight = np.concatenate(weight_lists.tolist())
         count = np.bincount(owner, weight)
         mean = np.bincount(owner, weight * distance) / count
 

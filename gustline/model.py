@@ -38,10 +38,9 @@ READING_SCHEMA = (
 )
 READING_COLUMNS = tuple(READING_SCHEMA.fieldNames())
 
-# The header and time format that loggers write.
+# The header that loggers write.
 CSV_TIME = "timestamp"
 CSV_HEADER = (CSV_TIME, TURBINE, SPEED, DIRECTION, POWER)
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # What a working sensor can report, bounds included: m/s, degrees and MW.
 PLAUSIBLE_RANGES = {SPEED: (0.0, 100.0), DIRECTION: (0.0, 360.0), POWER: (0.0, 15.0)}

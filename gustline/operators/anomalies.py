@@ -9,7 +9,7 @@ from gustline.functions.clock import date_of, hour_of, minutes
 from gustline.functions.measures import rounded
 from gustline.model import ANOMALY_THRESHOLD, DATE, HOUR, KEY, POWER, SITE, SPEED, TIME, TURBINE
 from gustline.operators.register import sited_turbines
-from gustline.series import Readings, Series, latest, per_turbine, series_operator
+from gustline.series import Latest, Readings, Series, per_turbine, series_operator
 
 Z_SCORE = "z_score"
 SCORE_PLACES = 4
@@ -56,7 +56,9 @@ def anomaly_summary(anomalies: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(readings: Readings, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    readings: Readings, thresholds: Sequence[float] = SWEEP_THRESHOLDS
+) -> DataFrame:
     """Count the alerts that each threshold would raise. One that raises none has a row of zeros."""
     levels = F.explode(F.lit(sorted({float(value) for value in thresholds}))).alias("threshold")
     candidates = daily_scores(Series.of(readings)).where(is_anomaly(min(thresholds)))
@@ -86,14 +88,14 @@ def anomaly_episodes(
     scored = daily_scores(readings).select(*KEY, Z_SCORE)
     flagged, time = is_anomaly(threshold), F.col(TIME)
     neighbours = {
-        "_last_reading": latest(time, inclusive=False),
-        "_last_anomaly": latest(F.when(flagged, time), inclusive=False),
+        "_last_reading": Latest(time, inclusive=False),
+        "_last_anomaly": Latest(F.when(flagged, time), inclusive=False),
     }
     continues = (F.col("_last_anomaly") == F.col("_last_reading")) & (
         time - F.col("_last_anomaly") <= minutes(max_step_minutes)
     )
     anomalies = scored.scan(neighbours).where(flagged)
-    episodes = anomalies.scan({"first_time": latest(F.when(continues, None).otherwise(time))})
+    episodes = anomalies.scan({"first_time": Latest(F.when(continues, None).otherwise(time))})
     return episodes.aggregate(
         ["first_time"],
         F.max(TIME).alias("last_time"),

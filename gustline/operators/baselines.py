@@ -1,33 +1,21 @@
-"""Baselines other than the day's mean: trailing, robust, smoothed and iteratively clipped.
+"""Anomalies against baselines other than the day's mean: a trailing one and a robust one.
 
-All of them take deduplicated readings and leave out those without power.
+Both take deduplicated readings and leave out those without power.
 """
 
-from functools import partial, reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of, hours
 from gustline.functions.measures import rounded
-from gustline.model import ANOMALY_THRESHOLD, CAP_SIGMAS, DATE, EPSILON, KEY, POWER, TIME, TURBINE
+from gustline.model import ANOMALY_THRESHOLD, DATE, EPSILON, KEY, POWER, TIME
 from gustline.operators.anomalies import SCORE_PLACES, Z_SCORE, is_anomaly
-from gustline.series import Fold, Series, running_total, series_operator
-from gustline.sources.scratch import materialize
+from gustline.operators.cleaning import measured_powers
+from gustline.series import Fold, RunningTotal, Series, series_operator
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 MAD_IN_SIGMAS = 0.6745
 
-_CLIP_RESULT = {
-    TURBINE: "long",
-    "rounds": "int",
-    "kept_count": "long",
-    "discarded_count": "long",
-    "min_power": "double",
-    "max_power": "double",
-    "mean_power": "double",
-}
-
 
 @series_operator
 def trailing_anomalies(
@@ -40,7 +28,7 @@ def trailing_anomalies(
     echoed a day later, which makes these two running sums within one date, one in each direction.
     """
     echo = F.col("is_echo")
-    doubled = _powers(readings).select("*", F.explode(F.lit([False, True])).alias("is_echo"))
+    doubled = measured_powers(readings).with_columns({"is_echo": F.explode(F.lit([False, True]))})
     doubled = doubled.with_columns({TIME: F.col(TIME) + hours(echo.cast("int") * 24)})
     # Each sum is taken around a value that it contains, so equal powers have exactly no spread.
     pivots = {
@@ -76,7 +64,7 @@ def robust_anomalies(readings: Series, threshold: float = 3.5, min_values: int =
 
     Unlike a standard deviation, that yardstick does not grow with the spikes it should find.
     """
-    powers = _powers(readings).with_columns({DATE: date_of()})
+    powers = measured_powers(readings).with_columns({DATE: date_of()})
     offset = F.col(POWER) - F.col("daily_median")
     days = (
         powers.with_stats({"value_count": F.count("*")}, daily=True)
@@ -89,56 +77,10 @@ def robust_anomalies(readings: Series, threshold: float = 3.5, min_values: int =
     return scored.where(F.abs("robust_z") > threshold)
 
 
-@series_operator
-def smoothed_power(readings: Series, weight: float = 0.2) -> Series:
-    """Add ``smoothed_mw``, a level that moves by the share ``weight`` towards each new power.
-
-    The first level is the first power. The recurrence runs in pandas on one series or slice at a
-    time. It is linear, so the level at which a slice starts follows from summaries of the others.
-    """
-    schema = f"{TURBINE} long, {TIME} timestamp_ntz, {POWER} double, smoothed_mw double"
-
-    def smooth(block):
-        import pandas
-
-        block = block.sort_values(TIME)
-        start = block["start" if "start" in block else POWER].iloc[:1]
-        levels = pandas.concat([start, block[POWER]]).ewm(alpha=weight, adjust=False).mean()
-        return block[[*KEY, POWER]].assign(smoothed_mw=levels.to_numpy()[1:])
-
-    def whole(powers: DataFrame) -> DataFrame:
-        return powers.groupBy(TURBINE).applyInPandas(smooth, schema)
-
-    def by_slice(powers: DataFrame) -> DataFrame:
-        sliced = powers.withColumn("slice", readings.density.slice_number())
-        started = sliced.join(_starting_levels(sliced, weight), [TURBINE, "slice"])
-        return started.groupBy(TURBINE, "slice").applyInPandas(smooth, schema)
-
-    levels = _powers(readings).settle().route(whole, by_slice)
-    return levels.with_columns({"smoothed_mw": rounded("smoothed_mw", 6)})
-
-
-@series_operator
-def sigma_clip(readings: Series, sigmas: float = CAP_SIGMAS) -> Series:
-    """Find each turbine's normal power range by discarding outliers until none is left.
-
-    A single pass lets spikes widen their own bounds. ``rounds`` counts the passes that discarded
-    something. An ordinary series is iterated inside its task, a dense one by repeated aggregation.
-    """
-    if sigmas < 1:
-        raise ValueError("Clipping below one standard deviation could discard every value")
-    powers = _powers(readings).select(TURBINE, POWER)
-    return powers.route(partial(_clip_in_tasks, sigmas), partial(_clip_across_tasks, sigmas))
-
-
-def _powers(readings: Series) -> Series:
-    return readings.select(*KEY, POWER).map(lambda rows: rows.dropna())
-
-
 def _moment_sums(pivot: str, counted: Column, inclusive: bool) -> dict[str, Fold]:
     offset = F.when(counted, F.col(POWER) - F.col(pivot))
     terms = {"count": counted.cast("int"), "sum": offset, "squares": offset * offset}
-    return {f"{pivot}_{name}": running_total(term, inclusive) for name, term in terms.items()}
+    return {f"{pivot}_{name}": RunningTotal(term, inclusive) for name, term in terms.items()}
 
 
 def _moments(pivot: str) -> tuple[Column, Column, Column]:
@@ -146,82 +88,3 @@ def _moments(pivot: str) -> tuple[Column, Column, Column]:
     count, total, squares = (F.col(f"{pivot}_{name}") for name in ("count", "sum", "squares"))
     shift = F.try_divide(total, count)
     return F.zeroifnull(count), F.col(pivot) + shift, F.zeroifnull(squares - total * shift)
-
-
-def _starting_levels(sliced: DataFrame, weight: float) -> DataFrame:
-    """The smoothed level just before each slice."""
-    age = F.row_number().over(Window.partitionBy(TURBINE, "slice").orderBy(F.desc(TIME))) - 1
-    shares = sliced.withColumn("share", weight * F.pow(F.lit(1 - weight), age) * F.col(POWER))
-    slices = shares.groupBy(TURBINE, "slice").agg(
-        F.min_by(POWER, TIME).alias("first_power"),
-        F.sum("share").alias("added"),
-        F.pow(F.lit(1 - weight), F.count("*")).alias("remembered"),
-    )
-
-    def chain(turbine):
-        turbine = turbine.sort_values("slice")
-        levels = [turbine["first_power"].iloc[0]]
-        for added, remembered in zip(turbine["added"], turbine["remembered"]):
-            levels.append(added + remembered * levels[-1])
-        return turbine[[TURBINE, "slice"]].assign(start=levels[:-1])
-
-    return slices.groupBy(TURBINE).applyInPandas(chain, f"{TURBINE} long, slice long, start double")
-
-
-def _clip_in_tasks(sigmas: float, powers: DataFrame) -> DataFrame:
-    columns = list(_CLIP_RESULT)
-
-    def clip(key, turbine):
-        import pandas
-
-        kept, passes = turbine[POWER].to_numpy(), 0
-        while len(kept) > 1:
-            inside = abs(kept - kept.mean()) <= sigmas * kept.std(ddof=1) + EPSILON
-            if inside.all():
-                break
-            kept, passes = kept[inside], passes + 1
-        counts = (passes, len(kept), len(turbine) - len(kept))
-        return pandas.DataFrame([(*key, *counts, kept.min(), kept.max(), kept.mean())], None, columns)
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in _CLIP_RESULT.items())
-    return powers.groupBy(TURBINE).applyInPandas(clip, schema)
-
-
-def _clip_across_tasks(sigmas: float, powers: DataFrame) -> DataFrame:
-    """The kept values always form a range, so a pass only narrows two bounds per turbine."""
-    counts = materialize(powers.groupBy(TURBINE, POWER).count(), "clip")
-    active = counts.groupBy(TURBINE).agg(
-        F.lit(0).alias("rounds"),
-        F.sum("count").alias("total"),
-        F.min(POWER).alias("low"),
-        F.max(POWER).alias("high"),
-        (F.sum(F.col(POWER) * F.col("count")) / F.sum("count")).alias("pivot"),
-    )
-    offset, kept = F.col(POWER) - F.col("pivot"), F.sum("count")
-    shift = F.sum(offset * F.col("count")) / kept
-    squares = F.greatest(F.sum(offset * offset * F.col("count")) - kept * shift * shift, F.lit(0.0))
-    low, high = F.col("mean_power") - F.col("reach"), F.col("mean_power") + F.col("reach")
-    is_stable = (F.col("min_power") >= low) & (F.col("max_power") <= high)
-
-    results = []
-    while not (results and active.isEmpty()):
-        inside = counts.join(active, TURBINE).where(F.col(POWER).between(F.col("low"), F.col("high")))
-        stats = inside.groupBy(TURBINE, "rounds", "total", "pivot").agg(
-            kept.alias("kept_count"),
-            (F.col("total") - kept).alias("discarded_count"),
-            F.min(POWER).alias("min_power"),
-            F.max(POWER).alias("max_power"),
-            (F.col("pivot") + shift).alias("mean_power"),
-            (sigmas * F.sqrt(squares / F.greatest(kept - 1, F.lit(1))) + EPSILON).alias("reach"),
-        )
-        stats = materialize(stats, "clip")
-        results.append(stats.where(is_stable).select(*_CLIP_RESULT))
-        active = stats.where(~is_stable).select(
-            TURBINE,
-            (F.col("rounds") + 1).alias("rounds"),
-            "total",
-            F.greatest("min_power", low).alias("low"),
-            F.least("max_power", high).alias("high"),
-            F.col("mean_power").alias("pivot"),
-        )
-    return reduce(DataFrame.union, results)

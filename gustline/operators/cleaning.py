@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import since_epoch
 from gustline.functions.measures import clamp, has_valid_key, is_valid, least_row
 from gustline.model import (
     CAP_SIGMAS,
@@ -20,10 +19,10 @@ from gustline.model import (
     TURBINE,
 )
 from gustline.series import (
+    Filled,
+    Latest,
     Readings,
     Series,
-    earliest,
-    latest,
     least_copies,
     per_turbine,
     series_operator,
@@ -44,19 +43,30 @@ def deduplicate(readings: Series, order_by: Sequence[str] = MEASURES) -> Series:
 
 def latest_copies(rows: DataFrame) -> DataFrame:
     """Keep the most recently ingested row per turbine and time, and of those the least."""
-    aged = rows.withColumn("_age", -since_epoch(INGESTED_AT))
-    return least_copies(aged, ["_age", *MEASURES]).drop("_age")
+    return least_copies(rows, prefer=[F.desc(INGESTED_AT)])
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Deduplicate, and show each key's number of ``copies`` and of distinct ``variants``."""
-    variants = rows.groupBy(*KEY, *MEASURES).count()
-    keys = variants.groupBy(*KEY).agg(
-        least_row(MEASURES).alias("kept"),
-        F.sum("count").alias("copies"),
-        F.count("*").alias("variants"),
-    )
-    return keys.select(*KEY, *(f"kept.{measure}" for measure in MEASURES), "copies", "variants")
+
+    def count(copies: DataFrame) -> DataFrame:
+        variants = copies.groupBy(*KEY, *MEASURES).count()
+        keys = variants.groupBy(*KEY).agg(
+            least_row(MEASURES).alias("kept"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("variants"),
+        )
+        return keys.select(*KEY, *(f"kept.{name}" for name in MEASURES), "copies", "variants")
+
+    # One shuffle serves both groupings of an ordinary turbine; a dense one's collapse before each.
+    series = Series.of(rows.select(*KEY, *MEASURES))
+    return series.route(lambda ordinary: count(ordinary.repartition(TURBINE)), count).frame()
+
+
+@per_turbine
+def measured_powers(readings: DataFrame) -> DataFrame:
+    """The key and power of the readings that have all three."""
+    return readings.select(*KEY, POWER).dropna()
 
 
 @per_turbine
@@ -72,13 +82,13 @@ def null_out_of_range(
 @series_operator
 def forward_fill(readings: Series, columns: Sequence[str] = MEASURES) -> Series:
     """Replace each null by the turbine's nearest earlier value, however distant."""
-    return readings.scan({name: latest(F.col(name)) for name in columns})
+    return readings.scan({name: Latest(F.col(name)) for name in columns})
 
 
 @series_operator
 def backward_fill(readings: Series, columns: Sequence[str] = MEASURES) -> Series:
     """Replace each null by the turbine's nearest later value, however distant."""
-    return readings.scan({name: latest(F.col(name)) for name in columns}, backward=True)
+    return readings.scan({name: Latest(F.col(name)) for name in columns}, backward=True)
 
 
 @series_operator
@@ -91,35 +101,39 @@ def impute_missing(
     series, so one pass in time order does both. ``mark_sources`` adds a column per measure that
     says ``measured``, ``forward``, ``backward`` or, if the turbine never has a value, ``none``.
     """
-    folds, filled, sources = {}, {}, {}
+    if not mark_sources:
+        return readings.scan({name: Filled(F.col(name)) for name in columns})
+
+    folds, values, sources = {}, {}, {}
     for name in columns:
-        carried, first = f"_carried_{name}", f"_first_{name}"
-        folds |= {carried: latest(F.col(name)), first: earliest(F.col(name))}
-        filled[name] = F.coalesce(carried, first)
-        if mark_sources:
-            sources[FILL_SOURCE_COLUMNS.get(name, f"{name}_fill")] = (
-                F.when(F.col(name).isNotNull(), "measured")
-                .when(F.col(carried).isNotNull(), "forward")
-                .when(F.col(first).isNotNull(), "backward")
-                .otherwise("none")
-            )
-    return readings.scan(folds).with_columns(filled | sources).select(*readings.columns, *sources)
+        carried, filled = f"_carried_{name}", f"_filled_{name}"
+        folds |= {carried: Latest(F.col(name)), filled: Filled(F.col(name))}
+        values[name] = F.col(filled)
+        sources[FILL_SOURCE_COLUMNS.get(name, f"{name}_fill")] = (
+            F.when(F.col(name).isNotNull(), "measured")
+            .when(F.col(carried).isNotNull(), "forward")
+            .when(F.col(filled).isNotNull(), "backward")
+            .otherwise("none")
+        )
+    return readings.scan(folds).with_columns(values | sources).select(*readings.columns, *sources)
 
 
 @series_operator
-def cap_outliers(readings: Series, sigmas: float = CAP_SIGMAS) -> Series:
+def cap_outliers(readings: Series, sigmas: float = CAP_SIGMAS, keep_nulls: bool = False) -> Series:
     """Clamp power, once, to the turbine's mean plus or minus ``sigmas`` standard deviations.
 
-    The statistics include the outliers themselves. Null power, a turbine's only reading and rows
-    without an id stay as they are.
+    The statistics include the outliers themselves. A turbine's only reading and rows without an id
+    stay as they are. This expects filled readings: a missing power takes the upper bound, if its
+    turbine has one, unless ``keep_nulls`` is set.
     """
+    power = F.col("capped_power") if keep_nulls else F.coalesce("capped_power", "upper_bound")
     capped = _with_capped_power(readings, sigmas)
-    return capped.with_columns({POWER: F.col("capped_power")}).select(*readings.columns)
+    return capped.with_columns({POWER: power}).select(*readings.columns)
 
 
 @series_operator
 def capped_values(readings: Series, sigmas: float = CAP_SIGMAS) -> Series:
-    """List the readings that :func:`cap_outliers` changes, with the statistics behind the cap."""
+    """List the powers that :func:`cap_outliers` changes, with the statistics behind the cap."""
     changed = F.abs(F.col(POWER) - F.col("capped_power")) > EPSILON
     capped = _with_capped_power(readings, sigmas).where(changed)
     original = F.col(POWER).alias("original_power")
@@ -127,15 +141,22 @@ def capped_values(readings: Series, sigmas: float = CAP_SIGMAS) -> Series:
 
 
 @series_operator
-def clean(valid_rows: Series, sigmas: float = CAP_SIGMAS) -> Series:
-    """Deduplicate, fill and cap rows that have passed the quality gate."""
-    return cap_outliers(impute_missing(deduplicate(valid_rows)), sigmas)
+def clean(
+    valid_rows: Series, sigmas: float = CAP_SIGMAS, measures: Sequence[str] = MEASURES
+) -> Series:
+    """Deduplicate, fill and cap rows that have passed the quality gate.
+
+    Measures other than ``measures``, which must include power, only help to choose between copies.
+    """
+    return _filled_and_capped(deduplicate(valid_rows), sigmas, measures)
 
 
 @series_operator
-def clean_with_repair(rows: Series, sigmas: float = CAP_SIGMAS) -> Series:
+def clean_with_repair(
+    rows: Series, sigmas: float = CAP_SIGMAS, measures: Sequence[str] = MEASURES
+) -> Series:
     """Clean without a gate: implausible values are blanked and filled, so no reading is lost."""
-    return cap_outliers(impute_missing(null_out_of_range(deduplicate(rows))), sigmas)
+    return _filled_and_capped(null_out_of_range(deduplicate(rows)), sigmas, measures)
 
 
 def gate_versus_repair(rows: Readings) -> DataFrame:
@@ -150,8 +171,8 @@ def gate_versus_repair(rows: Readings) -> DataFrame:
             F.max(POWER).alias(f"{version}_max"),
         ).frame()
 
-    gated = figures(clean(keyed.where(is_valid())), "gated")
-    repaired = figures(clean_with_repair(keyed), "repaired")
+    gated = figures(clean(keyed.where(is_valid()), measures=[POWER]), "gated")
+    repaired = figures(clean_with_repair(keyed, measures=[POWER]), "repaired")
     return repaired.join(gated, TURBINE, "left").select(
         TURBINE,
         F.coalesce("gated_rows", F.lit(0)).alias("gated_rows"),
@@ -163,10 +184,15 @@ def gate_versus_repair(rows: Readings) -> DataFrame:
     )
 
 
+def _filled_and_capped(readings: Series, sigmas: float, measures: Sequence[str]) -> Series:
+    wanted = readings.map(lambda rows: rows.drop(*set(MEASURES).difference(measures)))
+    return cap_outliers(impute_missing(wanted, measures), sigmas, keep_nulls=True)
+
+
 def _with_capped_power(readings: Series, sigmas: float) -> Series:
     stats = {"turbine_mean": F.avg(POWER), "turbine_std": F.stddev_samp(POWER)}
     mean, reach = F.col("turbine_mean"), F.col("turbine_std") * sigmas
     # Without spread the mean may be off by a rounding error, which must not move the readings.
-    reach = F.when(F.col("turbine_std") > 0, reach)
-    capped = clamp(F.col(POWER), mean - reach, mean + reach)
-    return readings.with_stats(stats).with_columns({"capped_power": capped})
+    capped = F.when(F.col("turbine_std") > 0, clamp(F.col(POWER), mean - reach, mean + reach))
+    bounded = {"capped_power": capped.otherwise(F.col(POWER)), "upper_bound": mean + reach}
+    return readings.with_stats(stats).with_columns(bounded)

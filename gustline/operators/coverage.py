@@ -23,11 +23,7 @@ from gustline.model import (
 from gustline.operators.anomalies import daily_scores, is_anomaly
 from gustline.operators.cleaning import clean
 from gustline.series import Series
-
-
-def unseen_rows(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of a delivery whose turbine and time are not stored. A null key is never stored."""
-    return delivery.join(stored.select(*KEY), list(KEY), "left_anti").select(delivery.columns)
+from gustline.sources.scratch import lookup_table, materialize
 
 
 def run_audit(bronze: DataFrame) -> DataFrame:
@@ -40,7 +36,7 @@ def run_audit(bronze: DataFrame) -> DataFrame:
         F.count_distinct(SOURCE_FILE).alias("source_files"),
         F.count_if(~is_valid()).alias("quarantined_rows"),
     )
-    cleaned = clean(Series.of(bronze.select(*KEY, *MEASURES)).where(is_valid()))
+    cleaned = clean(Series.of(bronze.select(*KEY, *MEASURES)).where(is_valid()), measures=[POWER])
     days = daily_scores(cleaned).aggregate(
         [DATE],
         F.count("*").alias("readings"),
@@ -85,10 +81,13 @@ def reconcile_register(rows: DataFrame, register: DataFrame) -> DataFrame:
 def misfiled_readings(rows: DataFrame, register: DataFrame) -> DataFrame:
     """Turbines that appear in another group's file. A file belongs to the group with most rows."""
     appearances = rows.groupBy(SOURCE_FILE, TURBINE).agg(F.count("*").alias("row_count"))
-    appearances = appearances.join(register.select(TURBINE, GROUP), TURBINE)
+    appearances = materialize(appearances.join(register.select(TURBINE, GROUP), TURBINE), "files")
     shares = appearances.groupBy(SOURCE_FILE, GROUP).agg((-F.sum("row_count")).alias("rank"))
-    owner = F.min(F.struct("rank", GROUP))[GROUP].alias("file_group_id")
-    filed = appearances.join(shares.groupBy(SOURCE_FILE).agg(owner), SOURCE_FILE)
+    owners = shares.groupBy(SOURCE_FILE).agg(
+        F.min(F.struct("rank", GROUP))[GROUP].alias("file_group_id"),
+        (F.count("*") > 1).alias("is_mixed"),
+    )
+    filed = appearances.join(lookup_table(owners.where("is_mixed")), SOURCE_FILE)
     strays = filed.where(~F.col(GROUP).eqNullSafe(F.col("file_group_id")))
     return strays.select(SOURCE_FILE, TURBINE, GROUP, "file_group_id", "row_count")
 
@@ -121,7 +120,7 @@ def quality_scorecard(rows: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(valid_rows: DataFrame) -> DataFrame:
-    """Per date and days of delay, the readings that first arrived then, and the share in by then."""
+    """Per date and days of delay, the readings that first arrived then, and the share so far."""
     arrivals = valid_rows.groupBy(*KEY).agg(F.min(INGESTED_AT).alias(INGESTED_AT))
     lag = F.datediff(F.col(INGESTED_AT).cast("date"), F.col(TIME).cast("date")).alias("lag_days")
     lags = arrivals.groupBy(date_of(), lag).agg(
@@ -144,7 +143,7 @@ def silent_turbine_days(
     """
     reported = valid_rows.groupBy(TURBINE).agg(F.collect_set(date_of()).alias("dates"))
     turbines = register.select(TURBINE, GROUP).join(reported, TURBINE, "left")
-    turbines = turbines.withColumn("dates", F.coalesce("dates", F.array()))
+    turbines = materialize(turbines.withColumn("dates", F.coalesce("dates", F.array())), "dates")
     reports = turbines.select(GROUP, F.explode("dates").alias(DATE))
 
     quorum = register.agg(F.count("*") * operating_share).scalar()
@@ -152,7 +151,7 @@ def silent_turbine_days(
     calendar = operating.agg(F.collect_list(DATE)).scalar()
     missed = turbines.select(TURBINE, GROUP, F.array_except(calendar, "dates").alias("missed"))
 
-    groups = reports.groupBy(GROUP).agg(F.collect_set(DATE).alias("heard"))
+    groups = lookup_table(reports.groupBy(GROUP).agg(F.collect_set(DATE).alias("heard")))
     silent = missed.join(groups, GROUP, "left").withColumn(DATE, F.explode("missed"))
     group_heard = F.coalesce(F.array_contains("heard", F.col(DATE)), F.lit(False))
     return silent.select(TURBINE, DATE, GROUP, (~group_heard).alias("group_silent"))

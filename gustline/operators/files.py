@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from gustline.functions.csv_text import (
     fields_of,
@@ -13,9 +14,7 @@ from gustline.functions.csv_text import (
     header_position,
     is_filled,
     lines_of,
-    parse_integer,
-    parse_number,
-    parse_time,
+    parse_as,
 )
 from gustline.model import (
     CSV_HEADER,
@@ -23,21 +22,21 @@ from gustline.model import (
     MEASURES,
     POWER,
     READING_COLUMNS,
+    READING_SCHEMA,
     SOURCE_FILE,
     SPEED,
     TIME,
     TURBINE,
 )
 from gustline.sources.landing import CSV_TEXT, FILE_NAME, LANDED_AT
+from gustline.sources.scratch import lookup_table, materialize
 
 REASON = "reason"
 HEADER = "header"
 
-_PARSERS = {TIME: parse_time, TURBINE: parse_integer}
-
 
 def with_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``lines``, and the text and number of its first filled one, the ``header``."""
+    """Add each file's ``lines``, and the text and number of the first filled one, its header."""
     files = files.withColumn("lines", lines_of(F.col(CSV_TEXT)))
     files = files.withColumn("header_no", header_position(F.col("lines")))
     return files.withColumn(HEADER, F.get("lines", F.col("header_no") - 1))
@@ -58,16 +57,21 @@ def check_files(files: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     data_lines = F.greatest(F.size(F.filter("lines", is_filled)) - 1, F.lit(0)).cast("long")
-    files = files.withColumn("digest", F.sha2(CSV_TEXT, 256))
     described = with_headers(files).withColumn("names", header_names(F.col(HEADER)))
     described = described.select(
-        FILE_NAME, status.alias("header_status"), data_lines.alias("data_lines"), "digest"
+        FILE_NAME,
+        LANDED_AT,
+        status.alias("header_status"),
+        data_lines.alias("data_lines"),
+        F.sha2(CSV_TEXT, 256).alias("digest"),
     )
+    described = materialize(described, "files")
 
     earliest = F.min(F.struct(LANDED_AT, FILE_NAME))[FILE_NAME].alias("original")
-    is_copy = (F.col("data_lines") > 0) & (F.col("original") != F.col(FILE_NAME))
-    matched = described.join(files.groupBy("digest").agg(earliest), "digest")
-    duplicate_of = F.when(is_copy, F.col("original")).alias("duplicate_of")
+    texts = described.where(F.col("data_lines") > 0).groupBy("digest")
+    repeated = texts.agg(earliest, F.count("*").alias("files")).where(F.col("files") > 1)
+    matched = described.join(lookup_table(repeated), "digest", "left")
+    duplicate_of = F.nullif("original", FILE_NAME).alias("duplicate_of")
     return matched.select(FILE_NAME, "header_status", "data_lines", duplicate_of)
 
 
@@ -78,7 +82,7 @@ def validate_lines(files: DataFrame) -> DataFrame:
     first of ``field_count``, ``bad_time``, ``bad_id`` and ``bad_number`` that applies, else null.
     Empty fields and implausible values are well-formed; those are the quality gate's concern.
     """
-    widths = with_headers(files).withColumn("width", F.size(fields_of(F.col(HEADER))))
+    widths = with_headers(_spread(files)).withColumn("width", F.size(fields_of(F.col(HEADER))))
     texts = {name: F.get("fields", position) for position, name in enumerate(READING_COLUMNS)}
     parsed = _data_lines(widths, FILE_NAME, "width").withColumns(
         {name: _parsed(name, text) for name, text in texts.items()}
@@ -99,7 +103,7 @@ def bind_by_header(files: DataFrame, columns: Sequence[tuple[str, str]]) -> Data
     ``columns`` pairs a header name with the column to hold its values; ``source_file`` comes first.
     A column is null where the file lacks the name or the field cannot be parsed.
     """
-    named = with_headers(files).withColumn("names", header_names(F.col(HEADER)))
+    named = with_headers(_spread(files)).withColumn("names", header_names(F.col(HEADER)))
     positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name, _ in columns))
     lines = _data_lines(named.withColumn("positions", positions), FILE_NAME, "positions")
     values = (
@@ -125,13 +129,19 @@ def file_contributions(rows: DataFrame, file_names: DataFrame | None = None) ->
     return listed.fillna(0, ["row_count", "turbine_count", *counts.values()])
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Even out the files over the tasks. Moving a text costs a fraction of parsing its lines."""
+    return files.hint("rebalance", FILE_NAME)
+
+
 def _data_lines(files: DataFrame, *kept: str) -> DataFrame:
     """The filled lines after each header, with ``line_no``, ``line_text`` and ``fields``."""
-    lines = files.select(*kept, "header_no", F.posexplode_outer("lines").alias("index", "line_text"))
+    lines = files.select("*", F.posexplode_outer("lines").alias("index", "line_text"))
     data = lines.where((F.col("index") >= F.col("header_no")) & is_filled(F.col("line_text")))
     number = (F.col("index") + 1).cast("long").alias("line_no")
     return data.select(*kept, number, "line_text", fields_of(F.col("line_text")).alias("fields"))
 
 
 def _parsed(name: str, field: Column) -> Column:
-    return _PARSERS.get(name, parse_number)(field)
+    kind = READING_SCHEMA[name].dataType if name in READING_COLUMNS else DoubleType()
+    return parse_as(field, kind)

@@ -65,7 +65,8 @@ def frequent_bad_values(rows: DataFrame, min_share: float = 0.02) -> DataFrame:
     values = rows.select(*bad).unpivot([], list(MEASURES), "measure_name", "bad_value").dropna()
     counts = values.groupBy("measure_name", "bad_value").agg(F.count("*").alias("estimated_count"))
     totals = counts.groupBy("measure_name").agg(F.sum("estimated_count").alias("bad_total"))
-    frequent = counts.join(totals, "measure_name").where(
+    # The totals have one row per measure.
+    frequent = counts.join(F.broadcast(totals), "measure_name").where(
         F.col("estimated_count") >= min_share * F.col("bad_total")
     )
     return frequent.select("measure_name", "bad_value", "bad_total", "estimated_count")

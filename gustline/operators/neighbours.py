@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import SECONDS_PER_HOUR, period_number
@@ -18,7 +18,7 @@ from gustline.operators.components import connected_components
 from gustline.operators.register import sited_turbines
 from gustline.operators.summaries import hourly_means
 from gustline.series import Readings, aggregate_per_turbine
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import lookup_table, materialize
 
 BLOCK_TURBINES = 256
 MIN_COMMON_HOURS = 48
@@ -88,7 +88,7 @@ def correlated_clusters(
     clusters = connected_components(local.select(TURBINE, "root")).toDF(TURBINE, "cluster_id")
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("size"))
     links = local.groupBy(TURBINE).agg(F.sum("links").alias("links"))
-    linked = clusters.join(sizes, "cluster_id").join(links, TURBINE)
+    linked = clusters.join(lookup_table(sizes), "cluster_id").join(links, TURBINE)
     return register.join(linked, TURBINE, "left").select(
         TURBINE,
         F.coalesce("cluster_id", TURBINE).alias("cluster_id"),
@@ -97,7 +97,9 @@ def correlated_clusters(
     )
 
 
-def _tiles(readings: Readings, register: DataFrame, measure: str, block_turbines: int):
+def _tiles(
+    readings: Readings, register: DataFrame, measure: str, block_turbines: int
+) -> GroupedData:
     """Group the turbines' hourly series, one row each, by site and pair of blocks."""
     hour = F.when(F.col(measure).isNotNull(), period_number(HOUR, SECONDS_PER_HOUR))
     series = aggregate_per_turbine(
@@ -111,7 +113,8 @@ def _tiles(readings: Readings, register: DataFrame, measure: str, block_turbines
 
     sited = sited_turbines(register).select(TURBINE, SITE)
     sites = sited.groupBy(SITE).agg(F.ceil(F.count("*") / block_turbines).alias("blocks"))
-    members = sited.join(sites, SITE).withColumn("block", F.pmod(F.xxhash64(TURBINE), "blocks"))
+    block = F.pmod(F.xxhash64(TURBINE), "blocks")
+    members = sited.join(lookup_table(sites), SITE).withColumn("block", block)
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     copies = series.join(members, TURBINE).withColumn("partner", partner)
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}

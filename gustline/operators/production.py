@@ -26,7 +26,7 @@ from gustline.model import (
 from gustline.operators.register import rated_turbines, sited_turbines
 from gustline.operators.summaries import hourly_means
 from gustline.series import Readings, aggregate_per_turbine, as_frame, exact_median, per_turbine
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import lookup_table, materialize
 
 LOAD = "load_factor"
 
@@ -43,11 +43,10 @@ def energy_rollup(readings: Readings, register: DataFrame) -> DataFrame:
         F.sum(POWER).alias("energy"),
     )
     weeks = weeks.where(F.col("hours") > 0).join(rated_turbines(register), TURBINE)
-    units = [("turbine", F.col(TURBINE)), ("site", F.col(SITE)), ("fleet", F.lit(0).cast("long"))]
-    memberships = F.array(
-        *(F.struct(F.lit(level).alias("unit_level"), unit.alias("unit_id")) for level, unit in units)
-    )
-    members = weeks.select("*", F.inline(memberships)).where(F.col("unit_id").isNotNull())
+    units = {"turbine": F.col(TURBINE), "site": F.col(SITE), "fleet": F.lit(0)}
+    figures = [WEEK, "hours", "energy", RATED]
+    members = weeks.withColumns(units).unpivot(figures, list(units), "unit_level", "unit_id")
+    members = members.where(F.col("unit_id").isNotNull())
     return members.groupBy("unit_level", "unit_id", WEEK).agg(
         F.sum("hours").alias("turbine_hours"),
         F.sum("energy").alias("energy_mwh"),
@@ -82,7 +81,7 @@ def peer_outlier_days(
         F.stddev_samp(LOAD).alias("site_std"),
         F.count("*").alias("turbine_count"),
     )
-    peers = loads.join(sites.where(F.col("site_std") >= EPSILON), [SITE, DATE])
+    peers = loads.join(lookup_table(sites.where(F.col("site_std") >= EPSILON)), [SITE, DATE])
     score = rounded(F.try_divide(F.col(LOAD) - F.col("site_mean"), F.col("site_std")), 4)
     scored = peers.select(
         TURBINE, DATE, SITE, LOAD, "site_mean", "turbine_count", score.alias("peer_z")
@@ -104,8 +103,8 @@ def level_shifts(
     """
     loads = _daily_loads(readings, register)
     medians = exact_median(loads, [SITE, DATE], F.col(LOAD), "site_load")
-    windy = loads.join(medians.where(rounded("site_load", 6) >= min_site_load), [SITE, DATE])
-    ratios = windy.select(TURBINE, DATE, F.try_divide(LOAD, "site_load").alias("ratio"))
+    windy = lookup_table(medians.where(rounded("site_load", 6) >= min_site_load))
+    ratios = loads.join(windy, [SITE, DATE]).withColumn("ratio", F.try_divide(LOAD, "site_load"))
 
     turbine = Window.partitionBy(TURBINE)
     earlier = turbine.orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
@@ -118,9 +117,8 @@ def level_shifts(
         total.over(earlier).alias("sum_before"),
         (total.over(turbine) - total.over(earlier)).alias("sum_after"),
     ).where(F.least("days_before", "days_after") >= min_days)
-    splits = splits.withColumns(
-        {f"ratio_{side}": F.try_divide(f"sum_{side}", f"days_{side}") for side in ("before", "after")}
-    )
+    for side in ("before", "after"):
+        splits = splits.withColumn(f"ratio_{side}", F.try_divide(f"sum_{side}", f"days_{side}"))
 
     # The squared error of a split is a constant of the turbine minus this.
     fit = F.col("sum_before") * F.col("ratio_before") + F.col("sum_after") * F.col("ratio_after")

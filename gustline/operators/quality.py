@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, NullType
 
 from gustline.functions.clock import utc_now
 from gustline.model import CSV_TIME, KEY, READING_COLUMNS, TIME
+from gustline.operators.keys import keys_in_both
 from gustline.series import per_turbine
 from gustline.sources.rules import Rule, RuleError, usable_rules
 
@@ -28,18 +29,10 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
     """
     rules = usable_rules(rules or ())
     visible = _with_header_names(rows)
-    faults = []
-    for rule in rules:
-        try:
-            kind = visible.select(F.expr(rule.sql)).schema[0].dataType
-            if isinstance(kind, BooleanType | NullType):
-                visible.where(_passes(rule))
-            else:
-                faults.append(f"{rule.name} ({rule.sql}): yields {kind.simpleString()}")
-        except AnalysisException as error:
-            faults.append(f"{rule.name} ({rule.sql}): {error.getCondition()}")
-    if faults:
-        raise RuleError("Invalid quality rules: " + "; ".join(faults))
+    if _fault(visible, rules):
+        faults = {rule: _fault(visible, [rule]) for rule in rules}
+        named = (f"{rule.name} ({rule.sql}): {fault}" for rule, fault in faults.items() if fault)
+        raise RuleError("Invalid quality rules: " + "; ".join(named))
     return rules
 
 
@@ -77,34 +70,30 @@ def compare_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Show, in one pass and without switching them on, what rules of any sets would catch.
 
     Per rule: the rows it fails, those on which it is null, and those that no other rule of its set
-    fails as well.
+    fails as well. Rows are counted by their combination of verdicts, of which there are few.
     """
-    verdicts = _with_header_names(rows).select(
-        *(_verdict(rule).alias(f"verdict_{index}") for index, rule in enumerate(rules))
+    verdicts = F.array(*map(_verdict, rules)).alias("verdicts")
+    combinations = _with_header_names(rows).groupBy(verdicts).count()
+    # A combination that no row has keeps the rules in the result when there are no rows at all.
+    unseen = rows.sparkSession.range(1, numPartitions=1).select(
+        F.array_repeat(F.lit(True), len(rules)), F.lit(0)
     )
-    fails = [F.col(name).eqNullSafe(False) for name in verdicts.columns]
-    sets = list(dict.fromkeys(rule.rule_set for rule in rules))
-    set_failures = {
-        f"failures_{number}": reduce(
-            add, (failed.cast("int") for rule, failed in zip(rules, fails) if rule.rule_set == name)
-        )
-        for number, name in enumerate(sets)
+    described = F.array(*(_described(rule) for rule in rules))
+    lines = combinations.union(unseen).select("*", F.posexplode("verdicts").alias("at", "verdict"))
+
+    failed = F.col("verdict").eqNullSafe(False)
+    set_failures = F.count_if(failed).over(Window.partitionBy("verdicts", "rule.rule_set"))
+    lines = lines.withColumn("rule", described[F.col("at")]).withColumn("failures", set_failures)
+    conditions = {
+        "rows_failed": failed,
+        "rows_unknown": F.col("verdict").isNull(),
+        "rows_failed_alone": failed & (F.col("failures") == 1),
     }
-    lines = [
-        F.struct(
-            F.lit(rule.number).cast("long").alias("rule_no"),
-            F.lit(rule.rule_set).alias("rule_set"),
-            F.lit(rule.name).alias("rule_name"),
-            F.count_if(failed).alias("rows_failed"),
-            F.count_if(F.col(verdict).isNull()).alias("rows_unknown"),
-            F.count_if(failed & (F.col(f"failures_{sets.index(rule.rule_set)}") == 1)).alias(
-                "rows_failed_alone"
-            ),
-        )
-        for rule, verdict, failed in zip(rules, verdicts.columns, fails)
-    ]
-    totals = verdicts.withColumns(set_failures).agg(F.array(*lines).alias("lines"))
-    return totals.select(F.inline("lines"))
+    totals = (
+        F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
+        for name, condition in conditions.items()
+    )
+    return lines.groupBy("at", "rule").agg(*totals).select("rule.*", *conditions)
 
 
 def recheck(quarantine: DataFrame, accepted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -114,9 +103,7 @@ def recheck(quarantine: DataFrame, accepted: DataFrame, rules: Sequence[Rule]) -
     turbine and time, which makes it ``superseded``. The others are ``still_failing``.
     """
     tagged = tag_failures(quarantine.drop(FAILED_RULES), rules)
-    # Narrow the large table to the few keys in question before anything is shuffled for it.
-    wanted = tagged.where(F.size(FAILED_RULES) == 0).select(*KEY).distinct()
-    taken = accepted.join(wanted, list(KEY), "left_semi").select(*KEY).distinct()
+    taken = keys_in_both(tagged.where(F.size(FAILED_RULES) == 0), accepted)
     outcome = (
         F.when(F.size(FAILED_RULES) > 0, STILL_FAILING)
         .when(F.col("_taken"), SUPERSEDED)
@@ -153,6 +140,20 @@ def triage_sample(quarantine: DataFrame, size: int = 100, seed: int = 0) -> Data
     return winners.join(totals, rule).select(rule, "sample_no", "rule_total", *values)
 
 
+def _fault(rows: DataFrame, rules: Sequence[Rule]) -> str | None:
+    """Why some of the rules are not predicates over ``rows``, or None if all are."""
+    try:
+        verdicts = rows.select(*(F.expr(rule.sql) for rule in rules)).schema
+        for verdict in verdicts:
+            if not isinstance(verdict.dataType, BooleanType | NullType):
+                return f"yields {verdict.dataType.simpleString()}"
+        # A filter refuses what a projection accepts, such as aggregates and windows.
+        rows.where(_passes_all(rules))
+    except AnalysisException as error:
+        return error.getCondition() or "cannot be resolved"
+    return None
+
+
 def _with_header_names(rows: DataFrame) -> DataFrame:
     """Let rules also call the time ``timestamp``, as the CSV header does."""
     if TIME in rows.columns and CSV_TIME not in rows.columns:
@@ -160,6 +161,14 @@ def _with_header_names(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _described(rule: Rule) -> Column:
+    return F.struct(
+        F.lit(rule.number).cast("long").alias("rule_no"),
+        F.lit(rule.rule_set).alias("rule_set"),
+        F.lit(rule.name).alias("rule_name"),
+    )
+
+
 def _verdict(rule: Rule) -> Column:
     return F.expr(rule.sql).cast("boolean")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.measures import rounded
@@ -30,7 +30,8 @@ def power_by_turbine(overall_summary: DataFrame) -> DataFrame:
 
 def anomaly_hotspots(anomaly_summary: DataFrame) -> DataFrame:
     """Turbines by the number and then the severity of their anomalies, worst first."""
-    return _sorted_once(anomaly_summary, F.desc("anomaly_count"), F.desc("max_abs_z_score"), TURBINE)
+    worst_first = (F.desc("anomaly_count"), F.desc("max_abs_z_score"), TURBINE)
+    return _sorted_once(anomaly_summary, *worst_first)
 
 
 def top_anomalies(anomalies: DataFrame, count: int = 200) -> DataFrame:
@@ -51,6 +52,6 @@ def preview(rows: DataFrame, keys: Sequence[str] = KEY, count: int = 10) -> Data
     return rows.orderBy(*keys).limit(count)
 
 
-def _sorted_once(rows: DataFrame, *order) -> DataFrame:
+def _sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort behind a shuffle: a sort samples its input first, which would compute it twice."""
     return rows.hint("rebalance").orderBy(*order)

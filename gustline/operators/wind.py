@@ -7,7 +7,7 @@ from gustline.functions.clock import date_of
 from gustline.functions.measures import bearing, rounded, unit_vector
 from gustline.model import DIRECTION, EPSILON, MODEL, POWER, SITE, SPEED, TURBINE
 from gustline.operators.register import sited_turbines, with_tidy_models
-from gustline.series import Readings, aggregate_per_turbine, as_frame, exact_median
+from gustline.series import Readings, Series, aggregate_per_turbine, exact_median
 from gustline.sources.scratch import materialize
 
 SECTORS = 16
@@ -59,7 +59,7 @@ def power_curve_bins(readings: Readings, register: DataFrame, bin_width: float =
     """The measured power curve of each turbine model: mean and exact median power by wind speed."""
     models = with_tidy_models(register).where(F.col(MODEL).isNotNull())
     speed_bin = (F.floor(F.col(SPEED) / bin_width) * bin_width).alias("speed_bin")
-    points = as_frame(readings).dropna(subset=[SPEED, POWER]).join(models, TURBINE)
+    points = Series.of(readings).join(models).frame().dropna(subset=[SPEED, POWER])
     points = points.select(MODEL, speed_bin, TURBINE, POWER)
 
     # A single pass counts each bin's readings by turbine and by power; both tallies are small.

@@ -5,65 +5,77 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of
 from gustline.functions.measures import is_valid
-from gustline.model import DATE, DAY_KEY, INGESTED_AT, KEY, MEASURES, TURBINE
+from gustline.model import DATE, DAY_KEY, INGESTED_AT, KEY, MEASURES, POWER, TURBINE
 from gustline.operators.cleaning import clean, latest_copies
-from gustline.operators.coverage import unseen_rows
+from gustline.operators.keys import unseen_rows
 from gustline.operators.summaries import RECORD_COUNT, daily_summary
 from gustline.plans import tables
 from gustline.plans.tables import Report, report
 from gustline.series import Series
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import lookup_table, materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse, clustered_by_day, distinct_days
 
 
-def merge_delivery(spark: SparkSession, namespace: str, delivery: DataFrame) -> Report:
+def merge_delivery(spark: SparkSession, namespace: str, resent: DataFrame) -> Report:
     """Upsert a delivery by turbine and time. Its most recently ingested copy of a key wins.
 
     That row replaces a stored one whole, nulls included. Rows without a key are left out.
     """
     warehouse = Warehouse(spark, namespace)
-    rows = latest_copies(delivery.dropna(subset=list(KEY)))
-    warehouse.upsert(tables.MERGED, rows.withColumn(DATE, date_of()), KEY)
+    rows = latest_copies(resent.dropna(subset=list(KEY))).withColumn(DATE, date_of())
+    warehouse.upsert(tables.MERGED, rows, KEY, check_keys=False)
     return report("merge", warehouse.row_counts(tables.MERGED))
 
 
+@scratch_scope()
 def publish_history(spark: SparkSession, namespace: str) -> Report:
-    """Store the unrounded daily summary of bronze, by date, for :func:`backfill` to restate."""
+    """Store the unrounded daily summary of bronze, with all corrections received so far."""
     warehouse = Warehouse(spark, namespace)
-    summary = _summarised(warehouse.read(tables.BRONZE))
-    warehouse.overwrite(tables.DAILY_SUMMARY, clustered_by_day(summary), [DATE])
-    return report("history", warehouse.row_counts(tables.DAILY_SUMMARY))
+    rows = warehouse.read(tables.BRONZE).select(*KEY, *MEASURES)
+    if warehouse.exists(tables.CORRECTIONS):
+        rows = _corrected(rows, _in_force(warehouse.read(tables.CORRECTIONS)))
+    warehouse.overwrite(tables.HISTORY, clustered_by_day(_summarised(rows)), [DATE])
+    return report("history", warehouse.row_counts(tables.HISTORY))
 
 
+@scratch_scope()
 def backfill(spark: SparkSession, namespace: str, resent: DataFrame) -> Report:
-    """Recompute the daily summary of each turbine that has a valid row in ``resent``.
+    """Restate the history of each turbine that has a valid row in ``resent``.
 
     A correction moves fills and caps, so all of the turbine's days are recomputed, from bronze and
     every correction received so far; other turbines keep their rows. The restatements table shows
     each recomputed day next to its figures without any correction. A repeat changes nothing.
     """
     warehouse = Warehouse(spark, namespace)
+    if not warehouse.exists(tables.HISTORY):
+        publish_history(spark, namespace)
+
     received = resent.where(is_valid()).select(*KEY, *MEASURES, INGESTED_AT)
-    affected = received.select(TURBINE).distinct()
-    # Repeated appends do no harm, as only one copy of a correction is ever read.
+    # Repeated appends do no harm, as only one copy of a correction is ever in force.
     warehouse.append(tables.CORRECTIONS, received)
-    corrections = latest_copies(warehouse.read(tables.CORRECTIONS).join(affected, TURBINE, "semi"))
-    corrections = materialize(corrections.drop(INGESTED_AT), "corrections")
-
-    history = warehouse.read(tables.BRONZE).select(*KEY, *MEASURES).join(affected, TURBINE, "semi")
-    history = materialize(history, "history")
-    corrected = unseen_rows(history, corrections).unionByName(corrections)
-    summary = materialize(_summarised(corrected), "summary")
+    affected = lookup_table(received.select(TURBINE).distinct())
+    corrections = _in_force(warehouse.read(tables.CORRECTIONS).join(affected, TURBINE, "semi"))
+    originals = warehouse.read(tables.BRONZE).join(affected, TURBINE, "semi")
+    originals = materialize(originals.select(*KEY, *MEASURES), "originals")
 
-    restatements = _restatements(_summarised(history), summary, corrections)
+    summary = materialize(_summarised(_corrected(originals, corrections)), "summary")
+    restatements = _restatements(_summarised(originals), summary, corrections)
     warehouse.overwrite(tables.RESTATEMENTS, restatements)
-    warehouse.replace(tables.DAILY_SUMMARY, summary, affected, distinct_days(summary))
-    return report("backfill", warehouse.row_counts(tables.DAILY_SUMMARY, tables.RESTATEMENTS))
+    warehouse.replace(tables.HISTORY, summary, affected, distinct_days(summary))
+    return report("backfill", warehouse.row_counts(tables.HISTORY, tables.RESTATEMENTS))
+
+
+def _in_force(corrections: DataFrame) -> DataFrame:
+    return materialize(latest_copies(corrections).drop(INGESTED_AT), "corrections")
+
+
+def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    return unseen_rows(rows, corrections, unique_keys=True).unionByName(corrections)
 
 
 def _summarised(rows: DataFrame) -> DataFrame:
-    valid = Series.of(rows.select(*KEY, *MEASURES)).where(is_valid())
-    return daily_summary(clean(valid), places=None).frame()
+    cleaned = clean(Series.of(rows).where(is_valid()), measures=[POWER])
+    return daily_summary(cleaned, places=None).frame()
 
 
 def _restatements(old: DataFrame, new: DataFrame, corrections: DataFrame) -> DataFrame:

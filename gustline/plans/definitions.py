@@ -11,12 +11,13 @@ from gustline.operators.quality import check_rules, expect_or_drop
 from gustline.plans.tables import Report
 from gustline.session import run_together
 from gustline.sources.rules import Rule
+from gustline.sources.scratch import scratch_scope
 from gustline.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """The table ``name`` holds ``build`` of the table ``source``, less rows that fail expectations."""
+    """Table ``name`` holds ``build`` of table ``source``, less the rows that fail expectations."""
 
     name: str
     source: str
@@ -42,6 +43,7 @@ def refresh(warehouse: Warehouse, definitions: Sequence[TableDefinition]) -> Rep
     return warehouse.row_counts(*defined) | dropped
 
 
+@scratch_scope()
 def _publish(warehouse: Warehouse, table: TableDefinition) -> dict[str, int]:
     rows = table.build(warehouse.read(table.source))
     if not table.expectations:

@@ -6,87 +6,116 @@ caps draw on the new rows alone, so the figures can differ from those of a full
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of
-from gustline.model import DATE, DAY_KEY, KEY, MEASURES, TIME, TURBINE
+from gustline.model import (
+    ANOMALY_THRESHOLD,
+    CAP_SIGMAS,
+    DATE,
+    DAY_KEY,
+    KEY,
+    MEASURES,
+    TIME,
+    TURBINE,
+)
 from gustline.operators.anomalies import detect_anomalies
 from gustline.operators.cleaning import clean_with_repair
-from gustline.operators.coverage import unseen_rows
+from gustline.operators.keys import unseen_rows
 from gustline.operators.summaries import daily_summary, incomplete_days
-from gustline.plans import tables
-from gustline.plans.tables import Report, report
+from gustline.plans.tables import (
+    INCREMENTAL_ANOMALIES,
+    INCREMENTAL_READINGS,
+    INCREMENTAL_SUMMARY,
+    Report,
+    report,
+)
 from gustline.session import run_together
 from gustline.sources.csv_files import read_csv
-from gustline.sources.scratch import materialize
-from gustline.sources.warehouse import Warehouse, require_text
+from gustline.sources.scratch import (
+    lookup_table,
+    materialize,
+    materialize_and_measure,
+    scratch_scope,
+)
+from gustline.sources.warehouse import Warehouse, distinct_days, require_text
 
 
-def new_records(
-    warehouse: Warehouse, table: str, delivery: DataFrame, days: Sequence[date] | None = None
-) -> DataFrame:
-    """The rows of a delivery whose key is not in a table; all of them while the table is absent.
-
-    For a table partitioned by date, pass the delivery's ``days`` to read only those.
-    """
+def new_records(warehouse: Warehouse, table: str, delivery: DataFrame) -> DataFrame:
+    """The rows of a delivery whose key is not in a table; all of them while the table is absent."""
     warehouse.recover(table)
-    if not warehouse.exists(table):
-        return delivery
-    stored = warehouse.read(table) if days is None else warehouse.read_days(table, days)
-    return unseen_rows(delivery, stored)
+    return unseen_rows(delivery, warehouse.read(table)) if warehouse.exists(table) else delivery
 
 
+@scratch_scope()
 def run_incremental(
-    spark: SparkSession, namespace: str, files: str | Sequence[str], refresh_days: bool = False
+    spark: SparkSession,
+    namespace: str,
+    files: str | Sequence[str],
+    refresh_days: bool = False,
+    sigmas: float = CAP_SIGMAS,
+    threshold: float = ANOMALY_THRESHOLD,
 ) -> Report:
     """Merge the readings of ``files`` that are not stored yet, with their summaries and anomalies.
 
     By default these describe the new rows alone, so the late part of a day replaces that day's
     summary. With ``refresh_days`` every touched turbine-day is rebuilt from all of its readings,
-    and anomalies that no longer hold are deleted.
-
-    The readings are stored last. Until then they still count as new, so repeating a run that
-    stopped between writes redoes the others.
+    and anomalies that no longer hold are deleted. If nothing is new, no table is written.
     """
     require_text(namespace=namespace, files=files)
     warehouse = Warehouse(spark, namespace)
-    published = (tables.CLEANED, tables.DAILY_SUMMARY, tables.ANOMALIES)
+    has_key = F.col(TURBINE).isNotNull() & F.col(TIME).isNotNull()
 
     # Parsed once, which also fixes the content of files that are still growing.
-    loaded = materialize(read_csv(spark, files).select(*KEY, *MEASURES, date_of()), "loaded")
-    has_key = F.col(TURBINE).isNotNull() & F.col(TIME).isNotNull()
-    intake = loaded.agg(F.count("*"), F.count_if(~has_key), F.collect_set(DATE)).first()
-    new = materialize(new_records(warehouse, tables.CLEANED, loaded.where(has_key), intake[2]), "new")
-    new_rows, days = new.agg(F.count("*"), F.collect_set(DATE)).first()
-    counts = {"loaded_rows": intake[0], "keyless_rows": intake[1], "new_rows": new_rows}
-
-    incomplete = _merge(warehouse, new, days, refresh_days) if new_rows else 0
-    counts |= {"incomplete_days": incomplete, **warehouse.row_counts(*published)}
-    return report("incremental", counts)
-
-
-def _merge(warehouse: Warehouse, new: DataFrame, days: list[date], refresh_days: bool) -> int:
-    """Write the three tables, and return how many of the summarised days are incomplete."""
-    cleaned = materialize(clean_with_repair(new), "cleaned")
-    touched = cleaned.select(*DAY_KEY).distinct()
-    readings = cleaned
-    if refresh_days and warehouse.exists(tables.CLEANED):
-        stored = warehouse.read_days(tables.CLEANED, days).join(touched, list(DAY_KEY), "left_semi")
+    loaded, counts = materialize_and_measure(
+        read_csv(spark, files).select(*KEY, *MEASURES, date_of()),
+        loaded_rows=F.count("*"),
+        keyless_rows=F.count_if(~has_key),
+    )
+    new, new_count = materialize_and_measure(
+        _not_stored(warehouse, loaded.where(has_key)), new_rows=F.count("*")
+    )
+    counts |= new_count | {"incomplete_days": 0}
+    if counts["new_rows"]:
+        cleaned = materialize(clean_with_repair(new, sigmas), "cleaned")
+        counts["incomplete_days"] = _merge(warehouse, cleaned, refresh_days, threshold)
+    stored = warehouse.row_counts(INCREMENTAL_READINGS, INCREMENTAL_SUMMARY, INCREMENTAL_ANOMALIES)
+    return report("incremental", counts | stored)
+
+
+def _not_stored(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Like :func:`new_records`, but opening only the dates that the rows have."""
+    warehouse.recover(INCREMENTAL_READINGS)
+    if not warehouse.exists(INCREMENTAL_READINGS):
+        return rows
+    stored = warehouse.read_days(INCREMENTAL_READINGS, distinct_days(rows))
+    return unseen_rows(rows, stored, unique_keys=True)
+
+
+def _merge(warehouse: Warehouse, cleaned: DataFrame, refresh_days: bool, threshold: float) -> int:
+    """Write the three tables, and return how many of the summarised days are incomplete.
+
+    The readings are stored last. Until then they still count as new, so repeating a run that
+    stopped between writes redoes the others.
+    """
+    days, new_keys = distinct_days(cleaned), cleaned.select(*KEY)
+    readings, judged = cleaned, new_keys
+    if refresh_days and warehouse.exists(INCREMENTAL_READINGS):
+        judged = lookup_table(cleaned.select(*DAY_KEY).distinct())
+        stored = warehouse.read_days(INCREMENTAL_READINGS, days).join(judged, list(DAY_KEY), "semi")
         readings = materialize(cleaned.unionByName(stored), "days")
 
-    summary = daily_summary(readings)
-    anomalies = detect_anomalies(readings).withColumn(DATE, date_of())
-    judged = touched if refresh_days else cleaned.select(*KEY)
+    summary = materialize(daily_summary(readings), "summary")
+    anomalies = detect_anomalies(readings, threshold).withColumn(DATE, date_of())
     incomplete, *_ = run_together(
         warehouse.spark,
         [
             incomplete_days(summary).count,
-            lambda: warehouse.replace(tables.DAILY_SUMMARY, summary, touched, days),
-            lambda: warehouse.replace(tables.ANOMALIES, anomalies, judged, days),
+            lambda: warehouse.replace(INCREMENTAL_SUMMARY, summary, summary.select(*DAY_KEY), days),
+            lambda: warehouse.replace(INCREMENTAL_ANOMALIES, anomalies, judged, days),
         ],
     )
-    warehouse.replace(tables.CLEANED, cleaned, cleaned.select(*KEY), days)
+    warehouse.replace(INCREMENTAL_READINGS, cleaned, new_keys, days)
     return incomplete

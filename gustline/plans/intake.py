@@ -23,7 +23,8 @@ def load_files(spark: SparkSession, namespace: str, files: str | Sequence[str])
     require_text(namespace=namespace, files=files)
     warehouse = Warehouse(spark, namespace)
     warehouse.overwrite(tables.LOADED, with_lineage(read_csv(spark, files)))
-    rows, turbines = warehouse.read(tables.LOADED).agg(F.count("*"), F.count_distinct(TURBINE)).first()
+    loaded = warehouse.read(tables.LOADED)
+    rows, turbines = loaded.agg(F.count("*"), F.count_distinct(TURBINE)).first()
     return report("load", {tables.LOADED: rows, "turbines": turbines})
 
 
@@ -37,7 +38,9 @@ def load_strictly(spark: SparkSession, namespace: str, files: DataFrame) -> Repo
     return report("strict load", warehouse.row_counts(tables.WELL_FORMED, tables.REJECTED))
 
 
-def append_by_header(spark: SparkSession, namespace: str, files: DataFrame, batch_id: int) -> Report:
+def append_by_header(
+    spark: SparkSession, namespace: str, files: DataFrame, batch_id: int
+) -> Report:
     """Append ``files`` to a table that gains a numeric column for each new name in their headers.
 
     Stored rows are not rewritten, and read a new column as null. Appending the same ``batch_id``

@@ -30,12 +30,14 @@ from gustline.plans.tables import Report, report
 from gustline.series import Series
 from gustline.session import scoped_settings
 from gustline.sources.csv_files import stream_csv, with_lineage
+from gustline.sources.dataset import no_readings
 from gustline.sources.rules import Rule
 from gustline.sources.warehouse import Warehouse, require_text
-from gustline.streaming.runner import stream_settings
 
 POWER_PRESENT = Rule("power_output_present", f"{POWER} IS NOT NULL")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def quarantine_table(rules: Sequence[Rule], lineage: Sequence[str] = ()) -> TableDefinition:
     """The bronze rows that break a rule, with the ``lineage`` columns to keep."""
@@ -87,7 +89,9 @@ def ingest_bronze(
     ``progress_folder`` remembers the files seen, and must be kept or reset together with the table.
     If ``schema`` has gained columns since the last run, earlier rows read them as null.
     """
-    require_text(namespace=namespace, landing_folder=landing_folder, progress_folder=progress_folder)
+    require_text(
+        namespace=namespace, landing_folder=landing_folder, progress_folder=progress_folder
+    )
     warehouse = Warehouse(spark, namespace)
     arrivals = with_lineage(stream_csv(spark, landing_folder, schema))
     if warehouse.exists(tables.BRONZE):
@@ -96,9 +100,9 @@ def ingest_bronze(
     writer = writer.options(
         path=warehouse.path(tables.BRONZE), checkpointLocation=f"{progress_folder}/{tables.BRONZE}"
     )
-    with scoped_settings(spark, stream_settings(spark)):
-        query = writer.toTable(warehouse.name(tables.BRONZE))
-    query.awaitTermination()
+    # Spark would otherwise start one task per small file only to look up its size.
+    with scoped_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        writer.toTable(warehouse.name(tables.BRONZE)).awaitTermination()
     return report("bronze", warehouse.row_counts(tables.BRONZE))
 
 
@@ -144,6 +148,8 @@ def refresh_with_lineage(
     progress_folder: str,
     rules: Sequence[Rule],
     expectations: Sequence[Rule] = (POWER_PRESENT,),
+    sigmas: float = CAP_SIGMAS,
+    threshold: float = ANOMALY_THRESHOLD,
 ) -> Report:
     """Refresh the seven tables as one graph, with traceable and guaranteed silver rows.
 
@@ -155,12 +161,12 @@ def refresh_with_lineage(
     counts = ingest_bronze(spark, namespace, landing_folder, progress_folder)
     definitions = [
         quarantine_table(rules, LINEAGE),
-        cleaned_table(rules, lineage=LINEAGE, expectations=expectations),
-        *gold_tables(),
+        cleaned_table(rules, sigmas, LINEAGE, expectations),
+        *gold_tables(threshold),
     ]
     return report("refresh", counts | refresh(Warehouse(spark, namespace), definitions))
 
 
 def checked_rules(spark: SparkSession, rules: Sequence[Rule]) -> list[Rule]:
     """The usable rules, once each is known to be a predicate over a reading's five columns."""
-    return check_rules(spark.createDataFrame([], READING_SCHEMA), rules)
+    return check_rules(no_readings(spark), rules)

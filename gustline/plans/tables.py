@@ -10,9 +10,14 @@ OVERALL_SUMMARY = "gold_overall_summary"
 ANOMALIES = "gold_anomalies"
 ANOMALY_SUMMARY = "gold_anomaly_summary"
 
+INCREMENTAL_READINGS = "cleaned_readings"
+INCREMENTAL_SUMMARY = "daily_summary"
+INCREMENTAL_ANOMALIES = "anomalies"
+
 VALID = "silver_valid_readings"
 REPLAY_OUTCOMES = "silver_replay_outcomes"
 CORRECTIONS = "silver_corrections"
+HISTORY = "gold_daily_history"
 RESTATEMENTS = "gold_restatements"
 
 LOADED = "loaded_readings"

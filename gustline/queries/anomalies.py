@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.model import KEY, POWER
+from gustline.model import KEY, POWER, SPEED
 from gustline.operators import anomalies, baselines, reports
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
+from gustline.series import Series
 
 
 def daily_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned reading scored against its turbine's day, for any threshold to be applied."""
-    scores = anomalies.daily_scores(inputs.cleaned_readings(spark, data_dir))
+    scores = anomalies.daily_scores(inputs.cleaned_power(spark, data_dir))
     return scores.select(*KEY, POWER, "daily_mean", anomalies.Z_SCORE).frame()
 
 
@@ -21,16 +22,15 @@ SELECT turbine_id, reading_time, power_output, daily_mean, z_score FROM {sql.SCO
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned readings more than two standard deviations from their turbine's daily mean."""
-    return anomalies.detect_anomalies(inputs.cleaned_readings(spark, data_dir)).frame()
+    return _flagged(spark, data_dir).frame()
 
 
 DETECT_ANOMALIES_SQL = f"SELECT * FROM {sql.ANOMALIES}"
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, mean deviation and severity of each turbine's anomalies, in no particular order."""
-    flagged = anomalies.detect_anomalies(inputs.cleaned_readings(spark, data_dir))
-    return anomalies.anomaly_summary(flagged).frame()
+    """The number, mean deviation and severity of each turbine's anomalies, unsorted."""
+    return anomalies.anomaly_summary(_flagged(spark, data_dir)).frame()
 
 
 ANOMALY_SUMMARY_SQL = f"""
@@ -63,7 +63,7 @@ FROM {sql.ANOMALIES} ORDER BY abs(z_score) DESC, turbine_id, reading_time LIMIT
 
 def anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each threshold from 1.5 to 4 would raise."""
-    return anomalies.threshold_sweep(inputs.cleaned_readings(spark, data_dir))
+    return anomalies.threshold_sweep(inputs.cleaned_power(spark, data_dir))
 
 
 ANOMALY_THRESHOLD_SWEEP_SQL = f"""
@@ -77,7 +77,7 @@ LEFT JOIN {sql.SCORED} ON abs(z_score) > threshold GROUP BY ALL
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's consecutive anomalies, merged into episodes."""
-    return anomalies.anomaly_episodes(inputs.cleaned_readings(spark, data_dir)).frame()
+    return anomalies.anomaly_episodes(inputs.cleaned_power(spark, data_dir)).frame()
 
 
 ANOMALY_EPISODES_SQL = f"""
@@ -97,7 +97,7 @@ FROM numbered GROUP BY turbine_id, episode
 
 def site_anomaly_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which at least two, and at least half, of a site's turbines are anomalous."""
-    cleaned = inputs.cleaned_readings(spark, data_dir)
+    cleaned = inputs.cleaned_power(spark, data_dir)
     return anomalies.site_anomaly_hours(cleaned, inputs.register(spark, data_dir))
 
 
@@ -145,3 +145,7 @@ FROM (SELECT *, median(abs(power_output - daily_median))
     OVER (PARTITION BY turbine_id, reading_time::DATE) AS daily_mad FROM centred)
 WHERE powers >= 6 AND daily_mad >= 1e-9 AND abs(robust_z) > 3.5
 """
+
+
+def _flagged(spark: SparkSession, data_dir: str) -> Series:
+    return anomalies.detect_anomalies(inputs.cleaned_readings(spark, data_dir, [SPEED, POWER]))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.model import KEY, MEASURES, READING_COLUMNS
-from gustline.operators import baselines, cleaning, gaps
+from gustline.model import KEY, MEASURES, POWER, READING_COLUMNS
+from gustline.operators import cleaning, clipping, gaps, smoothing
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
 
@@ -71,7 +71,8 @@ SELECT * FROM {sql.filled(f"(SELECT {sql.KEYED_VALUES}, {_FILL_SOURCES} FROM {sq
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The powers that cleaning clamps, before and after, with their turbine's statistics."""
-    return cleaning.capped_values(cleaning.impute_missing(inputs.readings(spark, data_dir))).frame()
+    powers = inputs.readings(spark, data_dir).select(*KEY, POWER)
+    return cleaning.capped_values(cleaning.impute_missing(powers, [POWER])).frame()
 
 
 CAP_OUTLIERS_SQL = f"""
@@ -122,7 +123,8 @@ grid AS (
     FROM (SELECT DISTINCT turbine_id, hour_start::DATE AS day FROM measured))
 SELECT turbine_id, hour_start, coalesce(powers, 0) AS measured_count,
     coalesce({sql.earlier("power")}, {sql.later("power")}) AS power_output
-FROM (SELECT *, hour_start AS reading_time FROM grid LEFT JOIN measured USING (turbine_id, hour_start))
+FROM (SELECT *, hour_start AS reading_time
+    FROM grid LEFT JOIN measured USING (turbine_id, hour_start))
 """
 
 
@@ -146,9 +148,9 @@ WHERE power_output IS NULL
 
 def smoothed_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured power with its turbine's exponentially smoothed level."""
-    return baselines.smoothed_power(inputs.readings(spark, data_dir)).frame()
+    return smoothing.smoothed_power(inputs.readings(spark, data_dir)).frame()
 
 
 def iterative_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's normal power range, once outliers have been discarded until none is left."""
-    return baselines.sigma_clip(inputs.readings(spark, data_dir)).frame()
+    return clipping.sigma_clip(inputs.readings(spark, data_dir)).frame()

@@ -24,7 +24,8 @@ def csv_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into one table, and show what each contributed, empty ones included."""
     warehouse = inputs.new_warehouse(spark)
     intake.load_files(spark, warehouse.namespace, inputs.landed_folder(spark, data_dir))
-    return file_contributions(warehouse.read(tables.LOADED), inputs.delivered_files(spark, data_dir))
+    loaded = warehouse.read(tables.LOADED)
+    return file_contributions(loaded, inputs.delivered_files(spark, data_dir))
 
 
 CSV_BATCH_LOAD_SQL = f"""
@@ -48,7 +49,8 @@ SELECT file_name, line_no, CASE
         WHEN len(fields) <> len(header) THEN 'field_count'
         WHEN fields[1] <> '' AND reading_time IS NULL THEN 'bad_time'
         WHEN fields[2] <> '' AND turbine_id IS NULL THEN 'bad_id'
-        WHEN (fields[3] <> '' AND wind_speed IS NULL) OR (fields[4] <> '' AND wind_direction IS NULL)
+        WHEN (fields[3] <> '' AND wind_speed IS NULL)
+            OR (fields[4] <> '' AND wind_direction IS NULL)
             OR (fields[5] <> '' AND power_output IS NULL) THEN 'bad_number'
     END AS reason, line_text
 FROM {sql.LOADED} WHERE reason IS NOT NULL
@@ -97,5 +99,6 @@ SELECT file_name AS source_file,
     try_cast(fields[list_position(names, 'wind_direction')] AS DOUBLE) AS wind_direction,
     try_cast(fields[list_position(names, 'power_output')] AS DOUBLE) AS power_output,
     try_cast(fields[list_position(names, 'rotor_rpm')] AS DOUBLE) AS rotor_rpm
-FROM (SELECT *, list_transform(header, lambda n: lower(trim(n, ' "'))) AS names FROM {sql.DATA_LINES})
+FROM (SELECT *, list_transform(header, lambda n: lower(trim(n, ' "'))) AS names
+    FROM {sql.DATA_LINES})
 """

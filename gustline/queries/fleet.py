@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import monitors, neighbours, production, wind
 from gustline.queries import sql_steps as sql
-from gustline.queries.inputs import cleaned_readings, plausible_rows, readings, register
+from gustline.queries.inputs import cleaned_power, plausible_rows, readings, register
 
 
 def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly energy and capacity factor of each turbine, each site and the fleet."""
-    return production.energy_rollup(cleaned_readings(spark, data_dir), register(spark, data_dir))
+    return production.energy_rollup(cleaned_power(spark, data_dir), register(spark, data_dir))
 
 
 ENERGY_ROLLUP_SQL = f"""
 SELECT ['turbine', 'site', 'fleet'][grouping(turbine_id, site_id)] AS unit_level,
     [turbine_id, site_id, 0][grouping(turbine_id, site_id)] AS unit_id, week_start,
-    count(*) AS turbine_hours, sum(power) AS energy_mwh, sum(power) / sum(rated_mw) AS capacity_factor
+    count(*) AS turbine_hours, sum(power) AS energy_mwh,
+    sum(power) / sum(rated_mw) AS capacity_factor
 FROM (SELECT *, date_trunc('week', hour_start)::DATE AS week_start FROM {sql.hourly(sql.CLEANED)})
 JOIN turbines USING (turbine_id) WHERE power IS NOT NULL AND {sql.RATED}
 GROUP BY week_start, GROUPING SETS (turbine_id, site_id, ()) HAVING unit_id IS NOT NULL
@@ -24,7 +25,7 @@ GROUP BY week_start, GROUPING SETS (turbine_id, site_id, ()) HAVING unit_id IS N
 
 def weakest_turbines_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three turbines of each site with the lowest load in each week."""
-    return production.weakest_turbines(cleaned_readings(spark, data_dir), register(spark, data_dir))
+    return production.weakest_turbines(cleaned_power(spark, data_dir), register(spark, data_dir))
 
 
 WEAKEST_TURBINES_BY_SITE_SQL = f"""
@@ -41,7 +42,7 @@ WINDOW site_week AS (PARTITION BY site_id, week_start) QUALIFY rank_no <= 3
 
 def peer_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turbine-days whose load lies more than two standard deviations from their site's."""
-    return production.peer_outlier_days(cleaned_readings(spark, data_dir), register(spark, data_dir))
+    return production.peer_outlier_days(cleaned_power(spark, data_dir), register(spark, data_dir))
 
 
 def _daily_loads(source: str) -> str:
@@ -98,7 +99,8 @@ SELECT site_id, now.hour_start, count(*) AS turbine_count, sum(was.power) AS pre
     sum(now.power) AS current_mw,
     {sql.rounded("(sum(now.power) - sum(was.power)) / sum(rated_mw)")} AS ramp_share
 FROM hours now JOIN turbines USING (turbine_id)
-JOIN hours was ON was.turbine_id = now.turbine_id AND was.hour_start + INTERVAL 1 HOUR = now.hour_start
+JOIN hours was
+    ON was.turbine_id = now.turbine_id AND was.hour_start + INTERVAL 1 HOUR = now.hour_start
 WHERE site_id IS NOT NULL AND {sql.RATED} GROUP BY ALL HAVING abs(ramp_share) > 0.3
 """
 

@@ -1,13 +1,14 @@
 """The starting points that the queries share: readings at each stage, and places to write to."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of
 from gustline.functions.measures import is_valid
-from gustline.model import KEY, MEASURES
+from gustline.model import KEY, MEASURES, POWER
 from gustline.operators.cleaning import clean, deduplicate
 from gustline.plans import tables
 from gustline.series import Series
@@ -43,9 +44,16 @@ def readings(spark: SparkSession, data_dir: str) -> Series:
     return deduplicate(_plausible_series(spark, data_dir))
 
 
-def cleaned_readings(spark: SparkSession, data_dir: str) -> Series:
+def cleaned_readings(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES
+) -> Series:
     """The plausible rows, deduplicated, filled and capped."""
-    return clean(_plausible_series(spark, data_dir))
+    return clean(_plausible_series(spark, data_dir), measures=measures)
+
+
+def cleaned_power(spark: SparkSession, data_dir: str) -> Series:
+    """The cleaned readings without their wind."""
+    return cleaned_readings(spark, data_dir, [POWER])
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -77,8 +85,9 @@ def by_night(rows: DataFrame, arrival: str) -> list[DataFrame]:
 def backlog_and_last_night(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The files that landed before the last landing date, and those that landed on it."""
     files = delivered_files(spark, data_dir)
-    last_night = F.lit(files.agg(F.max(date_of(LANDED_AT))).first()[0])
-    return [files.where(date_of(LANDED_AT) < last_night), files.where(date_of(LANDED_AT) == last_night)]
+    night = date_of(LANDED_AT)
+    last_night = F.lit(files.agg(F.max(night)).first()[0])
+    return [files.where(night < last_night), files.where(night == last_night)]
 
 
 def _plausible_series(spark: SparkSession, data_dir: str) -> Series:

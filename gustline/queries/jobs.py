@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.model import DATE, DAY_KEY, INGESTED_AT, KEY, MEASURES, SOURCE_FILE, TURBINE
+from gustline.operators.anomalies import detect_anomalies
+from gustline.operators.summaries import daily_summary
 from gustline.plans import corrections, incremental, layers, tables
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
-from gustline.sources.dataset import Dataset
+from gustline.sources.dataset import Dataset, no_readings
 from gustline.sources.landing import land_files
 from gustline.sources.scratch import scratch_folder
 from gustline.sources.warehouse import Warehouse
@@ -42,11 +44,11 @@ def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.overwrite(tables.CLEANED, inputs.cleaned_readings(spark, data_dir).frame())
     layers.aggregate_gold(spark, warehouse.namespace)
 
-    days = warehouse.read(tables.DAILY_SUMMARY).groupBy(TURBINE).agg(F.count("*").alias("day_count"))
+    days = warehouse.read(tables.DAILY_SUMMARY).groupBy(TURBINE).count()
     turbines = warehouse.read(tables.OVERALL_SUMMARY).join(days, TURBINE)
     return turbines.join(warehouse.read(tables.ANOMALY_SUMMARY), TURBINE, "left").select(
         TURBINE,
-        "day_count",
+        F.col("count").alias("day_count"),
         "total_records",
         "mean_power",
         F.zeroifnull("anomaly_count").alias("anomaly_count"),
@@ -95,7 +97,10 @@ SELECT {sql.KEYED_VALUES}, source_file FROM {_CLEANED_FILES} WHERE power_output
 
 def incremental_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after two incremental runs, each of which summarises only its new rows."""
-    summary = _two_incremental_runs(spark, data_dir, refresh_days=False).read(tables.DAILY_SUMMARY)
+    warehouse = _two_incremental_runs(spark, data_dir, refresh_days=False)
+    if not warehouse.exists(tables.INCREMENTAL_SUMMARY):
+        return daily_summary(no_readings(spark))
+    summary = warehouse.read(tables.INCREMENTAL_SUMMARY)
     return summary.select(*DAY_KEY, "min_power", "max_power", "mean_power", "record_count")
 
 
@@ -119,7 +124,9 @@ UNION ALL SELECT * FROM replaced
 def incremental_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies after two incremental runs that rebuild every turbine-day they touch."""
     warehouse = _two_incremental_runs(spark, data_dir, refresh_days=True)
-    return warehouse.read(tables.ANOMALIES).drop(DATE)
+    if not warehouse.exists(tables.INCREMENTAL_ANOMALIES):
+        return detect_anomalies(no_readings(spark))
+    return warehouse.read(tables.INCREMENTAL_ANOMALIES).drop(DATE)
 
 
 INCREMENTAL_DAY_REFRESH_SQL = f"""{_WITH_TWO_RUNS}
@@ -161,7 +168,7 @@ WHERE turbine_id IS NOT NULL AND reading_time IS NOT NULL
 
 
 def correction_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the history, apply the resent rows, and show the corrected turbines' restated days."""
+    """Publish the history, apply the resent rows, and show each corrected turbine's days."""
     warehouse = inputs.warehouse_with_bronze(spark, data_dir)
     corrections.publish_history(spark, warehouse.namespace)
     corrections.backfill(spark, warehouse.namespace, inputs.resent_rows(spark, data_dir))
@@ -170,8 +177,10 @@ def correction_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORRECTION_BACKFILL_SQL = f"""
 WITH fixes AS {sql.least_copy(sql.valid("resent_readings"), f"ingested_at DESC, {sql.MEASURES}")},
-fixed AS (FROM fixes UNION ALL FROM {sql.READINGS} ANTI JOIN fixes USING (turbine_id, reading_time)),
-tally AS (SELECT turbine_id, reading_time::DATE AS reading_date, count(*) AS n FROM fixes GROUP BY ALL)
+fixed AS (
+    FROM fixes UNION ALL FROM {sql.READINGS} ANTI JOIN fixes USING (turbine_id, reading_time)),
+tally AS (
+    SELECT turbine_id, reading_time::DATE AS reading_date, count(*) AS n FROM fixes GROUP BY ALL)
 SELECT turbine_id, reading_date, coalesce(n, 0) AS corrections,
     coalesce(was.record_count, 0) AS old_count, now.record_count AS new_count,
     was.mean_power AS old_mean, now.mean_power AS new_mean

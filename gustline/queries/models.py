@@ -38,10 +38,10 @@ def stoppage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings, filled from neighbours and remaining sensors, with the source of every value."""
+    """The readings, filled from neighbours and other sensors, with the source of every value."""
     return fill_from_neighbours(readings(spark, data_dir), register(spark, data_dir)).frame()
 
 
 def multivariate_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete reading, scored by how unusual its combination of measures is."""
-    return joint_anomaly_scores(readings(spark, data_dir), register(spark, data_dir))
+    return joint_anomaly_scores(readings(spark, data_dir), register(spark, data_dir)).frame()

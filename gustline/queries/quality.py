@@ -37,7 +37,7 @@ VALID_ROWS_SQL = f"SELECT {sql.VALUES} FROM {sql.VALID}"
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine: each raw row that breaks a default rule, with all the rules it breaks."""
+    """The stored quarantine: each raw row that breaks a default rule, with all that it breaks."""
     warehouse = inputs.warehouse_with_bronze(spark, data_dir)
     refresh(warehouse, [quarantine_table(_rules(spark, data_dir))])
     return warehouse.read(tables.QUARANTINE).select(*READING_COLUMNS, _joined_rule_names())

@@ -10,7 +10,9 @@ KEYED_VALUES = f"turbine_id, reading_time, {MEASURES}"
 RATED = "rated_mw > 0 AND isfinite(rated_mw)"
 
 
-def failed_rules(speed: str = "0 AND 100", direction: str = "0 AND 360", power: str = "0 AND 15") -> str:
+def failed_rules(
+    speed: str = "0 AND 100", direction: str = "0 AND 360", power: str = "0 AND 15"
+) -> str:
     """The list of the rules that a row breaks, given the ranges of the measures."""
     return f"""list_filter([
         CASE WHEN reading_time IS NULL THEN 'valid_timestamp' END,

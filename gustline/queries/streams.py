@@ -8,7 +8,7 @@ from gustline.queries import sql_steps as sql
 from gustline.sources.dataset import Dataset
 from gustline.sources.scratch import scratch_folder
 from gustline.sources.warehouse import BATCH, Warehouse
-from gustline.streaming import days, routing, status
+from gustline.streaming import days, routing, sites, status
 
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +103,15 @@ def stream_site_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's wind and power over six-hour periods that start every three hours."""
     arrivals, warehouse, progress = _prepare(spark, data_dir)
     register = inputs.register(spark, data_dir)
-    status.start_site_power(arrivals, register, warehouse.namespace, progress).awaitTermination()
-    return warehouse.read(status.SITE_POWER).drop(DATE)
+    sites.start_site_power(arrivals, register, warehouse.namespace, progress).awaitTermination()
+    return warehouse.read(sites.SITE_POWER).drop(DATE)
 
 
 STREAM_SITE_POWER_SQL = f"""
 SELECT site_id, period_start, count(*) AS row_count, avg(wind_speed) AS mean_speed,
     avg(power_output) AS mean_power, max(power_output) AS max_power
-FROM (SELECT *, time_bucket(INTERVAL 3 HOUR, reading_time) - to_hours(unnest([0, 3])) AS period_start
+FROM (SELECT *,
+        time_bucket(INTERVAL 3 HOUR, reading_time) - to_hours(unnest([0, 3])) AS period_start
     FROM {sql.VALID} JOIN turbines USING (turbine_id) WHERE site_id IS NOT NULL)
 GROUP BY ALL
 """
@@ -120,7 +121,8 @@ def stream_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every power value that a resent row changed, next to the original."""
     arrivals, warehouse, progress = _prepare(spark, data_dir)
     resent = Dataset(spark, data_dir).stream("resent_readings")
-    routing.start_correction_audit(arrivals, resent, warehouse.namespace, progress).awaitTermination()
+    audit = routing.start_correction_audit(arrivals, resent, warehouse.namespace, progress)
+    audit.awaitTermination()
     return warehouse.read(routing.POWER_CHANGES).drop(BATCH)
 
 

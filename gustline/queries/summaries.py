@@ -9,7 +9,7 @@ from gustline.queries import sql_steps as sql
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least, greatest and mean power of each turbine on each day."""
-    return summaries.daily_summary(inputs.cleaned_readings(spark, data_dir)).frame()
+    return summaries.daily_summary(inputs.cleaned_power(spark, data_dir)).frame()
 
 
 DAILY_SUMMARY_SQL = f"SELECT * FROM {sql.summarised(sql.CLEANED)}"
@@ -17,7 +17,7 @@ DAILY_SUMMARY_SQL = f"SELECT * FROM {sql.summarised(sql.CLEANED)}"
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's power statistics over the whole period, in no particular order."""
-    return summaries.overall_summary(inputs.cleaned_readings(spark, data_dir)).frame()
+    return summaries.overall_summary(inputs.cleaned_power(spark, data_dir)).frame()
 
 
 OVERALL_SUMMARY_SQL = f"""
@@ -98,7 +98,8 @@ SELECT (SELECT count(*) FROM raw_readings) AS bronze_rows,
     ((SELECT count(*) FROM {sql.VALID}) - coalesce(sum(readings), 0))::BIGINT AS duplicates_removed,
     coalesce(sum(readings), 0)::BIGINT AS cleaned_rows,
     count(DISTINCT turbine_id) AS cleaned_turbines, count(*) AS turbine_days,
-    count(*) FILTER (powers < 24) AS incomplete_days, coalesce(sum(flagged), 0)::BIGINT AS anomalies,
+    count(*) FILTER (powers < 24) AS incomplete_days,
+    coalesce(sum(flagged), 0)::BIGINT AS anomalies,
     count(DISTINCT turbine_id) FILTER (flagged > 0) AS anomalous_turbines
 FROM (SELECT turbine_id, reading_date, count(*) AS readings, count(power_output) AS powers,
         count(*) FILTER (abs(z_score) > 2) AS flagged

@@ -21,21 +21,21 @@ from gustline.series.core import (
     series_operator,
 )
 from gustline.series.density import TASK_ROWS_SETTING
-from gustline.series.folds import Fold, earliest, latest, running_total
+from gustline.series.folds import Filled, Fold, Latest, RunningTotal
 from gustline.series.medians import exact_median
 
 __all__ = [
     "TASK_ROWS_SETTING",
+    "Filled",
     "Fold",
+    "Latest",
     "Readings",
+    "RunningTotal",
     "Series",
     "aggregate_per_turbine",
     "as_frame",
-    "earliest",
     "exact_median",
-    "latest",
     "least_copies",
     "per_turbine",
-    "running_total",
     "series_operator",
 ]

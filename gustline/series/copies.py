@@ -1,7 +1,7 @@
 """Choosing one of the rows that share a turbine and time.
 
-The survivor is the least by the given columns, nulls last. The remaining columns break ties, so it
-never depends on the order of the input.
+The survivor is the least by the given columns: numbers, then NaN, then null. The remaining columns
+break ties, so it never depends on the order of the input.
 """
 
 from collections.abc import Sequence
@@ -9,27 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.measures import least_row
 from gustline.model import KEY, MEASURES, TIME
 
 
-def least_copies(rows: DataFrame, order_by: Sequence[str] = MEASURES) -> DataFrame:
-    """Choose by aggregation: any number of copies collapses before the shuffle."""
-    kept = rows.groupBy(*KEY).agg(least_row(_total_order(rows, order_by)).alias("_kept"))
-    return kept.select(*KEY, "_kept.*").select(rows.columns)
+def least_copies(
+    rows: DataFrame, order_by: Sequence[str] = MEASURES, prefer: Sequence[Column] = ()
+) -> DataFrame:
+    """Choose as a top-1 per key, which Spark also applies before the shuffle.
+
+    So any number of copies collapses where it is read. The sort orders in ``prefer`` come first.
+    """
+    window = Window.partitionBy(*KEY).orderBy(*prefer, *_total_order(rows, order_by))
+    ranked = rows.withColumn("_rank", F.row_number().over(window))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def first_copies(
     rows: DataFrame, order_by: Sequence[str], within: Sequence[Column | str]
 ) -> DataFrame:
     """Choose by sorting each group of ``within``, a shuffle and order that later windows reuse."""
-    preference = map(F.asc_nulls_last, _total_order(rows, order_by))
-    window = Window.partitionBy(*within).orderBy(TIME, *preference)
+    window = Window.partitionBy(*within).orderBy(TIME, *_total_order(rows, order_by))
     has_predecessor = F.lag(F.lit(True), default=False).over(window)
     repeats = has_predecessor & F.lag(TIME).over(window).eqNullSafe(F.col(TIME))
     marked = rows.repartition(*within).withColumn("_repeats", repeats)
     return marked.where(~F.col("_repeats")).drop("_repeats")
 
 
-def _total_order(rows: DataFrame, order_by: Sequence[str]) -> list[str]:
-    return [*order_by, *(name for name in rows.columns if name not in (*KEY, *order_by))]
+def _total_order(rows: DataFrame, order_by: Sequence[str]) -> list[Column]:
+    others = (name for name in rows.columns if name not in (*KEY, *order_by))
+    return [F.asc_nulls_last(name) for name in (*order_by, *others)]

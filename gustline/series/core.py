@@ -33,7 +33,7 @@ class Series:
 
     @classmethod
     def of(cls, readings: "Readings") -> "Series":
-        """Measure ``readings`` and divide them. This runs a job over the key columns."""
+        """Measure ``readings`` and divide them. This runs a job over the id column."""
         if isinstance(readings, Series):
             return readings
         density = Density.of(readings)
@@ -73,6 +73,22 @@ class Series:
         grouped = self.map(lambda rows: rows.groupBy(TURBINE, *by).agg(*aggregates))
         return replace(grouped, is_settled=False)
 
+    def join(self, table: DataFrame, by: Sequence[str] = (), how: str = "inner") -> "Series":
+        """Add the columns of a table that has one row per turbine and value of ``by``.
+
+        Ordinary turbines keep their partitioning. Dense ones are not shuffled by their id: the few
+        rows of the table that concern them are brought to their readings instead.
+        """
+        keys, is_dense = [TURBINE, *by], self.density.is_dense()
+        return self.route(
+            lambda rows: rows.join(table, keys, how),
+            lambda rows: rows.join(lookup_table(table.where(is_dense)), keys, how),
+        )
+
+    def store(self) -> "Series":
+        """Compute all rows once, for a caller that will pass over them several times."""
+        return replace(self.map(materialize), is_settled=True)
+
     def settle(self) -> "Series":
         """Store the dense rows if the passes still to come would otherwise repeat a shuffle."""
         if self.dense is None or self.is_settled:
@@ -82,10 +98,10 @@ class Series:
     def one_per_time(self, order_by: Sequence[str]) -> "Series":
         """Keep the least row by ``order_by`` (nulls last) of each turbine and time."""
         whole = partial(first_copies, order_by=order_by, within=[TURBINE])
-        if self.density.is_crowded:
+        if self.dense is not None and self.density.is_crowded:
             # Copies of one reading cannot be sliced apart, and without them slices may be wider.
             kept = self.route(whole, lambda rows: materialize(least_copies(rows, order_by)))
-            return replace(kept, density=Density.of(kept.dense), is_settled=True)
+            return Series(kept.ordinary, kept.dense, Density(self.density.turbines, kept.dense))
 
         def sliced(rows: DataFrame) -> DataFrame:
             return first_copies(rows, order_by, [TURBINE, self.density.slice_number()])

@@ -5,14 +5,15 @@ They only decide where rows are processed: every row is, and the result is the s
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import SECONDS_PER_DAY, SECONDS_PER_MINUTE, period_number
+from gustline.functions.clock import SECONDS_PER_MINUTE, period_number
 from gustline.model import KEY, TIME, TURBINE
 
-TASK_ROWS_SETTING = "spark.gustline.series.maxRowsPerTask"
+TASK_ROWS_SETTING = "spark.gustline.maxSeriesRowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 
 # Keys looked at per task's worth of rows. Near the limit, a size is then off by about 6%.
@@ -23,26 +24,25 @@ MAX_LISTED_TURBINES = 1_000
 
 @dataclass(frozen=True)
 class Density:
-    """The ids of the dense turbines, and how many of their busiest minutes fit into one task."""
+    """The ids of the dense turbines among ``readings``."""
 
     turbines: tuple[int | None, ...] = ()
-    minutes_per_task: int = SECONDS_PER_DAY // SECONDS_PER_MINUTE
+    readings: DataFrame | None = None
 
     @classmethod
     def of(cls, readings: DataFrame) -> "Density":
-        """Measure ``readings`` in one job that reads only their key columns."""
-        task_rows = int(readings.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-        task_probes = min(PROBES_PER_TASK, task_rows)
-        probes = readings.select(*KEY).sample(task_probes / task_rows, seed=0)
+        """Measure ``readings`` in one job that reads only their ids."""
+        probes, task_probes = _probe(readings.select(TURBINE))
+        sizes = probes.groupBy(TURBINE).count()
+        dense = sizes.where(F.col("count") > task_probes).take(MAX_LISTED_TURBINES + 1)
+        return cls(tuple(row[TURBINE] for row in dense), readings)
+
+    @cached_property
+    def minutes_per_task(self) -> int:
+        """How many of a dense turbine's busiest minutes fit into a task. Measured on first use."""
+        probes, task_probes = _probe(self.readings.select(*KEY).where(self.is_dense()))
         minutes = probes.groupBy(TURBINE, period_number(TIME, SECONDS_PER_MINUTE)).count()
-        turbines = minutes.groupBy(TURBINE).agg(
-            F.sum("count").alias("total"), F.max("count").alias("peak")
-        )
-        busiest_first = turbines.where(F.col("total") > task_probes).orderBy(F.desc("peak"))
-        dense = busiest_first.limit(MAX_LISTED_TURBINES + 1).collect()
-        if not dense:
-            return cls()
-        return cls(tuple(row[TURBINE] for row in dense), task_probes // dense[0].peak)
+        return task_probes // (minutes.agg(F.max("count")).first()[0] or 1)
 
     @property
     def is_crowded(self) -> bool:
@@ -60,3 +60,10 @@ class Density:
     def slice_number(self) -> Column:
         """A row's time slice. The shortest is a second, with at most a million distinct times."""
         return period_number(TIME, max(1, self.minutes_per_task * SECONDS_PER_MINUTE))
+
+
+def _probe(keys: DataFrame) -> tuple[DataFrame, int]:
+    """The keys to look at, and how many of them stand for one task's worth of rows."""
+    task_rows = int(keys.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    task_probes = min(PROBES_PER_TASK, task_rows)
+    return keys.sample(task_probes / task_rows, seed=0), task_probes

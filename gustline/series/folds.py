@@ -1,13 +1,13 @@
 """Accumulating values along a series in time order, either whole or slice by slice."""
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import hours, since_epoch
+from gustline.functions.clock import epoch
 from gustline.model import TIME
 from gustline.sources.scratch import lookup_table, materialize
 
@@ -15,55 +15,93 @@ _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
-class Fold:
+class Fold(ABC):
     """How one value is accumulated along a series. Nulls are skipped.
 
-    ``accumulate`` is a window aggregate over ``frame``. The rest serves sliced series:
-    ``summarise`` aggregates a whole slice from its values and their positions, and ``combine``
-    unites a row's outcome inside its slice with that of the other slices.
+    :meth:`over` defines the result. The other methods reach the same result on a sliced series.
     """
 
     value: Column
-    accumulate: Callable[[Column], Column]
-    frame: Callable[[WindowSpec], WindowSpec]
-    summarise: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
 
-    def over(self, window: WindowSpec) -> Column:
-        return self.accumulate(self.value).over(self.frame(window))
+    @abstractmethod
+    def over(self, rows: WindowSpec) -> Column:
+        """A row's outcome, given all rows of its series in order."""
 
+    def inside(self, rows: WindowSpec) -> Column:
+        """What a row needs to know of its own slice."""
+        return self.over(rows)
 
-def latest(value: Column, inclusive: bool = True) -> Fold:
+    @abstractmethod
+    def summary(self, backward: bool) -> Column:
+        """Aggregate a slice to what the other slices need to know of it."""
+
+    @abstractmethod
+    def outside(self, summary: Column, slices: WindowSpec) -> Column:
+        """What a slice's rows need to know of the others, given all summaries in order."""
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        """A row's outcome, given both."""
+        return F.coalesce(inside, outside)
+
+    def _time_of_value(self) -> Column:
+        # Rows without a time have a slice to themselves, so any constant can stand in for it.
+        return F.when(self.value.isNotNull(), F.coalesce(TIME, epoch()))
+
+
+@dataclass(frozen=True)
+class Latest(Fold):
     """The value met most recently; the row's own counts if ``inclusive``."""
-    return Fold(
-        value,
-        accumulate=partial(F.last, ignorenulls=True),
-        frame=_up_to_row if inclusive else _before_row,
-        summarise=F.max_by,
-        combine=F.coalesce,
-    )
 
+    inclusive: bool = True
 
-def earliest(value: Column) -> Fold:
-    """The first value of the whole series, also for the rows before it."""
-    return Fold(
-        value,
-        accumulate=partial(F.first, ignorenulls=True),
-        frame=_all_rows,
-        summarise=F.min_by,
-        combine=lambda _inside, outside: outside,
-    )
+    def over(self, rows: WindowSpec) -> Column:
+        frame = _up_to_row(rows) if self.inclusive else _before_row(rows)
+        return F.last(self.value, ignorenulls=True).over(frame)
+
+    def summary(self, backward: bool) -> Column:
+        return (F.min_by if backward else F.max_by)(self.value, self._time_of_value())
+
+    def outside(self, summary: Column, slices: WindowSpec) -> Column:
+        return Latest(summary, inclusive=False).over(slices)
+
+
+@dataclass(frozen=True)
+class Filled(Latest):
+    """Like :class:`Latest`, but the rows before the first value take that value."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.coalesce(super().over(rows), _first_of_all(self.value, rows))
+
+    def inside(self, rows: WindowSpec) -> Column:
+        return super().over(rows)
+
+    def summary(self, backward: bool) -> Column:
+        first, last = super().summary(not backward), super().summary(backward)
+        return F.struct(first.alias("first"), last.alias("last"))
 
+    def outside(self, summary: Column, slices: WindowSpec) -> Column:
+        carried = super().outside(summary["last"], slices)
+        return F.coalesce(carried, _first_of_all(summary["first"], slices))
 
-def running_total(value: Column, inclusive: bool = True) -> Fold:
+
+@dataclass(frozen=True)
+class RunningTotal(Fold):
     """The sum of the values met so far; all those at the row's own time count if ``inclusive``."""
-    return Fold(
-        value,
-        accumulate=F.sum,
-        frame=_up_to_time if inclusive else _before_row,
-        summarise=lambda values, _positions: F.sum(values),
-        combine=lambda inside, outside: F.coalesce(inside + outside, inside, outside),
-    )
+
+    inclusive: bool = True
+
+    def over(self, rows: WindowSpec) -> Column:
+        up_to_time = rows.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(self.value).over(up_to_time if self.inclusive else _before_row(rows))
+
+    def summary(self, backward: bool) -> Column:
+        return F.sum(self.value)
+
+    def outside(self, summary: Column, slices: WindowSpec) -> Column:
+        return RunningTotal(summary, inclusive=False).over(slices)
+
+    def combine(self, inside: Column, outside: Column) -> Column:
+        return F.coalesce(inside + outside, inside, outside)
 
 
 def fold_whole(
@@ -82,34 +120,25 @@ def fold_sliced(
     The slices are folded and stored once. All that follows is a scan joined to a row per slice.
     """
     piece = [*keys, _SLICE]
-    inside = {f"_inside_{name}": fold for name, fold in folds.items()}
-    stored = materialize(fold_whole(rows.withColumn(_SLICE, slices), inside, piece, backward))
+    in_slice, all_slices = _ordered(piece, TIME, backward), _ordered(keys, _SLICE, backward)
+    inside = {f"_inside_{name}": fold.inside(in_slice) for name, fold in folds.items()}
+    stored = materialize(rows.withColumn(_SLICE, slices).withColumns(inside), "slices")
 
-    outside = _outside_each_slice(stored, folds, keys, backward)
+    summaries = stored.groupBy(piece).agg(
+        *(fold.summary(backward).alias(name) for name, fold in folds.items())
+    )
+    outside = summaries.withColumns(
+        {name: fold.outside(F.col(name), all_slices) for name, fold in folds.items()}
+    )
     outside = lookup_table(outside.toDF(*(f"_outside_{name}" for name in outside.columns)))
+
     same_piece = [F.col(name).eqNullSafe(F.col(f"_outside_{name}")) for name in piece]
-    combined = {
+    outcomes = {
         name: fold.combine(F.col(f"_inside_{name}"), F.col(f"_outside_{name}"))
         for name, fold in folds.items()
     }
     joined = stored.join(outside, same_piece, "left")
-    return joined.withColumns(combined).drop(_SLICE, *inside, *outside.columns)
-
-
-def _outside_each_slice(
-    sliced: DataFrame, folds: Mapping[str, Fold], keys: Sequence[str], backward: bool
-) -> DataFrame:
-    """One row per slice, with what each fold makes of the other slices that its frame reaches."""
-    elapsed = F.coalesce(since_epoch(TIME), hours(0))
-    position = -elapsed if backward else elapsed
-    slices = _ordered(keys, _SLICE, backward)
-    summaries, outcomes = [], {}
-    for name, fold in folds.items():
-        known_position = F.when(fold.value.isNotNull(), position)
-        summaries.append(fold.summarise(fold.value, known_position).alias(name))
-        reach = _all_rows if fold.frame is _all_rows else _before_row
-        outcomes[name] = fold.accumulate(F.col(name)).over(reach(slices))
-    return sliced.groupBy(*keys, _SLICE).agg(*summaries).withColumns(outcomes)
+    return joined.withColumns(outcomes).drop(_SLICE, *inside, *outside.columns)
 
 
 def _ordered(keys: Sequence[str], by: str, backward: bool) -> WindowSpec:
@@ -124,9 +153,6 @@ def _up_to_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _up_to_time(window: WindowSpec) -> WindowSpec:
-    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _all_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _first_of_all(value: Column, window: WindowSpec) -> Column:
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.first(value, ignorenulls=True).over(everything)

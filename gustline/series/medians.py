@@ -44,6 +44,6 @@ def exact_median(
 
 
 def _holds_middle() -> Column:
-    """Whether ``_count`` values that follow ``_below`` others include a middle rank of ``_total``."""
+    """Whether ``_count`` values after ``_below`` others include a middle rank of ``_total``."""
     below, through = F.col("_below"), F.col("_below") + F.col("_count")
     return F.col("_total").between(2 * below, 2 * through)

@@ -1,26 +1,23 @@
 """Reading the loggers' CSV files, once or as a stream.
 
-Parsing is lenient: blank lines and each file's header are skipped, fields bind by position, and a
-missing or unparsable field becomes null. The quality gate decides what happens to such rows. Pass
-Spark's CSV options, such as ``mode="FAILFAST"``, to change that.
+Parsing is lenient: blank lines and each file's header are skipped, fields bind by position to the
+declared schema, and a missing or unparsable field becomes null. The quality gate decides what
+happens to such rows. Spark's CSV options change that: ``mode="FAILFAST"`` refuses lines with too
+few or too many fields, and ``enforceSchema="false"`` refuses headers that name other columns.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gustline.functions.clock import utc_now
-from gustline.model import CSV_TIME_FORMAT, INGESTED_AT, READING_SCHEMA, SOURCE_FILE
+from gustline.functions.csv_text import parse_as
+from gustline.model import CSV_TIME, INGESTED_AT, READING_SCHEMA, SOURCE_FILE, TIME
 from gustline.sources.landing import CSV_TEXT, FILE_NAME, LANDED_AT, landed_name
 
-CSV_OPTIONS = {
-    "header": "true",
-    "timestampNTZFormat": CSV_TIME_FORMAT,
-    "escape": '"',
-    "mode": "PERMISSIVE",
-}
+CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
 
 
 def read_csv(
@@ -30,15 +27,16 @@ def read_csv(
     **options: str,
 ) -> DataFrame:
     """Read files, folders or glob patterns as one data set. Repeated rows stay repeated."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(schema).options(**(CSV_OPTIONS | options)).csv(paths)
+    reader = spark.read.schema(_as_text(schema)).options(**(CSV_OPTIONS | options))
+    return _typed(reader.csv([paths] if isinstance(paths, str) else list(paths)), schema)
 
 
 def stream_csv(
     spark: SparkSession, folder: str, schema: StructType = READING_SCHEMA, **options: str
 ) -> DataFrame:
     """Read each file of a folder once, as it appears. Lines added to a known file are not seen."""
-    return spark.readStream.schema(schema).options(**(CSV_OPTIONS | options)).csv(folder)
+    reader = spark.readStream.schema(_as_text(schema)).options(**(CSV_OPTIONS | options))
+    return _typed(reader.csv(folder), schema)
 
 
 def with_lineage(scan: DataFrame) -> DataFrame:
@@ -54,3 +52,15 @@ def read_file_texts(spark: SparkSession, folder: str) -> DataFrame:
         F.convert_timezone(None, F.lit("UTC"), modified).alias(LANDED_AT),
         F.col("value").alias(CSV_TEXT),
     )
+
+
+def _as_text(schema: StructType) -> StructType:
+    """The declared columns as they stand in a file: as text, under the names of its header."""
+    names = (CSV_TIME if name == TIME else name for name in schema.names)
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
+    return texts.select(
+        *(parse_as(texts[at], field.dataType).alias(field.name) for at, field in enumerate(schema))
+    )

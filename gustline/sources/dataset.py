@@ -27,9 +27,14 @@ SCHEMAS = {
 }
 
 
+def no_readings(spark: SparkSession) -> DataFrame:
+    """A DataFrame with the columns of a reading and no rows."""
+    return spark.createDataFrame([], READING_SCHEMA)
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables with their declared schemas. A table is a file or a folder of files."""
+    """Reads the input tables with their declared schemas. A table is a file or a folder."""
 
     spark: SparkSession
     folder: str

@@ -1,8 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, on any storage Hadoop can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +9,8 @@ class Folder:
     """A folder on the cluster's storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,7 +19,7 @@ class Folder:
         return self._storage.makeQualified(self._path).toString()
 
     def child(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def holds(self, pattern: str) -> bool:
         """Whether any file or folder in this one matches a glob pattern."""
@@ -39,16 +37,18 @@ class Folder:
     def create(self) -> None:
         self._storage.mkdirs(self._path)
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class WorkingFolder(Folder):
+    """A folder that this run creates under a fresh name. No other kind can be removed."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
         if self._storage.exists(self._path):
             raise FileExistsError(self.path)
         self.create()
-        self._storage.deleteOnExit(self._path)
 
-    @contextmanager
-    def workspace(self) -> Iterator["Folder"]:
-        """Lend a new subfolder to a ``with`` block; it is removed only if the block succeeds."""
-        folder = self.child(uuid.uuid4().hex)
-        yield folder
-        self._storage.delete(folder._path, True)
+    def remove(self) -> None:
+        self._storage.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._storage.deleteOnExit(self._path)

@@ -1,7 +1,12 @@
 """Putting delivered CSV texts into the landing folder, from where the jobs read them as files."""
 
+import re
+import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +16,8 @@ FILE_NAME = "file_name"
 LANDED_AT = "landed_at"
 CSV_TEXT = "csv_text"
 
+_AWKWARD_IN_NAME = re.compile(r"^[._]|[%/:\\*?\[\]{}\x00-\x1f]")
+
 
 def land_files(files: DataFrame, landing_folder: str) -> int:
     """Write each ``csv_text``, unchanged and as UTF-8, to the file ``file_name``; return how many.
@@ -21,27 +28,18 @@ def land_files(files: DataFrame, landing_folder: str) -> int:
     """
     folder = Folder(files.sparkSession, landing_folder)
     folder.create()
-    location = folder.qualified()
-
-    def write(batches: Iterator) -> Iterator:
-        import re
-        import uuid
-        from urllib.parse import quote
-
-        import pyarrow
-        from pyarrow.fs import FileSystem
+    uri = re.sub(r"^s3[an]:", "s3:", quote(folder.qualified(), safe="/:@"))
 
-        uri = re.sub(r"^s3[an]:", "s3:", quote(location, safe="/:@"))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-        awkward = re.compile(r"^[._]|[%/:\\*?\[\]{}\x00-\x1f]")
         for batch in batches:
-            for name, text in zip(batch[0].to_pylist(), batch[1]):
+            for name, text in zip(batch[FILE_NAME].to_pylist(), batch[CSV_TEXT]):
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(text.as_buffer())
-                encoded = awkward.sub(lambda match: f"%{ord(match[0]):02X}", name)
+                encoded = _AWKWARD_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
                 storage.move(unfinished, f"{root}/{encoded}")
-            yield pyarrow.record_batch({"files": [batch.num_rows]})
+            yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select(FILE_NAME, CSV_TEXT).mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0

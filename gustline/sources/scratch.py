@@ -1,23 +1,46 @@
 """Working space that every executor can reach, below the folder in ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
-from gustline.sources.folders import Folder
+from gustline.sources.folders import Folder, WorkingFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A few tens of megabytes for the narrow tables of statistics that are looked up.
-MAX_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES_SETTING = "spark.gustline.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# What a row, and each of its values or array elements, takes up in the hash table of a join.
+_ROW_BYTES, _VALUE_BYTES = 64, 8
+
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a ``with`` block or decorated function when it ends.
+
+    A job whose results are all in tables uses this, so that a long-lived application does not pile
+    up working data. A DataFrame built inside the scope must not be used after it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_open_scope.reset, _open_scope.set(removals))
+        yield
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, empty folder in shared storage. It is removed when the application ends."""
-    folder = Folder(spark, _shared_root(spark)).child(f"gustline-{label}-{uuid.uuid4().hex}")
-    folder.create_until_exit()
+    """Create an empty shared folder that lasts as long as the open scope, or the application."""
+    folder = WorkingFolder(Folder(spark, _shared_root(spark)), f"gustline-{label}")
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return folder.qualified()
 
 
@@ -33,14 +56,32 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and also return aggregates taken while the rows are written."""
+    written = Observation()
+    observed = rows.observe(written, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed), written.get
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store the smaller side of a join, and have it broadcast if its counted rows allow that.
+    """Store the smaller side of a join, and have it broadcast if its measured size allows that.
 
-    The other side then stays where it is, however skewed. A larger table is joined by shuffle.
+    The other side then stays where it is, however skewed. A larger table is joined by shuffle, and
+    because it is a plain scan rather than an aggregate, Spark can split the hot keys of that join.
     """
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), "lookup")
-    return F.broadcast(stored) if written.get["rows"] <= MAX_BROADCAST_ROWS else stored
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = sum(map(_bytes_of, rows.schema), F.lit(_ROW_BYTES))
+    stored, size = materialize_and_measure(rows, bytes=F.sum(row_bytes))
+    return F.broadcast(stored) if (size["bytes"] or 0) <= limit else stored
+
+
+def _bytes_of(field: StructField) -> Column | int:
+    """The size in memory of a number, a time, a string or an array of numbers or times."""
+    if isinstance(field.dataType, StringType):
+        return _VALUE_BYTES + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, ArrayType):
+        return _VALUE_BYTES * (1 + F.zeroifnull(F.array_size(field.name)))
+    return _VALUE_BYTES
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.model import DATE
-from gustline.session import cached
-from gustline.sources.folders import Folder
+from gustline.sources.folders import Folder, WorkingFolder
 
 BATCH = "batch_id"
 
@@ -66,13 +65,13 @@ class Warehouse:
     def row_counts(self, *tables: str) -> dict[str, int]:
         """The size of each table, counted in one job that reads no column. Absent tables have 0."""
         counts = dict.fromkeys(tables, 0)
-        scans = [self.read(t).select(F.lit(t).alias("name")) for t in tables if self.exists(t)]
-        if scans:
-            counts.update(reduce(DataFrame.union, scans).groupBy("name").count().collect())
+        sizes = [self.read(t).select(F.lit(t), F.count("*")) for t in tables if self.exists(t)]
+        if sizes:
+            counts.update(reduce(DataFrame.union, sizes).collect())
         return counts
 
     def link(self, table: str, path: str, schema: StructType) -> None:
-        """Register Parquet files that lie elsewhere as a table to read from, without copying them."""
+        """Register Parquet files that lie elsewhere as a table to read from, without a copy."""
         self.spark.catalog.createTable(self.name(table), path, "parquet", schema)
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -105,43 +104,50 @@ class Warehouse:
 
     def add_columns(self, table: str, schema: StructType) -> None:
         """Give a table the columns of ``schema`` that it lacks, without rewriting any file."""
-        known = {field.name.lower(): field.dataType for field in self.read(table).schema}
+        known = {name.lower(): kind for name, kind in self.read(table).dtypes}
         added = StructType()
         for field in schema.toNullable():
             stored = known.get(field.name.lower())
             if stored is None:
                 added.add(field)
-            elif stored.simpleString() != field.dataType.simpleString():
-                raise TypeError(f"{self.name(table)} stores {field.name} as {stored.simpleString()}")
+            elif stored != field.dataType.simpleString():
+                raise TypeError(f"{self.name(table)} stores {field.name} as {stored}")
         if added:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({added.toDDL()})")
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], check_keys: bool = True
+    ) -> None:
         """Replace the stored rows that match ``rows`` by ``keys``, insert the rest, delete nothing.
 
-        ``rows`` needs a ``reading_date`` that follows from its keys; only the dates that it touches
-        are rewritten. Null or repeated keys raise ``ValueError`` before anything is written.
+        If ``rows`` has a ``reading_date``, which must follow from the keys, only the dates that it
+        touches are rewritten. Null or repeated keys raise ``ValueError`` before anything is
+        written; a caller that has just ruled them out can save that pass with ``check_keys``.
         """
-        with cached(rows):
-            days = _days_of_unique_rows(rows, keys)
-            self.replace(table, rows, scope=rows.select(*keys), days=days)
+        if check_keys:
+            _require_unique(rows, keys)
+        self.replace(table, rows, scope=rows.select(*keys))
 
     def replace(
-        self, table: str, rows: DataFrame, scope: DataFrame, days: Collection[date]
+        self, table: str, rows: DataFrame, scope: DataFrame, days: Collection[date] | None = None
     ) -> None:
         """Delete the stored rows that match a row of ``scope`` by its columns, and insert ``rows``.
 
-        ``days`` must hold every date of the deleted and inserted rows. A table that is partitioned
-        by ``reading_date``, as one created here is, keeps the files of all other dates.
+        A table created here is partitioned by ``reading_date``, if it has one, and keeps the files
+        of all dates but ``days``. These must hold every date of the deleted and inserted rows, and
+        are those of ``rows`` by default.
         """
         self.recover(table)
         if not self.exists(table):
-            self.overwrite(table, clustered_by_day(rows), [DATE])
-        elif days:
-            by_day = self._partition_columns(table) == [DATE]
-            stored = self.read_days(table, days) if by_day else self.read(table)
-            merged = stored.join(scope, scope.columns, "left_anti").unionByName(rows)
-            self.rewrite(table, clustered_by_day(merged), days if by_day else ())
+            if DATE in rows.columns:
+                self.overwrite(table, clustered_by_day(rows), [DATE])
+            else:
+                self.overwrite(table, rows)
+        elif self._partition_columns(table) != [DATE]:
+            self.rewrite(table, _merged(self.read(table), rows, scope))
+        elif days := distinct_days(rows) if days is None else days:
+            merged = _merged(self.read_days(table, days), rows, scope)
+            self.rewrite(table, clustered_by_day(merged), days)
 
     def rewrite(self, table: str, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace an unpartitioned table, or ``days`` of a dated one, by rows derived from it.
@@ -149,16 +155,18 @@ class Warehouse:
         The new content is saved beside the table first. If the job dies while the table is being
         overwritten, :meth:`recover` finishes the work from that copy, so no row can be lost.
         """
-        with self._rewrites(table).workspace() as copy:
-            rows.write.parquet(copy.path)
-            saved = self.spark.read.schema(rows.schema).parquet(copy.path)
-            self._write_into(table, saved, "overwrite")
-            for emptied in set(days) - set(distinct_days(saved) if days else ()):
-                self.spark.sql(
-                    f"INSERT OVERWRITE {self.name(table)} PARTITION ({DATE} = '{emptied}') "
-                    "BY NAME SELECT * FROM {nothing}",
-                    nothing=saved.drop(DATE).limit(0),
-                )
+        copy = WorkingFolder(self._rewrites(table), "rows")
+        rows.write.parquet(copy.path, mode="append")
+        saved = self.spark.read.schema(rows.schema).parquet(copy.path)
+        self._write_into(table, saved, "overwrite")
+        for emptied in set(days) - set(distinct_days(saved) if days else ()):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name(table)} PARTITION ({DATE} = '{emptied}') "
+                "BY NAME SELECT * FROM {nothing}",
+                nothing=saved.drop(DATE).limit(0),
+            )
+        copy.mark(_SETTLED)
+        copy.remove()
 
     def recover(self, table: str) -> None:
         """Finish a :meth:`rewrite` that was interrupted. Call it before building on a table."""
@@ -220,10 +228,12 @@ def clustered_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DATE)
 
 
-def _days_of_unique_rows(rows: DataFrame, keys: Sequence[str]) -> list[date]:
-    columns = list(dict.fromkeys([*keys, DATE]))
-    unusable = reduce(lambda bad, name: bad | F.col(name).isNull(), columns, F.col("count") > 1)
-    days = rows.groupBy(columns).count().groupBy(DATE).agg(F.count_if(unusable)).collect()
-    if faults := sum(count for _, count in days):
+def _merged(stored: DataFrame, rows: DataFrame, scope: DataFrame) -> DataFrame:
+    kept = stored.join(scope, scope.columns, "left_anti").select(stored.columns)
+    return kept.unionByName(rows, allowMissingColumns=True)
+
+
+def _require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
+    unusable = reduce(lambda bad, name: bad | F.col(name).isNull(), keys, F.col("count") > 1)
+    if faults := rows.groupBy(*keys).count().where(unusable).count():
         raise ValueError(f"Cannot merge by {', '.join(keys)}: {faults} null or repeated keys")
-    return [day for day, _ in days]

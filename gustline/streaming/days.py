@@ -17,7 +17,8 @@ from gustline.operators.anomalies import Z_SCORE, daily_scores, is_anomaly
 from gustline.operators.cleaning import deduplicate
 from gustline.operators.summaries import RECORD_COUNT, daily_summary
 from gustline.series import Series
-from gustline.sources.warehouse import BATCH, Warehouse, clustered_by_day, distinct_days
+from gustline.sources.warehouse import Warehouse
+from gustline.streaming.journal import Journal
 from gustline.streaming.runner import start_batches
 
 DAILY_SUMMARY = "live_daily_summary"
@@ -43,7 +44,7 @@ def start_daily_anomalies(
     threshold: float = ANOMALY_THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the anomalies among measured powers current, withdrawing those that late rows explain."""
+    """Keep the anomalies of measured powers current, withdrawing those that late rows explain."""
 
     def flag(days: Series) -> Series:
         flagged = daily_scores(days).where(is_anomaly(threshold))
@@ -60,17 +61,13 @@ def _start(
     progress_folder: str,
     interval: str | None,
 ) -> StreamingQuery:
-    warehouse = Warehouse(readings.sparkSession, namespace)
-    journal = f"{table}_journal"
+    journal = Journal(Warehouse(readings.sparkSession, namespace), table)
+
+    def from_all_copies(days: DataFrame) -> DataFrame:
+        return derive(deduplicate(Series.of(days.drop(DATE)))).frame()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        warehouse.put_batch(journal, clustered_by_day(batch), batch_id, [DATE])
-        arrived = warehouse.read(journal).where(F.col(BATCH) == batch_id)
-        days, touched = distinct_days(arrived), arrived.select(*DAY_KEY).distinct()
-        earlier = warehouse.read_days(journal, days).where(F.col(BATCH) < batch_id)
-        rows = arrived.unionByName(earlier.join(touched, list(DAY_KEY), "left_semi"))
-        current = derive(deduplicate(Series.of(rows.select(*KEY, *MEASURES))))
-        warehouse.replace(table, current.frame(), touched, days)
+        journal.record_and_publish(batch, batch_id, DAY_KEY, from_all_copies)
 
     valid = readings.where(is_valid()).select(*KEY, *MEASURES, date_of())
     return start_batches(valid, refresh, table, progress_folder, interval)

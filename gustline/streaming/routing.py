@@ -12,18 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from gustline.functions.clock import date_of, hours
 from gustline.functions.measures import is_valid
 from gustline.model import DATE, INGESTED_AT, KEY, MEASURES, POWER, SOURCE_FILE
-from gustline.operators.coverage import unseen_rows
+from gustline.operators.keys import unseen_rows
 from gustline.operators.quality import FAILED_RULES, check_rules, quarantined_rows, valid_rows
 from gustline.series import least_copies
 from gustline.session import run_together
 from gustline.sources.rules import Rule
 from gustline.sources.warehouse import BATCH, Warehouse, clustered_by_day, distinct_days
+from gustline.streaming.journal import Journal
 from gustline.streaming.runner import start_batches
 
 VALID = "live_valid_readings"
 QUARANTINE = "live_quarantine"
 FIRST_SEEN = "live_first_seen_readings"
-AUDITED_ROWS = "live_audited_rows"
 POWER_CHANGES = "live_power_changes"
 
 
@@ -93,32 +93,35 @@ def start_correction_audit(
     A pair is logged by the micro-batch that brings its second row, whichever stream that is on.
     """
     warehouse = Warehouse(originals.sparkSession, namespace)
-
-    def side(rows: DataFrame, version: str) -> DataFrame:
-        columns = (POWER, INGESTED_AT, BATCH)
-        names = (f"{version}_power", f"{version}_ingested_at", f"{version}_batch")
-        return rows.where(F.col("version") == version).select(*KEY, *columns).toDF(*KEY, *names)
+    journal = Journal(warehouse, POWER_CHANGES)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        warehouse.put_batch(AUDITED_ROWS, clustered_by_day(batch), batch_id, [DATE])
-        days = distinct_days(warehouse.read(AUDITED_ROWS).where(F.col(BATCH) == batch_id))
-        seen = warehouse.read_days(AUDITED_ROWS, days)
-
-        # Equal resent rows are matched once, and multiplied only if they turn out to be a change.
-        new = side(seen, "new")
-        pairs = side(seen, "old").join(new.groupBy(new.columns).count(), list(KEY))
-        delay = F.col("new_ingested_at") - F.col("old_ingested_at")
-        changes = pairs.where(
-            (F.greatest("old_batch", "new_batch") == batch_id)
-            & delay.between(hours(0), hours(24 * max_days))
-            & ~F.col("old_power").eqNullSafe(F.col("new_power"))
-        )
-        repeated = changes.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-        logged = repeated.select(*KEY, "old_power", "old_ingested_at", "new_power", "new_ingested_at")
-        warehouse.put_batch(POWER_CHANGES, logged, batch_id)
-
-    old, new = (
-        rows.where(is_valid()).select(*KEY, POWER, INGESTED_AT, date_of(), F.lit(tag).alias("version"))
-        for rows, tag in ((originals, "old"), (resent, "new"))
+        known, _ = journal.record(batch, batch_id)
+        warehouse.put_batch(POWER_CHANGES, _power_changes(known, batch_id, max_days), batch_id)
+
+    def tagged(rows: DataFrame, version: str) -> DataFrame:
+        valid = rows.where(is_valid()).withColumn("version", F.lit(version))
+        return valid.select(*KEY, POWER, INGESTED_AT, "version", date_of())
+
+    both = tagged(originals, "old").union(tagged(resent, "new"))
+    return start_batches(both, audit, POWER_CHANGES, progress_folder, interval)
+
+
+def _power_changes(known: DataFrame, batch_id: int, max_days: int) -> DataFrame:
+    """The pairs of an old and a new row with different powers that one micro-batch completes."""
+
+    def side(version: str) -> DataFrame:
+        rows = known.where(F.col("version") == version).select(*KEY, POWER, INGESTED_AT, BATCH)
+        return rows.toDF(*KEY, f"{version}_power", f"{version}_ingested_at", f"{version}_batch")
+
+    # Equal resent rows are matched once, and multiplied only if they turn out to be a change.
+    new = side("new")
+    pairs = side("old").join(new.groupBy(new.columns).count(), list(KEY))
+    delay = F.col("new_ingested_at") - F.col("old_ingested_at")
+    changes = pairs.where(
+        (F.greatest("old_batch", "new_batch") == batch_id)
+        & delay.between(hours(0), hours(24 * max_days))
+        & ~F.col("old_power").eqNullSafe(F.col("new_power"))
     )
-    return start_batches(old.union(new), audit, POWER_CHANGES, progress_folder, interval)
+    repeated = changes.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return repeated.select(*KEY, "old_power", "old_ingested_at", "new_power", "new_ingested_at")

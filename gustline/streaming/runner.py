@@ -5,34 +5,29 @@ and an optional ``interval``, and returns the running query. Without an interval
 what has arrived and stops; with one, such as ``"5 minutes"``, it keeps going.
 
 No job has a watermark, since a reading counts however late it comes. State that stays small next to
-the data lives in Spark's state store. Where a job must remember every reading, that memory is a
-table partitioned by date, of which a micro-batch opens only the dates it touches.
+the data lives in Spark's state store. What must be remembered for good is a table partitioned by
+date, of which a micro-batch opens only the dates it touches.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.session import scoped_settings
+from gustline.sources.scratch import scratch_scope
 from gustline.sources.warehouse import require_text
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings under which streams start; a stream keeps its own copy of them."""
-    return {
-        # State lives off the heap, and a checkpoint uploads only what changed.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # A fast logger's rows merge into sessions before they are shuffled.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # Spark would otherwise start one task per small file only to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
+# A stream takes its own copy of the session's settings when it starts.
+_STREAM_SETTINGS = {
+    # State lives off the heap, and a checkpoint uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A fast logger's rows merge into sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 def start_batches(
@@ -46,6 +41,6 @@ def start_batches(
     """Hand each micro-batch to ``write_batch``, which must tolerate getting the last one again."""
     require_text(progress_folder=progress_folder)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with scoped_settings(stream.sparkSession, stream_settings(stream.sparkSession)):
-        return writer.option("checkpointLocation", f"{progress_folder}/{name}").start()
+    writer = stream.writeStream.foreachBatch(scratch_scope()(write_batch)).trigger(**trigger)
+    with scoped_settings(stream.sparkSession, _STREAM_SETTINGS):
+        return writer.start(outputMode=output_mode, checkpointLocation=f"{progress_folder}/{name}")

@@ -1,19 +1,17 @@
-"""Live views that Spark keeps as streaming aggregates: last values, sessions and site periods."""
+"""Live views that Spark keeps as streaming aggregates: last values and reporting sessions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.clock import date_of, hours
+from gustline.functions.clock import hours
 from gustline.functions.measures import is_valid
-from gustline.model import MEASURES, POWER, SITE, SPEED, TIME, TURBINE
-from gustline.operators.register import sited_turbines
+from gustline.model import MEASURES, POWER, TIME, TURBINE
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import start_batches
 
 STATUS = "live_turbine_status"
 SESSIONS = "live_reporting_sessions"
-SITE_POWER = "live_site_power"
 
 
 def start_latest_status(
@@ -44,7 +42,7 @@ def start_latest_status(
 
 
 def with_silence(status: DataFrame, silent_hours: int = 24) -> DataFrame:
-    """Add ``is_silent`` to the status table: the turbine lags the fleet by over ``silent_hours``."""
+    """Add ``is_silent`` to the status: the turbine lags the fleet by over ``silent_hours``."""
     fleet_time = status.agg(F.max("last_time")).scalar()
     return status.withColumn("is_silent", fleet_time - F.col("last_time") > hours(silent_hours))
 
@@ -71,31 +69,3 @@ def start_reporting_sessions(
         warehouse.overwrite(SESSIONS, current.drop("session_window"))
 
     return start_batches(sessions, publish, SESSIONS, progress_folder, interval, "complete")
-
-
-def start_site_power(
-    readings: DataFrame,
-    register: DataFrame,
-    namespace: str,
-    progress_folder: str,
-    period: str = "6 hours",
-    slide: str = "3 hours",
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep each site's wind and power over sliding periods. Only changed periods are merged in."""
-    warehouse = Warehouse(readings.sparkSession, namespace)
-    sited = readings.where(is_valid()).join(sited_turbines(register), TURBINE)
-    figures = {
-        "row_count": F.count("*"),
-        "mean_speed": F.avg(SPEED),
-        "mean_power": F.avg(POWER),
-        "max_power": F.max(POWER),
-    }
-    periods = sited.groupBy(SITE, F.window(TIME, period, slide)["start"].alias("period_start"))
-    periods = periods.agg(*(figure.alias(name) for name, figure in figures.items()))
-
-    def merge(changed: DataFrame, _batch_id: int) -> None:
-        dated = changed.select("*", date_of("period_start"))
-        warehouse.upsert(SITE_POWER, dated, [SITE, "period_start"])
-
-    return start_batches(periods, merge, SITE_POWER, progress_folder, interval, "update")

@@ -19,7 +19,9 @@ READINGS = pa.schema(
         "power_output": pa.float64(),
     }
 )
-DELIVERED = pa.schema([*READINGS, ("ingested_at", pa.timestamp("us")), ("source_file", pa.string())])
+DELIVERED = pa.schema(
+    [*READINGS, ("ingested_at", pa.timestamp("us")), ("source_file", pa.string())]
+)
 REGISTER = pa.schema(
     {
         "turbine_id": pa.int64(),
@@ -29,7 +31,9 @@ REGISTER = pa.schema(
         "rated_mw": pa.float64(),
     }
 )
-FILES = pa.schema({"file_name": pa.string(), "landed_at": pa.timestamp("us"), "csv_text": pa.string()})
+FILES = pa.schema(
+    {"file_name": pa.string(), "landed_at": pa.timestamp("us"), "csv_text": pa.string()}
+)
 
 
 def at(hour: float | None) -> datetime | None:

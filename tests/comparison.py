@@ -13,7 +13,7 @@ from gustline.sources.dataset import SCHEMAS
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            # Loaded rather than viewed: Parquet statistics ignore NaN and would mislead the planner.
+            # Not a view: Parquet statistics ignore NaN and would mislead the planner.
             connection.execute(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(statement).to_arrow_table()
 

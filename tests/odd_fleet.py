@@ -174,6 +174,7 @@ def _files(chance: random.Random) -> list[tuple]:
     usual = csv_text(rows([1, 2], range(40)))
     swapped = "timestamp,turbine_id,power_output,wind_direction,wind_speed"
     extended = f"{HEADER},Rotor_RPM,rotor_rpm,,oil temp.,source_file"
+    short, extras = '"timestamp",turbine_id', (11.5, 1, 2, 3, 4)
     texts = [
         (0, "b.csv", usual),
         (0, "B again 100%+1 é [x].csv", usual),
@@ -185,9 +186,9 @@ def _files(chance: random.Random) -> list[tuple]:
         (0, "_hidden:name.csv", "\n  \n" + csv_text(rows([3], range(30))).replace("\n", "\r\n")),
         (1, "upper.csv", csv_text(rows([4], range(12)), HEADER.upper().replace(",", ", ")).strip()),
         (1, "swapped.csv", csv_text(rows([5], range(12)), swapped)),
-        (1, "short.csv", csv_text([row[:3] for row in rows([6], range(5))], '"timestamp",turbine_id')),
+        (1, "short.csv", csv_text([row[:3] for row in rows([6], range(5))], short)),
         (2, "grown.csv", usual + csv_text(rows([1, 2], range(35, 60))).removeprefix(HEADER)),
-        (2, "rotor.csv", csv_text([(*row, 11.5, 1, 2, 3, 4) for row in rows([7], range(9))], extended)),
+        (2, "rotor.csv", csv_text([row + extras for row in rows([7], range(9))], extended)),
         (2, "corrupt.csv", "\n".join([HEADER, *CORRUPT_LINES, *CORRUPT_LINES[:2]])),
     ]
     return [(name, at(24 * (31 + night) + 1), text) for night, name, text in texts]
