@@ -57,6 +57,11 @@ def period_number(time: str, seconds: int) -> Column:
     return F.floor(F.unix_timestamp(lowered.otherwise(instant)) / seconds)
 
 
+def in_utc(instant: Column) -> Column:
+    """What a clock in UTC shows at a ``timestamp``, as a time without a zone."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), epoch())
+
+
 def utc_now() -> Column:
     """The start of the running query or micro-batch, in UTC."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return in_utc(F.current_timestamp())

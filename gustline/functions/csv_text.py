@@ -43,9 +43,9 @@ def fields_of(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def header_names(header: Column) -> Column:
-    """The names of a header in lower case, without outer spaces and double quotes."""
-    return F.transform(F.split(header, ","), lambda name: F.lower(F.btrim(name, F.lit(' "'))))
+def header_names(fields: Column) -> Column:
+    """The fields of a header in lower case, without outer spaces and double quotes."""
+    return F.transform(fields, lambda name: F.lower(F.btrim(name, F.lit(' "'))))
 
 
 def parse_as(field: Column, kind: DataType) -> Column:

@@ -73,11 +73,6 @@ def bearing(east: Column, north: Column) -> Column:
     return F.pmod(F.degrees(F.atan2(east, north)), F.lit(360.0))
 
 
-def turn_between(start: Column, end: Column) -> Column:
-    """The shortest turn from one bearing to another, from -180 up to 180 degrees."""
-    return F.pmod(end - start + 180, F.lit(360.0)) - 180
-
-
 def constant_array(values: Iterable[float]) -> Column:
     """An array of doubles as one constant; ``lit`` would make an expression of every element."""
     listed = ",".join(repr(float(value)) for value in values)

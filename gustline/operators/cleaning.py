@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.measures import clamp, has_valid_key, is_valid, least_row
@@ -48,19 +48,8 @@ def latest_copies(rows: DataFrame) -> DataFrame:
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Deduplicate, and show each key's number of ``copies`` and of distinct ``variants``."""
-
-    def count(copies: DataFrame) -> DataFrame:
-        variants = copies.groupBy(*KEY, *MEASURES).count()
-        keys = variants.groupBy(*KEY).agg(
-            least_row(MEASURES).alias("kept"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("variants"),
-        )
-        return keys.select(*KEY, *(f"kept.{name}" for name in MEASURES), "copies", "variants")
-
-    # One shuffle serves both groupings of an ordinary turbine; a dense one's collapse before each.
     series = Series.of(rows.select(*KEY, *MEASURES))
-    return series.route(lambda ordinary: count(ordinary.repartition(TURBINE)), count).frame()
+    return series.route(_count_by_sorting, _count_by_aggregating).frame()
 
 
 @per_turbine
@@ -184,6 +173,30 @@ def gate_versus_repair(rows: Readings) -> DataFrame:
     )
 
 
+def _count_by_sorting(rows: DataFrame) -> DataFrame:
+    """With the least copy sorted last, its row number counts copies and its rank variants."""
+    least_last = Window.partitionBy(*KEY).orderBy(*map(F.desc_nulls_first, MEASURES))
+    ranked = rows.repartition(TURBINE).withColumns(
+        {
+            "copies": F.row_number().over(least_last).cast("long"),
+            "variants": F.dense_rank().over(least_last).cast("long"),
+            "_is_least": F.lead(F.lit(False), default=True).over(least_last),
+        }
+    )
+    return ranked.where("_is_least").drop("_is_least")
+
+
+def _count_by_aggregating(rows: DataFrame) -> DataFrame:
+    """Slower per row, but any number of copies collapses before each shuffle."""
+    variants = rows.groupBy(*KEY, *MEASURES).count()
+    keys = variants.groupBy(*KEY).agg(
+        least_row(MEASURES).alias("kept"),
+        F.sum("count").alias("copies"),
+        F.count("*").alias("variants"),
+    )
+    return keys.select(*KEY, *(f"kept.{measure}" for measure in MEASURES), "copies", "variants")
+
+
 def _filled_and_capped(readings: Series, sigmas: float, measures: Sequence[str]) -> Series:
     wanted = readings.map(lambda rows: rows.drop(*set(MEASURES).difference(measures)))
     return cap_outliers(impute_missing(wanted, measures), sigmas, keep_nulls=True)

@@ -57,7 +57,7 @@ def check_files(files: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     data_lines = F.greatest(F.size(F.filter("lines", is_filled)) - 1, F.lit(0)).cast("long")
-    described = with_headers(files).withColumn("names", header_names(F.col(HEADER)))
+    described = with_headers(files).withColumn("names", header_names(F.split(HEADER, ",")))
     described = described.select(
         FILE_NAME,
         LANDED_AT,
@@ -103,7 +103,7 @@ def bind_by_header(files: DataFrame, columns: Sequence[tuple[str, str]]) -> Data
     ``columns`` pairs a header name with the column to hold its values; ``source_file`` comes first.
     A column is null where the file lacks the name or the field cannot be parsed.
     """
-    named = with_headers(_spread(files)).withColumn("names", header_names(F.col(HEADER)))
+    named = with_headers(_spread(files)).withColumn("names", header_names(fields_of(F.col(HEADER))))
     positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name, _ in columns))
     lines = _data_lines(named.withColumn("positions", positions), FILE_NAME, "positions")
     values = (

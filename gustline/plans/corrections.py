@@ -12,8 +12,9 @@ from gustline.operators.summaries import RECORD_COUNT, daily_summary
 from gustline.plans import tables
 from gustline.plans.tables import Report, report
 from gustline.series import Series
+from gustline.session import run_together
 from gustline.sources.scratch import lookup_table, materialize, scratch_scope
-from gustline.sources.warehouse import Warehouse, clustered_by_day, distinct_days
+from gustline.sources.warehouse import Warehouse, clustered_by_day
 
 
 def merge_delivery(spark: SparkSession, namespace: str, resent: DataFrame) -> Report:
@@ -58,10 +59,15 @@ def backfill(spark: SparkSession, namespace: str, resent: DataFrame) -> Report:
     originals = warehouse.read(tables.BRONZE).join(affected, TURBINE, "semi")
     originals = materialize(originals.select(*KEY, *MEASURES), "originals")
 
-    summary = materialize(_summarised(_corrected(originals, corrections)), "summary")
-    restatements = _restatements(_summarised(originals), summary, corrections)
-    warehouse.overwrite(tables.RESTATEMENTS, restatements)
-    warehouse.replace(tables.HISTORY, summary, affected, distinct_days(summary))
+    old, new = run_together(
+        spark,
+        [
+            lambda: materialize(_summarised(originals), "old"),
+            lambda: materialize(_summarised(_corrected(originals, corrections)), "new"),
+        ],
+    )
+    warehouse.overwrite(tables.RESTATEMENTS, _restatements(old, new, corrections))
+    warehouse.replace(tables.HISTORY, new, scope=affected)
     return report("backfill", warehouse.row_counts(tables.HISTORY, tables.RESTATEMENTS))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.csv_text import header_names
+from gustline.functions.csv_text import fields_of, header_names
 from gustline.model import CSV_HEADER, READING_COLUMNS, SOURCE_FILE, TIME, TURBINE
 from gustline.operators.files import HEADER, REASON, bind_by_header, validate_lines, with_headers
 from gustline.plans import tables
@@ -56,7 +56,7 @@ def append_by_header(
 
 def _unusual_names(files: DataFrame) -> list[str]:
     headers = with_headers(files).select(HEADER).distinct()
-    names = headers.select(F.explode(header_names(F.col(HEADER))).alias("name"))
+    names = headers.select(F.explode(header_names(fields_of(F.col(HEADER)))).alias("name"))
     unusual = names.where(~F.col("name").isin("", *CSV_HEADER)).distinct()
     found = [row.name for row in unusual.orderBy("name").limit(MAX_NEW_COLUMNS + 1).collect()]
     if len(found) > MAX_NEW_COLUMNS:

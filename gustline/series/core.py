@@ -99,9 +99,9 @@ class Series:
         """Keep the least row by ``order_by`` (nulls last) of each turbine and time."""
         whole = partial(first_copies, order_by=order_by, within=[TURBINE])
         if self.dense is not None and self.density.is_crowded:
-            # Copies of one reading cannot be sliced apart, and without them slices may be wider.
-            kept = self.route(whole, lambda rows: materialize(least_copies(rows, order_by)))
-            return Series(kept.ordinary, kept.dense, Density(self.density.turbines, kept.dense))
+            # Copies of one reading cannot be sliced apart. Without them, a turbine may be ordinary.
+            rest = Series.of(materialize(least_copies(self.dense, order_by), "survivors"))
+            return replace(rest, ordinary=whole(self.ordinary.unionByName(rest.ordinary)))
 
         def sliced(rows: DataFrame) -> DataFrame:
             return first_copies(rows, order_by, [TURBINE, self.density.slice_number()])

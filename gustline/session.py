@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs repeat many plan shapes, and generated code that is kept stays compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream runs in a copy of the session, which would otherwise compile all of that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -8,16 +8,23 @@ few or too many fields, and ``enforceSchema="false"`` refuses headers that name
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gustline.functions.clock import utc_now
+from gustline.functions.clock import in_utc, utc_now
 from gustline.functions.csv_text import parse_as
 from gustline.model import CSV_TIME, INGESTED_AT, READING_SCHEMA, SOURCE_FILE, TIME
+from gustline.sources.folders import Folder
 from gustline.sources.landing import CSV_TEXT, FILE_NAME, LANDED_AT, landed_name
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    # A line with more fields fails the load in any mode, and a fault dump can pass the default.
+    "maxColumns": "250000",
+}
 
 
 def read_csv(
@@ -45,13 +52,20 @@ def with_lineage(scan: DataFrame) -> DataFrame:
 
 
 def read_file_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with its name, landing time and text. Spark skips files of zero bytes."""
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return spark.read.text(folder, wholetext=True).select(
-        landed_name().alias(FILE_NAME),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias(LANDED_AT),
-        F.col("value").alias(CSV_TEXT),
+    """One row per file of a landing folder, with its name, landing time and whole text."""
+
+    def described(name: Column, modified: Column, text: Column) -> list[Column]:
+        return [name.alias(FILE_NAME), in_utc(modified).alias(LANDED_AT), text.alias(CSV_TEXT)]
+
+    filled = spark.read.text(folder, wholetext=True).select(
+        described(landed_name(), F.col("_metadata.file_modification_time"), F.col("value"))
+    )
+    # A scan skips files of zero bytes, just as it does hidden ones.
+    empty = spark.createDataFrame(Folder(spark, folder).empty_files(), "name string, millis long")
+    empty = empty.where(~F.col("name").rlike("^[._]")).select(
+        described(landed_name(F.col("name")), F.timestamp_millis("millis"), F.lit(""))
     )
+    return filled.union(empty)
 
 
 def _as_text(schema: StructType) -> StructType:

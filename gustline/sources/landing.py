@@ -45,13 +45,14 @@ def land_files(files: DataFrame, landing_folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def landed_name() -> Column:
-    """The name under which the file of the current row was delivered, for use on a file scan."""
-    on_disk = _percent_decoded(F.col("_metadata.file_name"))
-    return F.when(F.col("_metadata.file_name").contains("%"), _percent_decoded(on_disk)).otherwise(
-        F.col("_metadata.file_name")
-    )
+def landed_name(name_on_disk: Column | None = None) -> Column:
+    """The name under which a file was delivered; by default the file of a scan's current row."""
+    if name_on_disk is None:
+        # Spark reports the name as it would stand in a URL.
+        name_on_disk = _percent_decoded(F.col("_metadata.file_name"))
+    return _percent_decoded(name_on_disk)
 
 
 def _percent_decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(name.contains("%"), decoded), name)

@@ -9,6 +9,7 @@ import re
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import reduce
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ class Warehouse:
             raise ValueError(f"Not a valid namespace: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
+        self._registering = Lock()
         place = f" LOCATION {str(location)!r}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{place}")
         self._root = Folder(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
@@ -49,7 +51,8 @@ class Warehouse:
         return f"{self._root.path}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table)) or self._register_again(table)
+        with self._registering:
+            return self.spark.catalog.tableExists(self.name(table)) or self._register_again(table)
 
     def read(self, table: str) -> DataFrame:
         """The stored rows. Raises ``LookupError`` if the table is absent."""

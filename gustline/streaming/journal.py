@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gustline.model import DATE
 from gustline.sources.scratch import lookup_table
-from gustline.sources.warehouse import BATCH, Warehouse, clustered_by_day, distinct_days
+from gustline.sources.warehouse import BATCH, Warehouse, distinct_days
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,11 @@ class Journal:
         return f"{self.table}_journal"
 
     def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[date]]:
-        """Store a micro-batch. Returns all rows of its dates, with ``batch_id``, and the dates."""
-        self.warehouse.put_batch(self.name, clustered_by_day(rows), batch_id, [DATE])
+        """Store a micro-batch. Returns all rows of its dates, with ``batch_id``, and the dates.
+
+        The rows are not shuffled, as a file of readings holds few dates to begin with.
+        """
+        self.warehouse.put_batch(self.name, rows, batch_id, [DATE])
         days = distinct_days(self.warehouse.read(self.name).where(F.col(BATCH) == batch_id))
         return self.warehouse.read_days(self.name, days), days
 

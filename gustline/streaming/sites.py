@@ -10,7 +10,7 @@ from gustline.functions.clock import date_of
 from gustline.functions.measures import is_valid
 from gustline.model import DATE, POWER, SITE, SPEED, TIME, TURBINE
 from gustline.operators.register import sited_turbines
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.warehouse import Warehouse, clustered_by_day
 from gustline.streaming.journal import Journal
 from gustline.streaming.runner import start_batches
 
@@ -38,7 +38,7 @@ def start_site_power(
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
         totals = _period_totals(batch, register, period_hours, slide_hours)
-        journal.record_and_publish(totals, batch_id, [SITE, PERIOD], _site_view)
+        journal.record_and_publish(clustered_by_day(totals), batch_id, [SITE, PERIOD], _site_view)
 
     valid = readings.where(is_valid()).select(TURBINE, TIME, SPEED, POWER)
     return start_batches(valid, fold_in, SITE_POWER, progress_folder, interval)
