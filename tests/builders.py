@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 START = datetime(2025, 3, 1)
 HEADER = "timestamp,turbine_id,wind_speed,wind_direction,power_output"
@@ -53,7 +54,8 @@ def table(rows: Sequence[tuple], schema: pa.Schema = READINGS) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: pa.Schema = READINGS) -> DataFrame:
-    return spark.createDataFrame(table(rows, schema))
+    columns = from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    return spark.createDataFrame(table(rows, schema), columns)
 
 
 def column(rows: DataFrame, name: str, order=("turbine_id", "reading_time")) -> list:

@@ -1,5 +1,7 @@
 """Running the DuckDB statements, and comparing whole results regardless of row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -7,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gustline.queries.sql_steps import READINGS
 from gustline.sources.dataset import SCHEMAS
 
 
@@ -18,6 +21,19 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def series_of(value: str, data_dir: str) -> dict[int, list]:
+    """Each turbine's non-null values of an expression over its readings, in key order."""
+    statement = f"""SELECT turbine_id, list({value} ORDER BY reading_time) FROM {READINGS}
+        WHERE {value} IS NOT NULL GROUP BY ALL ORDER BY turbine_id"""
+    return dict(zip(*run_sql(statement, data_dir).to_pydict().values()))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False
 ) -> None:

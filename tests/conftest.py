@@ -6,6 +6,7 @@ import pytest
 from gustline.queries.inputs import new_warehouse
 from gustline.series import TASK_ROWS_SETTING
 from gustline.session import build_session, scoped_settings
+from gustline.sources.scratch import CHECKPOINT_SETTING
 from tests.odd_fleet import write_odd_fleet
 
 
@@ -14,12 +15,16 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # On inputs this small, the time goes into building plans and starting tasks.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.leafNodeDefaultParallelism": "2",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

@@ -173,8 +173,8 @@ def _files(chance: random.Random) -> list[tuple]:
 
     usual = csv_text(rows([1, 2], range(40)))
     swapped = "timestamp,turbine_id,power_output,wind_direction,wind_speed"
-    extended = f"{HEADER},Rotor_RPM,rotor_rpm,,oil temp.,source_file"
-    short, extras = '"timestamp",turbine_id', (11.5, 1, 2, 3, 4)
+    extended = f'{HEADER},"yaw, `raw`",Rotor_RPM,rotor_rpm,,oil temp.,source_file'
+    short, extras = '"timestamp",turbine_id', (0, 11.5, 1, 2, 3, 4)
     texts = [
         (0, "b.csv", usual),
         (0, "B again 100%+1 é [x].csv", usual),
