@@ -48,7 +48,8 @@ def stoppage_risk(
     past, recent = cases.where(~is_recent), cases.where(is_recent)
     base_rate = past.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < base_rate < 1:
-        return recent.select(*DAY_KEY, "stopped", F.lit(base_rate).alias("risk"))
+        # A past with one outcome teaches nothing, but the strongest sign still ranks the turbines.
+        return recent.select(*DAY_KEY, "stopped", F.array_max("signs").alias("risk"))
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(past)
     log_odds = linear_score(model, [F.col("signs")[at] for at in range(len(signs))])
     return recent.select(*DAY_KEY, "stopped", (1 / (1 + F.exp(-log_odds))).alias("risk"))

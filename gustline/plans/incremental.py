@@ -33,7 +33,7 @@ from gustline.plans.tables import (
     report,
 )
 from gustline.session import run_together
-from gustline.sources.csv_files import read_csv
+from gustline.sources.csv_files import many_small_files, read_csv
 from gustline.sources.scratch import (
     lookup_table,
     materialize,
@@ -69,11 +69,12 @@ def run_incremental(
     has_key = F.col(TURBINE).isNotNull() & F.col(TIME).isNotNull()
 
     # Parsed once, which also fixes the content of files that are still growing.
-    loaded, counts = materialize_and_measure(
-        read_csv(spark, files).select(*KEY, *MEASURES, date_of()),
-        loaded_rows=F.count("*"),
-        keyless_rows=F.count_if(~has_key),
-    )
+    with many_small_files(spark):
+        loaded, counts = materialize_and_measure(
+            read_csv(spark, files).select(*KEY, *MEASURES, date_of()),
+            loaded_rows=F.count("*"),
+            keyless_rows=F.count_if(~has_key),
+        )
     new, new_count = materialize_and_measure(
         _not_stored(warehouse, loaded.where(has_key)), new_rows=F.count("*")
     )

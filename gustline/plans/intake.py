@@ -11,7 +11,7 @@ from gustline.operators.files import HEADER, REASON, bind_by_header, validate_li
 from gustline.plans import tables
 from gustline.plans.tables import Report, report
 from gustline.session import cached
-from gustline.sources.csv_files import read_csv, with_lineage
+from gustline.sources.csv_files import many_small_files, read_csv, with_lineage
 from gustline.sources.warehouse import BATCH, Warehouse, require_text
 
 # Headers that name more new columns than this are taken for garbage, and fail the append.
@@ -22,7 +22,8 @@ def load_files(spark: SparkSession, namespace: str, files: str | Sequence[str])
     """Store the lines of all ``files`` as one typed table with lineage, unchecked."""
     require_text(namespace=namespace, files=files)
     warehouse = Warehouse(spark, namespace)
-    warehouse.overwrite(tables.LOADED, with_lineage(read_csv(spark, files)))
+    with many_small_files(spark):
+        warehouse.overwrite(tables.LOADED, with_lineage(read_csv(spark, files)))
     loaded = warehouse.read(tables.LOADED)
     rows, turbines = loaded.agg(F.count("*"), F.count_distinct(TURBINE)).first()
     return report("load", {tables.LOADED: rows, "turbines": turbines})

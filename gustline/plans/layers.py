@@ -28,16 +28,13 @@ from gustline.plans import tables
 from gustline.plans.definitions import TableDefinition, refresh
 from gustline.plans.tables import Report, report
 from gustline.series import Series
-from gustline.session import scoped_settings
-from gustline.sources.csv_files import stream_csv, with_lineage
+from gustline.sources.csv_files import many_small_files, stream_csv, with_lineage
 from gustline.sources.dataset import no_readings
 from gustline.sources.rules import Rule
 from gustline.sources.warehouse import Warehouse, require_text
 
 POWER_PRESENT = Rule("power_output_present", f"{POWER} IS NOT NULL")
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def quarantine_table(rules: Sequence[Rule], lineage: Sequence[str] = ()) -> TableDefinition:
     """The bronze rows that break a rule, with the ``lineage`` columns to keep."""
@@ -100,8 +97,7 @@ def ingest_bronze(
     writer = writer.options(
         path=warehouse.path(tables.BRONZE), checkpointLocation=f"{progress_folder}/{tables.BRONZE}"
     )
-    # Spark would otherwise start one task per small file only to look up its size.
-    with scoped_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with many_small_files(spark):
         writer.toTable(warehouse.name(tables.BRONZE)).awaitTermination()
     return report("bronze", warehouse.row_counts(tables.BRONZE))
 

@@ -7,6 +7,7 @@ few or too many fields, and ``enforceSchema="false"`` refuses headers that name
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gustline.functions.clock import in_utc, utc_now
 from gustline.functions.csv_text import parse_as
 from gustline.model import CSV_TIME, INGESTED_AT, READING_SCHEMA, SOURCE_FILE, TIME
+from gustline.session import scoped_settings
 from gustline.sources.folders import Folder
 from gustline.sources.landing import CSV_TEXT, FILE_NAME, LANDED_AT, landed_name
 
@@ -23,10 +25,26 @@ CSV_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     # A line with more fields fails the load in any mode, and a fault dump can pass the default.
-    "maxColumns": "250000",
+    "maxColumns": "65536",
+    # Allocated anew for every file; the default is a hundred times the size of a usual one.
+    "inputBufferSize": "65536",
 }
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a ``with`` block in which Spark reads thousands of files of a few kilobytes.
+
+    By default a stream starts one task per file only to look up its size, and a scan gives each
+    task no more than 32 files, which it then writes out as a tiny Parquet file.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "256KB",
+    }
+    return scoped_settings(spark, settings)
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
