@@ -4,6 +4,8 @@
 fall into a daylight-saving gap. These expressions give the same answer in every zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def date_of(time: str = TIME) -> Column:
     return F.col(time).cast("date").alias(DATE)
 
 
+def calendar_day(day: date | str) -> Column:
+    """A date, or its ISO text, as a constant. ``lit`` mangles the early years of garbled clocks."""
+    return F.expr(f"DATE '{day}'")
+
+
 def hour_of(time: str = TIME) -> Column:
     """The start of the clock hour that holds a time."""
     return (epoch() + hours(period_number(time, SECONDS_PER_HOUR))).alias(HOUR)

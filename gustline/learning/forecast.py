@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of, hours
 from gustline.functions.measures import clamp, is_stopped
-from gustline.learning.holdout import HOLDOUT_DAYS, holdout_start
+from gustline.learning.holdout import HOLDOUT_DAYS, is_held_out
 from gustline.learning.hours import LOAD, rated_hours
 from gustline.learning.linear import linear_score
 from gustline.learning.power_curve import PowerCurve, speed_bin
@@ -33,7 +33,7 @@ def forecast_next_hour(
     """
     hourly = rated_hours(readings, register)
     cases = materialize(_cases(hourly), "cases")
-    is_recent = F.col(DATE) >= holdout_start(cases, holdout_days)
+    is_recent = is_held_out(cases, holdout_days)
     features = _features(PowerCurve.fit(hourly.where(~is_recent)))
     cases = cases.withColumns({name: F.zeroifnull(value) for name, value in features.items()})
 

@@ -2,15 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.clock import calendar_day
 from gustline.model import DATE
+from gustline.sources.warehouse import distinct_days
 
 HOLDOUT_DAYS = 7
 
 
-def holdout_start(cases: DataFrame, days: int = HOLDOUT_DAYS) -> date:
-    """The first of the latest ``days`` distinct values of ``reading_date``."""
-    latest = cases.select(DATE).distinct().orderBy(F.desc(DATE)).limit(days)
-    return min((row[DATE] for row in latest.collect()), default=date.max)
+def is_held_out(cases: DataFrame, days: int = HOLDOUT_DAYS) -> Column:
+    """Whether a row's ``reading_date`` has reached the latest ``days`` dates of ``cases``."""
+    if days < 1:
+        raise ValueError("At least one day must be held out")
+    latest = distinct_days(cases)[-days:]
+    return F.col(DATE) >= calendar_day(latest[0] if latest else date.max)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of
 from gustline.functions.measures import clamp, constant_array
-from gustline.learning.holdout import HOLDOUT_DAYS, holdout_start
-from gustline.model import DATE, KEY, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SPEED
+from gustline.learning.holdout import HOLDOUT_DAYS, is_held_out
+from gustline.model import KEY, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SPEED
 from gustline.operators.register import rated_turbines, with_tidy_models
 from gustline.series import Readings, Series
 from gustline.sources.scratch import lookup_table, materialize
@@ -84,7 +84,7 @@ def score_recent_power(
     turbines = with_tidy_models(rated_turbines(register))
     points = Series.of(readings).join(turbines).frame().dropna(subset=[SPEED, POWER])
     points = materialize(points.select(*KEY, SPEED, POWER, MODEL, RATED, date_of()), "points")
-    is_recent = F.col(DATE) >= holdout_start(points, holdout_days)
+    is_recent = is_held_out(points, holdout_days)
 
     scored = PowerCurve.fit(points.where(~is_recent)).with_expected_load(points.where(is_recent))
     expected = clamp(F.col(EXPECTED_LOAD) * F.col(RATED), *PLAUSIBLE_RANGES[POWER])

@@ -13,7 +13,7 @@ from gustline.model import DAY_KEY, EPSILON, HOUR, POWER, RATED, TURBINE
 from gustline.operators.register import rated_turbines
 from gustline.operators.summaries import hourly_means
 from gustline.series import Readings, aggregate_per_turbine
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import materialize_and_measure
 
 HOURS = 24
 
@@ -26,9 +26,13 @@ def cluster_daily_profiles(
     Clusters are numbered from the calmest to the windiest. ``centre_distance`` is the Euclidean
     distance to the mean profile of the day's own cluster.
     """
-    profiles = materialize(_profiles(readings, register), "profiles")
+    digest = F.xxhash64(F.col("profile").cast("array<float>"))
+    profiles, found = materialize_and_measure(
+        _profiles(readings, register), differ=F.min(digest) < F.max(digest)
+    )
     centres = [[0.0] * HOURS]
-    if not profiles.isEmpty():
+    # MLlib's k-means fails unless it has two different points.
+    if found["differ"]:
         vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
         centres = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01).fit(vectors).clusterCenters()
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.measures import clamp, is_stopped
-from gustline.learning.holdout import HOLDOUT_DAYS, holdout_start
+from gustline.learning.holdout import HOLDOUT_DAYS, is_held_out
 from gustline.learning.hours import LOAD, rated_hours
 from gustline.learning.linear import linear_score
 from gustline.learning.power_curve import EXPECTED_LOAD, PowerCurve
@@ -32,7 +32,7 @@ def stoppage_risk(
     in_order = Window.partitionBy(TURBINE).orderBy(DATE)
     follows_a_day = F.lag(DATE).over(in_order) == F.date_sub(DATE, 1)
     dates = hourly.select(*DAY_KEY).distinct().withColumn("is_case", follows_a_day).where("is_case")
-    is_recent = F.col(DATE) >= holdout_start(dates, holdout_days)
+    is_recent = is_held_out(dates, holdout_days)
 
     days = _days(PowerCurve.fit(hourly.where(~is_recent)).with_expected_load(hourly))
     signs = _warning_signs(in_order)

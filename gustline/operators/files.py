@@ -34,6 +34,9 @@ from gustline.sources.scratch import lookup_table, materialize
 REASON = "reason"
 HEADER = "header"
 
+# The most lines of one file that stay together when they are spread over the tasks.
+BLOCK_LINES = 10_000
+
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``lines``, and the text and number of the first filled one, its header."""
@@ -82,9 +85,9 @@ def validate_lines(files: DataFrame) -> DataFrame:
     first of ``field_count``, ``bad_time``, ``bad_id`` and ``bad_number`` that applies, else null.
     Empty fields and implausible values are well-formed; those are the quality gate's concern.
     """
-    widths = with_headers(_spread(files)).withColumn("width", F.size(fields_of(F.col(HEADER))))
+    widths = with_headers(files).withColumn("width", F.size(fields_of(F.col(HEADER))))
     texts = {name: F.get("fields", position) for position, name in enumerate(READING_COLUMNS)}
-    parsed = _data_lines(widths, FILE_NAME, "width").withColumns(
+    parsed = _data_lines(widths, "width").withColumns(
         {name: _parsed(name, text) for name, text in texts.items()}
     )
     bad = {name: (text != "") & F.col(name).isNull() for name, text in texts.items()}
@@ -103,9 +106,9 @@ def bind_by_header(files: DataFrame, columns: Sequence[tuple[str, str]]) -> Data
     ``columns`` pairs a header name with the column to hold its values; ``source_file`` comes first.
     A column is null where the file lacks the name or the field cannot be parsed.
     """
-    named = with_headers(_spread(files)).withColumn("names", header_names(fields_of(F.col(HEADER))))
+    named = with_headers(files).withColumn("names", header_names(fields_of(F.col(HEADER))))
     positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name, _ in columns))
-    lines = _data_lines(named.withColumn("positions", positions), FILE_NAME, "positions")
+    lines = _data_lines(named.withColumn("positions", positions), "positions")
     values = (
         _parsed(column, F.get("fields", F.col("positions")[index])).alias(column)
         for index, (_, column) in enumerate(columns)
@@ -129,17 +132,19 @@ def file_contributions(rows: DataFrame, file_names: DataFrame | None = None) ->
     return listed.fillna(0, ["row_count", "turbine_count", *counts.values()])
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Even out the files over the tasks. Moving a text costs a fraction of parsing its lines."""
-    return files.hint("rebalance", FILE_NAME)
-
-
 def _data_lines(files: DataFrame, *kept: str) -> DataFrame:
-    """The filled lines after each header, with ``line_no``, ``line_text`` and ``fields``."""
+    """The filled lines after each header, with ``line_no``, ``line_text`` and ``fields``.
+
+    The lines are spread evenly before they are parsed, which costs far more than moving them, so
+    neither one huge file nor a night that lies in few splits leaves the work to a few tasks.
+    """
     lines = files.select("*", F.posexplode_outer("lines").alias("index", "line_text"))
     data = lines.where((F.col("index") >= F.col("header_no")) & is_filled(F.col("line_text")))
     number = (F.col("index") + 1).cast("long").alias("line_no")
-    return data.select(*kept, number, "line_text", fields_of(F.col("line_text")).alias("fields"))
+    block = F.floor(F.col("index") / BLOCK_LINES).alias("block")
+    numbered = data.select(FILE_NAME, *kept, number, block, "line_text")
+    spread = numbered.hint("rebalance", FILE_NAME, "block")
+    return spread.withColumn("fields", fields_of(F.col("line_text")))
 
 
 def _parsed(name: str, field: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import date_of
+from gustline.functions.clock import calendar_day, date_of
 from gustline.functions.measures import is_valid
 from gustline.model import KEY, MEASURES, POWER
 from gustline.operators.cleaning import clean, deduplicate
@@ -78,15 +78,15 @@ def landed_folder(spark: SparkSession, data_dir: str) -> str:
 
 def by_night(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """The rows that arrived on each date, in order."""
-    nights = sorted(distinct_days(rows.select(date_of(arrival))))
-    return [rows.where(date_of(arrival) == night) for night in nights]
+    nights = distinct_days(rows.select(date_of(arrival)))
+    return [rows.where(date_of(arrival) == calendar_day(night)) for night in nights]
 
 
 def backlog_and_last_night(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The files that landed before the last landing date, and those that landed on it."""
     files = delivered_files(spark, data_dir)
     night = date_of(LANDED_AT)
-    last_night = F.lit(files.agg(F.max(night)).first()[0])
+    last_night = F.lit(files.agg(F.max(night).cast("string")).first()[0]).cast("date")
     return [files.where(night < last_night), files.where(night == last_night)]
 
 

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gustline.functions.clock import calendar_day
 from gustline.model import DATE
 from gustline.sources.folders import Folder, WorkingFolder
 
 BATCH = "batch_id"
 
+Days = Collection[date | str]
+
 _COMPLETE = "_SUCCESS"
 _SETTLED = "_SETTLED"
 
@@ -61,9 +64,9 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
-    def read_days(self, table: str, days: Collection[date]) -> DataFrame:
+    def read_days(self, table: str, days: Days) -> DataFrame:
         """The stored rows of some dates; the other partitions are not opened."""
-        return self.read(table).where(F.col(DATE).isin(list(days)))
+        return self.read(table).where(F.col(DATE).isin([calendar_day(day) for day in days]))
 
     def row_counts(self, *tables: str) -> dict[str, int]:
         """The size of each table, counted in one job that reads no column. Absent tables have 0."""
@@ -132,7 +135,7 @@ class Warehouse:
         self.replace(table, rows, scope=rows.select(*keys))
 
     def replace(
-        self, table: str, rows: DataFrame, scope: DataFrame, days: Collection[date] | None = None
+        self, table: str, rows: DataFrame, scope: DataFrame, days: Days | None = None
     ) -> None:
         """Delete the stored rows that match a row of ``scope`` by its columns, and insert ``rows``.
 
@@ -152,7 +155,7 @@ class Warehouse:
             merged = _merged(self.read_days(table, days), rows, scope)
             self.rewrite(table, clustered_by_day(merged), days)
 
-    def rewrite(self, table: str, rows: DataFrame, days: Collection[date] = ()) -> None:
+    def rewrite(self, table: str, rows: DataFrame, days: Days = ()) -> None:
         """Replace an unpartitioned table, or ``days`` of a dated one, by rows derived from it.
 
         The new content is saved beside the table first. If the job dies while the table is being
@@ -162,7 +165,7 @@ class Warehouse:
         rows.write.parquet(copy.path, mode="append")
         saved = self.spark.read.schema(rows.schema).parquet(copy.path)
         self._write_into(table, saved, "overwrite")
-        for emptied in set(days) - set(distinct_days(saved) if days else ()):
+        for emptied in set(map(str, days)) - set(distinct_days(saved) if days else ()):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name(table)} PARTITION ({DATE} = '{emptied}') "
                 "BY NAME SELECT * FROM {nothing}",
@@ -221,9 +224,11 @@ def require_text(**arguments: object) -> None:
         raise ValueError(f"Must not be blank: {', '.join(blank)}")
 
 
-def distinct_days(rows: DataFrame) -> list[date]:
-    """The dates in ``rows``, for pruning partitions. The calendar bounds their number."""
-    return [row[DATE] for row in rows.select(DATE).distinct().collect()]
+def distinct_days(rows: DataFrame) -> list[str]:
+    """The dates in ``rows``, in order and as ISO text. The calendar bounds their number."""
+    days = rows.select(DATE).dropna().distinct()
+    numbered = days.select(F.unix_date(DATE), F.col(DATE).cast("string")).collect()
+    return [text for _, text in sorted(numbered)]
 
 
 def clustered_by_day(rows: DataFrame) -> DataFrame:

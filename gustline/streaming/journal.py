@@ -6,14 +6,13 @@ micro-batch and date: a repeated batch replaces itself, and only the dates it to
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.model import DATE
 from gustline.sources.scratch import lookup_table
-from gustline.sources.warehouse import BATCH, Warehouse, distinct_days
+from gustline.sources.warehouse import BATCH, Days, Warehouse, distinct_days
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,7 @@ class Journal:
     def name(self) -> str:
         return f"{self.table}_journal"
 
-    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, list[date]]:
+    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, Days]:
         """Store a micro-batch. Returns all rows of its dates, with ``batch_id``, and the dates.
 
         The rows are not shuffled, as a file of readings holds few dates to begin with.

@@ -43,6 +43,17 @@ def test_bronze_takes_each_file_once_across_restarts(spark, warehouse, landing,
     assert None not in column(warehouse.read(tables.BRONZE), "ingested_at")
 
 
+def test_bronze_adds_nothing_for_a_batch_that_was_written_but_not_confirmed(
+    spark, landing, places, tmp_path
+):
+    write_csv(landing, "a.csv", FIRST)
+    layers.ingest_bronze(spark, *places)
+    for confirmation in (tmp_path / "progress" / tables.BRONZE / "commits").iterdir():
+        confirmation.unlink()
+    write_csv(landing, "b.csv", SECOND)
+    assert layers.ingest_bronze(spark, *places) == {tables.BRONZE: len(FIRST + SECOND)}
+
+
 def test_bronze_gains_a_column_when_the_schema_does(spark, warehouse, landing, places):
     write_csv(landing, "a.csv", [reading(0)])
     layers.ingest_bronze(spark, *places)

@@ -157,7 +157,7 @@ class TestDailyProfiles:
         assert (own**2).sum() <= 0.55 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
         assert (distances.argmin(axis=1) == days.cluster_no).mean() >= 0.95
 
-    @pytest.mark.parametrize("kinds", [2, 6])
+    @pytest.mark.parametrize("kinds", [1, 2, 6])
     def test_rare_profiles_get_clusters_while_some_are_free(self, spark, kinds):
         levels = [0.0] * 60 + [0.001 * kind for kind in range(kinds)]
         rows = frame(spark, hourly(level for level in levels for _ in range(24)))

@@ -1,5 +1,6 @@
 """Overwriting, appending to and merging into Parquet tables, also after a failure."""
 
+from datetime import datetime
 from unittest import mock
 
 import pytest
@@ -60,6 +61,13 @@ def test_an_upsert_leaves_the_files_of_other_dates_alone(spark, warehouse):
     assert first_day and before & data_files(warehouse, TABLE) == first_day
 
 
+def test_an_upsert_reaches_the_dates_of_garbled_clocks(spark, warehouse):
+    times = [datetime(25, 3, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23)]
+    for turbine in (1, 2):
+        warehouse.upsert(TABLE, dated(spark, [(time, turbine) for time in times]), KEY)
+    assert warehouse.row_counts(TABLE) == {TABLE: 6}
+
+
 @pytest.mark.parametrize("rows", [[reading(0), reading(0, 1.0)], [reading(0, turbine=None)]])
 def test_an_upsert_refuses_repeated_and_null_keys(spark, warehouse, rows):
     with pytest.raises(ValueError, match="null or repeated"):
