@@ -56,7 +56,7 @@ def epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def period_number(time: str, seconds: int) -> Column:
+def period_number(time: str, seconds: Column | int) -> Column:
     """Number the consecutive periods of ``seconds`` since the start of 1970."""
     instant = F.col(time)
     # ``unix_timestamp`` drops fractions towards zero, which before 1970 would be upwards.

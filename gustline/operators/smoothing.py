@@ -24,6 +24,7 @@ def smoothed_power(readings: Series, weight: float = 0.2) -> Series:
     """
     if not 0 < weight <= 1:
         raise ValueError("The weight must be above 0 and at most 1")
+    series = measured_powers(readings).settle().with_slicing()
 
     def smooth(block: pa.Table) -> pa.Table:
         block = block.sort_by(TIME)
@@ -37,11 +38,11 @@ def smoothed_power(readings: Series, weight: float = 0.2) -> Series:
         return powers.groupBy(TURBINE, *keys).applyInArrow(smooth, schema)
 
     def by_slice(powers: DataFrame) -> DataFrame:
-        sliced = powers.withColumn("slice", readings.density.slice_number())
+        sliced = powers.withColumn("slice", series.slicing.number())
         starts = lookup_table(_starting_levels(sliced, weight))
         return in_groups(sliced.join(starts, [TURBINE, "slice"]), "slice")
 
-    levels = measured_powers(readings).settle().route(in_groups, by_slice)
+    levels = series.route(in_groups, by_slice)
     return levels.with_columns({SMOOTHED: rounded(SMOOTHED, 6)})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gustline.model import DAY_KEY, TURBINE
 from gustline.series.copies import first_copies, least_copies
-from gustline.series.density import Density
+from gustline.series.density import DenseTurbines, Slicing
 from gustline.series.folds import Fold, fold_sliced, fold_whole
 from gustline.series.medians import exact_median
 from gustline.sources.scratch import lookup_table, materialize
@@ -28,7 +28,8 @@ class Series:
 
     ordinary: DataFrame
     dense: DataFrame | None = None
-    density: Density = Density()
+    dense_turbines: DenseTurbines | None = None
+    slicing: Slicing | None = None
     is_settled: bool = True
 
     @classmethod
@@ -36,11 +37,8 @@ class Series:
         """Measure ``readings`` and divide them. This runs a job over the id column."""
         if isinstance(readings, Series):
             return readings
-        density = Density.of(readings)
-        if not density.turbines:
-            return cls(readings)
-        is_dense = density.is_dense()
-        return cls(readings.where(~is_dense), readings.where(is_dense), density)
+        turbines = DenseTurbines.among(readings)
+        return cls(*turbines.split(readings), turbines) if turbines else cls(readings)
 
     @property
     def columns(self) -> list[str]:
@@ -79,11 +77,13 @@ class Series:
         Ordinary turbines keep their partitioning. Dense ones are not shuffled by their id: the few
         rows of the table that concern them are brought to their readings instead.
         """
-        keys, is_dense = [TURBINE, *by], self.density.is_dense()
-        return self.route(
-            lambda rows: rows.join(table, keys, how),
-            lambda rows: rows.join(lookup_table(table.where(is_dense)), keys, how),
-        )
+        keys = [TURBINE, *by]
+
+        def with_own_rows(rows: DataFrame) -> DataFrame:
+            _, own = self.dense_turbines.split(table)
+            return rows.join(lookup_table(own), keys, how)
+
+        return self.route(lambda rows: rows.join(table, keys, how), with_own_rows)
 
     def store(self) -> "Series":
         """Compute all rows once, for a caller that will pass over them several times."""
@@ -95,18 +95,25 @@ class Series:
             return self
         return replace(self, dense=materialize(self.dense), is_settled=True)
 
+    def with_slicing(self) -> "Series":
+        """Decide how to slice the dense rows, unless there are none or that has been done."""
+        if self.dense is None or self.slicing:
+            return self
+        return replace(self, slicing=Slicing.of(self.dense))
+
     def one_per_time(self, order_by: Sequence[str]) -> "Series":
         """Keep the least row by ``order_by`` (nulls last) of each turbine and time."""
+        series = self.with_slicing()
         whole = partial(first_copies, order_by=order_by, within=[TURBINE])
-        if self.dense is not None and self.density.is_crowded:
+        if series.slicing and series.slicing.is_crowded:
             # Copies of one reading cannot be sliced apart. Without them, a turbine may be ordinary.
-            rest = Series.of(materialize(least_copies(self.dense, order_by), "survivors"))
-            return replace(rest, ordinary=whole(self.ordinary.unionByName(rest.ordinary)))
+            rest = Series.of(materialize(least_copies(series.dense, order_by), "survivors"))
+            return replace(rest, ordinary=whole(series.ordinary.unionByName(rest.ordinary)))
 
         def sliced(rows: DataFrame) -> DataFrame:
-            return first_copies(rows, order_by, [TURBINE, self.density.slice_number()])
+            return first_copies(rows, order_by, [TURBINE, series.slicing.number()])
 
-        return replace(self.route(whole, sliced), is_settled=False)
+        return replace(series.route(whole, sliced), is_settled=False)
 
     def scan(
         self, folds: Mapping[str, Fold], daily: bool = False, backward: bool = False
@@ -116,10 +123,10 @@ class Series:
         A null time counts as the earliest. ``daily`` starts afresh on every ``reading_date``, and
         ``backward`` walks from the latest time to the earliest.
         """
-        keys = _group_keys(daily)
-        scanned = self.route(
+        keys, series = _group_keys(daily), self.with_slicing()
+        scanned = series.route(
             lambda rows: fold_whole(rows, folds, keys, backward),
-            lambda rows: fold_sliced(rows, folds, keys, backward, self.density.slice_number()),
+            lambda rows: fold_sliced(rows, folds, keys, backward, series.slicing.number()),
         )
         return replace(scanned, is_settled=True)
 

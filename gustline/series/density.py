@@ -5,61 +5,83 @@ They only decide where rows are processed: every row is, and the result is the s
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import SECONDS_PER_MINUTE, period_number
 from gustline.model import KEY, TIME, TURBINE
+from gustline.sources.scratch import lookup_table
 
 TASK_ROWS_SETTING = "spark.gustline.maxSeriesRowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 
 # Keys looked at per task's worth of rows. Near the limit, a size is then off by about 6%.
 PROBES_PER_TASK = 256
-# With more dense turbines than this, all turbines take the dense route instead of being listed.
+# Up to this many ids are listed in a filter, which reaches the scan. More are joined as a table.
 MAX_LISTED_TURBINES = 1_000
 
+# The lengths to choose from: a second, which has at most a million distinct times, to half a year.
+SLICE_SECONDS = (1, *(SECONDS_PER_MINUTE * 4**power for power in range(10)))
+# Slices are hashed to tasks, which evens out only if a task takes several.
+SLICES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
-class Density:
-    """The ids of the dense turbines among ``readings``."""
+class DenseTurbines:
+    """The ids, possibly null, of the turbines that overfill a task."""
 
-    turbines: tuple[int | None, ...] = ()
-    readings: DataFrame | None = None
+    ids: tuple[int | None, ...] | DataFrame
 
     @classmethod
-    def of(cls, readings: DataFrame) -> "Density":
-        """Measure ``readings`` in one job that reads only their ids."""
+    def among(cls, readings: DataFrame) -> "DenseTurbines | None":
+        """Find them, if there are any, in one job that reads only the id column."""
         probes, task_probes = _probe(readings.select(TURBINE))
         sizes = probes.groupBy(TURBINE).count()
-        dense = sizes.where(F.col("count") > task_probes).take(MAX_LISTED_TURBINES + 1)
-        return cls(tuple(row[TURBINE] for row in dense), readings)
-
-    @cached_property
-    def minutes_per_task(self) -> int:
-        """How many of a dense turbine's busiest minutes fit into a task. Measured on first use."""
-        probes, task_probes = _probe(self.readings.select(*KEY).where(self.is_dense()))
-        minutes = probes.groupBy(TURBINE, period_number(TIME, SECONDS_PER_MINUTE)).count()
-        return task_probes // (minutes.agg(F.max("count")).first()[0] or 1)
-
-    @property
-    def is_crowded(self) -> bool:
-        """Whether one minute alone overfills a task, as a flood of copies of one reading does."""
-        return self.minutes_per_task == 0
-
-    def is_dense(self) -> Column:
-        """Whether a row belongs to a dense turbine. Never null, and pushed down to the scan."""
-        if len(self.turbines) > MAX_LISTED_TURBINES:
-            return F.lit(True)
-        turbine, ids = F.col(TURBINE), [value for value in self.turbines if value is not None]
-        listed = turbine.isNotNull() & turbine.isin(ids)
-        return listed | turbine.isNull() if None in self.turbines else listed
-
-    def slice_number(self) -> Column:
-        """A row's time slice. The shortest is a second, with at most a million distinct times."""
-        return period_number(TIME, max(1, self.minutes_per_task * SECONDS_PER_MINUTE))
+        dense = sizes.where(F.col("count") > task_probes).select(F.col(TURBINE).alias("_dense_id"))
+        listed = tuple(row[0] for row in dense.take(MAX_LISTED_TURBINES + 1))
+        if len(listed) > MAX_LISTED_TURBINES:
+            return cls(lookup_table(dense))
+        return cls(listed) if listed else None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide any rows with an id into those of other turbines and those of these."""
+        turbine = F.col(TURBINE)
+        if isinstance(self.ids, DataFrame):
+            same = turbine.eqNullSafe(F.col("_dense_id"))
+            return rows.join(self.ids, same, "left_anti"), rows.join(self.ids, same, "left_semi")
+        is_dense = turbine.isNotNull() & turbine.isin([id_ for id_ in self.ids if id_ is not None])
+        if None in self.ids:
+            is_dense |= turbine.isNull()
+        return rows.where(~is_dense), rows.where(is_dense)
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """How long the time slices of dense turbines are.
+
+    ``is_crowded`` says that one second overfills a task, as a flood of copies of a reading does.
+    """
+
+    seconds: int
+    is_crowded: bool
+
+    @classmethod
+    def of(cls, dense_rows: DataFrame) -> "Slicing":
+        """Choose, in one job, the longest slices of which several fit into a task."""
+        probes, task_probes = _probe(dense_rows.select(*KEY))
+        trials = probes.withColumn("seconds", F.explode(F.lit(list(SLICE_SECONDS))))
+        slices = trials.groupBy("seconds", TURBINE, period_number(TIME, F.col("seconds"))).count()
+        fullest = dict(slices.groupBy("seconds").max("count").collect())
+        # What the shortest slice holds, such as the copies of one reading, no choice can avoid.
+        unavoidable = fullest.get(SLICE_SECONDS[0], 0)
+        allowed = unavoidable + task_probes / SLICES_PER_TASK
+        seconds = max(length for length in SLICE_SECONDS if fullest.get(length, 0) <= allowed)
+        return cls(seconds, is_crowded=unavoidable > task_probes)
+
+    def number(self) -> Column:
+        """The slice of a row. Later times never get a lower number, and a null time gets null."""
+        return period_number(TIME, self.seconds)
 
 
 def _probe(keys: DataFrame) -> tuple[DataFrame, int]:

@@ -46,18 +46,23 @@ def fleet(spark):
 
 def test_only_turbines_that_overfill_a_task_are_dense(fleet):
     series = Series.of(fleet)
-    assert set(series.density.turbines) == {1, None}
+    assert set(series.dense_turbines.ids) == {1, None}
     assert series.ordinary.count() == 3
     assert_same_rows(series.frame(), fleet)
 
 
 def test_no_slice_overfills_a_task_even_in_a_burst(spark):
     burst = [reading(100 + step / 1000) for step in range(1000)]
-    series = Series.of(frame(spark, hourly([1.0] * 90) + burst))
-    slices = series.dense.groupBy(series.density.slice_number()).count()
+    series = Series.of(frame(spark, hourly([1.0] * 90) + burst)).with_slicing()
+    slices = series.dense.groupBy(series.slicing.number()).count()
     assert slices.agg(F.max("count")).first()[0] <= TASK_ROWS
 
 
+def test_a_long_but_slow_series_gets_long_slices_despite_some_copies(spark):
+    daily = [reading(24 * day) for day in range(300)] + [reading(0)] * (TASK_ROWS // 2)
+    assert Series.of(frame(spark, daily)).with_slicing().slicing.seconds > 2 * 24 * 3600
+
+
 @pytest.mark.parametrize("daily", [False, True])
 @pytest.mark.parametrize("backward", [False, True])
 def test_folds_carry_across_slices(fleet, daily, backward):
@@ -91,16 +96,16 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, fleet):
         assert_same_rows(clean_with_repair(fleet), expected)
 
 
-def test_too_many_dense_turbines_send_everyone_down_the_dense_route(fleet, monkeypatch):
+def test_dense_turbines_that_are_too_many_to_list_are_found_by_a_join(fleet, monkeypatch):
     monkeypatch.setattr(density, "MAX_LISTED_TURBINES", 1)
-    assert Series.of(fleet).ordinary.isEmpty()
+    assert Series.of(fleet).ordinary.count() == 3
     assert_same_rows(clean_with_repair(fleet), clean_with_repair(Series(fleet)).frame())
 
 
 def test_a_flood_of_copies_collapses_and_leaves_an_ordinary_turbine(spark, fleet):
     flood = frame(spark, [reading(5, copy / 100, turbine=3) for copy in range(500)])
     kept = deduplicate(Series.of(fleet.union(flood)))
-    assert set(kept.density.turbines) == {1, None}
+    assert set(kept.dense_turbines.ids) == {1, None}
     assert [row[POWER] for row in kept.ordinary.where(F.col(TURBINE) == 3).collect()] == [0.0]
     assert kept.frame().count() == fleet.select(*KEY).distinct().count() + 1
 
