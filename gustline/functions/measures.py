@@ -48,6 +48,7 @@ def rounded(value: Column | str, places: int) -> Column:
     ``round``, this needs no ``BigDecimal`` per row.
     """
     value, scale = F.col(value) if isinstance(value, str) else value, 10.0**places
+    # Adding zero turns a negative zero into a plain one.
     return F.rint((value + F.signum(value) * 1e-13) * scale) / scale + 0.0
 
 

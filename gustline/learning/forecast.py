@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +9,18 @@ from gustline.functions.clock import date_of, hours
 from gustline.functions.measures import clamp, is_stopped
 from gustline.learning.holdout import HOLDOUT_DAYS, is_held_out
 from gustline.learning.hours import LOAD, rated_hours
-from gustline.learning.linear import linear_score
+from gustline.learning.linear import ridge_prediction
 from gustline.learning.power_curve import PowerCurve, speed_bin
-from gustline.model import DATE, HOUR, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SITE, SPEED, TURBINE
-from gustline.series import Readings
+from gustline.model import DATE, HOUR, PLAUSIBLE_RANGES, POWER, RATED, SITE, SPEED, TURBINE
+from gustline.series import Readings, as_frame, per_turbine
 from gustline.sources.scratch import lookup_table, materialize
 
+ACTUAL = "actual_power"
+
 # Changes of wind speed (m/s) whose effect on the power curve the model may weigh.
 WIND_CHANGES = (-3.0, -1.5, -0.5, 0.5, 1.5, 3.0)
+# The reported hours over which a turbine's lasting difference from its site is taken.
+RECENT_HOURS = 6
 RIDGE = 1e-3
 
 
@@ -31,69 +33,59 @@ def forecast_next_hour(
     last hour. It gains on that because a turbine's own gusts pass while its site's weather stays,
     and because the power curve limits how far output can move in either direction.
     """
-    hourly = rated_hours(readings, register)
-    cases = materialize(_cases(hourly), "cases")
-    is_recent = is_held_out(cases, holdout_days)
-    features = _features(PowerCurve.fit(hourly.where(~is_recent)))
-    cases = cases.withColumns({name: F.zeroifnull(value) for name, value in features.items()})
-
-    past = cases.where(~is_recent).select(
-        array_to_vector(F.array(*features)).alias("features"),
-        ((F.col("actual_power") - F.col(POWER)) / F.col(RATED)).alias("label"),
-        F.pow(RATED, 2).alias("weight"),
+    known = materialize(as_frame(_hours_ahead(rated_hours(readings, register))), "hours")
+    sites = known.groupBy(SITE, HOUR).agg(
+        *(F.avg(name).alias(f"site_{name}") for name in (SPEED, LOAD, "recent_load"))
     )
-    change = F.lit(0.0)
-    if not past.where(F.col("label") != 0).isEmpty():
-        model = LinearRegression(regParam=RIDGE, weightCol="weight", solver="normal").fit(past)
-        change = linear_score(model, [F.col(name) for name in features])
+    cases = known.dropna(subset=[POWER, ACTUAL])
+    is_recent = is_held_out(cases, holdout_days)
+    curve = PowerCurve.fit(known.where(~is_recent))
+    cases, features = _with_features(cases.join(lookup_table(sites), [SITE, HOUR], "left"), curve)
 
-    forecast = clamp(F.col(POWER) + change * F.col(RATED), *PLAUSIBLE_RANGES[POWER])
-    return cases.where(is_recent).select(
-        TURBINE,
-        HOUR,
-        F.col(POWER).alias("previous_power"),
-        "actual_power",
-        forecast.alias("forecast_power"),
-    )
+    change = (F.col(ACTUAL) - F.col(POWER)) / F.col(RATED)
+    # With these weights the errors count in MW, although the model predicts loads.
+    expected = ridge_prediction(cases.where(~is_recent), features, change, F.pow(RATED, 2), RIDGE)
+    forecast = clamp(F.col(POWER) + expected * F.col(RATED), *PLAUSIBLE_RANGES[POWER])
+    previous = F.col(POWER).alias("previous_power")
+    recent = cases.where(is_recent)
+    return recent.select(TURBINE, HOUR, previous, ACTUAL, forecast.alias("forecast_power"))
 
 
-def _cases(hourly: DataFrame) -> DataFrame:
-    """Hours to forecast, with ``actual_power``; all other measures are of the hour before."""
-    sites = hourly.groupBy(SITE, HOUR).agg(
-        F.avg(LOAD).alias("site_load"), F.avg(SPEED).alias("site_speed")
-    )
+@per_turbine
+def _hours_ahead(hourly: DataFrame) -> DataFrame:
+    """Date each hour's measures an hour later, and add that later hour's power, if it has one."""
     in_order = Window.partitionBy(TURBINE).orderBy(HOUR)
+    lately = in_order.rowsBetween(1 - RECENT_HOURS, Window.currentRow)
     next_hour = F.col(HOUR) + hours(1)
-    lately = in_order.rowsBetween(-5, Window.currentRow)
-    is_followed = F.lead(HOUR).over(in_order) == next_hour
-    known = hourly.join(lookup_table(sites), [SITE, HOUR], "left").withColumns(
-        {
-            "actual_power": F.when(is_followed, F.lead(POWER).over(in_order)),
-            "usual_gap": F.avg(F.col(LOAD) - F.col("site_load")).over(lately),
-            "own_wind": speed_bin(F.col(SPEED)),
-            "site_wind": speed_bin(F.coalesce("site_speed", SPEED)),
-            "broken_down": F.coalesce(is_stopped(), F.lit(False)),
-        }
-    )
-    cases = known.dropna(subset=[POWER, "actual_power"]).withColumn(HOUR, next_hour)
-    return cases.withColumn(DATE, date_of(HOUR)).drop(SITE, MODEL, SPEED, "site_speed")
+    actual = F.when(F.lead(HOUR).over(in_order) == next_hour, F.lead(POWER).over(in_order))
+    ahead = {ACTUAL: actual, "recent_load": F.avg(LOAD).over(lately), HOUR: next_hour}
+    return hourly.withColumns(ahead).withColumn(DATE, date_of(HOUR))
 
 
-def _features(curve: PowerCurve) -> dict[str, Column]:
-    load, wind, broken_down = F.col(LOAD), F.col("site_wind"), F.col("broken_down")
+def _with_features(cases: DataFrame, curve: PowerCurve) -> tuple[DataFrame, list[Column]]:
+    """Add a column per feature, 0 where it is unknown, and also return those columns."""
+    shared = {
+        "wind": speed_bin(F.coalesce(f"site_{SPEED}", SPEED)),
+        "time_of_day": F.hour(HOUR) * (math.tau / 24),
+        "broken_down": F.coalesce(is_stopped(), F.lit(False)),
+    }
+    wind, time_of_day, broken_down = map(F.col, shared)
+    load, usual = F.col(LOAD), curve.fleet_load(wind)
     slope = curve.fleet_load(wind, 1.5) - curve.fleet_load(wind, -1.5)
-    time_of_day = F.hour(HOUR) * (math.tau / 24)
     while_running = {
         "level": load,
         "excess": F.greatest(load - 1, F.lit(0.0)),
         "gap_to_site": F.col("site_load") - load,
-        "lasting_gap": F.col("usual_gap"),
-        "gap_to_own_wind": curve.fleet_load(F.col("own_wind")) - load,
-        "gap_to_site_wind": curve.fleet_load(wind) - load,
+        "lasting_gap": F.col("site_recent_load") - F.col("recent_load"),
+        "gap_to_own_wind": curve.fleet_load(speed_bin(F.col(SPEED))) - load,
+        "gap_to_site_wind": usual - load,
         "daily_sine": slope * F.sin(time_of_day),
         "daily_cosine": slope * F.cos(time_of_day),
     }
     for number, change in enumerate(WIND_CHANGES):
-        while_running[f"effect_{number}"] = curve.fleet_load(wind, change) - curve.fleet_load(wind)
+        while_running[f"effect_{number}"] = curve.fleet_load(wind, change) - usual
+
     features = {name: F.when(~broken_down, value) for name, value in while_running.items()}
-    return features | {"restart": F.when(broken_down, curve.fleet_load(wind))}
+    features["restart"] = F.when(broken_down, usual)
+    filled = {name: F.zeroifnull(value) for name, value in features.items()}
+    return cases.withColumns(shared).withColumns(filled), [F.col(name) for name in features]

@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import date_of, hour_of
 from gustline.model import DATE, HOUR, MODEL, POWER, RATED, SITE, SPEED, TURBINE
 from gustline.operators.register import rated_turbines, with_tidy_models
-from gustline.series import Readings, aggregate_per_turbine
-from gustline.sources.scratch import materialize
+from gustline.series import per_turbine
 
 LOAD = "load"
 
 
-def rated_hours(readings: Readings, register: DataFrame, *extras: Column) -> DataFrame:
+@per_turbine
+def rated_hours(readings: DataFrame, register: DataFrame, *extras: Column) -> DataFrame:
     """Hourly mean speed, power and ``load`` of turbines with a nameplate power, and any ``extras``.
 
-    A fast logger weighs no more than other turbines here. The result is stored, because fitting and
-    scoring pass over it several times.
+    A fast logger weighs no more than other turbines here, and has no more rows.
     """
     means = (F.avg(name).alias(name) for name in (SPEED, POWER))
-    hourly = aggregate_per_turbine(readings, [hour_of()], *means, *extras)
+    hourly = readings.groupBy(TURBINE, hour_of()).agg(*means, *extras)
     turbines = with_tidy_models(rated_turbines(register)).select(TURBINE, SITE, MODEL, RATED)
     derived = {LOAD: F.col(POWER) / F.col(RATED), DATE: date_of(HOUR)}
-    return materialize(hourly.join(turbines, TURBINE).withColumns(derived), "hours")
+    return hourly.join(turbines, TURBINE).withColumns(derived)

@@ -1,20 +1,52 @@
-"""Applying linear models from MLlib as plain column arithmetic."""
+"""Linear models as plain column arithmetic, and fitting a ridge regression in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.model import EPSILON
 
-def linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+
+def linear_score(intercept: float, slopes: Iterable[float], features: Sequence[Column]) -> Column:
+    """The intercept plus the weighted features. It stays in generated code and builds no vector."""
+    terms = (feature * float(slope) for feature, slope in zip(features, slopes, strict=True))
+    return sum(terms, F.lit(float(intercept)))
+
+
+def ridge_prediction(
+    rows: DataFrame, features: Sequence[Column], target: Column, weight: Column, penalty: float
 ) -> Column:
-    """The model's intercept plus its weighted features.
+    """Fit ``target`` on ``rows``, and return the prediction for any row with those features.
 
-    Unlike ``model.transform`` this stays in generated code and builds no vectors, and the tasks get
-    a few numbers instead of the model with its training summary.
+    None of the columns may be null. ``penalty`` is relative to each feature's variance. Without
+    rows the prediction is 0. MLlib would read the rows a second time, for a training summary.
     """
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    sums = _product_sums(rows, [F.lit(1.0), *features, target], weight)
+    if not sums[0, 0]:
+        return F.lit(0.0)
+    means = sums[0, 1:] / sums[0, 0]
+    covariance = sums[1:, 1:] / sums[0, 0] - np.outer(means, means)
+    among_features, with_target = covariance[:-1, :-1], covariance[:-1, -1]
+    ridge = np.diag(penalty * among_features.diagonal() + EPSILON)
+    slopes, *_ = np.linalg.lstsq(among_features + ridge, with_target, rcond=None)
+    return linear_score(means[-1] - means[:-1] @ slopes, slopes, features)
+
+
+def _product_sums(rows: DataFrame, terms: Sequence[Column], weight: Column) -> np.ndarray:
+    """The weighted sums of the products of every two terms. Each task sends one small matrix."""
+    size = len(terms)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            weights, *values = (column.to_numpy() for column in batch.columns)
+            sums += np.inner(weights * values, values)
+        yield pa.record_batch({"cell": np.arange(sums.size), "sum": sums.ravel()})
+
+    named = (term.alias(f"term_{at}") for at, term in enumerate([weight, *terms]))
+    per_task = rows.select(*named).mapInArrow(add_up, "cell long, sum double")
+    cells = sorted(per_task.groupBy("cell").sum("sum").collect())
+    return np.reshape([total for _, total in cells] or np.zeros(size * size), (size, size))

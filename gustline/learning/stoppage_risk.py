@@ -11,7 +11,7 @@ from gustline.learning.hours import LOAD, rated_hours
 from gustline.learning.linear import linear_score
 from gustline.learning.power_curve import EXPECTED_LOAD, PowerCurve
 from gustline.model import DATE, DAY_KEY, HOUR, POWER, TURBINE
-from gustline.series import Readings
+from gustline.series import Readings, as_frame
 from gustline.sources.scratch import materialize
 
 STOPPED_HOURS = 6
@@ -29,6 +29,7 @@ def stoppage_risk(
     output that sags below what this turbine usually makes of the wind.
     """
     hourly = rated_hours(readings, register, (F.count_if(is_stopped()) > 0).alias("still"))
+    hourly = materialize(as_frame(hourly), "hours")
     in_order = Window.partitionBy(TURBINE).orderBy(DATE)
     follows_a_day = F.lag(DATE).over(in_order) == F.date_sub(DATE, 1)
     dates = hourly.select(*DAY_KEY).distinct().withColumn("is_case", follows_a_day).where("is_case")
@@ -51,7 +52,8 @@ def stoppage_risk(
         # A past with one outcome teaches nothing, but the strongest sign still ranks the turbines.
         return recent.select(*DAY_KEY, "stopped", F.array_max("signs").alias("risk"))
     model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(past)
-    log_odds = linear_score(model, [F.col("signs")[at] for at in range(len(signs))])
+    features = [F.col("signs")[at] for at in range(len(signs))]
+    log_odds = linear_score(model.intercept, model.coefficients, features)
     return recent.select(*DAY_KEY, "stopped", (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 

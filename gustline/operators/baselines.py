@@ -43,16 +43,9 @@ def trailing_anomalies(
         .scan(_moment_sums("today", ~echo, inclusive=False), daily=True)
     )
 
-    (count_a, mean_a, squares_a), (count_b, mean_b, squares_b) = map(_moments, pivots)
-    count, step = count_a + count_b, F.coalesce(mean_b - mean_a, F.lit(0.0))
-    baselines = summed.where(count >= max(2, min_values)).select(
-        *KEY,
-        POWER,
-        count.alias("baseline_count"),
-        (F.coalesce(mean_a, mean_b) + step * count_b / count).alias("baseline_mean"),
-        (squares_a + squares_b + step * step * count_a * count_b / count).alias("squares"),
-    )
-    spread = F.sqrt(F.col("squares") / (F.col("baseline_count") - 1))
+    baselines = summed.select(*KEY, POWER, *_united_moments())
+    baselines = baselines.where(F.col("baseline_count") >= max(2, min_values))
+    spread = F.sqrt(F.try_divide("squares", F.col("baseline_count") - 1))
     score = rounded(F.try_divide(F.col(POWER) - F.col("baseline_mean"), spread), SCORE_PLACES)
     scored = baselines.select(*KEY, POWER, "baseline_count", "baseline_mean", score.alias(Z_SCORE))
     return scored.where(is_anomaly(threshold))
@@ -83,8 +76,20 @@ def _moment_sums(pivot: str, counted: Column, inclusive: bool) -> dict[str, Fold
     return {f"{pivot}_{name}": RunningTotal(term, inclusive) for name, term in terms.items()}
 
 
-def _moments(pivot: str) -> tuple[Column, Column, Column]:
-    """Count, mean (null without values) and summed squared deviations from :func:`_moment_sums`."""
-    count, total, squares = (F.col(f"{pivot}_{name}") for name in ("count", "sum", "squares"))
-    shift = F.try_divide(total, count)
-    return F.zeroifnull(count), F.col(pivot) + shift, F.zeroifnull(squares - total * shift)
+def _united_moments() -> list[Column]:
+    """The count, mean and summed squared deviations of both parts of a baseline together."""
+    (count, total, squares), (old_count, old_total, old_squares) = (
+        [F.col(f"{pivot}_{name}") for name in ("count", "sum", "squares")]
+        for pivot in ("today", "yesterday")
+    )
+    # Yesterday's sums move over to today's pivot, once that is part of the baseline.
+    pivot = F.when(count > 0, F.col("today")).otherwise(F.col("yesterday"))
+    step = F.zeroifnull(F.col("yesterday") - pivot)
+    count += old_count
+    total += old_total + old_count * step
+    squares += old_squares + step * (2 * old_total + old_count * step)
+    return [
+        count.alias("baseline_count"),
+        (pivot + F.try_divide(total, count)).alias("baseline_mean"),
+        (squares - F.try_divide(F.pow(total, 2), count)).alias("squares"),
+    ]

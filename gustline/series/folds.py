@@ -86,13 +86,14 @@ class Filled(Latest):
 
 @dataclass(frozen=True)
 class RunningTotal(Fold):
-    """The sum of the values met so far; all those at the row's own time count if ``inclusive``."""
+    """The sum so far, starting at 0; all values at the row's own time count if ``inclusive``."""
 
     inclusive: bool = True
 
     def over(self, rows: WindowSpec) -> Column:
         up_to_time = rows.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(self.value).over(up_to_time if self.inclusive else _before_row(rows))
+        frame = up_to_time if self.inclusive else _before_row(rows)
+        return F.zeroifnull(F.sum(self.value).over(frame))
 
     def summary(self, backward: bool) -> Column:
         return F.sum(self.value)
@@ -101,7 +102,7 @@ class RunningTotal(Fold):
         return RunningTotal(summary, inclusive=False).over(slices)
 
     def combine(self, inside: Column, outside: Column) -> Column:
-        return F.coalesce(inside + outside, inside, outside)
+        return inside + outside
 
 
 def fold_whole(
