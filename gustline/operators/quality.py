@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NullType
 
+from gustline.errors import RuleError
 from gustline.functions.clock import utc_now
 from gustline.model import CSV_TIME, KEY, READING_COLUMNS, TIME
 from gustline.operators.keys import keys_in_both
 from gustline.series import per_turbine
-from gustline.sources.rules import Rule, RuleError, usable_rules
+from gustline.sources.rules import Rule, usable_rules
 
 FAILED_RULES = "failed_rules"
 QUARANTINED_AT = "quarantined_at"

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.errors import require_text
 from gustline.functions.clock import date_of
 from gustline.model import (
     ANOMALY_THRESHOLD,
@@ -40,7 +41,7 @@ from gustline.sources.scratch import (
     materialize_and_measure,
     scratch_scope,
 )
-from gustline.sources.warehouse import Warehouse, distinct_days, require_text
+from gustline.sources.warehouse import Warehouse, distinct_days
 
 
 def new_records(warehouse: Warehouse, table: str, delivery: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.errors import require_text
 from gustline.functions.csv_text import fields_of, header_names
 from gustline.model import CSV_HEADER, READING_COLUMNS, SOURCE_FILE, TIME, TURBINE
 from gustline.operators.files import HEADER, REASON, bind_by_header, validate_lines, with_headers
@@ -12,7 +13,7 @@ from gustline.plans import tables
 from gustline.plans.tables import Report, report
 from gustline.session import cached
 from gustline.sources.csv_files import many_small_files, read_csv, with_lineage
-from gustline.sources.warehouse import BATCH, Warehouse, require_text
+from gustline.sources.warehouse import BATCH, Warehouse
 
 # Headers that name more new columns than this are taken for garbage, and fail the append.
 MAX_NEW_COLUMNS = 1000

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gustline.errors import require_text
 from gustline.model import (
     ANOMALY_THRESHOLD,
     CAP_SIGMAS,
@@ -31,7 +32,8 @@ from gustline.series import Series
 from gustline.sources.csv_files import many_small_files, stream_csv, with_lineage
 from gustline.sources.dataset import no_readings
 from gustline.sources.rules import Rule
-from gustline.sources.warehouse import Warehouse, require_text
+from gustline.sources.warehouse import Warehouse
+from gustline.streaming.runner import checkpoint_of
 
 POWER_PRESENT = Rule("power_output_present", f"{POWER} IS NOT NULL")
 
@@ -90,13 +92,14 @@ def ingest_bronze(
         namespace=namespace, landing_folder=landing_folder, progress_folder=progress_folder
     )
     warehouse = Warehouse(spark, namespace)
+    checkpoint = checkpoint_of(warehouse, tables.BRONZE, progress_folder)
     arrivals = with_lineage(stream_csv(spark, landing_folder, schema))
     if warehouse.exists(tables.BRONZE):
         warehouse.add_columns(tables.BRONZE, arrivals.schema)
+    else:
+        warehouse.folder(tables.BRONZE).create()
     writer = arrivals.writeStream.format("parquet").trigger(availableNow=True)
-    writer = writer.options(
-        path=warehouse.path(tables.BRONZE), checkpointLocation=f"{progress_folder}/{tables.BRONZE}"
-    )
+    writer = writer.options(path=warehouse.path(tables.BRONZE), checkpointLocation=checkpoint)
     with many_small_files(spark):
         writer.toTable(warehouse.name(tables.BRONZE)).awaitTermination()
     return report("bronze", warehouse.row_counts(tables.BRONZE))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.model import DATE, DAY_KEY
+from gustline.plans.live import run_stream
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
-from gustline.sources.dataset import Dataset
 from gustline.sources.scratch import scratch_folder
 from gustline.sources.warehouse import BATCH, Warehouse
 from gustline.streaming import days, routing, sites, status
@@ -13,9 +13,7 @@ from gustline.streaming import days, routing, sites, status
 
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the arriving rows by the default rules, and count each file's rows on either side."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    rules = Dataset(spark, data_dir).rules()
-    routing.start_quality_gate(arrivals, warehouse.namespace, progress, rules).awaitTermination()
+    warehouse = _drained(spark, data_dir, "quality_gate")
     return routing.gate_counts(warehouse.read(routing.VALID), warehouse.read(routing.QUARANTINE))
 
 
@@ -28,15 +26,13 @@ FROM (SELECT source_file, len({sql.failed_rules()}) AS failures FROM raw_reading
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plausible reading once, as it first arrived."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    routing.start_deduplication(arrivals, warehouse.namespace, progress).awaitTermination()
+    warehouse = _drained(spark, data_dir, "deduplicate")
     return warehouse.read(routing.FIRST_SEEN).drop(BATCH, DATE)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary of each turbine-day's measured power."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    days.start_daily_summary(arrivals, warehouse.namespace, progress).awaitTermination()
+    warehouse = _drained(spark, data_dir, "daily_summary")
     summary = warehouse.read(days.DAILY_SUMMARY)
     return summary.select(*DAY_KEY, *summary.drop(*DAY_KEY).columns)
 
@@ -48,8 +44,7 @@ SELECT *, record_count >= 24 AS is_complete FROM {sql.summarised(sql.READINGS, "
 
 def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of measured powers that stand out from their turbine's day."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    days.start_daily_anomalies(arrivals, warehouse.namespace, progress).awaitTermination()
+    warehouse = _drained(spark, data_dir, "daily_anomalies")
     return warehouse.read(days.ANOMALIES).drop(DATE)
 
 
@@ -61,8 +56,7 @@ FROM {sql.scored(sql.READINGS)} WHERE abs(z_score) > 2
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's last known values, and whether it has fallen silent."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    status.start_latest_status(arrivals, warehouse.namespace, progress).awaitTermination()
+    warehouse = _drained(spark, data_dir, "latest_status")
     return status.with_silence(warehouse.read(status.STATUS))
 
 
@@ -81,8 +75,7 @@ FROM (SELECT turbine_id, max(reading_time) AS last_time, {_NEWEST},
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's periods of reporting without a pause of more than 90 minutes."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    status.start_reporting_sessions(arrivals, warehouse.namespace, progress).awaitTermination()
+    warehouse = _drained(spark, data_dir, "reporting_sessions")
     return warehouse.read(status.SESSIONS)
 
 
@@ -101,9 +94,7 @@ GROUP BY turbine_id, session
 
 def stream_site_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's wind and power over six-hour periods that start every three hours."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    register = inputs.register(spark, data_dir)
-    sites.start_site_power(arrivals, register, warehouse.namespace, progress).awaitTermination()
+    warehouse = _drained(spark, data_dir, "site_power")
     return warehouse.read(sites.SITE_POWER).drop(DATE)
 
 
@@ -119,10 +110,7 @@ GROUP BY ALL
 
 def stream_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every power value that a resent row changed, next to the original."""
-    arrivals, warehouse, progress = _prepare(spark, data_dir)
-    resent = Dataset(spark, data_dir).stream("resent_readings")
-    audit = routing.start_correction_audit(arrivals, resent, warehouse.namespace, progress)
-    audit.awaitTermination()
+    warehouse = _drained(spark, data_dir, "correction_audit")
     return warehouse.read(routing.POWER_CHANGES).drop(BATCH)
 
 
@@ -135,7 +123,8 @@ WHERE now.ingested_at BETWEEN was.ingested_at AND was.ingested_at + INTERVAL 30
 """
 
 
-def _prepare(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse, str]:
-    """The raw readings as a stream, an empty namespace and a new progress folder."""
-    arrivals = Dataset(spark, data_dir).stream("raw_readings")
-    return arrivals, inputs.new_warehouse(spark), scratch_folder(spark, "progress")
+def _drained(spark: SparkSession, data_dir: str, stream: str) -> Warehouse:
+    """A new namespace in which a streaming job has taken in all files of the dataset."""
+    warehouse = inputs.new_warehouse(spark)
+    run_stream(spark, stream, data_dir, warehouse.namespace, scratch_folder(spark, "progress"))
+    return warehouse

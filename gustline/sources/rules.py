@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.errors import RuleError, require_text
 from gustline.model import PLAUSIBLE_RANGES, TIME, TURBINE
 
 DEFAULT_SET = "default"
@@ -25,10 +26,6 @@ class Rule:
     number: int = 0
 
 
-class RuleError(ValueError):
-    """The rules cannot be applied: there are none, or a predicate is invalid."""
-
-
 PLAUSIBILITY_RULES = (
     Rule("valid_timestamp", f"{TIME} IS NOT NULL"),
     Rule("valid_turbine_id", f"{TURBINE} IS NOT NULL AND {TURBINE} > 0"),
@@ -56,6 +53,7 @@ def rules_from_csv(spark: SparkSession, path: str) -> list[Rule]:
 
     Quoted fields may hold commas, doubled quotes and line breaks.
     """
+    require_text(rules=path)
     lines = spark.read.csv(path, header=True, multiLine=True, escape='"')
     rows = (row.asDict() for row in _collect_lines(lines))
     rules = (

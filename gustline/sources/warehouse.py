@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gustline.errors import MissingTableError, UsageError, require_text
 from gustline.functions.clock import calendar_day
 from gustline.model import DATE
 from gustline.sources.folders import Folder, WorkingFolder
@@ -38,7 +39,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
         require_text(namespace=namespace)
         if not re.fullmatch(r"\w+(\.\w+)?", namespace, re.ASCII):
-            raise ValueError(f"Not a valid namespace: {namespace!r}")
+            raise UsageError(f"Not a valid namespace: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
         self._registering = Lock()
@@ -53,14 +54,17 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self._root.path}/{table}"
 
+    def folder(self, table: str) -> Folder:
+        return self._root.child(table)
+
     def exists(self, table: str) -> bool:
         with self._registering:
             return self.spark.catalog.tableExists(self.name(table)) or self._register_again(table)
 
     def read(self, table: str) -> DataFrame:
-        """The stored rows. Raises ``LookupError`` if the table is absent."""
+        """The stored rows. Raises :class:`MissingTableError` if the table is absent."""
         if not self.exists(table):
-            raise LookupError(f"Table {self.name(table)} does not exist")
+            raise MissingTableError(f"Table {self.name(table)} does not exist")
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
@@ -145,10 +149,7 @@ class Warehouse:
         """
         self.recover(table)
         if not self.exists(table):
-            if DATE in rows.columns:
-                self.overwrite(table, clustered_by_day(rows), [DATE])
-            else:
-                self.overwrite(table, rows)
+            self._create(table, rows)
         elif self._partition_columns(table) != [DATE]:
             self.rewrite(table, _merged(self.read(table), rows, scope))
         elif days := distinct_days(rows) if days is None else days:
@@ -181,9 +182,15 @@ class Warehouse:
             if self.exists(table):
                 self._write_into(table, saved, "overwrite")
             else:
-                self.overwrite(table, saved)
+                self._create(table, saved)
             copy.mark(_SETTLED)
 
+    def _create(self, table: str, rows: DataFrame) -> None:
+        if DATE in rows.columns:
+            self.overwrite(table, clustered_by_day(rows), [DATE])
+        else:
+            self.overwrite(table, rows)
+
     def _rewrites(self, table: str) -> Folder:
         return self._root.child(f"pending-rewrites/{table}")
 
@@ -207,7 +214,7 @@ class Warehouse:
         return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
 
     def _register_again(self, table: str) -> bool:
-        folder = self._root.child(table)
+        folder = self.folder(table)
         committed = folder.holds(f"{{{_COMPLETE},_spark_metadata/[0-9]*}}")
         if not (committed and folder.holds("{*.parquet,*=*}")):
             return False
@@ -217,13 +224,6 @@ class Warehouse:
         return True
 
 
-def require_text(**arguments: object) -> None:
-    """Raise ``ValueError`` naming each argument that is missing or blank."""
-    blank = [name for name, value in arguments.items() if not str(value or "").strip()]
-    if blank:
-        raise ValueError(f"Must not be blank: {', '.join(blank)}")
-
-
 def distinct_days(rows: DataFrame) -> list[str]:
     """The dates in ``rows``, in order and as ISO text. The calendar bounds their number."""
     days = rows.select(DATE).dropna().distinct()

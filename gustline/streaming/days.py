@@ -19,7 +19,7 @@ from gustline.operators.summaries import RECORD_COUNT, daily_summary
 from gustline.series import Series
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.journal import Journal
-from gustline.streaming.runner import start_batches
+from gustline.streaming.runner import checkpoint_of, start_batches
 
 DAILY_SUMMARY = "live_daily_summary"
 ANOMALIES = "live_anomalies"
@@ -70,4 +70,5 @@ def _start(
         journal.record_and_publish(batch, batch_id, DAY_KEY, from_all_copies)
 
     valid = readings.where(is_valid()).select(*KEY, *MEASURES, date_of())
-    return start_batches(valid, refresh, table, progress_folder, interval)
+    checkpoint = checkpoint_of(journal.warehouse, table, progress_folder)
+    return start_batches(valid, refresh, checkpoint, interval)

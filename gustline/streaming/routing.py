@@ -19,7 +19,7 @@ from gustline.session import run_together
 from gustline.sources.rules import Rule
 from gustline.sources.warehouse import BATCH, Warehouse, clustered_by_day, distinct_days
 from gustline.streaming.journal import Journal
-from gustline.streaming.runner import start_batches
+from gustline.streaming.runner import checkpoint_of, start_batches
 
 VALID = "live_valid_readings"
 QUARANTINE = "live_quarantine"
@@ -45,7 +45,8 @@ def start_quality_gate(
         ]
         run_together(warehouse.spark, writes)
 
-    return start_batches(readings, route, VALID, progress_folder, interval)
+    checkpoint = checkpoint_of(warehouse, VALID, progress_folder)
+    return start_batches(readings, route, checkpoint, interval)
 
 
 def gate_counts(valid: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def start_deduplication(
         warehouse.put_batch(FIRST_SEEN, clustered_by_day(firsts), batch_id, [DATE])
 
     valid = readings.where(is_valid()).select(*KEY, *MEASURES)
-    return start_batches(valid, append_unseen, FIRST_SEEN, progress_folder, interval)
+    checkpoint = checkpoint_of(warehouse, FIRST_SEEN, progress_folder)
+    return start_batches(valid, append_unseen, checkpoint, interval)
 
 
 def start_correction_audit(
@@ -104,7 +106,8 @@ def start_correction_audit(
         return valid.select(*KEY, POWER, INGESTED_AT, "version", date_of())
 
     both = tagged(originals, "old").union(tagged(resent, "new"))
-    return start_batches(both, audit, POWER_CHANGES, progress_folder, interval)
+    checkpoint = checkpoint_of(warehouse, POWER_CHANGES, progress_folder)
+    return start_batches(both, audit, checkpoint, interval)
 
 
 def _power_changes(known: DataFrame, batch_id: int, max_days: int) -> DataFrame:

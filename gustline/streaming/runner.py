@@ -14,9 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.errors import UsageError, require_text
 from gustline.session import scoped_settings
+from gustline.sources.folders import Folder
 from gustline.sources.scratch import scratch_scope
-from gustline.sources.warehouse import require_text
+from gustline.sources.warehouse import Warehouse
 
 # A stream takes its own copy of the session's settings when it starts.
 _STREAM_SETTINGS = {
@@ -30,17 +32,33 @@ _STREAM_SETTINGS = {
 }
 
 
+def checkpoint_of(warehouse: Warehouse, table: str, progress_folder: str) -> str:
+    """Where the stream that writes ``table`` records its progress.
+
+    Progress and table must belong together. A stream that had lost its progress would skip or
+    double rows, and one that had lost its table would never send them again, both without a sign.
+    """
+    require_text(progress_folder=progress_folder)
+    checkpoint = Folder(warehouse.spark, progress_folder).child(table)
+    stored = warehouse.folder(table)
+    if stored.holds("[^._]*") and not checkpoint.holds("offsets/[0-9]*"):
+        raise UsageError(f"{checkpoint.path} has no progress for the rows in {stored.path}")
+    begun, finished = (checkpoint.names(f"{log}/[0-9]*") for log in ("offsets", "commits"))
+    # A batch that died while it replaced the table may have left none, and will write it again.
+    if finished and set(begun) <= set(finished) and not stored.holds("*"):
+        raise UsageError(f"{stored.path} is gone; start it anew with another progress folder")
+    return checkpoint.path
+
+
 def start_batches(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
-    name: str,
-    progress_folder: str,
+    checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write_batch``, which must tolerate getting the last one again."""
-    require_text(progress_folder=progress_folder)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(scratch_scope()(write_batch)).trigger(**trigger)
     with scoped_settings(stream.sparkSession, _STREAM_SETTINGS):
-        return writer.start(outputMode=output_mode, checkpointLocation=f"{progress_folder}/{name}")
+        return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)

@@ -12,7 +12,7 @@ from gustline.model import DATE, POWER, SITE, SPEED, TIME, TURBINE
 from gustline.operators.register import sited_turbines
 from gustline.sources.warehouse import Warehouse, clustered_by_day
 from gustline.streaming.journal import Journal
-from gustline.streaming.runner import start_batches
+from gustline.streaming.runner import checkpoint_of, start_batches
 
 SITE_POWER = "live_site_power"
 PERIOD = "period_start"
@@ -41,7 +41,8 @@ def start_site_power(
         journal.record_and_publish(clustered_by_day(totals), batch_id, [SITE, PERIOD], _site_view)
 
     valid = readings.where(is_valid()).select(TURBINE, TIME, SPEED, POWER)
-    return start_batches(valid, fold_in, SITE_POWER, progress_folder, interval)
+    checkpoint = checkpoint_of(journal.warehouse, SITE_POWER, progress_folder)
+    return start_batches(valid, fold_in, checkpoint, interval)
 
 
 def _period_totals(

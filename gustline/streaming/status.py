@@ -8,7 +8,7 @@ from gustline.functions.clock import hours
 from gustline.functions.measures import is_valid
 from gustline.model import MEASURES, POWER, TIME, TURBINE
 from gustline.sources.warehouse import Warehouse
-from gustline.streaming.runner import start_batches
+from gustline.streaming.runner import checkpoint_of, start_batches
 
 STATUS = "live_turbine_status"
 SESSIONS = "live_reporting_sessions"
@@ -38,7 +38,8 @@ def start_latest_status(
     def publish(fleet: DataFrame, _batch_id: int) -> None:
         warehouse.overwrite(STATUS, fleet)
 
-    return start_batches(status, publish, STATUS, progress_folder, interval, "complete")
+    checkpoint = checkpoint_of(warehouse, STATUS, progress_folder)
+    return start_batches(status, publish, checkpoint, interval, "complete")
 
 
 def with_silence(status: DataFrame, silent_hours: int = 24) -> DataFrame:
@@ -68,4 +69,5 @@ def start_reporting_sessions(
     def publish(current: DataFrame, _batch_id: int) -> None:
         warehouse.overwrite(SESSIONS, current.drop("session_window"))
 
-    return start_batches(sessions, publish, SESSIONS, progress_folder, interval, "complete")
+    checkpoint = checkpoint_of(warehouse, SESSIONS, progress_folder)
+    return start_batches(sessions, publish, checkpoint, interval, "complete")

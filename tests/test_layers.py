@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from gustline.errors import RuleError, UsageError
 from gustline.model import READING_SCHEMA
 from gustline.plans import layers, tables
 from gustline.plans.dashboard import VIEWS, dashboard_view
-from gustline.sources.rules import PLAUSIBILITY_RULES, Rule, RuleError
+from gustline.queries.inputs import new_warehouse
+from gustline.sources.rules import PLAUSIBILITY_RULES, Rule
 from tests.builders import column, frame, hourly, reading, write_csv
 from tests.crashes import crash, data_files, forget_tables
 
@@ -54,6 +56,16 @@ def test_bronze_adds_nothing_for_a_batch_that_was_written_but_not_confirmed(
     assert layers.ingest_bronze(spark, *places) == {tables.BRONZE: len(FIRST + SECOND)}
 
 
+def test_bronze_refuses_progress_that_does_not_belong_to_its_table(spark, landing, places):
+    namespace, landing_folder, progress_folder = places
+    write_csv(landing, "a.csv", FIRST)
+    layers.ingest_bronze(spark, *places)
+    with pytest.raises(UsageError, match="has no progress"):
+        layers.ingest_bronze(spark, namespace, landing_folder, f"{progress_folder}-new")
+    with pytest.raises(UsageError, match="is gone"):
+        layers.ingest_bronze(spark, new_warehouse(spark).namespace, landing_folder, progress_folder)
+
+
 def test_bronze_gains_a_column_when_the_schema_does(spark, warehouse, landing, places):
     write_csv(landing, "a.csv", [reading(0)])
     layers.ingest_bronze(spark, *places)

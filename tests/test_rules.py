@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from gustline.errors import RuleError
 from gustline.functions.measures import is_valid
 from gustline.operators.quality import check_rules, tag_failures, valid_rows
 from gustline.sources.dataset import Dataset, no_readings
-from gustline.sources.rules import PLAUSIBILITY_RULES, Rule, RuleError, rules_from_csv
+from gustline.sources.rules import PLAUSIBILITY_RULES, Rule, rules_from_csv
 from tests.comparison import assert_same_rows
 
 SHIPPED_RULES = str(Path(__file__).parents[1] / "conf" / "quality_rules.csv")
