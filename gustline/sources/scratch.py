@@ -69,10 +69,19 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     The other side then stays where it is, however skewed. A larger table is joined by shuffle, and
     because it is a plain scan rather than an aggregate, Spark can split the hot keys of that join.
     """
+    stored, measured = materialize_and_measure(rows, fits=_within_broadcast_limit(rows))
+    return F.broadcast(stored) if measured["fits"] else stored
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are small enough to be sent to every executor."""
+    return rows.agg(_within_broadcast_limit(rows)).first()[0]
+
+
+def _within_broadcast_limit(rows: DataFrame) -> Column:
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(map(_bytes_of, rows.schema), F.lit(_ROW_BYTES))
-    stored, size = materialize_and_measure(rows, bytes=F.sum(row_bytes))
-    return F.broadcast(stored) if (size["bytes"] or 0) <= limit else stored
+    return F.zeroifnull(F.sum(row_bytes)) <= limit
 
 
 def _bytes_of(field: StructField) -> Column | int:

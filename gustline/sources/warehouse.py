@@ -20,6 +20,7 @@ from gustline.errors import MissingTableError, UsageError, require_text
 from gustline.functions.clock import calendar_day
 from gustline.model import DATE
 from gustline.sources.folders import Folder, WorkingFolder
+from gustline.sources.scratch import fits_broadcast
 
 BATCH = "batch_id"
 
@@ -153,8 +154,7 @@ class Warehouse:
         elif self._partition_columns(table) != [DATE]:
             self.rewrite(table, _merged(self.read(table), rows, scope))
         elif days := distinct_days(rows) if days is None else days:
-            merged = _merged(self.read_days(table, days), rows, scope)
-            self.rewrite(table, clustered_by_day(merged), days)
+            self.rewrite(table, _merged_by_day(self.read_days(table, days), rows, scope), days)
 
     def rewrite(self, table: str, rows: DataFrame, days: Days = ()) -> None:
         """Replace an unpartitioned table, or ``days`` of a dated one, by rows derived from it.
@@ -241,6 +241,13 @@ def _merged(stored: DataFrame, rows: DataFrame, scope: DataFrame) -> DataFrame:
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
+def _merged_by_day(stored: DataFrame, rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """Stored rows are already clustered by date, so a small change does not shuffle them at all."""
+    if fits_broadcast(scope):
+        return _merged(stored, clustered_by_day(rows), F.broadcast(scope))
+    return clustered_by_day(_merged(stored, rows, scope))
+
+
 def _require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     unusable = reduce(lambda bad, name: bad | F.col(name).isNull(), keys, F.col("count") > 1)
     if faults := rows.groupBy(*keys).count().where(unusable).count():

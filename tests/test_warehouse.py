@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of
 from gustline.model import DATE, DAY_KEY, KEY, POWER
+from gustline.session import scoped_settings
+from gustline.sources.scratch import BROADCAST_BYTES_SETTING
 from gustline.sources.warehouse import Warehouse
 from tests.builders import at, column, frame, hourly, reading
 from tests.crashes import data_files, forget_tables
@@ -53,6 +55,13 @@ def test_an_upsert_replaces_matches_whole_and_inserts_the_rest(spark, warehouse,
         assert column(warehouse.read(TABLE), POWER) == [1.0] * 30 + [None] * 42
 
 
+def test_an_upsert_that_is_too_large_to_broadcast_gives_the_same_table(spark, warehouse):
+    with scoped_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        warehouse.upsert(TABLE, dated(spark, hourly([1.0] * 48)), KEY)
+        warehouse.upsert(TABLE, dated(spark, hourly([None] * 42, first_hour=30)), KEY)
+    assert column(warehouse.read(TABLE), POWER) == [1.0] * 30 + [None] * 42
+
+
 def test_an_upsert_leaves_the_files_of_other_dates_alone(spark, warehouse):
     warehouse.upsert(TABLE, dated(spark, hourly([1.0] * 48)), KEY)
     before = data_files(warehouse, TABLE)
