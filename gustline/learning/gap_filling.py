@@ -74,43 +74,49 @@ def _hourly_estimates(hourly: DataFrame) -> DataFrame:
     curve = PowerCurve.fit(hourly)
     rated_guess = F.coalesce(RATED, F.max(POWER).over(Window.partitionBy(TURBINE)))
     compared = _with_neighbours(curve.with_expected_load(hourly)).withColumn(RATED, rated_guess)
+    learned = {
+        f"estimated_{SPEED}": _speed_estimate(curve),
+        f"estimated_{DIRECTION}": _direction_estimate(),
+        "full_power": _full_power(),
+    }
+    gaps = compared.withColumns(learned).where("has_gap")
+
+    at_estimated_speed = gaps.withColumn(SPEED, F.col(f"estimated_{SPEED}.value"))
+    loads = curve.with_expected_load(at_estimated_speed.drop(EXPECTED_LOAD))
+    from_curve = F.when(F.lit(bool(curve.fleet.any())), F.col(EXPECTED_LOAD) * F.col("full_power"))
+    estimates = loads.withColumn(
+        f"estimated_{POWER}", _first_known(same_hour=F.col(POWER), power_curve=from_curve)
+    )
+    return estimates.select(TURBINE, HOUR, *map(_made_plausible, MEASURES))
 
-    turn = F.col(DIRECTION) - F.col("near_direction")
-    turn_east, turn_north = map(_turbine_total, unit_vector(turn))
-    vane_offset = bearing(turn_east, turn_north + 1)
-    speed = _first_known(
+
+def _speed_estimate(curve: PowerCurve) -> Column:
+    return _first_known(
         same_hour=F.col(SPEED),
         neighbours=F.col("near_speed") * _turbine_factor(F.col(SPEED), F.col("near_speed")),
         power_curve=curve.speed_at(F.try_divide(POWER, RATED)),
     )
-    direction = _first_known(
-        same_hour=F.col(DIRECTION), neighbours=(F.col("near_direction") + vane_offset) % 360
-    )
-    full_power = F.col(RATED) * F.coalesce("near_performance", F.lit(1.0))
+
+
+def _direction_estimate() -> Column:
+    east, north = map(_turbine_total, unit_vector(F.col(DIRECTION) - F.col("near_direction")))
+    # One more hour of agreement makes the offset 0 for a turbine that was never compared.
+    vane_offset = bearing(east, north + 1)
+    corrected = (F.col("near_direction") + vane_offset) % 360
+    return _first_known(same_hour=F.col(DIRECTION), neighbours=corrected)
+
+
+def _full_power() -> Column:
+    """What a load of 1 stands for, given how the site does now and the turbine does usually."""
+    by_site = F.col(RATED) * F.coalesce("near_performance", F.lit(1.0))
     produced = F.when(F.col(POWER) > 0, F.col(POWER))
-    gain = _turbine_factor(produced, F.col(EXPECTED_LOAD) * full_power)
-    winds = compared.select(
-        TURBINE,
-        HOUR,
-        MODEL,
-        POWER,
-        "has_gap",
-        (full_power * gain).alias("full_power"),
-        speed.alias(f"estimated_{SPEED}"),
-        direction.alias(f"estimated_{DIRECTION}"),
-    ).where("has_gap")
-
-    loads = curve.with_expected_load(winds.withColumn(SPEED, F.col(f"estimated_{SPEED}.value")))
-    from_curve = F.when(F.lit(bool(curve.fleet.any())), F.col(EXPECTED_LOAD) * F.col("full_power"))
-    power = _first_known(same_hour=F.col(POWER), power_curve=from_curve)
-    estimates = loads.withColumn(f"estimated_{POWER}", power)
-    plausible = (
-        F.col(f"estimated_{name}")
-        .withField("value", clamp(F.col(f"estimated_{name}.value"), *bounds))
-        .alias(f"estimated_{name}")
-        for name, bounds in PLAUSIBLE_RANGES.items()
-    )
-    return estimates.select(TURBINE, HOUR, *plausible)
+    return by_site * _turbine_factor(produced, F.col(EXPECTED_LOAD) * by_site)
+
+
+def _made_plausible(measure: str) -> Column:
+    estimate = F.col(f"estimated_{measure}")
+    value = clamp(estimate["value"], *PLAUSIBLE_RANGES[measure])
+    return estimate.withField("value", value).alias(f"estimated_{measure}")
 
 
 def _with_neighbours(hourly: DataFrame) -> DataFrame:

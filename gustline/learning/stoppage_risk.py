@@ -36,25 +36,28 @@ def stoppage_risk(
     is_recent = is_held_out(dates, holdout_days)
 
     days = _days(PowerCurve.fit(hourly.where(~is_recent)).with_expected_load(hourly))
-    signs = _warning_signs(in_order)
-    cases = days.withColumn("signs", F.array(*signs)).select(
+    cases = days.withColumn("signs", F.array(*_warning_signs(in_order))).select(
         *DAY_KEY,
         (F.col("still_hours") >= STOPPED_HOURS).alias("stopped"),
         F.when(follows_a_day, F.lag("signs").over(in_order)).alias("signs"),
     )
-    cases = materialize(cases.dropna(), "cases").withColumns(
-        {"features": array_to_vector(F.col("signs")), "label": F.col("stopped").cast("double")}
-    )
+    cases = materialize(cases.dropna(), "cases")
+    risk = _learned_risk(cases.where(~is_recent))
+    return cases.where(is_recent).select(*DAY_KEY, "stopped", risk.alias("risk"))
+
 
-    past, recent = cases.where(~is_recent), cases.where(is_recent)
-    base_rate = past.agg(F.avg("label")).first()[0] or 0.0
-    if not 0 < base_rate < 1:
+def _learned_risk(past: DataFrame) -> Column:
+    """The risk that goes with a row's ``signs``, judging by which past ones were ``stopped``."""
+    examples = past.select(
+        array_to_vector(F.col("signs")).alias("features"),
+        F.col("stopped").cast("double").alias("label"),
+    )
+    if examples.select("label").distinct().count() < 2:
         # A past with one outcome teaches nothing, but the strongest sign still ranks the turbines.
-        return recent.select(*DAY_KEY, "stopped", F.array_max("signs").alias("risk"))
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(past)
-    features = [F.col("signs")[at] for at in range(len(signs))]
-    log_odds = linear_score(model.intercept, model.coefficients, features)
-    return recent.select(*DAY_KEY, "stopped", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+        return F.array_max("signs")
+    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    signs = [F.col("signs")[at] for at in range(model.numFeatures)]
+    return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients, signs)))
 
 
 def _days(hourly: DataFrame) -> DataFrame:

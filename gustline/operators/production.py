@@ -105,26 +105,7 @@ def level_shifts(
     medians = exact_median(loads, [SITE, DATE], F.col(LOAD), "site_load")
     windy = lookup_table(medians.where(rounded("site_load", 6) >= min_site_load))
     ratios = loads.join(windy, [SITE, DATE]).withColumn("ratio", F.try_divide(LOAD, "site_load"))
-
-    turbine = Window.partitionBy(TURBINE)
-    earlier = turbine.orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
-    days, total = F.count("ratio"), F.sum("ratio")
-    splits = ratios.select(
-        TURBINE,
-        F.col(DATE).alias("shift_date"),
-        days.over(earlier).alias("days_before"),
-        (days.over(turbine) - days.over(earlier)).alias("days_after"),
-        total.over(earlier).alias("sum_before"),
-        (total.over(turbine) - total.over(earlier)).alias("sum_after"),
-    ).where(F.least("days_before", "days_after") >= min_days)
-    for side in ("before", "after"):
-        splits = splits.withColumn(f"ratio_{side}", F.try_divide(f"sum_{side}", f"days_{side}"))
-
-    # The squared error of a split is a constant of the turbine minus this.
-    fit = F.col("sum_before") * F.col("ratio_before") + F.col("sum_after") * F.col("ratio_after")
-    best = splits.withColumn("is_best", fit >= F.max(fit).over(turbine) - EPSILON).where("is_best")
-    first = F.min(F.struct("shift_date", "ratio_before", "ratio_after")).alias("split")
-    shifts = best.groupBy(TURBINE).agg(first).select(TURBINE, "split.*")
+    shifts = _best_splits(ratios, min_days)
     return shifts.where(F.abs(F.col("ratio_after") - F.col("ratio_before")) > min_shift)
 
 
@@ -178,6 +159,29 @@ def stoppages(readings: Readings, register: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def _best_splits(ratios: DataFrame, min_days: int) -> DataFrame:
+    """Per turbine, the ``shift_date`` that best divides its daily ratios, and the two means."""
+    turbine = Window.partitionBy(TURBINE)
+    earlier = turbine.orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+    days, total = F.count("ratio"), F.sum("ratio")
+    splits = ratios.select(
+        TURBINE,
+        F.col(DATE).alias("shift_date"),
+        days.over(earlier).alias("days_before"),
+        (days.over(turbine) - days.over(earlier)).alias("days_after"),
+        total.over(earlier).alias("sum_before"),
+        (total.over(turbine) - total.over(earlier)).alias("sum_after"),
+    ).where(F.least("days_before", "days_after") >= min_days)
+    for side in ("before", "after"):
+        splits = splits.withColumn(f"ratio_{side}", F.try_divide(f"sum_{side}", f"days_{side}"))
+
+    # The squared error of a split is a constant of the turbine minus this.
+    fit = F.col("sum_before") * F.col("ratio_before") + F.col("sum_after") * F.col("ratio_after")
+    best = splits.withColumn("is_best", fit >= F.max(fit).over(turbine) - EPSILON).where("is_best")
+    first = F.min(F.struct("shift_date", "ratio_before", "ratio_after")).alias("split")
+    return best.groupBy(TURBINE).agg(first).select(TURBINE, "split.*")
+
+
 def _daily_loads(readings: Readings, register: DataFrame) -> DataFrame:
     days = aggregate_per_turbine(readings, [date_of()], F.avg(POWER).alias(POWER))
     return _loads(days, register, DATE)

@@ -26,7 +26,9 @@ BATCH = "batch_id"
 
 Days = Collection[date | str]
 
-_COMPLETE = "_SUCCESS"
+# Marker files: a folder has been written in full, and a saved copy is no longer needed. Spark's own
+# ``_SUCCESS`` will not do, as clusters may switch it off.
+_COMPLETE = "_COMPLETE"
 _SETTLED = "_SETTLED"
 
 
@@ -53,7 +55,7 @@ class Warehouse:
         return f"{self.namespace}.{table}"
 
     def path(self, table: str) -> str:
-        return f"{self._root.path}/{table}"
+        return self.folder(table).path
 
     def folder(self, table: str) -> Folder:
         return self._root.child(table)
@@ -90,6 +92,7 @@ class Warehouse:
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
         writer = writer.options(path=self.path(table), partitionOverwriteMode="static")
         writer.saveAsTable(self.name(table))
+        self.folder(table).mark(_COMPLETE)
         for outdated in self._unfinished_rewrites(table):
             outdated.mark(_SETTLED)
 
@@ -153,8 +156,10 @@ class Warehouse:
             self._create(table, rows)
         elif self._partition_columns(table) != [DATE]:
             self.rewrite(table, _merged(self.read(table), rows, scope))
-        elif days := distinct_days(rows) if days is None else days:
-            self.rewrite(table, _merged_by_day(self.read_days(table, days), rows, scope), days)
+        else:
+            days = distinct_days(rows) if days is None else days
+            if days:
+                self.rewrite(table, _merged_by_day(self.read_days(table, days), rows, scope), days)
 
     def rewrite(self, table: str, rows: DataFrame, days: Days = ()) -> None:
         """Replace an unpartitioned table, or ``days`` of a dated one, by rows derived from it.
@@ -164,14 +169,11 @@ class Warehouse:
         """
         copy = WorkingFolder(self._rewrites(table), "rows")
         rows.write.parquet(copy.path, mode="append")
+        copy.mark(_COMPLETE)
         saved = self.spark.read.schema(rows.schema).parquet(copy.path)
         self._write_into(table, saved, "overwrite")
-        for emptied in set(map(str, days)) - set(distinct_days(saved) if days else ()):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name(table)} PARTITION ({DATE} = '{emptied}') "
-                "BY NAME SELECT * FROM {nothing}",
-                nothing=saved.drop(DATE).limit(0),
-            )
+        if days:
+            self._empty_days(table, set(map(str, days)).difference(distinct_days(saved)))
         copy.mark(_SETTLED)
         copy.remove()
 
@@ -191,6 +193,15 @@ class Warehouse:
         else:
             self.overwrite(table, rows)
 
+    def _empty_days(self, table: str, days: Days) -> None:
+        """Clear dates that are left without rows, which overwriting by partition skips."""
+        for day in days:
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name(table)} PARTITION ({DATE} = '{day}') "
+                "BY NAME SELECT * FROM {nothing}",
+                nothing=self.spark.createDataFrame([], self.read(table).drop(DATE).schema),
+            )
+
     def _rewrites(self, table: str) -> Folder:
         return self._root.child(f"pending-rewrites/{table}")
 
@@ -205,6 +216,7 @@ class Warehouse:
         partitions = self._partition_columns(table)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions).parquet(self.path(table))
+        self.folder(table).mark(_COMPLETE)
         if partitions:
             self.spark.catalog.recoverPartitions(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))

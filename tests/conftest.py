@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # As on many clusters, so that no job comes to rely on Spark's success markers.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         # On inputs this small, the time goes into building plans and starting tasks.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.leafNodeDefaultParallelism": "2",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gustline.learning.forecast import forecast_next_hour
 from gustline.learning.gap_filling import fill_from_neighbours
 from gustline.learning.joint_anomalies import joint_anomaly_scores
+from gustline.learning.linear import ridge_prediction
 from gustline.learning.power_curve import score_recent_power
 from gustline.learning.profiles import cluster_daily_profiles
 from gustline.learning.stoppage_risk import stoppage_risk
@@ -65,6 +66,14 @@ def likeliest_weibull(speeds: list[float]) -> tuple[float, float]:
     return shape, max(speeds) * np.exp(shape * logs).mean() ** (1 / shape)
 
 
+def test_ridge_regression_recovers_a_plane_despite_constant_and_repeated_features(spark):
+    first, second = F.sin("id"), F.cos(F.col("id") * 3)
+    target, rows = 2 * first - 3 * second + 5, spark.range(500)
+    features = [first, second, second, F.lit(7.0)]
+    predicted = ridge_prediction(rows, features, target, F.col("id") + 1.0, penalty=1e-6)
+    assert rows.agg(F.max(F.abs(predicted - target))).first()[0] < 1e-4
+
+
 class TestWeibullFit:
     def test_finds_the_maximum_of_the_likelihood(self, spark, odd_dataset):
         all_speeds = series_of("nullif(wind_speed, 0)", odd_dataset)

@@ -7,7 +7,8 @@ import pytest
 
 from gustline.functions.measures import is_valid
 from gustline.model import KEY, MEASURES, POWER
-from gustline.queries import streams as statements
+from gustline.queries import streams
+from gustline.queries.sql_steps import KEYED_VALUES, READINGS
 from gustline.sources.dataset import SCHEMAS, Dataset
 from gustline.sources.rules import PLAUSIBILITY_RULES
 from gustline.streaming import days, routing, sites, status
@@ -81,7 +82,7 @@ def test_the_gate_stores_each_row_once(deliver_roughly, warehouse, assert_matche
     start = partial(routing.start_quality_gate, rules=PLAUSIBILITY_RULES)
     deliver_roughly(start, "put_batch", routing.QUARANTINE)
     counts = routing.gate_counts(warehouse.read(routing.VALID), warehouse.read(routing.QUARANTINE))
-    assert_matches(counts, statements.STREAM_QUALITY_GATE_SQL)
+    assert_matches(counts, streams.STREAM_QUALITY_GATE_SQL)
 
 
 def test_each_key_is_passed_on_once_with_the_values_of_one_copy(
@@ -94,6 +95,11 @@ def test_each_key_is_passed_on_once_with_the_values_of_one_copy(
     assert passed.exceptAll(valid.select(passed.columns)).isEmpty()
 
 
+def test_of_copies_that_arrive_together_the_least_is_passed_on(spark, odd_dataset, assert_matches):
+    passed = streams.stream_deduplicate(spark, odd_dataset)
+    assert_matches(passed, f"SELECT {KEYED_VALUES} FROM {READINGS}")
+
+
 def test_a_reading_that_was_passed_on_is_never_replaced(feed, drain, warehouse):
     for power in (-999.0, 5.0, 1.0):
         feed.add_readings([reading(0, power)])
@@ -103,12 +109,12 @@ def test_a_reading_that_was_passed_on_is_never_replaced(feed, drain, warehouse):
 
 def test_daily_summaries_fold_in_late_copies(deliver_roughly, warehouse, assert_matches):
     deliver_roughly(days.start_daily_summary, "replace", days.DAILY_SUMMARY)
-    assert_matches(warehouse.read(days.DAILY_SUMMARY), statements.STREAM_DAILY_SUMMARY_SQL)
+    assert_matches(warehouse.read(days.DAILY_SUMMARY), streams.STREAM_DAILY_SUMMARY_SQL)
 
 
 def test_anomalies_are_judged_on_the_whole_day(deliver_roughly, warehouse, assert_matches):
     deliver_roughly(days.start_daily_anomalies, "replace", days.ANOMALIES)
-    assert_matches(warehouse.read(days.ANOMALIES), statements.STREAM_DAILY_ANOMALIES_SQL)
+    assert_matches(warehouse.read(days.ANOMALIES), streams.STREAM_DAILY_ANOMALIES_SQL)
 
 
 def test_the_only_alert_is_withdrawn_when_late_rows_explain_it(feed, drain, warehouse):
@@ -123,12 +129,12 @@ def test_the_only_alert_is_withdrawn_when_late_rows_explain_it(feed, drain, ware
 def test_a_late_row_never_displaces_a_newer_status(deliver_roughly, warehouse, assert_matches):
     deliver_roughly(status.start_latest_status, "overwrite", status.STATUS)
     current = status.with_silence(warehouse.read(status.STATUS))
-    assert_matches(current, statements.STREAM_LATEST_STATUS_SQL)
+    assert_matches(current, streams.STREAM_LATEST_STATUS_SQL)
 
 
 def test_late_rows_join_sessions(deliver_roughly, warehouse, assert_matches):
     deliver_roughly(status.start_reporting_sessions, "overwrite", status.SESSIONS)
-    assert_matches(warehouse.read(status.SESSIONS), statements.STREAM_REPORTING_SESSIONS_SQL)
+    assert_matches(warehouse.read(status.SESSIONS), streams.STREAM_REPORTING_SESSIONS_SQL)
 
 
 def test_a_pause_of_exactly_ninety_minutes_continues_a_session(feed, drain, warehouse):
@@ -143,7 +149,7 @@ def test_site_periods_take_in_late_rows(
 ):
     register = Dataset(spark, odd_dataset).table("turbines")
     deliver_roughly(partial(sites.start_site_power, register=register), "replace", sites.SITE_POWER)
-    assert_matches(warehouse.read(sites.SITE_POWER), statements.STREAM_SITE_POWER_SQL)
+    assert_matches(warehouse.read(sites.SITE_POWER), streams.STREAM_SITE_POWER_SQL)
 
 
 def test_changes_are_logged_once_whichever_stream_runs_ahead(
@@ -156,7 +162,7 @@ def test_changes_are_logged_once_whichever_stream_runs_ahead(
     deliver_roughly(start, "put_batch", routing.POWER_CHANGES)
     resent.add(rows[150:])
     drain(start)
-    assert_matches(warehouse.read(routing.POWER_CHANGES), statements.STREAM_CORRECTION_AUDIT_SQL)
+    assert_matches(warehouse.read(routing.POWER_CHANGES), streams.STREAM_CORRECTION_AUDIT_SQL)
 
 
 def test_with_an_interval_a_stream_keeps_running(feed, warehouse, tmp_path):
