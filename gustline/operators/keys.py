@@ -1,9 +1,10 @@
 """Comparing the keys of a delivery, its turbines and times, with those of a stored table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gustline.model import KEY
-from gustline.sources.scratch import lookup_table
+from gustline.sources.scratch import fits_broadcast, lookup_table
 
 
 def keys_in_both(delivery: DataFrame, stored: DataFrame) -> DataFrame:
@@ -19,7 +20,12 @@ def keys_in_both(delivery: DataFrame, stored: DataFrame) -> DataFrame:
 def unseen_rows(delivery: DataFrame, stored: DataFrame, unique_keys: bool = False) -> DataFrame:
     """The rows of a delivery whose turbine and time are not stored. A null key is never stored.
 
-    Set ``unique_keys`` if ``stored`` has one row per key: a single join is then safe from skew.
+    Set ``unique_keys`` if ``stored`` has one row per key. A single join is then enough, because
+    only the delivery can have a hot key, and Spark can split that side.
     """
-    known = stored.select(*KEY) if unique_keys else keys_in_both(delivery, stored)
+    known = stored.select(*KEY)
+    if not unique_keys:
+        known = keys_in_both(delivery, stored)
+    elif fits_broadcast(known):
+        known = F.broadcast(known)
     return delivery.join(known, list(KEY), "left_anti").select(delivery.columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.errors import require_text
+from gustline.errors import UsageError, require_text
 from gustline.functions.csv_text import fields_of, header_names
 from gustline.model import CSV_HEADER, READING_COLUMNS, SOURCE_FILE, TIME, TURBINE
 from gustline.operators.files import HEADER, REASON, bind_by_header, validate_lines, with_headers
@@ -62,5 +62,5 @@ def _unusual_names(files: DataFrame) -> list[str]:
     unusual = names.where(~F.col("name").isin("", *CSV_HEADER)).distinct()
     found = [row.name for row in unusual.orderBy("name").limit(MAX_NEW_COLUMNS + 1).collect()]
     if len(found) > MAX_NEW_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_NEW_COLUMNS} new columns")
+        raise UsageError(f"The headers name more than {MAX_NEW_COLUMNS} new columns")
     return found

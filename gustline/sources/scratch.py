@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from gustline.sources.folders import Folder, WorkingFolder
 
@@ -85,7 +85,9 @@ def _within_broadcast_limit(rows: DataFrame) -> Column:
 
 
 def _bytes_of(field: StructField) -> Column | int:
-    """The size in memory of a number, a time, a string or an array of numbers or times."""
+    """The size in memory of a string, a number or time, or a struct or array of the latter."""
+    if isinstance(field.dataType, StructType):
+        return _VALUE_BYTES * (1 + len(field.dataType))
     if isinstance(field.dataType, StringType):
         return _VALUE_BYTES + F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, ArrayType):

@@ -17,6 +17,7 @@ from gustline.operators.quality import FAILED_RULES, check_rules, quarantined_ro
 from gustline.series import least_copies
 from gustline.session import run_together
 from gustline.sources.rules import Rule
+from gustline.sources.scratch import lookup_table
 from gustline.sources.warehouse import BATCH, Warehouse, clustered_by_day, distinct_days
 from gustline.streaming.journal import Journal
 from gustline.streaming.runner import checkpoint_of, start_batches
@@ -111,20 +112,27 @@ def start_correction_audit(
 
 
 def _power_changes(known: DataFrame, batch_id: int, max_days: int) -> DataFrame:
-    """The pairs of an old and a new row with different powers that one micro-batch completes."""
-
-    def side(version: str) -> DataFrame:
-        rows = known.where(F.col("version") == version).select(*KEY, POWER, INGESTED_AT, BATCH)
-        return rows.toDF(*KEY, f"{version}_power", f"{version}_ingested_at", f"{version}_batch")
-
-    # Equal resent rows are matched once, and multiplied only if they turn out to be a change.
-    new = side("new")
-    pairs = side("old").join(new.groupBy(new.columns).count(), list(KEY))
-    delay = F.col("new_ingested_at") - F.col("old_ingested_at")
-    changes = pairs.where(
-        (F.greatest("old_batch", "new_batch") == batch_id)
-        & delay.between(hours(0), hours(24 * max_days))
-        & ~F.col("old_power").eqNullSafe(F.col("new_power"))
+    """The pairs of an old and a new row with different powers that one micro-batch completes.
+
+    Equal resent rows are compared once and joined back only if they are a change, so a flood of
+    copies on both sides costs no more than the pairs that it adds to the log.
+    """
+    old_rows, new_rows = (
+        known.where(F.col("version") == version).select(
+            *KEY, F.struct(POWER, INGESTED_AT, BATCH).alias(version)
+        )
+        for version in ("old", "new")
+    )
+    old, new = F.col("old"), F.col("new")
+    changes = old_rows.join(lookup_table(new_rows.distinct()), list(KEY)).where(
+        (F.greatest(old[BATCH], new[BATCH]) == batch_id)
+        & (new[INGESTED_AT] - old[INGESTED_AT]).between(hours(0), hours(24 * max_days))
+        & ~old[POWER].eqNullSafe(new[POWER])
+    )
+    return new_rows.join(lookup_table(changes), [*KEY, "new"]).select(
+        *KEY,
+        old[POWER].alias("old_power"),
+        old[INGESTED_AT].alias("old_ingested_at"),
+        new[POWER].alias("new_power"),
+        new[INGESTED_AT].alias("new_ingested_at"),
     )
-    repeated = changes.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    return repeated.select(*KEY, "old_power", "old_ingested_at", "new_power", "new_ingested_at")
