@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A stream runs in a copy of the session, which would otherwise compile all of that code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # As on many clusters, so that no job comes to rely on Spark's success markers.
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-        # On inputs this small, the time goes into building plans and starting tasks.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # On inputs this small, the time goes into starting tasks.
         "spark.sql.leafNodeDefaultParallelism": "2",
     }
     session = build_session("tests", "local[*]", settings)
