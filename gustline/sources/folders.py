@@ -42,6 +42,14 @@ class Folder:
         """Leave an empty marker file in the folder."""
         self._storage.create(self.child(name)._path).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Store a small new file in the folder."""
+        stream = self._storage.create(self.child(name)._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create(self) -> None:
         self._storage.mkdirs(self._path)
 

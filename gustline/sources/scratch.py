@@ -1,13 +1,14 @@
 """Working space that every executor can reach, below the folder in ``spark.checkpoint.dir``."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from gustline.sources.folders import Folder, WorkingFolder
 
@@ -36,14 +37,21 @@ def scratch_scope() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create an empty shared folder that lasts as long as the open scope, or the application."""
-    folder = WorkingFolder(Folder(spark, _shared_root(spark)), f"gustline-{label}")
-    if scope := _open_scope.get():
-        scope.callback(folder.remove)
-    else:
-        folder.remove_on_exit()
+    scope = _open_scope.get()
+    if not scope:
+        return application_folder(spark, label).qualified()
+    folder = WorkingFolder(Folder(spark, shared_root(spark)), f"gustline-{label}")
+    scope.callback(folder.remove)
     return folder.qualified()
 
 
+def application_folder(spark: SparkSession, label: str) -> Folder:
+    """Create an empty shared folder that lasts until the application ends."""
+    folder = WorkingFolder(Folder(spark, shared_root(spark)), f"gustline-{label}")
+    folder.remove_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Compute ``rows`` once into shared storage and return a scan of the result.
 
@@ -56,6 +64,25 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, but later steps can group or join by ``key`` without a shuffle.
+
+    Storing needs none either. A task writes a file per bucket, so it should hold only a few keys.
+    """
+    spark, name = rows.sparkSession, f"gustline_scratch_{uuid.uuid4().hex}"
+    n_buckets = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
+    )
+    path = f"{scratch_folder(spark, 'buckets')}/rows"
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        # Only a table can be bucketed. Its scan outlives the catalog entry, and the files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also return aggregates taken while the rows are written."""
     written = Observation()
@@ -85,21 +112,22 @@ def _within_broadcast_limit(rows: DataFrame) -> Column:
 
 
 def _bytes_of(field: StructField) -> Column | int:
-    """The size in memory of a string, a number or time, or a struct or array of the latter."""
+    """The size in memory of text, bytes, a number or time, or a struct or array of the latter."""
     if isinstance(field.dataType, StructType):
         return _VALUE_BYTES * (1 + len(field.dataType))
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return _VALUE_BYTES + F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, ArrayType):
         return _VALUE_BYTES * (1 + F.zeroifnull(F.array_size(field.name)))
     return _VALUE_BYTES
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for working data. Only a session in a single process may go without naming one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.startswith("local"):
+    if context.master == "local" or context.master.startswith("local["):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
