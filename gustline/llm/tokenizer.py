@@ -2,9 +2,11 @@
 
 import json
 import os
+import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -12,28 +14,32 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from gustline.errors import UsageError
-from gustline.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges, row_sums
+from gustline.llm.arrays import flat_bytes, offsets_of, ranges, row_sums
 from gustline.llm.words import Words, distinct
 
 ID_TYPE = np.dtype("<u4")
 
-# The split pattern of word-level BPE tokenizers. None of its alternatives matches white space.
+# The steps that word-level BPE tokenizers take before their model. They drop all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_SPLITTERS_THAT_DROP_SPACE = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_NORMALIZERS_WITHIN_WORDS = (
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Those steps only lower the letters of a plain word, and part them from the signs that follow.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿА-я", "!-&(-/:;=?@"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{_SIGNS}]*+)")
+# The byte-level step shows the bytes that are not printable as the characters from 256 on.
+_UNPRINTABLE = dict(zip([*range(33), *range(127, 161), 173], count(256)))
 
-# These bound what a worker remembers to about 100 MB. They change the speed, never the ids.
-_REMEMBERED_WORDS = 600_000
+# These bound what a worker remembers to about 150 MB. They change the speed, never the ids.
+_REMEMBERED_WORDS = 800_000
 _REMEMBERED_LENGTH = 24
-_WORDS_PER_CALL = 4096
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,8 +70,8 @@ class DocumentEncoder:
         return np.insert(ids, offsets_of(counts)[1:], self.end_id), counts + 1
 
 
-class _LoadedTokenizer:
-    """A worker's tokenizer. If white space only separates, each distinct word is encoded once."""
+class _TextTokenizer:
+    """Any tokenizer, applied to whole texts."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -73,55 +79,73 @@ class _LoadedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_words_alone(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+        ids, offsets = _unpacked([self._packed_ids(text) for text in texts.to_pylist()])
+        return ids, np.diff(offsets)
+
+    def _packed_ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return _packed(encoding.ids)
+
+
+class _WordTokenizer(_TextTokenizer):
+    """A word-level tokenizer, whose ids for a text are those of its words. Each is encoded once.
+
+    Most of the library's time goes into preparing a word, so plain ones go straight to its model.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._model = self._tokenizer.model
+        self._remembered = {"": b""}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Frequent words were met early, so the newest make room.
+        while len(self._remembered) > _REMEMBERED_WORDS:
+            self._remembered.popitem()
         words = Words.of(texts)
         places, spellings = distinct(words.strings())
-        data, byte_offsets = flat_bytes(self._ids_of_words(spellings.to_pylist()))
-        offsets = byte_offsets // ID_TYPE.itemsize
+        known = self._remembered.get
+        spellings = spellings.to_numpy(zero_copy_only=False).tolist()
+        ids, offsets = _unpacked([known(word) or self._learn(word) for word in spellings])
         counts = np.diff(offsets)[places]
-        return data.view(ID_TYPE)[ranges(offsets[places], counts)], row_sums(counts, words.offsets)
-
-    def _ids_of_words(self, words: list[str]) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Frequent words were met early, so the older part is the one worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS * 2 // 3))
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            ids, counts = self._encode_each([words[place] for place in places])
-            for place, packed in zip(places, binary_rows(ids, offsets_of(counts)).to_pylist()):
-                encoded[place] = packed
-                if len(words[place]) <= _REMEMBERED_LENGTH:
-                    self._remembered[words[place]] = packed
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+        return ids[ranges(offsets[places], counts)], row_sums(counts, words.offsets)
+
+    def _learn(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._remember(word, self._packed_ids(word))
+        letters, signs = plain.groups()
+        return self._remember(word, self._merged(letters.lower()) + self._merged(signs))
+
+    def _merged(self, part: str) -> bytes:
+        if (ids := self._remembered.get(part)) is not None:
+            return ids
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(_UNPRINTABLE)
+        return self._remember(part, _packed([token.id for token in self._model.tokenize(shown)]))
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= _REMEMBERED_LENGTH:
+            self._remembered[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> _LoadedTokenizer:
-    return _LoadedTokenizer(definition)
+def _loaded(definition: str) -> _TextTokenizer:
+    """A worker's tokenizer, which it keeps from task to task."""
+    steps, unplain = json.loads(definition), re.compile(rf"\S*[^\s{_LETTERS}{_SIGNS}]\S*")
+    is_word_level = (
+        steps["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and all(unplain.fullmatch(token["content"]) for token in steps["added_tokens"])
+    )
+    return (_WordTokenizer if is_word_level else _TextTokenizer)(definition)
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether a text's ids are known to be those of its words, whatever space lies between."""
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
-    def steps(stage: str, members: str) -> list[dict]:
-        return definition[stage].get(members, [definition[stage]]) if definition.get(stage) else []
 
-    splitter, *later = steps("pre_tokenizer", "pretokenizers") or [None]
-    return (
-        all(step in _NORMALIZERS_WITHIN_WORDS for step in steps("normalizer", "normalizers"))
-        and splitter in _SPLITTERS_THAT_DROP_SPACE
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(map(str.isspace, "".join(t["content"] for t in definition["added_tokens"])))
-    )
+def _unpacked(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    data, byte_offsets = flat_bytes(pa.array(rows, pa.large_binary()))
+    return data.view(np.uint32).astype(ID_TYPE, copy=False), byte_offsets // ID_TYPE.itemsize

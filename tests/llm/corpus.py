@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,8 +70,13 @@ def label_table(spark: SparkSession, column: str, rows: Iterable[tuple]) -> Data
     return spark.createDataFrame(table)
 
 
+@cache
+def plain_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def plain_ids(texts: Iterable[str | None], end_id: int, name: str = WORD_TOKENIZER) -> list[bytes]:
     """Each whole text's ids straight from the tokenizer, as little-endian 32-bit integers."""
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer = plain_tokenizer(name)
     encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
     return [np.array([*encoding.ids, end_id], "<u4").tobytes() for encoding in encodings]

@@ -6,7 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
@@ -47,6 +47,13 @@ def test_ids_are_those_of_whole_texts_whatever_is_remembered(name, monkeypatch):
         assert encoder.encode(pa.array(texts))[0].tobytes() == b"".join(plain_ids(texts, 2, name))
 
 
+@given(st.lists(st.text(st.characters(max_codepoint=0x4FF), max_size=8), max_size=30))
+@example([f"{chr(point)}b{chr(point)}." for point in range(0x500)])
+def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives_them(words):
+    text = " ".join(words)
+    assert word_encoder(2).encode(pa.array([text]))[0].tobytes() == plain_ids([text], 2)[0]
+
+
 def test_odd_rows_are_stored_in_order_of_id_across_shards(spark, tmp_path):
     rows, path = ODD_ROWS + [(n, prose(n, 40)) for n in range(60)], str(tmp_path / "corpus")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
