@@ -52,15 +52,17 @@ def rounded(value: Column | str, places: int) -> Column:
     return F.rint((value + F.signum(value) * 1e-13) * scale) / scale + 0.0
 
 
-def least_row(columns: Sequence[str]) -> Column:
+def least_row(columns: Sequence[str], among: Column | None = None) -> Column:
     """Aggregate to the row that is least by ``columns``: numbers, then NaN, then null.
 
-    The result is a struct that holds each of the columns under its own name.
+    The result is a struct that holds each of the columns under its own name. If ``among`` is given,
+    only the rows that meet it count, and without any the result is null.
     """
     fields = []
     for position, name in enumerate(columns):
         fields += [F.col(name).isNull().alias(f"_missing_{position}"), F.col(name)]
-    return F.min(F.struct(*fields))
+    row = F.struct(*fields)
+    return F.min(row if among is None else F.when(among, row))
 
 
 def unit_vector(degrees: Column) -> tuple[Column, Column]:

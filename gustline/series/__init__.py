@@ -17,6 +17,7 @@ from gustline.series.core import (
     Series,
     aggregate_per_turbine,
     as_frame,
+    join_per_turbine,
     per_turbine,
     series_operator,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "aggregate_per_turbine",
     "as_frame",
     "exact_median",
+    "join_per_turbine",
     "least_copies",
     "per_turbine",
     "series_operator",

@@ -13,7 +13,7 @@ from gustline.series.copies import first_copies, least_copies
 from gustline.series.density import DenseTurbines, Slicing
 from gustline.series.folds import Fold, fold_sliced, fold_whole
 from gustline.series.medians import exact_median
-from gustline.sources.scratch import lookup_table, materialize
+from gustline.sources.scratch import lookup_table, materialize, shared_root
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +37,8 @@ class Series:
         """Measure ``readings`` and divide them. This runs a job over the id column."""
         if isinstance(readings, Series):
             return readings
+        # Only dense turbines need it, but a job must not start to fail because one has grown.
+        shared_root(readings.sparkSession)
         turbines = DenseTurbines.among(readings)
         return cls(*turbines.split(readings), turbines) if turbines else cls(readings)
 
@@ -66,6 +68,10 @@ class Series:
     def with_columns(self, columns: Mapping[str, Column]) -> "Series":
         return self.map(lambda rows: rows.withColumns(dict(columns)))
 
+    def clustered(self) -> "Series":
+        """Shuffle ordinary turbines by their id, once for all later aggregates and windows."""
+        return replace(self, ordinary=self.ordinary.repartition(TURBINE))
+
     def aggregate(self, by: Sequence[Column | str], *aggregates: Column) -> "Series":
         """Group each turbine's rows further, reusing the partitioning of ordinary turbines."""
         grouped = self.map(lambda rows: rows.groupBy(TURBINE, *by).agg(*aggregates))
@@ -197,8 +203,16 @@ def aggregate_per_turbine(
     readings: Readings, by: Sequence[Column | str], *aggregates: Column
 ) -> DataFrame:
     """Group by turbine and ``by``. Partial aggregation absorbs skew, so nothing is measured."""
-    series = readings if isinstance(readings, Series) else Series(readings)
-    return series.aggregate(by, *aggregates).frame()
+    return _unmeasured(readings).aggregate(by, *aggregates).frame()
+
+
+def join_per_turbine(summary: Readings, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join hourly or daily rows to a table of turbines while they are still partitioned by id."""
+    return _unmeasured(summary).join(table, how=how).frame()
+
+
+def _unmeasured(readings: Readings) -> Series:
+    return readings if isinstance(readings, Series) else Series(readings)
 
 
 def _group_keys(daily: bool) -> list[str]:

@@ -6,7 +6,7 @@ They only decide where rows are processed: every row is, and the result is the s
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import SECONDS_PER_MINUTE, period_number
@@ -84,8 +84,13 @@ class Slicing:
         return period_number(TIME, self.seconds)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a task should hold."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _probe(keys: DataFrame) -> tuple[DataFrame, int]:
     """The keys to look at, and how many of them stand for one task's worth of rows."""
-    task_rows = int(keys.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    task_probes = min(PROBES_PER_TASK, task_rows)
-    return keys.sample(task_probes / task_rows, seed=0), task_probes
+    limit = task_rows(keys.sparkSession)
+    task_probes = min(PROBES_PER_TASK, limit)
+    return keys.sample(task_probes / limit, seed=0), task_probes

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per unit of log(1 + value): a band spans about a thousandth of its values' size.
-BANDS_PER_LOG_UNIT = 1024
+from gustline.series.density import task_rows
+from gustline.sources.scratch import lookup_table, materialize
+
+# Bands per unit of log(1 + value), and the bands into which a crowded one is cut again.
+BANDS = 1024
 
 
 def exact_median(
@@ -15,35 +18,51 @@ def exact_median(
     """Return ``keys`` and the median of the non-null ``value`` as ``name``.
 
     Spark's ``median`` keeps all distinct values of a group in one task's memory. Here equal values
-    are counted first, a coarse histogram finds the one or two narrow bands that hold the middle
-    ranks, and only those bands are sorted. For an even count the two middle values are averaged.
-    A row counts ``copies`` times, if given. Groups with a null key or without values give no row.
+    are counted first, and a histogram finds the one or two narrow bands that hold the middle ranks.
+    Those are narrowed further until they fit a task, and only then sorted. For an even count the
+    two middle values are averaged. A row counts ``copies`` times, if given. Groups with a null key
+    or without values give no row.
     """
     keys = list(keys)
     values = rows.withColumn("_value", value).where(F.col("_value").isNotNull())
     count = F.count("*") if copies is None else F.sum(copies)
-    counts = values.groupBy(*keys, "_value").agg(count.alias("_count"))
-    band = F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * BANDS_PER_LOG_UNIT)
-    counts = counts.withColumn("_band", F.coalesce(band, F.lit(0)))
-
-    group = Window.partitionBy(keys)
-    bands = counts.groupBy(*keys, "_band").agg(F.sum("_count").alias("_count"))
-    bands = bands.withColumns(
-        {
-            "_total": F.sum("_count").over(group),
-            "_below": F.sum("_count").over(group.orderBy("_band")) - F.col("_count"),
-        }
-    )
-    middle_bands = bands.where(_holds_middle()).drop("_count")
+    candidates = values.groupBy(*keys, "_value").agg(count.alias("_count"))
+    candidates = candidates.withColumns({"_below": F.lit(0), "_total": F.lit(None).cast("long")})
+    # NaN sorts after all numbers, so it gets a band of its own behind that of infinity.
+    magnitude = F.least(F.log1p(F.abs("_value")), F.lit(1000.0))
+    position = F.nanvl(F.signum("_value") * magnitude, F.lit(1001.0))
+    while True:
+        banded = candidates.withColumn("_band", F.zeroifnull(F.floor(position * BANDS)))
+        banded = materialize(banded.select(*keys, "_value", "_count", "_below", "_total", "_band"))
+        middle = lookup_table(_middle_bands(banded, keys))
+        candidates = banded.drop("_total").join(middle, [*keys, "_below", "_band"])
+        candidates = candidates.withColumn("_below", F.col("_band_below"))
+        if middle.where(F.col("_distinct") > task_rows(rows.sparkSession)).isEmpty():
+            break
+        position = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
+
+    ranked = candidates.withColumn("_below", _values_below(keys, "_value"))
+    return ranked.where(_holds_middle("_below")).groupBy(keys).agg(F.avg("_value").alias(name))
 
-    in_band = Window.partitionBy(*keys, "_band").orderBy("_value")
-    candidates = counts.join(middle_bands, [*keys, "_band"]).withColumn(
-        "_below", F.col("_below") + F.sum("_count").over(in_band) - F.col("_count")
+
+def _middle_bands(banded: DataFrame, keys: list[str]) -> DataFrame:
+    """The bands that hold a middle rank. ``_below`` identifies the band they were cut from."""
+    bands = banded.groupBy(*keys, "_below", "_total", "_band").agg(
+        F.sum("_count").alias("_count"),
+        F.count("*").alias("_distinct"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     )
-    return candidates.where(_holds_middle()).groupBy(keys).agg(F.avg("_value").alias(name))
+    total = F.coalesce("_total", F.sum("_count").over(Window.partitionBy(*keys, "_below")))
+    bands = bands.withColumns({"_total": total, "_band_below": _values_below(keys, "_band")})
+    return bands.where(_holds_middle("_band_below")).drop("_count")
+
+
+def _values_below(keys: list[str], order: str) -> Column:
+    running = F.sum("_count").over(Window.partitionBy(*keys, "_below").orderBy(order))
+    return F.col("_below") + running - F.col("_count")
 
 
-def _holds_middle() -> Column:
-    """Whether ``_count`` values after ``_below`` others include a middle rank of ``_total``."""
-    below, through = F.col("_below"), F.col("_below") + F.col("_count")
-    return F.col("_total").between(2 * below, 2 * through)
+def _holds_middle(below: str) -> Column:
+    """Whether ``_count`` values after ``below`` others include a middle rank of ``_total``."""
+    return F.col("_total").between(2 * F.col(below), 2 * (F.col(below) + F.col("_count")))

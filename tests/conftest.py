@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_dataset(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

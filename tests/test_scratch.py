@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.series import Series
 from gustline.session import run_together, scoped_settings
 from gustline.sources.scratch import (
     BROADCAST_BYTES_SETTING,
@@ -37,6 +38,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "test")
+    # A series finds that out at once, not only when a turbine has grown enough to need the folder.
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        Series.of(mock.Mock(sparkSession=cluster))
 
 
 def test_a_scope_removes_its_own_folders_only_even_after_a_failure(spark):
