@@ -1 +1,4 @@
 """Models learned from the readings: distributions, power curves, forecasts and risks."""
+
+# As MLlib's limit of iterations, this leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1

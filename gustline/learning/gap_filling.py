@@ -42,9 +42,13 @@ def fill_from_neighbours(readings: Series, register: DataFrame) -> Series:
       and how its site did in that hour; or speed from power, where the curve is not flat.
     * ``forward``, ``backward`` or ``none``: plain carrying, as in ``impute_missing``.
     """
-    rows = readings.select(*KEY, *MEASURES).settle()
-    estimates = materialize(_hourly_estimates(_turbine_hours(rows, register)), "estimates")
-    carried = impute_missing(rows, mark_sources=True).with_columns({HOUR: hour_of()})
+    carried = impute_missing(readings.select(*KEY, *MEASURES), mark_sources=True).store()
+    measured = {
+        measure: F.when(F.col(source) == "measured", F.col(measure))
+        for measure, source in FILL_SOURCE_COLUMNS.items()
+    }
+    hourly = _turbine_hours(carried.with_columns(measured), register)
+    estimates = materialize(_hourly_estimates(hourly), "estimates")
 
     filled = {}
     for measure, source in FILL_SOURCE_COLUMNS.items():
@@ -52,12 +56,12 @@ def fill_from_neighbours(readings: Series, register: DataFrame) -> Series:
         is_better = (F.col(source) != "measured") & estimate["value"].isNotNull()
         filled[measure] = F.when(is_better, estimate["value"]).otherwise(F.col(measure))
         filled[source] = F.when(is_better, estimate["source"]).otherwise(F.col(source))
-    joined = carried.join(estimates, by=[HOUR], how="left")
+    joined = carried.with_columns({HOUR: hour_of()}).join(estimates, by=[HOUR], how="left")
     return joined.with_columns(filled).select(*KEY, *MEASURES, *FILL_SOURCE_COLUMNS.values())
 
 
 def _turbine_hours(readings: Series, register: DataFrame) -> DataFrame:
-    hourly = readings.aggregate(
+    hourly = readings.clustered().aggregate(
         [hour_of()],
         F.avg(SPEED).alias(SPEED),
         bearing(*map(F.avg, unit_vector(F.col(DIRECTION)))).alias(DIRECTION),
@@ -66,7 +70,7 @@ def _turbine_hours(readings: Series, register: DataFrame) -> DataFrame:
     )
     rating = F.when((F.col(RATED) > 0) & is_finite(F.col(RATED)), F.col(RATED)).alias(RATED)
     turbines = with_tidy_models(register).select(TURBINE, SITE, MODEL, rating)
-    return materialize(hourly.frame().join(turbines, TURBINE, "left"), "hours")
+    return materialize(hourly.join(turbines, how="left").frame(), "hours")
 
 
 def _hourly_estimates(hourly: DataFrame) -> DataFrame:

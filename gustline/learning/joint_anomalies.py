@@ -1,11 +1,9 @@
 """Readings that are odd only in combination, such as full power in a light breeze."""
 
 from functools import reduce
-from itertools import combinations_with_replacement, count
+from itertools import combinations_with_replacement
 from operator import add
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from gustline.learning.power_curve import EXPECTED_LOAD, PowerCurve
 from gustline.model import CAP_SIGMAS, DIRECTION, KEY, MEASURES, MODEL, POWER, RATED, SPEED, TURBINE
 from gustline.operators.register import rated_turbines, with_tidy_models
 from gustline.series import Series, series_operator
-from gustline.sources.scratch import lookup_table
 
 # The features, each with the resolution below which a difference means nothing. The load expected
 # from the speed is one of them, which turns the bent power curve into a straight relation.
@@ -33,52 +30,49 @@ def joint_anomaly_scores(
     """
     turbines = with_tidy_models(register).select(TURBINE, MODEL, RATED)
     complete = readings.map(lambda rows: rows.select(*KEY, *MEASURES).dropna())
-    points = complete.join(turbines, how="left").store()
+    points = complete.join(turbines, how="left").settle()
     curve = PowerCurve.fit(rated_turbines(points.frame()))
     east, north = unit_vector(F.col(DIRECTION))
     points = points.map(curve.with_expected_load).with_columns({"east": east, "north": north})
 
-    models = lookup_table(_usual_readings(points.frame(), min_readings))
-    scores = points.join(models).select(*KEY, *MEASURES, *_scores())
+    moments = {"readings": F.count("*")} | {f"mean_{name}": F.avg(name) for name in RESOLUTIONS}
+    for first, second in combinations_with_replacement(RESOLUTIONS, 2):
+        moments[f"{first}_by_{second}"] = F.avg(F.col(first) * F.col(second))
+    known = points.with_stats(moments).where(F.col("readings") >= min_readings)
     is_hidden = (F.col("joint_score") > threshold) & (F.col("single_score") <= CAP_SIGMAS)
-    return scores.with_columns({"is_joint_anomaly": is_hidden})
+    return known.map(_scored).with_columns({"is_joint_anomaly": is_hidden})
 
 
-def _usual_readings(points: DataFrame, min_readings: int) -> DataFrame:
-    """Per turbine, the ``means`` and ``scales`` of the features, and ``weights`` that whiten them.
+def _scored(rows: DataFrame) -> DataFrame:
+    """Turn the features and their turbine's moments into the two scores, by Gaussian elimination.
 
-    The weights are the lower triangle, row by row, of the covariance's inverse Cholesky factor.
+    Each feature in turn adds its squared offset over its variance to the squared distance, and is
+    then regressed out of the offsets and covariances of the features after it.
     """
-    floor = np.diag(np.square(list(RESOLUTIONS.values())))
-    upper, lower = np.triu_indices_from(floor), np.tril_indices_from(floor)
-
-    @F.pandas_udf("scales array<double>, weights array<double>")
-    def whiten(mean_lists: pd.Series, product_lists: pd.Series) -> pd.DataFrame:
-        mean = np.stack(mean_lists)
-        moments = np.zeros((len(mean), *floor.shape))
-        moments[:, upper[0], upper[1]] = moments[:, upper[1], upper[0]] = np.stack(product_lists)
-        covariance = moments - mean[:, :, None] * mean[:, None, :] + floor
-        weights = np.linalg.inv(np.linalg.cholesky(covariance))[:, lower[0], lower[1]]
-        scales = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
-        return pd.DataFrame({"scales": list(scales), "weights": list(weights)})
-
-    pairs = combinations_with_replacement(RESOLUTIONS, 2)
-    moments = points.groupBy(TURBINE).agg(
-        F.count("*").alias("readings"),
-        F.array(*map(F.avg, RESOLUTIONS)).alias("means"),
-        F.array(*(F.avg(F.col(a) * F.col(b)) for a, b in pairs)).alias("products"),
-    )
-    known = moments.where(F.col("readings") >= min_readings)
-    return known.withColumn("fit", whiten("means", "products")).select(TURBINE, "means", "fit.*")
-
-
-def _scores() -> list[Column]:
-    offsets = [F.col(name) - F.col("means")[at] for at, name in enumerate(RESOLUTIONS)]
-    weights = (F.col("weights")[at] for at in count())
-    whitened = [
-        reduce(add, (next(weights) * offset for offset in offsets[: row + 1]))
-        for row in range(len(offsets))
-    ]
-    joint = F.sqrt(reduce(add, (F.pow(part, 2) for part in whitened)))
-    single = F.greatest(*(F.abs(offset) / F.col("scales")[at] for at, offset in enumerate(offsets)))
-    return [joint.alias("joint_score"), single.alias("single_score")]
+    names = list(RESOLUTIONS)
+    centred = {f"offset_{name}": F.col(name) - F.col(f"mean_{name}") for name in names}
+    for a, b in combinations_with_replacement(names, 2):
+        floor = RESOLUTIONS[a] ** 2 if a == b else 0.0
+        centred[f"{a}_by_{b}"] = _covariance(a, b) - F.col(f"mean_{a}") * F.col(f"mean_{b}") + floor
+    rows = rows.withColumns(centred)
+    rows = rows.withColumn("single_score", F.sqrt(F.greatest(*map(_squared_score, names))))
+
+    for at, name in enumerate(names[:-1]):
+        later = names[at + 1 :]
+        slopes = {other: _covariance(name, other) / _covariance(name, name) for other in later}
+        left = {
+            f"offset_{a}": F.col(f"offset_{a}") - slopes[a] * F.col(f"offset_{name}") for a in later
+        }
+        for a, b in combinations_with_replacement(later, 2):
+            left[f"{a}_by_{b}"] = _covariance(a, b) - slopes[a] * _covariance(name, b)
+        rows = rows.withColumns(left)
+    joint = F.sqrt(reduce(add, map(_squared_score, names)))
+    return rows.select(*KEY, *MEASURES, joint.alias("joint_score"), "single_score")
+
+
+def _covariance(first: str, second: str) -> Column:
+    return F.col(f"{first}_by_{second}")
+
+
+def _squared_score(name: str) -> Column:
+    return F.pow(f"offset_{name}", 2) / _covariance(name, name)

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of
-from gustline.functions.measures import clamp, constant_array
+from gustline.functions.measures import clamp, constant_array, is_finite
 from gustline.learning.holdout import HOLDOUT_DAYS, is_held_out
 from gustline.model import KEY, MODEL, PLAUSIBLE_RANGES, POWER, RATED, SPEED
 from gustline.operators.register import rated_turbines, with_tidy_models
-from gustline.series import Readings, Series
+from gustline.series import Readings, Series, exact_median
 from gustline.sources.scratch import lookup_table, materialize
 
 EXPECTED_LOAD = "expected_load"
@@ -20,8 +20,9 @@ BIN_WIDTH = 0.25
 BINS = int(PLAUSIBLE_RANGES[SPEED][1] / BIN_WIDTH) + 1
 # With fewer readings in a bin, a model takes the fleet's value.
 MIN_BIN_READINGS = 3
-# Loads are counted in thousandths up to this, which bounds the memory of a bin's median.
-MAX_LOAD = 10.0
+
+# Stands for all models together. No tidy model name is empty.
+_FLEET = ""
 
 
 @dataclass(frozen=True)
@@ -38,19 +39,18 @@ class PowerCurve:
     @classmethod
     def fit(cls, points: DataFrame) -> "PowerCurve":
         """Learn from rows with a speed, a power, ``model_name`` and ``rated_mw``."""
-        load = F.rint(clamp(F.try_divide(POWER, RATED), 0.0, MAX_LOAD) * 1000) / 1000
-        cells = points.groupBy(MODEL, speed_bin(F.col(SPEED)).alias("bin"), load.alias("load"))
-        cells = cells.count().dropna(subset=["bin", "load"])
-        curves = cells.groupingSets([[MODEL, "bin"], ["bin"]], MODEL, "bin").agg(
-            (F.grouping(MODEL) == 1).alias("is_fleet"),
-            F.percentile("load", 0.5, F.col("count")).alias("median_load"),
-            F.sum("count").alias("readings"),
-        )
-        curves = materialize(curves, "curve")
-
-        seen = sorted(curves.where("is_fleet").select("bin", "median_load").collect()) or [(0, 0.0)]
-        trusted = curves.where(F.col(MODEL).isNotNull() & (F.col("readings") >= MIN_BIN_READINGS))
-        by_model = lookup_table(trusted.select(MODEL, "bin", "median_load"))
+        load = F.try_divide(POWER, RATED).alias("load")
+        loads = points.select(MODEL, speed_bin(F.col(SPEED)).alias("bin"), load)
+        loads = loads.where(F.col("bin").isNotNull() & is_finite(F.col("load")))
+        cells = materialize(loads.groupBy(MODEL, "bin", "load").count(), "loads")
+        curves_of_cell = F.explode(F.array_compact(F.array(MODEL, F.lit(_FLEET))))
+        both, keys = cells.withColumn(MODEL, curves_of_cell), [MODEL, "bin"]
+        curves = materialize(exact_median(both, keys, F.col("load"), "median_load", F.col("count")))
+
+        fleet = curves.where(F.col(MODEL) == _FLEET).select("bin", "median_load")
+        seen = sorted(fleet.collect()) or [(0, 0.0)]
+        trusted = cells.groupBy(keys).sum("count").where(F.col("sum(count)") >= MIN_BIN_READINGS)
+        by_model = lookup_table(curves.join(trusted, keys, "left_semi"))
         return cls(by_model, np.interp(range(BINS), *zip(*seen)))
 
     def with_expected_load(self, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of
 from gustline.functions.measures import constant_array
+from gustline.learning import UNTIL_CONVERGED
 from gustline.model import DAY_KEY, EPSILON, HOUR, POWER, RATED, TURBINE
 from gustline.operators.register import rated_turbines
 from gustline.operators.summaries import hourly_means
@@ -16,6 +17,8 @@ from gustline.series import Readings, aggregate_per_turbine
 from gustline.sources.scratch import materialize_and_measure
 
 HOURS = 24
+# k-means has converged when no centre moves by more than this share of the typical load.
+RELATIVE_TOLERANCE = 1e-4
 
 
 def cluster_daily_profiles(
@@ -28,13 +31,15 @@ def cluster_daily_profiles(
     """
     digest = F.xxhash64(F.col("profile").cast("array<float>"))
     profiles, found = materialize_and_measure(
-        _profiles(readings, register), differ=F.min(digest) < F.max(digest)
+        _profiles(readings, register), differ=F.min(digest) < F.max(digest), load=F.avg("mean_load")
     )
     centres = [[0.0] * HOURS]
     # MLlib's k-means fails unless it has two different points.
     if found["differ"]:
         vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        centres = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01).fit(vectors).clusterCenters()
+        tolerance = RELATIVE_TOLERANCE * abs(found["load"])
+        k_means = KMeans(k=clusters, seed=seed, maxIter=UNTIL_CONVERGED, tol=tolerance)
+        centres = k_means.fit(vectors).clusterCenters()
 
     while True:
         assigned = _assigned(profiles, sorted(centres, key=sum))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.measures import clamp, is_stopped
+from gustline.learning import UNTIL_CONVERGED
 from gustline.learning.holdout import HOLDOUT_DAYS, is_held_out
 from gustline.learning.hours import LOAD, rated_hours
 from gustline.learning.linear import linear_score
@@ -55,7 +56,7 @@ def _learned_risk(past: DataFrame) -> Column:
     if examples.select("label").distinct().count() < 2:
         # A past with one outcome teaches nothing, but the strongest sign still ranks the turbines.
         return F.array_max("signs")
-    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=1e-3, maxIter=UNTIL_CONVERGED, tol=1e-6).fit(examples)
     signs = [F.col("signs")[at] for at in range(model.numFeatures)]
     return 1 / (1 + F.exp(-linear_score(model.intercept, model.coefficients, signs)))
 

@@ -8,37 +8,34 @@ from pyspark.sql import functions as F
 from gustline.model import SPEED, TURBINE
 from gustline.series import Readings, Series
 
-# Speeds are pooled by their log-distance from the turbine's top speed, in bins 1/4096 of that
-# distance wide. Doubles allow under 200,000 such bins, and the fit moves by less than 1e-5.
+# A turbine with too many speeds for one task has them pooled by their log-distance from its top
+# speed, in bins 1/4096 of that distance wide. Doubles allow under 200,000 such bins, and the fit
+# moves by less than 1e-5.
 BINS_PER_LOG_UNIT = 4096
 
 
 def weibull_fit(readings: Readings, min_speeds: int = 24, min_distinct: int = 5) -> DataFrame:
     """Maximum-likelihood shape and scale of a Weibull distribution for the speeds above 0.
 
-    Spark reduces each series, however long, to a bounded histogram, and the likelihood equation is
-    solved on that. Turbines with too few speeds, or too few distinct ones, give no row.
+    Spark counts each turbine's distinct speeds, and the likelihood equation is solved on those
+    counts. Turbines with too few speeds, or too few distinct ones, give no row.
     """
     speed, top = F.col(SPEED), F.col("top")
-    counts = Series.of(readings).aggregate([SPEED], F.count("*").alias("count")).where(speed > 0)
+    counts = Series.of(readings).aggregate([SPEED], F.count("*").alias("weight")).where(speed > 0)
     distance = F.when(speed > top / 2, F.log1p((top - speed) / speed))
     distance = distance.otherwise(F.log(top) - F.log(speed))
-    bins = counts.with_stats({"top": F.max(SPEED)}).aggregate(
-        ["top", F.floor(F.log(distance) * BINS_PER_LOG_UNIT).alias("bin")],
-        F.sum("count").alias("weight"),
-        (F.sum(distance * F.col("count")) / F.sum("count")).alias("distance"),
-        F.count("*").alias("distinct"),
-    )
-    turbines = bins.aggregate(
+    counts = counts.with_stats({"top": F.max(SPEED)})
+    counts = counts.with_columns({"distance": distance, "distinct": F.lit(1)})
+    turbines = counts.route(lambda exact: exact, _pooled).aggregate(
         ["top"],
         F.sum("weight").alias("speed_count"),
         F.sum("distinct").alias("distinct"),
         F.sort_array(F.collect_list(F.struct("distance", "weight"))).alias("bins"),
-    ).frame()
+    )
 
     enough = (F.col("speed_count") >= min_speeds) & (F.col("distinct") >= max(2, min_distinct))
-    fitted = turbines.where(enough).withColumn("fit", _solve("bins.distance", "bins.weight"))
-    return fitted.select(
+    fitted = turbines.where(enough).with_columns({"fit": _solve("bins.distance", "bins.weight")})
+    return fitted.frame().select(
         TURBINE,
         "speed_count",
         F.col("fit.shape").alias("weibull_shape"),
@@ -46,6 +43,15 @@ def weibull_fit(readings: Readings, min_speeds: int = 24, min_distinct: int = 5)
     )
 
 
+def _pooled(counts: DataFrame) -> DataFrame:
+    bins = counts.groupBy(TURBINE, "top", F.floor(F.log("distance") * BINS_PER_LOG_UNIT))
+    return bins.agg(
+        (F.sum(F.col("distance") * F.col("weight")) / F.sum("weight")).alias("distance"),
+        F.sum("weight").alias("weight"),
+        F.count("*").alias("distinct"),
+    )
+
+
 def _solve(distances: str, weights: str) -> Column:
     """Find the shapes of a whole batch of turbines at once, by bisection on their logarithm.
 

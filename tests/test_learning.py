@@ -93,13 +93,16 @@ class TestWeibullFit:
 
 
 class TestPowerCurve:
-    def test_beats_a_constant_load_on_held_out_days(self, spark, medium_dataset):
+    @pytest.mark.parametrize("rating_factor", [1, 1000, 0.05])
+    def test_beats_a_constant_load_on_held_out_days(self, spark, medium_dataset, rating_factor):
         past, recent = split_by_date(
             f"""SELECT turbine_id, reading_time, power_output, rated_mw, reading_time::DATE AS day
             FROM {RATED_READINGS} WHERE wind_speed + power_output IS NOT NULL""",
             medium_dataset,
         )
-        scored = to_pandas(models.power_curve_model(spark, medium_dataset), *KEY)
+        rescaled = {"rated_mw": F.col("rated_mw") * rating_factor}
+        turbines = register(spark, medium_dataset).withColumns(rescaled)
+        scored = to_pandas(score_recent_power(readings(spark, medium_dataset), turbines), *KEY)
         assert scored[[*KEY, POWER]].equals(recent[[*KEY, POWER]])
 
         constant = recent.rated_mw * (past[POWER] / past.rated_mw).mean()
