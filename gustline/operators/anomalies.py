@@ -38,12 +38,17 @@ def daily_scores(readings: Series) -> Series:
 
 
 @series_operator
-def detect_anomalies(readings: Series, threshold: float = ANOMALY_THRESHOLD) -> Series:
-    """The readings whose rounded score exceeds ``threshold``, with their baseline and deviation."""
+def detect_anomalies(
+    readings: Series, threshold: float = ANOMALY_THRESHOLD, keep: Sequence[str] = ()
+) -> Series:
+    """The readings whose rounded score exceeds ``threshold``, with their baseline and deviation.
+
+    The columns named in ``keep`` follow.
+    """
     flagged = daily_scores(readings).where(is_anomaly(threshold))
     baseline = (rounded(name, SCORE_PLACES).alias(name) for name in ("daily_mean", "daily_std"))
     deviation = rounded(F.col(POWER) - F.col("daily_mean"), SCORE_PLACES).alias("deviation_mw")
-    return flagged.select(TIME, TURBINE, POWER, SPEED, *baseline, Z_SCORE, deviation)
+    return flagged.select(TIME, TURBINE, POWER, SPEED, *baseline, Z_SCORE, deviation, *keep)
 
 
 @per_turbine
@@ -118,7 +123,7 @@ def site_anomaly_hours(
         F.bool_or(flagged).alias("anomalous"),
         F.bool_or(flagged & (F.col(Z_SCORE) < 0)).alias("low"),
     )
-    sited = turbine_hours.frame().join(sited_turbines(register), TURBINE)
+    sited = turbine_hours.join(sited_turbines(register)).frame()
     site_hours = sited.groupBy(SITE, HOUR).agg(
         F.count("*").alias("reporting_turbines"),
         F.count_if("anomalous").alias("anomalous_turbines"),

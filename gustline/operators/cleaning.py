@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.measures import clamp, has_valid_key, is_valid, least_row
@@ -16,6 +16,7 @@ from gustline.model import (
     PLAUSIBLE_RANGES,
     POWER,
     SPEED,
+    TIME,
     TURBINE,
 )
 from gustline.series import (
@@ -131,13 +132,17 @@ def capped_values(readings: Series, sigmas: float = CAP_SIGMAS) -> Series:
 
 @series_operator
 def clean(
-    valid_rows: Series, sigmas: float = CAP_SIGMAS, measures: Sequence[str] = MEASURES
+    valid_rows: Series,
+    sigmas: float = CAP_SIGMAS,
+    measures: Sequence[str] = MEASURES,
+    order_by: Sequence[str] = MEASURES,
 ) -> Series:
     """Deduplicate, fill and cap rows that have passed the quality gate.
 
-    Measures other than ``measures``, which must include power, only help to choose between copies.
+    Measures other than ``measures``, which must include power, only help to choose between copies,
+    of which the least by ``order_by`` is kept.
     """
-    return _filled_and_capped(deduplicate(valid_rows), sigmas, measures)
+    return _filled_and_capped(deduplicate(valid_rows, order_by), sigmas, measures)
 
 
 @series_operator
@@ -148,29 +153,34 @@ def clean_with_repair(
     return _filled_and_capped(null_out_of_range(deduplicate(rows)), sigmas, measures)
 
 
-def gate_versus_repair(rows: Readings) -> DataFrame:
-    """Per turbine, compare the figures of :func:`clean` with those of :func:`clean_with_repair`."""
-    keyed = Series.of(rows).select(*KEY, *MEASURES).where(has_valid_key())
-
-    def figures(cleaned: Series, version: str) -> DataFrame:
-        return cleaned.aggregate(
-            [],
-            F.count("*").alias(f"{version}_rows"),
-            F.avg(POWER).alias(f"{version}_mean"),
-            F.max(POWER).alias(f"{version}_max"),
-        ).frame()
-
-    gated = figures(clean(keyed.where(is_valid()), measures=[POWER]), "gated")
-    repaired = figures(clean_with_repair(keyed, measures=[POWER]), "repaired")
-    return repaired.join(gated, TURBINE, "left").select(
-        TURBINE,
-        F.coalesce("gated_rows", F.lit(0)).alias("gated_rows"),
-        "repaired_rows",
-        "gated_mean",
-        "repaired_mean",
-        "gated_max",
-        "repaired_max",
+def gate_versus_repair(rows: Readings, sigmas: float = CAP_SIGMAS) -> DataFrame:
+    """Per turbine, compare the figures of :func:`clean` with those of :func:`clean_with_repair`.
+
+    The two versions of a reading travel as columns of one row, behind a single shuffle.
+    """
+    keyed = Series.of(rows).select(*KEY, *MEASURES).where(has_valid_key()).clustered()
+    least = least_row(MEASURES)[POWER]
+    readings = keyed.aggregate(
+        [TIME],
+        F.bool_or(is_valid()).alias("passes"),
+        least_row(MEASURES, among=is_valid())[POWER].alias("gated"),
+        F.when(least.between(*PLAUSIBLE_RANGES[POWER]), least).alias("repaired"),
     )
+    versions = ("gated", "repaired")
+    filled = readings.scan({version: Filled(F.col(version)) for version in versions})
+    filled = filled.with_columns({"gated": F.when(F.col("passes"), F.col("gated"))})
+
+    stats = {f"{version}_mean": F.avg(version) for version in versions}
+    stats |= {f"{version}_std": F.stddev_samp(version) for version in versions}
+    capped = {version: _capped(version, version, sigmas) for version in versions}
+    cleaned = filled.with_stats(stats).with_columns(capped)
+    return cleaned.aggregate(
+        [],
+        F.count_if("passes").alias("gated_rows"),
+        F.count("*").alias("repaired_rows"),
+        *(F.avg(version).alias(f"{version}_mean") for version in versions),
+        *(F.max(version).alias(f"{version}_max") for version in versions),
+    ).frame()
 
 
 def _count_by_sorting(rows: DataFrame) -> DataFrame:
@@ -204,8 +214,13 @@ def _filled_and_capped(readings: Series, sigmas: float, measures: Sequence[str])
 
 def _with_capped_power(readings: Series, sigmas: float) -> Series:
     stats = {"turbine_mean": F.avg(POWER), "turbine_std": F.stddev_samp(POWER)}
-    mean, reach = F.col("turbine_mean"), F.col("turbine_std") * sigmas
-    # Without spread the mean may be off by a rounding error, which must not move the readings.
-    capped = F.when(F.col("turbine_std") > 0, clamp(F.col(POWER), mean - reach, mean + reach))
-    bounded = {"capped_power": capped.otherwise(F.col(POWER)), "upper_bound": mean + reach}
+    upper_bound = F.col("turbine_mean") + F.col("turbine_std") * sigmas
+    bounded = {"capped_power": _capped(POWER, "turbine", sigmas), "upper_bound": upper_bound}
     return readings.with_stats(stats).with_columns(bounded)
+
+
+def _capped(column: str, stats: str, sigmas: float) -> Column:
+    """A column clamped by the columns ``<stats>_mean`` and ``<stats>_std``."""
+    value, mean, std = F.col(column), F.col(f"{stats}_mean"), F.col(f"{stats}_std")
+    # Without spread the mean may be off by a rounding error, which must not move the readings.
+    return F.when(std > 0, clamp(value, mean - std * sigmas, mean + std * sigmas)).otherwise(value)

@@ -42,19 +42,25 @@ def sigma_clip(readings: Series, sigmas: float = CAP_SIGMAS) -> Series:
 
 
 def _clip_in_tasks(sigmas: float, counts: DataFrame) -> DataFrame:
-    def clip_one(powers: np.ndarray, copies: np.ndarray) -> tuple:
-        total, passes = copies.sum(), 0
-        while True:
-            kept, mean = copies.sum(), np.average(powers, weights=copies)
-            spread = np.sqrt((copies * (powers - mean) ** 2).sum() / max(kept - 1, 1))
-            inside = abs(powers - mean) <= sigmas * spread + EPSILON
-            if inside.all():
-                return passes, kept, total - kept, powers.min(), powers.max(), mean
-            powers, copies, passes = powers[inside], copies[inside], passes + 1
-
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _RANGE.items()))
     def clip(power_lists: pd.Series, count_lists: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip_one, power_lists, count_lists), columns=list(_RANGE))
+        """Make each pass for a whole batch of turbines. A discarded power has no copies left."""
+        owner = np.repeat(np.arange(len(power_lists)), power_lists.map(len))
+        powers, copies = np.concatenate(power_lists.tolist()), np.concatenate(count_lists.tolist())
+        total, passes = np.bincount(owner, copies), np.zeros(len(power_lists), np.int32)
+        while True:
+            kept = np.bincount(owner, copies)
+            mean = np.bincount(owner, copies * powers) / kept
+            offsets = abs(powers - mean[owner])
+            spread = np.sqrt(np.bincount(owner, copies * offsets**2) / np.maximum(kept - 1, 1))
+            outside = (offsets > sigmas * spread[owner] + EPSILON) & (copies > 0)
+            if not outside.any():
+                break
+            copies[outside] = 0
+            passes[np.unique(owner[outside])] += 1
+        left = pd.Series(powers[copies > 0]).groupby(owner[copies > 0])
+        sizes = np.array([kept, total - kept], np.int64)
+        return pd.DataFrame(dict(zip(_RANGE, (passes, *sizes, left.min(), left.max(), mean))))
 
     turbines = counts.groupBy(TURBINE).agg(F.collect_list(F.struct(POWER, "count")).alias("tally"))
     ranges = turbines.withColumn("range", clip(f"tally.{POWER}", "tally.count"))

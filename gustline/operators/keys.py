@@ -1,5 +1,7 @@
 """Comparing the keys of a delivery, its turbines and times, with those of a stored table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +31,11 @@ def unseen_rows(delivery: DataFrame, stored: DataFrame, unique_keys: bool = Fals
     elif fits_broadcast(known):
         known = F.broadcast(known)
     return delivery.join(known, list(KEY), "left_anti").select(delivery.columns)
+
+
+def mark_known(rows: DataFrame, known: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add whether ``known`` has a row with the same ``columns``. Null equals null, and NaN NaN."""
+    values = F.struct(*columns).alias("_values")
+    distinct = lookup_table(known.select(values).distinct().withColumn(name, F.lit(True)))
+    matched = rows.select("*", values).join(distinct, "_values", "left")
+    return matched.select(*rows.columns, F.col(name).isNotNull().alias(name))

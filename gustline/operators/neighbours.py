@@ -21,6 +21,7 @@ from gustline.series import Readings, aggregate_per_turbine
 from gustline.sources.scratch import lookup_table, materialize
 
 BLOCK_TURBINES = 256
+BLOCK_HOURS = 2048
 MIN_COMMON_HOURS = 48
 
 
@@ -134,12 +135,20 @@ def _correlator(min_hours: int) -> Callable[[pd.DataFrame], tuple[np.ndarray, ..
         hours, column = np.unique(np.concatenate(tile["hours"].tolist()), return_inverse=True)
         row = np.repeat(np.arange(len(tile)), tile["hours"].map(len))
         centres = tile["values"].map(np.mean).to_numpy()
-        present, values = np.zeros((2, len(tile), len(hours)))
-        present[row, column] = 1
-        values[row, column] = np.concatenate(tile["values"].tolist()) - centres[row]
-
-        common = present @ present.T
-        sums, squares = values @ present.T, (values * values) @ present.T
+        centred = np.concatenate(tile["values"].tolist()) - centres[row]
+
+        # Added up over stretches of time, so that no matrix grows with the length of the history.
+        common, sums, squares, products = np.zeros((4, len(tile), len(tile)))
+        stretch, column = np.divmod(column, BLOCK_HOURS)
+        for number in range(stretch.max() + 1):
+            inside = stretch == number
+            present, values = np.zeros((2, len(tile), min(len(hours), BLOCK_HOURS)))
+            present[row[inside], column[inside]] = 1
+            values[row[inside], column[inside]] = centred[inside]
+            common += present @ present.T
+            sums += values @ present.T
+            squares += (values * values) @ present.T
+            products += values @ values.T
         means = sums / np.maximum(common, 1)
         spread = squares - sums * means
         # A spread this small is the rounding error left by a constant series.
@@ -150,7 +159,7 @@ def _correlator(min_hours: int) -> Callable[[pd.DataFrame], tuple[np.ndarray, ..
         belongs = ~np.eye(len(tile), dtype=bool) if one_block else block[:, None] != block
         usable = belongs & (common >= min_hours) & varies & varies.T
         scale = np.sqrt(np.where(usable, spread * spread.T, 1))
-        pearson = (values @ values.T - sums * sums.T / np.maximum(common, 1)) / scale
+        pearson = (products - sums * sums.T / np.maximum(common, 1)) / scale
         correlation = np.where(usable, pearson.round(6), -np.inf)
         return tile[TURBINE].to_numpy(), correlation, common, means + centres[:, None]
 

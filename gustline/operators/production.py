@@ -25,7 +25,13 @@ from gustline.model import (
 )
 from gustline.operators.register import rated_turbines, sited_turbines
 from gustline.operators.summaries import hourly_means
-from gustline.series import Readings, aggregate_per_turbine, as_frame, exact_median, per_turbine
+from gustline.series import (
+    Readings,
+    aggregate_per_turbine,
+    exact_median,
+    join_per_turbine,
+    per_turbine,
+)
 from gustline.sources.scratch import lookup_table, materialize
 
 LOAD = "load_factor"
@@ -114,8 +120,8 @@ def site_power_ramps(readings: Readings, register: DataFrame, min_share: float =
 
     Only turbines with power in both hours count, so one that falls silent causes no ramp.
     """
-    steps = as_frame(hourly_steps(hourly_means(readings, POWER)))
-    sited = steps.join(sited_turbines(rated_turbines(register)), TURBINE)
+    steps = hourly_steps(hourly_means(readings, POWER))
+    sited = join_per_turbine(steps, sited_turbines(rated_turbines(register)))
     change = F.sum(POWER) - F.sum("previous_power")
     ramps = sited.groupBy(SITE, HOUR).agg(
         F.count("*").alias("turbine_count"),
@@ -140,8 +146,8 @@ def stoppages(readings: Readings, register: DataFrame) -> DataFrame:
 
     An hour's loss is the mean power of the producing turbines of the same group, 0 without any.
     """
-    hourly = as_frame(hourly_means(readings, SPEED, POWER))
-    hourly = hourly.where((F.col(POWER) > 0) | is_stopped()).join(register, TURBINE)
+    hourly = join_per_turbine(hourly_means(readings, SPEED, POWER), register)
+    hourly = hourly.where((F.col(POWER) > 0) | is_stopped())
     # One pass serves both needs: a group's producers merge into one row, each stop keeps its own.
     stopped_turbine = F.when(F.col(POWER) == 0, F.col(TURBINE)).alias(TURBINE)
     cells = hourly.groupBy(GROUP, HOUR, stopped_turbine).agg(F.avg(POWER).alias(POWER))

@@ -52,6 +52,12 @@ def preview(rows: DataFrame, keys: Sequence[str] = KEY, count: int = 10) -> Data
     return rows.orderBy(*keys).limit(count)
 
 
+def leading_series(rows: DataFrame, count: int = 10) -> DataFrame:
+    """All rows of the ``count`` turbines with the least ids: all that a preview can show."""
+    ids = rows.select(TURBINE).distinct().orderBy(TURBINE).take(count)
+    return rows.where(F.col(TURBINE).isin([row[0] for row in ids]))
+
+
 def _sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort behind a shuffle: a sort samples its input first, which would compute it twice."""
     return rows.hint("rebalance").orderBy(*order)

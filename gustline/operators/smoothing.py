@@ -19,23 +19,29 @@ SMOOTHED = "smoothed_mw"
 def smoothed_power(readings: Series, weight: float = 0.2) -> Series:
     """Give each deduplicated power a level that has moved towards it by the share ``weight``.
 
-    The first level is the first power. The recurrence runs in pandas on one series or slice at a
-    time. It is linear, so the level at which a slice starts follows from summaries of the others.
+    The first level is the first power. The recurrence runs in pandas on many series or slices at
+    once. It is linear, so the level at which a slice starts follows from summaries of the others.
     """
     if not 0 < weight <= 1:
         raise ValueError("The weight must be above 0 and at most 1")
     series = measured_powers(readings).settle().with_slicing()
 
-    def smooth(block: pa.Table) -> pa.Table:
-        block = block.sort_by(TIME)
-        powers = block[POWER].to_numpy()
-        start = block["start"][0].as_py() if "start" in block.column_names else powers[0]
-        levels = pd.Series(np.append(start, powers)).ewm(alpha=weight, adjust=False).mean()
-        return block.select([*KEY, POWER]).append_column(SMOOTHED, [levels.to_numpy()[1:]])
+    @F.arrow_udf("array<double>")
+    def smooth(lists: pa.Array) -> pa.Array:
+        powers = pd.Series(lists.flatten()).groupby(lists.value_parent_indices().to_numpy())
+        levels = powers.ewm(alpha=weight, adjust=False).mean()
+        return pa.ListArray.from_arrays(np.cumsum(np.append(0, lists.value_lengths())), levels)
 
     def in_groups(powers: DataFrame, *keys: str) -> DataFrame:
-        schema = powers.select(*KEY, POWER, F.col(POWER).alias(SMOOTHED)).schema
-        return powers.groupBy(TURBINE, *keys).applyInArrow(smooth, schema)
+        # A series starts from its own first power, which leaves the first level equal to it.
+        start = F.first("start") if "start" in powers.columns else F.min_by(POWER, TIME)
+        groups = powers.groupBy(TURBINE, *keys).agg(
+            F.sort_array(F.collect_list(F.struct(TIME, POWER))).alias("own"), start.alias("start")
+        )
+        levels = smooth(F.array_prepend(f"own.{POWER}", F.col("start")))
+        groups = groups.withColumn(SMOOTHED, F.slice(levels, 2, F.size("own")))
+        rows = groups.select(TURBINE, F.inline(F.arrays_zip("own", SMOOTHED)))
+        return rows.select(TURBINE, "own.*", SMOOTHED)
 
     def by_slice(powers: DataFrame) -> DataFrame:
         sliced = powers.withColumn("slice", series.slicing.number())

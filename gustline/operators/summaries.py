@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -44,6 +44,36 @@ def overall_summary(readings: DataFrame, places: int | None = 4) -> DataFrame:
     )
 
 
+def daily_moments(readings: DataFrame) -> DataFrame:
+    """The unrounded daily summary, and as ``squares`` the sum of the squared deviations."""
+    return readings.groupBy(TURBINE, date_of()).agg(
+        *_power_range(),
+        F.avg(POWER).alias("mean_power"),
+        F.count(POWER).alias(RECORD_COUNT),
+        (F.var_pop(POWER) * F.count(POWER)).alias("squares"),
+    )
+
+
+def summarise_days(moments: DataFrame, places: int | None = 4) -> DataFrame:
+    """The :func:`daily_summary` of the readings behind :func:`daily_moments`."""
+    return moments.drop("squares").withColumn("mean_power", _to_places(F.col("mean_power"), places))
+
+
+def summarise_turbines(moments: DataFrame, places: int | None = 4) -> DataFrame:
+    """The :func:`overall_summary` of the readings behind :func:`daily_moments`."""
+    count, mean, turbine = F.col(RECORD_COUNT), F.col("mean_power"), Window.partitionBy(TURBINE)
+    overall = F.try_divide(F.sum(count * mean).over(turbine), F.sum(count).over(turbine))
+    squares = F.sum(F.col("squares") + count * F.pow(mean - F.col("overall"), 2))
+    turbines = moments.withColumn("overall", overall).groupBy(TURBINE)
+    return turbines.agg(
+        F.min("min_power").alias("min_power"),
+        F.max("max_power").alias("max_power"),
+        _to_places(F.max("overall"), places).alias("mean_power"),
+        _to_places(F.sqrt(F.try_divide(squares, F.sum(count) - 1)), places).alias("std_power"),
+        F.sum(count).alias("total_records"),
+    )
+
+
 def incomplete_days(daily: DataFrame, expected: int = READINGS_PER_DAY) -> DataFrame:
     """The rows of a daily summary with too few powers. A day without any reading has no row."""
     missing = (expected - F.col(RECORD_COUNT)).alias("missing_count")

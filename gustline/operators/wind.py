@@ -1,14 +1,14 @@
 """The wind itself, and the power it brings. All operators take deduplicated readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import date_of
+from gustline.functions.clock import date_of, hour_of
 from gustline.functions.measures import bearing, rounded, unit_vector
-from gustline.model import DIRECTION, EPSILON, MODEL, POWER, SITE, SPEED, TURBINE
+from gustline.model import DIRECTION, EPSILON, HOUR, MODEL, POWER, SITE, SPEED, TURBINE
 from gustline.operators.register import sited_turbines, with_tidy_models
 from gustline.series import Readings, Series, aggregate_per_turbine, exact_median
-from gustline.sources.scratch import materialize
+from gustline.sources.scratch import lookup_table, materialize
 
 SECTORS = 16
 BAND_WIDTH, TOP_BAND = 5, 25
@@ -74,3 +74,39 @@ def power_curve_bins(readings: Readings, register: DataFrame, bin_width: float =
     )
     medians = exact_median(tallies, cell, F.col(POWER), "median_power", copies=F.col("readings"))
     return bins.join(medians, cell)
+
+
+def vane_offsets(readings: Readings, register: DataFrame, min_neighbours: int = 2) -> DataFrame:
+    """How far each turbine's direction sensor is turned against those of its site, in degrees.
+
+    Each hour, its direction is compared with the compass mean of at least ``min_neighbours`` other
+    turbines. That mean is the site's sum less its own part, so turbines are never paired. The
+    offset lies above -180 and up to 180, and is null if the hourly differences cancel out.
+    """
+    east, north = map(F.sum, unit_vector(F.col(DIRECTION)))
+    hourly = Series.of(readings).aggregate([hour_of()], *_unit_length(east, north, "own"))
+    hourly = hourly.where(F.col("own_east").isNotNull())
+    hourly = materialize(hourly.join(sited_turbines(register).select(TURBINE, SITE)).frame())
+
+    own_east, own_north = F.col("own_east"), F.col("own_north")
+    sites = hourly.groupBy(SITE, HOUR).agg(
+        F.sum(own_east).alias("east"), F.sum(own_north).alias("north"), F.count("*").alias("vanes")
+    )
+    compared = hourly.join(lookup_table(sites.where(F.col("vanes") > min_neighbours)), [SITE, HOUR])
+    others = _unit_length(F.col("east") - own_east, F.col("north") - own_north, "near")
+    compared = compared.select("*", *others).where(F.col("near_east").isNotNull())
+
+    sine = F.sum(own_east * F.col("near_north") - own_north * F.col("near_east"))
+    cosine = F.sum(own_east * F.col("near_east") + own_north * F.col("near_north"))
+    offset = rounded(F.degrees(F.atan2(sine, cosine)), 4)
+    offset = F.when(offset == -180, 180.0).otherwise(offset)
+    return compared.groupBy(TURBINE, SITE).agg(
+        F.count("*").alias("compared_hours"),
+        F.when(F.hypot(sine, cosine) >= EPSILON, offset).alias("offset_degrees"),
+    )
+
+
+def _unit_length(east: Column, north: Column, name: str) -> list[Column]:
+    """A vector scaled to length 1, or nulls if it is too short to have a direction."""
+    length = F.when(F.hypot(east, north) >= EPSILON, F.hypot(east, north))
+    return [(east / length).alias(f"{name}_east"), (north / length).alias(f"{name}_north")]

@@ -210,3 +210,31 @@ SELECT turbine_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluste
     (SELECT count(*) FROM links WHERE links.turbine_id = clusters.turbine_id) AS link_count
 FROM (SELECT turbine_id, min(reached) AS cluster_id FROM reach GROUP BY ALL) clusters
 """
+
+
+def vane_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each turbine's direction sensor is turned against those of its neighbours."""
+    return wind.vane_offsets(readings(spark, data_dir), register(spark, data_dir))
+
+
+def _compass_mean(radians: str) -> str:
+    east, north = f"sum(sin({radians}))", f"sum(cos({radians}))"
+    return f"CASE WHEN sqrt({east} ** 2 + {north} ** 2) >= 1e-9 THEN atan2({east}, {north}) END"
+
+
+VANE_MISALIGNMENT_SQL = f"""
+WITH hourly AS (
+    SELECT turbine_id, site_id, date_trunc('hour', reading_time) AS hour_start,
+        {_compass_mean("radians(wind_direction)")} AS angle
+    FROM {sql.READINGS} JOIN turbines USING (turbine_id) GROUP BY ALL HAVING angle IS NOT NULL),
+compared AS (
+    SELECT own.turbine_id, site_id, own.angle - {_compass_mean("near.angle")} AS turn
+    FROM hourly own JOIN hourly near USING (site_id, hour_start)
+    WHERE own.turbine_id <> near.turbine_id
+    GROUP BY own.turbine_id, site_id, hour_start, own.angle HAVING count(*) >= 2),
+offsets AS (
+    SELECT turbine_id, site_id, count(*) AS compared_hours,
+        {sql.rounded(f"degrees({_compass_mean('turn')})")} AS degrees
+    FROM compared WHERE turn IS NOT NULL GROUP BY ALL)
+SELECT * EXCLUDE (degrees), if(degrees = -180, 180, degrees) AS offset_degrees FROM offsets
+"""

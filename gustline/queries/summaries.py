@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.model import KEY, MEASURES
 from gustline.operators import coverage, reports, summaries
+from gustline.operators.cleaning import clean
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
 
@@ -78,7 +80,8 @@ WITH cleaned AS {sql.CLEANED}
 
 def ordered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten cleaned readings in key order."""
-    return reports.preview(inputs.cleaned_readings(spark, data_dir).frame())
+    rows = inputs.plausible_rows(spark, data_dir).select(*KEY, *MEASURES)
+    return reports.preview(clean(reports.leading_series(rows)))
 
 
 ORDERED_PREVIEW_SQL = f"""
