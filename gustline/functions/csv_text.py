@@ -1,7 +1,7 @@
 """Expressions that take CSV text apart and parse its fields.
 
-Checks use them for what Spark's CSV reader discards: line numbers, header names, and the difference
-between an empty field and an unparsable one.
+Loads and checks share them. Spark's CSV reader discards line numbers and the difference between an
+empty field and an unparsable one, drops lines of control characters, and fails on very wide lines.
 """
 
 from pyspark.sql import Column

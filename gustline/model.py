@@ -17,6 +17,7 @@ WEEK = "week_start"
 
 INGESTED_AT = "ingested_at"
 SOURCE_FILE = "source_file"
+SOURCE_PATH = "source_path"
 
 GROUP = "group_id"
 SITE = "site_id"
@@ -26,7 +27,7 @@ RATED = "rated_mw"
 KEY = (TURBINE, TIME)
 DAY_KEY = (TURBINE, DATE)
 MEASURES = (SPEED, DIRECTION, POWER)
-LINEAGE = (SOURCE_FILE, INGESTED_AT)
+LINEAGE = (SOURCE_FILE, INGESTED_AT, SOURCE_PATH)
 
 READING_SCHEMA = (
     StructType()

@@ -1,6 +1,7 @@
 """Inspecting delivered files: rows of ``file_name``, ``landed_at`` and the whole ``csv_text``."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -24,6 +25,7 @@ from gustline.model import (
     READING_COLUMNS,
     READING_SCHEMA,
     SOURCE_FILE,
+    SOURCE_PATH,
     SPEED,
     TIME,
     TURBINE,
@@ -100,20 +102,32 @@ def validate_lines(files: DataFrame) -> DataFrame:
     return parsed.select(FILE_NAME, "line_no", reason.alias(REASON), "line_text", *READING_COLUMNS)
 
 
-def bind_by_header(files: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+def bind_by_header(files: DataFrame, extras: Mapping[str, str]) -> DataFrame:
     """Parse each data line leniently, finding its fields by the names in its own file's header.
 
-    ``columns`` pairs a header name with the column to hold its values; ``source_file`` comes first.
-    A column is null where the file lacks the name or the field cannot be parsed.
+    Returns ``source_file``, the five values, and for each header name in ``extras`` the numeric
+    column that it maps to. A column is null where the file lacks it or the field cannot be parsed.
     """
+
+    def positions(names: Sequence[str]) -> Column:
+        wanted = F.from_json(F.lit(json.dumps(names)), "array<string>")
+        return F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
+
     named = with_headers(files).withColumn("names", header_names(fields_of(F.col(HEADER))))
-    positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name, _ in columns))
-    lines = _data_lines(named.withColumn("positions", positions), "positions")
-    values = (
-        _parsed(column, F.get("fields", F.col("positions")[index])).alias(column)
-        for index, (_, column) in enumerate(columns)
+    placed = named.withColumns({"usual": positions(CSV_HEADER), "extra": positions([*extras])})
+    usual = (
+        _parsed(name, F.get("fields", F.col("usual")[at])).alias(name)
+        for at, name in enumerate(READING_COLUMNS)
+    )
+    # One expression parses all extra fields, so that the plan stays small however many there are.
+    numbers = F.transform("extra", lambda at: parse_as(F.get("fields", at), DoubleType()))
+    lines = _data_lines(placed, "usual", "extra").select(
+        F.col(FILE_NAME).alias(SOURCE_FILE), *usual, numbers.alias("numbers")
+    )
+    added = (
+        f"numbers[{at}] `{name.replace('`', '``')}`" for at, name in enumerate(extras.values())
     )
-    return lines.select(F.col(FILE_NAME).alias(SOURCE_FILE), *values)
+    return lines.selectExpr(SOURCE_FILE, *READING_COLUMNS, *added)
 
 
 def file_contributions(rows: DataFrame, file_names: DataFrame | None = None) -> DataFrame:
@@ -132,6 +146,29 @@ def file_contributions(rows: DataFrame, file_names: DataFrame | None = None) ->
     return listed.fillna(0, ["row_count", "turbine_count", *counts.values()])
 
 
+def trace_files(
+    bronze: DataFrame, quarantine: DataFrame, cleaned: DataFrame, anomalies: DataFrame
+) -> DataFrame:
+    """Per ``source_path``, what became of its rows. Duplicates passed but were not kept."""
+    layers = {
+        "bronze_rows": bronze,
+        "quarantined_rows": quarantine,
+        "cleaned_rows": cleaned,
+        "anomaly_rows": anomalies,
+    }
+    tagged = (rows.select(SOURCE_PATH, F.lit(name).alias("layer")) for name, rows in layers.items())
+    files = reduce(DataFrame.union, tagged).groupBy(SOURCE_PATH)
+    counted = files.agg(*(F.count_if(F.col("layer") == name).alias(name) for name in layers))
+    return counted.selectExpr(
+        SOURCE_PATH,
+        "bronze_rows",
+        "quarantined_rows",
+        "bronze_rows - quarantined_rows - cleaned_rows AS duplicate_rows",
+        "cleaned_rows",
+        "anomaly_rows",
+    )
+
+
 def _data_lines(files: DataFrame, *kept: str) -> DataFrame:
     """The filled lines after each header, with ``line_no``, ``line_text`` and ``fields``.
 
@@ -148,5 +185,4 @@ def _data_lines(files: DataFrame, *kept: str) -> DataFrame:
 
 
 def _parsed(name: str, field: Column) -> Column:
-    kind = READING_SCHEMA[name].dataType if name in READING_COLUMNS else DoubleType()
-    return parse_as(field, kind)
+    return parse_as(field, READING_SCHEMA[name].dataType)

@@ -1,66 +1,138 @@
 """Jobs that apply resent readings to what is already stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.errors import require_text
 from gustline.functions.clock import date_of
 from gustline.functions.measures import is_valid
-from gustline.model import DATE, DAY_KEY, INGESTED_AT, KEY, MEASURES, POWER, TURBINE
+from gustline.model import (
+    ANOMALY_THRESHOLD,
+    DATE,
+    DAY_KEY,
+    INGESTED_AT,
+    KEY,
+    LINEAGE,
+    MEASURES,
+    POWER,
+    TURBINE,
+)
 from gustline.operators.cleaning import clean, latest_copies
-from gustline.operators.keys import unseen_rows
+from gustline.operators.keys import mark_known, unseen_rows
+from gustline.operators.quality import tag_failures
 from gustline.operators.summaries import RECORD_COUNT, daily_summary
 from gustline.plans import tables
+from gustline.plans.definitions import refresh
+from gustline.plans.layers import checked_rules, gold_tables
+from gustline.plans.quarantine import release_rows
+from gustline.plans.silver import Silver, accepted_corrections
 from gustline.plans.tables import Report, report
 from gustline.series import Series
 from gustline.session import run_together
+from gustline.sources.rules import PLAUSIBILITY_RULES, Rule
 from gustline.sources.scratch import lookup_table, materialize, scratch_scope
 from gustline.sources.warehouse import Warehouse, clustered_by_day
 
 
-def merge_delivery(spark: SparkSession, namespace: str, resent: DataFrame) -> Report:
+@scratch_scope()
+def merge_delivery(
+    spark: SparkSession, namespace: str, resent: DataFrame, location: str | None = None
+) -> Report:
     """Upsert a delivery by turbine and time. Its most recently ingested copy of a key wins.
 
     That row replaces a stored one whole, nulls included. Rows without a key are left out.
     """
-    warehouse = Warehouse(spark, namespace)
+    warehouse = Warehouse(spark, namespace, location)
     rows = latest_copies(resent.dropna(subset=list(KEY))).withColumn(DATE, date_of())
+    if warehouse.exists(tables.MERGED):
+        # A merge passes over the delivery several times; creating the table does so once.
+        rows = materialize(rows, "delivery")
     warehouse.upsert(tables.MERGED, rows, KEY, check_keys=False)
     return report("merge", warehouse.row_counts(tables.MERGED))
 
 
+def restate(
+    spark: SparkSession,
+    namespace: str,
+    location: str,
+    rules: Sequence[Rule],
+    resent: DataFrame,
+    threshold: float = ANOMALY_THRESHOLD,
+) -> Report:
+    """Carry the quarantined and resent rows that pass ``rules`` into published silver and gold.
+
+    A turbine and time takes a correction, else a row that passed the gate, else a released one.
+    Readings are cleaned anew from their uncleaned values. Rows that still fail stay in quarantine.
+    Each step stores its result, so a run can be repeated, after a failure or not.
+    """
+    require_text(namespace=namespace, location=location)
+    rules = checked_rules(spark, rules)
+    warehouse = Warehouse(spark, namespace, location)
+    silver = Silver.last_published(warehouse)
+    release_rows(warehouse, rules)
+    _receive(warehouse, resent, rules)
+    definitions = [*silver.tables(warehouse), *gold_tables(threshold)]
+    return report("restate", refresh(warehouse, definitions))
+
+
 @scratch_scope()
-def publish_history(spark: SparkSession, namespace: str) -> Report:
+def publish_history(spark: SparkSession, namespace: str, location: str | None = None) -> Report:
     """Store the unrounded daily summary of bronze, with all corrections received so far."""
-    warehouse = Warehouse(spark, namespace)
+    warehouse = Warehouse(spark, namespace, location)
     rows = warehouse.read(tables.BRONZE).select(*KEY, *MEASURES)
     if warehouse.exists(tables.CORRECTIONS):
-        rows = _corrected(rows, _in_force(warehouse.read(tables.CORRECTIONS)))
+        rows = _corrected(rows, _in_force(accepted_corrections(warehouse)))
     warehouse.overwrite(tables.HISTORY, clustered_by_day(_summarised(rows)), [DATE])
     return report("history", warehouse.row_counts(tables.HISTORY))
 
 
 @scratch_scope()
-def backfill(spark: SparkSession, namespace: str, resent: DataFrame) -> Report:
-    """Restate the history of each turbine that has a valid row in ``resent``.
-
-    A correction moves fills and caps, so all of the turbine's days are recomputed, from bronze and
-    every correction received so far; other turbines keep their rows. The restatements table shows
-    each recomputed day next to its figures without any correction. A repeat changes nothing.
+def backfill(
+    spark: SparkSession,
+    namespace: str,
+    resent: DataFrame,
+    rules: Sequence[Rule] = PLAUSIBILITY_RULES,
+    location: str | None = None,
+) -> Report:
+    """Apply the resent rows that pass ``rules`` to the history and, if it is published, to silver.
+
+    A correction moves fills and caps, so all of its turbine's days are recomputed, from bronze and
+    every correction received so far; other turbines keep their history. The restatements table
+    shows each such day next to its figures without any correction. A repeat changes nothing.
     """
-    warehouse = Warehouse(spark, namespace)
+    rules = checked_rules(spark, rules)
+    warehouse = Warehouse(spark, namespace, location)
     if not warehouse.exists(tables.HISTORY):
         publish_history(spark, namespace)
+    _receive(warehouse, resent, rules)
+    _restate_history(warehouse, lookup_table(resent.where(is_valid()).select(TURBINE).distinct()))
+    counts = warehouse.row_counts(tables.HISTORY, tables.RESTATEMENTS)
+    if warehouse.exists(tables.SILVER_SETTINGS):
+        counts |= refresh(warehouse, Silver.last_published(warehouse).tables(warehouse))
+    return report("backfill", counts)
+
+
+@scratch_scope()
+def _receive(warehouse: Warehouse, resent: DataFrame, rules: Sequence[Rule]) -> None:
+    """Store resent rows with the rules that they break. A repeated delivery replaces itself."""
+    columns = [*KEY, *MEASURES, *(name for name in LINEAGE if name in resent.columns)]
+    rows = tag_failures(resent.select(columns), rules)
+    if warehouse.exists(tables.CORRECTIONS):
+        stored = warehouse.read(tables.CORRECTIONS)
+        stored = mark_known(stored, resent, [*KEY, *MEASURES, INGESTED_AT], "is_resent")
+        rows = stored.where(~F.col("is_resent")).drop("is_resent").unionByName(rows, True)
+    warehouse.overwrite(tables.CORRECTIONS, rows)
+
 
-    received = resent.where(is_valid()).select(*KEY, *MEASURES, INGESTED_AT)
-    # Repeated appends do no harm, as only one copy of a correction is ever in force.
-    warehouse.append(tables.CORRECTIONS, received)
-    affected = lookup_table(received.select(TURBINE).distinct())
-    corrections = _in_force(warehouse.read(tables.CORRECTIONS).join(affected, TURBINE, "semi"))
+def _restate_history(warehouse: Warehouse, affected: DataFrame) -> None:
+    corrections = _in_force(accepted_corrections(warehouse).join(affected, TURBINE, "semi"))
     originals = warehouse.read(tables.BRONZE).join(affected, TURBINE, "semi")
     originals = materialize(originals.select(*KEY, *MEASURES), "originals")
 
     old, new = run_together(
-        spark,
+        warehouse.spark,
         [
             lambda: materialize(_summarised(originals), "old"),
             lambda: materialize(_summarised(_corrected(originals, corrections)), "new"),
@@ -68,11 +140,11 @@ def backfill(spark: SparkSession, namespace: str, resent: DataFrame) -> Report:
     )
     warehouse.overwrite(tables.RESTATEMENTS, _restatements(old, new, corrections))
     warehouse.replace(tables.HISTORY, new, scope=affected)
-    return report("backfill", warehouse.row_counts(tables.HISTORY, tables.RESTATEMENTS))
 
 
 def _in_force(corrections: DataFrame) -> DataFrame:
-    return materialize(latest_copies(corrections).drop(INGESTED_AT), "corrections")
+    plausible = corrections.where(is_valid()).select(*KEY, *MEASURES, INGESTED_AT)
+    return materialize(latest_copies(plausible).drop(INGESTED_AT), "corrections")
 
 
 def _corrected(rows: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import reports, summaries
+from gustline.errors import UsageError
+from gustline.model import SOURCE_PATH
+from gustline.operators import files, reports, summaries
 from gustline.plans import tables
 from gustline.sources.warehouse import Warehouse
 
@@ -18,7 +20,19 @@ VIEWS = {
 }
 
 
-def dashboard_view(spark: SparkSession, namespace: str, view: str) -> DataFrame:
+def dashboard_view(
+    spark: SparkSession, namespace: str, view: str, location: str | None = None
+) -> DataFrame:
     """Show one of the dashboard's views of the published tables."""
     table, present = VIEWS[view]
-    return present(Warehouse(spark, namespace).read(table))
+    return present(Warehouse(spark, namespace, location).read(table))
+
+
+def file_lineage(spark: SparkSession, namespace: str, location: str | None = None) -> DataFrame:
+    """Show how many rows of each file were quarantined, dropped as copies, kept and flagged."""
+    warehouse = Warehouse(spark, namespace, location)
+    names = (tables.BRONZE, tables.QUARANTINE, tables.CLEANED, tables.ANOMALIES)
+    layers = [warehouse.read(name) for name in names]
+    if any(SOURCE_PATH not in rows.columns for rows in layers):
+        raise UsageError(f"The tables of {namespace} were not published by a traced run")
+    return files.trace_files(*layers)

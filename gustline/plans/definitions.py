@@ -1,4 +1,4 @@
-"""Tables that are declared as a function of another table, and refreshed in that order."""
+"""Tables that are declared as a function of another table, and refreshed together."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,43 +12,50 @@ from gustline.plans.tables import Report
 from gustline.session import run_together
 from gustline.sources.rules import Rule
 from gustline.sources.scratch import scratch_scope
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.warehouse import Staged, Warehouse
 
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """Table ``name`` holds ``build`` of table ``source``, less the rows that fail expectations."""
+    """Table ``name`` holds ``build`` of table ``source``, less the rows that fail expectations.
+
+    A table that only serves the jobs themselves is not ``is_reported``.
+    """
 
     name: str
     source: str
     build: Callable[[DataFrame], DataFrame]
     expectations: Sequence[Rule] = ()
+    is_reported: bool = True
 
 
 def refresh(warehouse: Warehouse, definitions: Sequence[TableDefinition]) -> Report:
-    """Overwrite each table after the one it reads; tables that are ready are written together.
+    """Write each table after the one it reads, and publish them only once all are written.
 
-    Returns each table's row count, and the rows dropped by each expectation as
-    ``dropped_by_<name>``.
+    So a failure leaves every table as it was. Returns each table's row count, and the rows dropped
+    by each expectation as ``dropped_by_<name>``.
     """
     defined = {table.name: table for table in definitions}
     graph = TopologicalSorter({name: {defined[name].source} & defined.keys() for name in defined})
     graph.prepare()
-    dropped = {}
+    staged, dropped = {}, {}
     while ready := graph.get_ready():
-        writes = [partial(_publish, warehouse, defined[name]) for name in ready]
-        for failures in run_together(warehouse.spark, writes):
+        writes = [partial(_stage, warehouse, defined[name], staged) for name in ready]
+        for version, failures in run_together(warehouse.spark, writes):
+            staged[version.table] = version
             dropped.update({f"dropped_by_{name}": count for name, count in failures.items()})
         graph.done(*ready)
-    return warehouse.row_counts(*defined) | dropped
+    warehouse.publish(*staged.values())
+    return {name: staged[name].row_count for name in defined if defined[name].is_reported} | dropped
 
 
 @scratch_scope()
-def _publish(warehouse: Warehouse, table: TableDefinition) -> dict[str, int]:
-    rows = table.build(warehouse.read(table.source))
+def _stage(
+    warehouse: Warehouse, table: TableDefinition, staged: dict[str, Staged]
+) -> tuple[Staged, dict[str, int]]:
+    source = staged[table.source].rows if table.source in staged else warehouse.read(table.source)
+    rows = table.build(source)
     if not table.expectations:
-        warehouse.overwrite(table.name, rows)
-        return {}
+        return warehouse.stage(table.name, rows), {}
     rows, failures = expect_or_drop(rows, check_rules(rows, table.expectations))
-    warehouse.overwrite(table.name, rows)
-    return failures.get
+    return warehouse.stage(table.name, rows), failures.get

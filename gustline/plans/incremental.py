@@ -7,7 +7,7 @@ caps draw on the new rows alone, so the figures can differ from those of a full
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.errors import require_text
@@ -19,13 +19,14 @@ from gustline.model import (
     DAY_KEY,
     KEY,
     MEASURES,
+    READINGS_PER_DAY,
     TIME,
     TURBINE,
 )
 from gustline.operators.anomalies import detect_anomalies
 from gustline.operators.cleaning import clean_with_repair
 from gustline.operators.keys import unseen_rows
-from gustline.operators.summaries import daily_summary, incomplete_days
+from gustline.operators.summaries import RECORD_COUNT, daily_summary
 from gustline.plans.tables import (
     INCREMENTAL_ANOMALIES,
     INCREMENTAL_READINGS,
@@ -58,6 +59,7 @@ def run_incremental(
     refresh_days: bool = False,
     sigmas: float = CAP_SIGMAS,
     threshold: float = ANOMALY_THRESHOLD,
+    location: str | None = None,
 ) -> Report:
     """Merge the readings of ``files`` that are not stored yet, with their summaries and anomalies.
 
@@ -66,7 +68,7 @@ def run_incremental(
     and anomalies that no longer hold are deleted. If nothing is new, no table is written.
     """
     require_text(namespace=namespace, files=files)
-    warehouse = Warehouse(spark, namespace)
+    warehouse = Warehouse(spark, namespace, location)
     has_key = F.col(TURBINE).isNotNull() & F.col(TIME).isNotNull()
 
     # Parsed once, which also fixes the content of files that are still growing.
@@ -76,10 +78,11 @@ def run_incremental(
             loaded_rows=F.count("*"),
             keyless_rows=F.count_if(~has_key),
         )
-    new, new_count = materialize_and_measure(
-        _not_stored(warehouse, loaded.where(has_key)), new_rows=F.count("*")
-    )
-    counts |= new_count | {"incomplete_days": 0}
+    new = loaded.where(has_key)
+    counts |= {"new_rows": counts["loaded_rows"] - counts["keyless_rows"], "incomplete_days": 0}
+    if warehouse.exists(INCREMENTAL_READINGS):
+        new, unseen = materialize_and_measure(_not_stored(warehouse, new), new_rows=F.count("*"))
+        counts |= unseen
     if counts["new_rows"]:
         cleaned = materialize(clean_with_repair(new, sigmas), "cleaned")
         counts["incomplete_days"] = _merge(warehouse, cleaned, refresh_days, threshold)
@@ -90,8 +93,6 @@ def run_incremental(
 def _not_stored(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Like :func:`new_records`, but opening only the dates that the rows have."""
     warehouse.recover(INCREMENTAL_READINGS)
-    if not warehouse.exists(INCREMENTAL_READINGS):
-        return rows
     stored = warehouse.read_days(INCREMENTAL_READINGS, distinct_days(rows))
     return unseen_rows(rows, stored, unique_keys=True)
 
@@ -103,21 +104,22 @@ def _merge(warehouse: Warehouse, cleaned: DataFrame, refresh_days: bool, thresho
     stopped between writes redoes the others.
     """
     days, new_keys = distinct_days(cleaned), cleaned.select(*KEY)
+    touched = cleaned.select(*DAY_KEY).distinct()
     readings, judged = cleaned, new_keys
     if refresh_days and warehouse.exists(INCREMENTAL_READINGS):
-        judged = lookup_table(cleaned.select(*DAY_KEY).distinct())
+        judged = touched = lookup_table(touched)
         stored = warehouse.read_days(INCREMENTAL_READINGS, days).join(judged, list(DAY_KEY), "semi")
         readings = materialize(cleaned.unionByName(stored), "days")
 
-    summary = materialize(daily_summary(readings), "summary")
+    summarised, is_incomplete = Observation(), F.col(RECORD_COUNT) < READINGS_PER_DAY
+    summary = daily_summary(readings).observe(summarised, F.count_if(is_incomplete).alias("days"))
     anomalies = detect_anomalies(readings, threshold).withColumn(DATE, date_of())
-    incomplete, *_ = run_together(
+    run_together(
         warehouse.spark,
         [
-            incomplete_days(summary).count,
-            lambda: warehouse.replace(INCREMENTAL_SUMMARY, summary, summary.select(*DAY_KEY), days),
+            lambda: warehouse.replace(INCREMENTAL_SUMMARY, summary, touched, days),
             lambda: warehouse.replace(INCREMENTAL_ANOMALIES, anomalies, judged, days),
         ],
     )
     warehouse.replace(INCREMENTAL_READINGS, cleaned, new_keys, days)
-    return incomplete
+    return summarised.get["days"]

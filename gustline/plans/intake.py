@@ -5,24 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.errors import UsageError, require_text
+from gustline.errors import require_text
 from gustline.functions.csv_text import fields_of, header_names
-from gustline.model import CSV_HEADER, READING_COLUMNS, SOURCE_FILE, TIME, TURBINE
+from gustline.model import CSV_HEADER, DATE, READING_COLUMNS, SOURCE_FILE, TIME, TURBINE
 from gustline.operators.files import HEADER, REASON, bind_by_header, validate_lines, with_headers
 from gustline.plans import tables
-from gustline.plans.tables import Report, report
+from gustline.plans.tables import Report, log, report
 from gustline.session import cached
 from gustline.sources.csv_files import many_small_files, read_csv, with_lineage
 from gustline.sources.warehouse import BATCH, Warehouse
 
-# Headers that name more new columns than this are taken for garbage, and fail the append.
-MAX_NEW_COLUMNS = 1000
 
-
-def load_files(spark: SparkSession, namespace: str, files: str | Sequence[str]) -> Report:
+def load_files(
+    spark: SparkSession, namespace: str, files: str | Sequence[str], location: str | None = None
+) -> Report:
     """Store the lines of all ``files`` as one typed table with lineage, unchecked."""
     require_text(namespace=namespace, files=files)
-    warehouse = Warehouse(spark, namespace)
+    warehouse = Warehouse(spark, namespace, location)
     with many_small_files(spark):
         warehouse.overwrite(tables.LOADED, with_lineage(read_csv(spark, files)))
     loaded = warehouse.read(tables.LOADED)
@@ -30,37 +29,55 @@ def load_files(spark: SparkSession, namespace: str, files: str | Sequence[str])
     return report("load", {tables.LOADED: rows, "turbines": turbines})
 
 
-def load_strictly(spark: SparkSession, namespace: str, files: DataFrame) -> Report:
+def load_strictly(
+    spark: SparkSession, namespace: str, files: DataFrame, location: str | None = None
+) -> Report:
     """Store the well-formed lines of ``files`` typed, and the others verbatim with the reason."""
-    warehouse = Warehouse(spark, namespace)
+    warehouse = Warehouse(spark, namespace, location)
     malformed = F.col(REASON).isNotNull()
     with cached(validate_lines(files)) as lines:
-        warehouse.overwrite(tables.REJECTED, lines.where(malformed).drop(*READING_COLUMNS))
-        warehouse.overwrite(tables.WELL_FORMED, lines.where(~malformed).drop(REASON, "line_text"))
-    return report("strict load", warehouse.row_counts(tables.WELL_FORMED, tables.REJECTED))
+        sides = [
+            warehouse.stage(tables.WELL_FORMED, lines.where(~malformed).drop(REASON, "line_text")),
+            warehouse.stage(tables.REJECTED, lines.where(malformed).drop(*READING_COLUMNS)),
+        ]
+    warehouse.publish(*sides)
+    return report("strict load", {side.table: side.row_count for side in sides})
 
 
 def append_by_header(
-    spark: SparkSession, namespace: str, files: DataFrame, batch_id: int
+    spark: SparkSession,
+    namespace: str,
+    files: DataFrame,
+    batch_id: int,
+    max_extra_columns: int | None = None,
+    location: str | None = None,
 ) -> Report:
     """Append ``files`` to a table that gains a numeric column for each new name in their headers.
 
     Stored rows are not rewritten, and read a new column as null. Appending the same ``batch_id``
     again replaces that batch. A header name that the table uses otherwise gets the prefix ``csv_``.
+    New columns are logged, and counted in the report as ``added_columns``.
+
+    Columns are for good, so a caller may guard against garbled headers: a file that names more than
+    ``max_extra_columns`` besides the usual five is stored whole in another table, and the rest go
+    on.
     """
-    warehouse = Warehouse(spark, namespace)
-    columns = list(zip(CSV_HEADER, READING_COLUMNS))
-    for name in _unusual_names(files):
-        columns.append((name, f"csv_{name}" if name in (TIME, SOURCE_FILE, BATCH) else name))
-    warehouse.put_batch(tables.EXTENDED, bind_by_header(files, columns), batch_id)
-    return report("append", warehouse.row_counts(tables.EXTENDED))
+    warehouse, written = Warehouse(spark, namespace, location), [tables.EXTENDED]
+    extras = F.array_except(header_names(fields_of(F.col(HEADER))), F.lit(["", *CSV_HEADER]))
+    named = with_headers(files).select(*files.columns, extras.alias("extras"))
+    if max_extra_columns is not None:
+        too_wide = F.zeroifnull(F.array_size("extras")) > max_extra_columns
+        warehouse.put_batch(tables.SET_ASIDE, named.where(too_wide).drop("extras"), batch_id)
+        named, written = named.where(~too_wide), [*written, tables.SET_ASIDE]
 
+    names = sorted(row[0] for row in named.select(F.explode("extras")).distinct().collect())
+    taken = (TIME, DATE, SOURCE_FILE, BATCH)
+    columns = {name: f"csv_{name}" if name.split("csv_")[-1] in taken else name for name in names}
+    known = warehouse.read(tables.EXTENDED).columns if warehouse.exists(tables.EXTENDED) else []
+    warehouse.put_batch(tables.EXTENDED, bind_by_header(named, columns), batch_id)
 
-def _unusual_names(files: DataFrame) -> list[str]:
-    headers = with_headers(files).select(HEADER).distinct()
-    names = headers.select(F.explode(header_names(fields_of(F.col(HEADER)))).alias("name"))
-    unusual = names.where(~F.col("name").isin("", *CSV_HEADER)).distinct()
-    found = [row.name for row in unusual.orderBy("name").limit(MAX_NEW_COLUMNS + 1).collect()]
-    if len(found) > MAX_NEW_COLUMNS:
-        raise UsageError(f"The headers name more than {MAX_NEW_COLUMNS} new columns")
-    return found
+    counts = warehouse.row_counts(*written)
+    if added := sorted(set(columns.values()).difference(known)):
+        log.warning("%s gained the columns %s", tables.EXTENDED, ", ".join(added))
+        counts["added_columns"] = len(added)
+    return report("append", counts)

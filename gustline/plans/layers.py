@@ -2,7 +2,7 @@
 
 Bronze only grows. Silver and gold are recomputed from the layer below, because a late reading moves
 the fills and caps of its turbine's whole history. Stages meet only in stored tables, so a failed
-one can be rerun alone.
+one can be rerun alone. Every job keeps its tables below ``location``, if that is given.
 """
 
 from collections.abc import Sequence
@@ -14,63 +14,39 @@ from gustline.errors import require_text
 from gustline.model import (
     ANOMALY_THRESHOLD,
     CAP_SIGMAS,
-    KEY,
+    INGESTED_AT,
     LINEAGE,
-    MEASURES,
-    POWER,
-    READING_COLUMNS,
     READING_SCHEMA,
+    SOURCE_PATH,
 )
 from gustline.operators.anomalies import anomaly_summary, detect_anomalies
-from gustline.operators.cleaning import clean
-from gustline.operators.quality import check_rules, quarantined_rows, valid_rows
-from gustline.operators.summaries import daily_summary, overall_summary
+from gustline.operators.quality import check_rules
+from gustline.operators.summaries import daily_moments, summarise_days, summarise_turbines
 from gustline.plans import tables
 from gustline.plans.definitions import TableDefinition, refresh
-from gustline.plans.tables import Report, report
-from gustline.series import Series
+from gustline.plans.silver import Silver
+from gustline.plans.tables import Report, report, reporting_failure
 from gustline.sources.csv_files import many_small_files, stream_csv, with_lineage
 from gustline.sources.dataset import no_readings
 from gustline.sources.rules import Rule
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.runner import checkpoint_of
 
-POWER_PRESENT = Rule("power_output_present", f"{POWER} IS NOT NULL")
+POWER_PRESENT = Rule("power_output_present", "power_output IS NOT NULL")
 
 
-def quarantine_table(rules: Sequence[Rule], lineage: Sequence[str] = ()) -> TableDefinition:
-    """The bronze rows that break a rule, with the ``lineage`` columns to keep."""
-
-    def build(bronze: DataFrame) -> DataFrame:
-        return quarantined_rows(bronze.select(*READING_COLUMNS, *lineage), rules)
-
-    return TableDefinition(tables.QUARANTINE, tables.BRONZE, build)
-
-
-def cleaned_table(
-    rules: Sequence[Rule],
-    sigmas: float = CAP_SIGMAS,
-    lineage: Sequence[str] = (),
-    expectations: Sequence[Rule] = (),
-) -> TableDefinition:
-    """The bronze rows that break no rule, cleaned, with the ``lineage`` columns to keep."""
-
-    def build(bronze: DataFrame) -> DataFrame:
-        rows = Series.of(bronze.select(*KEY, *MEASURES, *lineage))
-        return clean(valid_rows(rows, rules), sigmas).frame()
-
-    return TableDefinition(tables.CLEANED, tables.BRONZE, build, expectations)
-
-
-def gold_tables(threshold: float = ANOMALY_THRESHOLD) -> list[TableDefinition]:
-    """The four reporting tables."""
+def gold_tables(
+    threshold: float = ANOMALY_THRESHOLD, lineage: Sequence[str] = ()
+) -> list[TableDefinition]:
+    """The four reporting tables. Both summaries come from one pass over the readings."""
 
     def anomalies(cleaned: DataFrame) -> DataFrame:
-        return detect_anomalies(cleaned, threshold)
+        return detect_anomalies(cleaned, threshold, keep=lineage)
 
     return [
-        TableDefinition(tables.DAILY_SUMMARY, tables.CLEANED, daily_summary),
-        TableDefinition(tables.OVERALL_SUMMARY, tables.CLEANED, overall_summary),
+        TableDefinition(tables.DAILY_MOMENTS, tables.CLEANED, daily_moments, is_reported=False),
+        TableDefinition(tables.DAILY_SUMMARY, tables.DAILY_MOMENTS, summarise_days),
+        TableDefinition(tables.OVERALL_SUMMARY, tables.DAILY_MOMENTS, summarise_turbines),
         TableDefinition(tables.ANOMALIES, tables.CLEANED, anomalies),
         TableDefinition(tables.ANOMALY_SUMMARY, tables.ANOMALIES, anomaly_summary),
     ]
@@ -82,18 +58,22 @@ def ingest_bronze(
     landing_folder: str,
     progress_folder: str,
     schema: StructType = READING_SCHEMA,
+    batch_bytes: int | None = None,
+    location: str | None = None,
 ) -> Report:
     """Append each file not seen before to bronze, exactly once and with lineage, and stop.
 
-    ``progress_folder`` remembers the files seen, and must be kept or reset together with the table.
-    If ``schema`` has gained columns since the last run, earlier rows read them as null.
+    Subfolders count, and a file's age does not matter. ``progress_folder`` remembers the files
+    seen, and must be kept or reset together with the table. A backlog is committed in steps of
+    about ``batch_bytes``, if given. If ``schema`` has gained columns, earlier rows read them as
+    null.
     """
     require_text(
         namespace=namespace, landing_folder=landing_folder, progress_folder=progress_folder
     )
-    warehouse = Warehouse(spark, namespace)
+    warehouse = Warehouse(spark, namespace, location)
     checkpoint = checkpoint_of(warehouse, tables.BRONZE, progress_folder)
-    arrivals = with_lineage(stream_csv(spark, landing_folder, schema))
+    arrivals = with_lineage(stream_csv(spark, landing_folder, schema, batch_bytes))
     if warehouse.exists(tables.BRONZE):
         warehouse.add_columns(tables.BRONZE, arrivals.schema)
     else:
@@ -106,20 +86,27 @@ def ingest_bronze(
 
 
 def transform_silver(
-    spark: SparkSession, namespace: str, rules: Sequence[Rule], sigmas: float = CAP_SIGMAS
+    spark: SparkSession,
+    namespace: str,
+    rules: Sequence[Rule],
+    sigmas: float = CAP_SIGMAS,
+    location: str | None = None,
 ) -> Report:
     """Quarantine the bronze rows that break a rule, and publish the others cleaned."""
     require_text(namespace=namespace)
-    rules = checked_rules(spark, rules)
-    definitions = [quarantine_table(rules), cleaned_table(rules, sigmas)]
-    return report("silver", refresh(Warehouse(spark, namespace), definitions))
+    silver = Silver(checked_rules(spark, rules), sigmas)
+    warehouse = Warehouse(spark, namespace, location)
+    return report("silver", refresh(warehouse, silver.tables(warehouse)))
 
 
 def aggregate_gold(
-    spark: SparkSession, namespace: str, threshold: float = ANOMALY_THRESHOLD
+    spark: SparkSession,
+    namespace: str,
+    threshold: float = ANOMALY_THRESHOLD,
+    location: str | None = None,
 ) -> Report:
     """Publish the summaries and anomalies of the stored cleaned readings."""
-    return report("gold", refresh(Warehouse(spark, namespace), gold_tables(threshold)))
+    return report("gold", refresh(Warehouse(spark, namespace, location), gold_tables(threshold)))
 
 
 def run_layers(
@@ -130,16 +117,35 @@ def run_layers(
     rules: Sequence[Rule],
     sigmas: float = CAP_SIGMAS,
     threshold: float = ANOMALY_THRESHOLD,
+    batch_bytes: int | None = None,
+    location: str | None = None,
 ) -> Report:
     """Run bronze, silver and gold in turn, and return the row counts of all seven tables."""
-    rules = checked_rules(spark, rules)
+    rules, folders = checked_rules(spark, rules), (landing_folder, progress_folder)
     return {
-        **ingest_bronze(spark, namespace, landing_folder, progress_folder),
+        **ingest_bronze(spark, namespace, *folders, batch_bytes=batch_bytes, location=location),
         **transform_silver(spark, namespace, rules, sigmas),
         **aggregate_gold(spark, namespace, threshold),
     }
 
 
+@reporting_failure("republish")
+def republish(
+    spark: SparkSession,
+    namespace: str,
+    location: str,
+    rules: Sequence[Rule],
+    sigmas: float = CAP_SIGMAS,
+    threshold: float = ANOMALY_THRESHOLD,
+) -> Report:
+    """Roll edited rules out: replace all six silver and gold tables, or, on any failure, none."""
+    require_text(namespace=namespace, location=location)
+    silver = Silver(checked_rules(spark, rules), sigmas)
+    warehouse = Warehouse(spark, namespace, location)
+    definitions = [*silver.tables(warehouse), *gold_tables(threshold)]
+    return report("republish", refresh(warehouse, definitions))
+
+
 def refresh_with_lineage(
     spark: SparkSession,
     namespace: str,
@@ -149,6 +155,7 @@ def refresh_with_lineage(
     expectations: Sequence[Rule] = (POWER_PRESENT,),
     sigmas: float = CAP_SIGMAS,
     threshold: float = ANOMALY_THRESHOLD,
+    location: str | None = None,
 ) -> Report:
     """Refresh the seven tables as one graph, with traceable and guaranteed silver rows.
 
@@ -156,14 +163,33 @@ def refresh_with_lineage(
     that break one of ``expectations`` are dropped. By default those are the rows of a turbine that
     never had any power. The report also counts them, as ``dropped_by_<name>``.
     """
-    rules = checked_rules(spark, rules)
-    counts = ingest_bronze(spark, namespace, landing_folder, progress_folder)
-    definitions = [
-        quarantine_table(rules, LINEAGE),
-        cleaned_table(rules, sigmas, LINEAGE, expectations),
-        *gold_tables(threshold),
-    ]
-    return report("refresh", counts | refresh(Warehouse(spark, namespace), definitions))
+    silver = Silver(checked_rules(spark, rules), sigmas, LINEAGE, expectations)
+    counts = ingest_bronze(spark, namespace, landing_folder, progress_folder, location=location)
+    warehouse = Warehouse(spark, namespace)
+    definitions = [*silver.tables(warehouse), *gold_tables(threshold)]
+    return report("refresh", counts | refresh(warehouse, definitions))
+
+
+def run_traced(
+    spark: SparkSession,
+    namespace: str,
+    location: str,
+    landing_folder: str,
+    rules: Sequence[Rule],
+    sigmas: float = CAP_SIGMAS,
+    threshold: float = ANOMALY_THRESHOLD,
+) -> Report:
+    """Run all layers so that each quarantined, cleaned and anomalous row names its file's path.
+
+    Of equal copies, the one from the least path is kept. Tables and progress lie below
+    ``location``.
+    """
+    require_text(namespace=namespace, location=location, landing_folder=landing_folder)
+    silver = Silver(checked_rules(spark, rules), sigmas, (SOURCE_PATH, INGESTED_AT))
+    warehouse = Warehouse(spark, namespace, location)
+    counts = ingest_bronze(spark, namespace, landing_folder, f"{warehouse.location}/progress")
+    definitions = [*silver.tables(warehouse), *gold_tables(threshold, silver.lineage)]
+    return report("trace", counts | refresh(warehouse, definitions))
 
 
 def checked_rules(spark: SparkSession, rules: Sequence[Rule]) -> list[Rule]:

@@ -51,13 +51,17 @@ def run_stream(
     namespace: str,
     progress_folder: str,
     interval: str | None = None,
+    batch_bytes: int | None = None,
+    location: str | None = None,
 ) -> Report:
     """Bring the tables of a streaming job up to date, or keep them so at an interval.
 
-    The job resumes from ``progress_folder``. With an ``interval`` it runs until it is stopped.
+    The job resumes from ``progress_folder``. With an ``interval`` it runs until it is stopped. A
+    backlog is committed in steps of about ``batch_bytes``, if given.
     """
     require_text(data_dir=data_dir, namespace=namespace, progress_folder=progress_folder)
-    job, dataset = STREAMS[stream], Dataset(spark, data_dir)
+    job, dataset = STREAMS[stream], Dataset(spark, data_dir, batch_bytes)
+    warehouse = Warehouse(spark, namespace, location)
     query = job.start(
         dataset.stream("raw_readings"),
         **{name: read(dataset) for name, read in job.inputs.items()},
@@ -66,4 +70,4 @@ def run_stream(
         interval=interval,
     )
     query.awaitTermination()
-    return report(stream, Warehouse(spark, namespace).row_counts(*job.tables))
+    return report(stream, warehouse.row_counts(*job.tables))

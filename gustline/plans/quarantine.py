@@ -3,12 +3,14 @@
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.model import READING_COLUMNS
 from gustline.operators.quality import (
+    FAILED_RULES,
     OUTCOME,
+    QUARANTINED_AT,
     RELEASED,
     STILL_FAILING,
     quarantined_rows,
@@ -16,47 +18,80 @@ from gustline.operators.quality import (
     valid_rows,
 )
 from gustline.plans import tables
+from gustline.plans.definitions import refresh
 from gustline.plans.layers import checked_rules
+from gustline.plans.silver import ORIGIN, REPLAY, Silver
 from gustline.plans.tables import Report, report
 from gustline.session import run_together
 from gustline.sources.rules import Rule
+from gustline.sources.scratch import scratch_scope
 from gustline.sources.warehouse import BATCH, Warehouse
 
 _GATE_BATCH = 0
 
 
-def gate_bronze(spark: SparkSession, namespace: str, rules: Sequence[Rule]) -> Report:
+def gate_bronze(
+    spark: SparkSession, namespace: str, rules: Sequence[Rule], location: str | None = None
+) -> Report:
     """Overwrite the valid and quarantine tables, which together hold exactly the bronze rows."""
     rules = checked_rules(spark, rules)
-    warehouse = Warehouse(spark, namespace)
+    warehouse = Warehouse(spark, namespace, location)
     bronze = warehouse.read(tables.BRONZE).select(*READING_COLUMNS)
     valid = valid_rows(bronze, rules).withColumn(BATCH, F.lit(_GATE_BATCH))
     writes = [
-        lambda: warehouse.overwrite(tables.VALID, valid, [BATCH]),
-        lambda: warehouse.overwrite(tables.QUARANTINE, quarantined_rows(bronze, rules)),
+        lambda: warehouse.stage(tables.VALID, valid, [BATCH]),
+        lambda: warehouse.stage(tables.QUARANTINE, quarantined_rows(bronze, rules)),
     ]
-    run_together(spark, writes)
-    return report("gate", warehouse.row_counts(tables.VALID, tables.QUARANTINE))
+    sides = run_together(spark, writes)
+    warehouse.publish(*sides)
+    return report("gate", {side.table: side.row_count for side in sides})
 
 
-def replay_quarantine(spark: SparkSession, namespace: str, rules: Sequence[Rule]) -> Report:
+def replay_quarantine(
+    spark: SparkSession, namespace: str, rules: Sequence[Rule], location: str | None = None
+) -> Report:
     """Check the quarantine against ``rules``, release what passes, and keep only what still fails.
 
-    The outcome of every checked row is stored in a table of its own. Released rows form one batch
-    of the valid table, numbered after the rules, so repeating a replay cannot add them twice.
+    Released rows join the cleaned table of the silver job and the valid table of the gate job,
+    whichever exist. They stay released through later replays and silver runs.
     """
     rules = checked_rules(spark, rules)
-    warehouse = Warehouse(spark, namespace)
-    warehouse.recover(tables.QUARANTINE)
-    batch_id = 1 + zlib.crc32(repr([rule.sql for rule in rules]).encode()) % 2**30
-
-    accepted = warehouse.read(tables.VALID).where(F.col(BATCH) != batch_id)
-    checked = recheck(warehouse.read(tables.QUARANTINE), accepted, rules)
-    warehouse.overwrite(tables.REPLAY_OUTCOMES, checked)
-
-    outcomes = warehouse.read(tables.REPLAY_OUTCOMES)
-    released = outcomes.where(F.col(OUTCOME) == RELEASED).select(*READING_COLUMNS)
-    still_failing = outcomes.where(F.col(OUTCOME) == STILL_FAILING).drop(OUTCOME)
-    warehouse.put_batch(tables.VALID, released, batch_id)
-    warehouse.rewrite(tables.QUARANTINE, still_failing)
-    return report("replay", warehouse.row_counts(tables.VALID, tables.QUARANTINE))
+    warehouse = Warehouse(spark, namespace, location)
+    counts = release_rows(warehouse, rules)
+    if warehouse.exists(tables.SILVER_SETTINGS):
+        counts |= refresh(warehouse, [Silver.last_published(warehouse).cleaned_table(warehouse)])
+    return report("replay", counts)
+
+
+@scratch_scope()
+def release_rows(warehouse: Warehouse, rules: Sequence[Rule]) -> Report:
+    """Move the quarantined rows that pass ``rules`` to the released ones, and store each outcome.
+
+    The quarantine is written last, so a run that stops midway can be repeated.
+    """
+    quarantine, has_valid = warehouse.read(tables.QUARANTINE), warehouse.exists(tables.VALID)
+    if has_valid:
+        batch_id = _replay_number(quarantine, rules)
+        accepted = warehouse.read(tables.VALID).where(F.col(BATCH) != batch_id)
+    else:
+        accepted = warehouse.read(tables.CLEANED)
+        if ORIGIN in accepted.columns:
+            accepted = accepted.where(F.col(ORIGIN) != REPLAY)
+    warehouse.overwrite(tables.REPLAY_OUTCOMES, recheck(quarantine, accepted, rules))
+
+    outcomes, outcome = warehouse.read(tables.REPLAY_OUTCOMES), F.col(OUTCOME)
+    passing = outcomes.where(outcome != STILL_FAILING).drop(OUTCOME, FAILED_RULES, QUARANTINED_AT)
+    if warehouse.exists(tables.RELEASED):
+        passing = warehouse.read(tables.RELEASED).unionByName(passing, allowMissingColumns=True)
+    warehouse.overwrite(tables.RELEASED, passing.distinct())
+    if has_valid:
+        released = outcomes.where(outcome == RELEASED).select(*READING_COLUMNS)
+        warehouse.put_batch(tables.VALID, released, batch_id)
+    warehouse.overwrite(tables.QUARANTINE, outcomes.where(outcome == STILL_FAILING).drop(OUTCOME))
+    return warehouse.row_counts(tables.VALID if has_valid else tables.RELEASED, tables.QUARANTINE)
+
+
+def _replay_number(quarantine: DataFrame, rules: Sequence[Rule]) -> int:
+    """A batch number that only a repeat of the same rules on the same rows gets again."""
+    content = quarantine.agg(F.sum(F.xxhash64(*quarantine.columns).cast("decimal(38)"))).first()[0]
+    return 1 + zlib.crc32(repr([content, *(rule.sql for rule in rules)]).encode()) % 2**30

@@ -1,6 +1,8 @@
 """The names of the tables that the batch jobs publish, and how the jobs report on them."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 BRONZE = "bronze_readings"
 QUARANTINE = "silver_quarantine"
@@ -10,28 +12,45 @@ OVERALL_SUMMARY = "gold_overall_summary"
 ANOMALIES = "gold_anomalies"
 ANOMALY_SUMMARY = "gold_anomaly_summary"
 
+SILVER_SETTINGS = "silver_settings"
+DAILY_MOMENTS = "gold_daily_moments"
+
 INCREMENTAL_READINGS = "cleaned_readings"
 INCREMENTAL_SUMMARY = "daily_summary"
 INCREMENTAL_ANOMALIES = "anomalies"
 
 VALID = "silver_valid_readings"
 REPLAY_OUTCOMES = "silver_replay_outcomes"
+RELEASED = "silver_released_readings"
 CORRECTIONS = "silver_corrections"
 HISTORY = "gold_daily_history"
 RESTATEMENTS = "gold_restatements"
+REVISIONS = "gold_daily_revisions"
+REVISED_THROUGH = "gold_revised_through"
 
 LOADED = "loaded_readings"
 WELL_FORMED = "well_formed_lines"
 REJECTED = "rejected_lines"
 EXTENDED = "extended_readings"
+SET_ASIDE = "set_aside_files"
 MERGED = "merged_readings"
 
 Report = dict[str, int]
 
-_log = logging.getLogger("gustline")
+log = logging.getLogger("gustline")
 
 
 def report(job: str, counts: Report) -> Report:
     """Log the counts with which a job ends, and hand them back to its caller."""
-    _log.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
+    log.info("%s: %s", job, ", ".join(f"{name}={count}" for name, count in counts.items()))
     return counts
+
+
+@contextmanager
+def reporting_failure(job: str) -> Iterator[None]:
+    """Log in one line why a job failed, before the error goes on to its caller."""
+    try:
+        yield
+    except Exception as cause:
+        log.error("%s failed: %s", job, str(cause).strip().partition("\n")[0])
+        raise

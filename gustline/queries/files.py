@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.model import INGESTED_AT, READING_COLUMNS, SOURCE_FILE
+from gustline.model import READING_COLUMNS, SOURCE_FILE
 from gustline.operators.files import check_files, file_contributions
 from gustline.plans import intake, tables
 from gustline.queries import inputs
@@ -14,7 +14,8 @@ from gustline.sources.landing import LANDED_AT
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every file, parsed leniently, with the name of its file."""
-    return with_lineage(read_csv(spark, inputs.landed_folder(spark, data_dir))).drop(INGESTED_AT)
+    lines = with_lineage(read_csv(spark, inputs.landed_folder(spark, data_dir)))
+    return lines.select(*READING_COLUMNS, SOURCE_FILE)
 
 
 CSV_SCAN_SQL = f"SELECT {sql.VALUES}, source_file FROM {sql.LOADED}"

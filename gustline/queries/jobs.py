@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.model import DATE, DAY_KEY, INGESTED_AT, KEY, MEASURES, SOURCE_FILE, TURBINE
+from gustline.functions.clock import date_of
+from gustline.model import (
+    DATE,
+    DAY_KEY,
+    INGESTED_AT,
+    KEY,
+    MEASURES,
+    READING_COLUMNS,
+    SOURCE_FILE,
+    TURBINE,
+)
 from gustline.operators.anomalies import detect_anomalies
-from gustline.operators.summaries import daily_summary
-from gustline.plans import corrections, incremental, layers, tables
+from gustline.operators.summaries import daily_summary, summarise_days
+from gustline.plans import corrections, incremental, layers, revisions, silver, tables
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
 from gustline.sources.dataset import Dataset, no_readings
 from gustline.sources.landing import land_files
 from gustline.sources.scratch import scratch_folder
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.warehouse import Warehouse, distinct_days
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +32,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in inputs.backlog_and_last_night(spark, data_dir):
         land_files(files, landing)
         layers.ingest_bronze(spark, warehouse.namespace, landing, progress)
-    return warehouse.read(tables.BRONZE).drop(INGESTED_AT)
+    return warehouse.read(tables.BRONZE).select(*READING_COLUMNS, SOURCE_FILE)
 
 
 BRONZE_INGEST_SQL = f"SELECT {sql.VALUES}, source_file FROM {sql.LOADED}"
@@ -191,6 +201,76 @@ WHERE turbine_id IN (SELECT turbine_id FROM fixes)
 """
 
 
+def history_restatement_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish by the default rules, then restate with what the relaxed ones release and correct.
+
+    Shows each turbine-day's restated figures, and how many of its readings came from either source.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), inputs.warehouse_with_bronze(spark, data_dir)
+    place = (warehouse.namespace, warehouse.location)
+    layers.republish(spark, *place, dataset.rules())
+    corrections.restate(spark, *place, dataset.rules("relaxed"), dataset.table("resent_readings"))
+
+    taken = warehouse.read(tables.CLEANED).select(TURBINE, date_of(), silver.ORIGIN)
+    flagged = warehouse.read(tables.ANOMALIES).select(TURBINE, date_of(), "z_score")
+    figures = summarise_days(warehouse.read(tables.DAILY_MOMENTS), places=None)
+    parts = taken.where(F.col(silver.ORIGIN) != silver.GATE)
+    days = parts.unionByName(flagged, True).unionByName(figures, True).groupBy(*DAY_KEY)
+    return days.agg(
+        F.count_if(F.col(silver.ORIGIN) == silver.CORRECTION).alias("corrected_rows"),
+        F.count_if(F.col(silver.ORIGIN) == silver.REPLAY).alias("released_rows"),
+        *(F.max(name).alias(name) for name in figures.drop(*DAY_KEY).columns),
+        F.count("z_score").alias("anomaly_count"),
+    )
+
+
+HISTORY_RESTATEMENT_RUN_SQL = f"""
+WITH offered AS (
+    SELECT {sql.KEYED_VALUES}, 1 AS source FROM resent_readings
+    WHERE len({sql.RELAXED_FAILURES}) = 0
+    QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY turbine_id, reading_time)
+    UNION ALL SELECT {sql.KEYED_VALUES}, 2 FROM {sql.VALID}
+    UNION ALL SELECT {sql.KEYED_VALUES}, 3 FROM raw_readings
+    WHERE len({sql.failed_rules()}) > 0 AND len({sql.RELAXED_FAILURES}) = 0),
+taken AS {sql.least_copy("offered", f"source, {sql.MEASURES}")}
+SELECT turbine_id, reading_date, count(*) FILTER (source = 1) AS corrected_rows,
+    count(*) FILTER (source = 3) AS released_rows, min(power_output) AS min_power,
+    max(power_output) AS max_power, avg(power_output) AS mean_power,
+    count(power_output) AS record_count, count(*) FILTER (abs(z_score) > 2) AS anomaly_count
+FROM {sql.scored(sql.capped(sql.filled("taken")))} GROUP BY ALL
+"""
+
+
+def summary_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each turbine-day's figures: of all nights but the last, then extended."""
+    warehouse = inputs.warehouse_with_bronze(spark, data_dir)
+    nights = distinct_days(warehouse.read(tables.BRONZE).select(date_of(INGESTED_AT)))
+    for through in (*nights[-2:-1], None):
+        revisions.extend_revisions(spark, warehouse.namespace, through)
+    versions = warehouse.read(tables.REVISIONS)
+    return versions.select(*DAY_KEY, *versions.drop(*DAY_KEY).columns)
+
+
+SUMMARY_REVISION_HISTORY_SQL = f"""
+WITH arrived AS (
+    SELECT *, reading_time::DATE AS reading_date, ingested_at::DATE AS arrival FROM {sql.VALID}),
+known AS (
+    FROM arrived JOIN (SELECT DISTINCT turbine_id, reading_date, arrival AS night FROM arrived)
+        USING (turbine_id, reading_date)
+    WHERE arrival <= night QUALIFY row_number() OVER (
+        PARTITION BY turbine_id, reading_time, night ORDER BY {sql.MEASURES}) = 1),
+compared AS (
+    SELECT *, lag(night) OVER reading IS NULL
+        OR lag(power_output) OVER reading IS DISTINCT FROM power_output AS changed
+    FROM known WINDOW reading AS (PARTITION BY turbine_id, reading_time ORDER BY night))
+SELECT turbine_id, reading_date, (row_number() OVER day)::INT AS version_no, night AS valid_from,
+    lead(night) OVER day AS valid_to, count(power_output) AS record_count,
+    min(power_output) AS min_power, max(power_output) AS max_power, avg(power_output) AS mean_power
+FROM compared GROUP BY turbine_id, reading_date, night HAVING bool_or(changed)
+WINDOW day AS (PARTITION BY turbine_id, reading_date ORDER BY night)
+"""
+
+
 def _two_incremental_runs(spark: SparkSession, data_dir: str, refresh_days: bool) -> Warehouse:
     warehouse, landing = inputs.new_warehouse(spark), scratch_folder(spark, "landing")
     for files in inputs.backlog_and_last_night(spark, data_dir):

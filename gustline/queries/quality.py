@@ -7,8 +7,9 @@ from gustline.model import READING_COLUMNS
 from gustline.operators import quality, reports
 from gustline.plans import tables
 from gustline.plans.definitions import refresh
-from gustline.plans.layers import POWER_PRESENT, checked_rules, quarantine_table
+from gustline.plans.layers import POWER_PRESENT, checked_rules
 from gustline.plans.quarantine import gate_bronze, replay_quarantine
+from gustline.plans.silver import Silver
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
 from gustline.sources.dataset import Dataset
@@ -39,7 +40,7 @@ VALID_ROWS_SQL = f"SELECT {sql.VALUES} FROM {sql.VALID}"
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: each raw row that breaks a default rule, with all that it breaks."""
     warehouse = inputs.warehouse_with_bronze(spark, data_dir)
-    refresh(warehouse, [quarantine_table(_rules(spark, data_dir))])
+    refresh(warehouse, [Silver(_rules(spark, data_dir)).quarantine_table(warehouse)])
     return warehouse.read(tables.QUARANTINE).select(*READING_COLUMNS, _joined_rule_names())
 
 
@@ -73,13 +74,11 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*READING_COLUMNS, quality.OUTCOME, _joined_rule_names())
 
 
-_RELAXED_FAILURES = sql.failed_rules("-0.5 AND 110", "-360 AND 720", "-0.5 AND 15")
-
 QUARANTINE_REPLAY_SQL = f"""
 SELECT {sql.VALUES},
-    CASE WHEN len({_RELAXED_FAILURES}) > 0 THEN 'still_failing'
+    CASE WHEN len({sql.RELAXED_FAILURES}) > 0 THEN 'still_failing'
         WHEN taken THEN 'superseded' ELSE 'released' END AS outcome,
-    nullif(array_to_string({_RELAXED_FAILURES}, ','), '') AS failed_rules
+    nullif(array_to_string({sql.RELAXED_FAILURES}, ','), '') AS failed_rules
 FROM raw_readings
 LEFT JOIN (SELECT DISTINCT turbine_id, reading_time, true AS taken FROM {sql.VALID})
     USING (turbine_id, reading_time)

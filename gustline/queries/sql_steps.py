@@ -111,6 +111,7 @@ def parsed_id(field: str) -> str:
     return rf"CASE WHEN regexp_full_match({field}, '[+-]?\d+') THEN try_cast({field} AS BIGINT) END"
 
 
+RELAXED_FAILURES = failed_rules("-0.5 AND 110", "-360 AND 720", "-0.5 AND 15")
 VALID = valid("raw_readings")
 READINGS = least_copy(VALID)
 CLEANED = capped(filled(READINGS))

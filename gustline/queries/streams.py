@@ -7,7 +7,7 @@ from gustline.plans.live import run_stream
 from gustline.queries import inputs
 from gustline.queries import sql_steps as sql
 from gustline.sources.scratch import scratch_folder
-from gustline.sources.warehouse import BATCH, Warehouse
+from gustline.sources.warehouse import BATCH, LANE, Warehouse
 from gustline.streaming import days, routing, sites, status
 
 
@@ -27,7 +27,7 @@ FROM (SELECT source_file, len({sql.failed_rules()}) AS failures FROM raw_reading
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plausible reading once, as it first arrived."""
     warehouse = _drained(spark, data_dir, "deduplicate")
-    return warehouse.read(routing.FIRST_SEEN).drop(BATCH, DATE)
+    return warehouse.read(routing.FIRST_SEEN).drop(BATCH, DATE, LANE)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ FROM {sql.scored(sql.READINGS)} WHERE abs(z_score) > 2
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's last known values, and whether it has fallen silent."""
     warehouse = _drained(spark, data_dir, "latest_status")
-    return status.with_silence(warehouse.read(status.STATUS))
+    return status.with_silence(warehouse.read(status.STATUS).drop(status.ID_RANGE))
 
 
 _NEWEST = ", ".join(
@@ -76,7 +76,7 @@ FROM (SELECT turbine_id, max(reading_time) AS last_time, {_NEWEST},
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's periods of reporting without a pause of more than 90 minutes."""
     warehouse = _drained(spark, data_dir, "reporting_sessions")
-    return warehouse.read(status.SESSIONS)
+    return warehouse.read(status.SESSIONS).drop(BATCH, status.ID_RANGE)
 
 
 STREAM_REPORTING_SESSIONS_SQL = f"""
@@ -111,7 +111,7 @@ GROUP BY ALL
 def stream_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every power value that a resent row changed, next to the original."""
     warehouse = _drained(spark, data_dir, "correction_audit")
-    return warehouse.read(routing.POWER_CHANGES).drop(BATCH)
+    return warehouse.read(routing.POWER_CHANGES).drop(BATCH, DATE, LANE)
 
 
 STREAM_CORRECTION_AUDIT_SQL = f"""

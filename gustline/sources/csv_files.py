@@ -1,34 +1,38 @@
 """Reading the loggers' CSV files, once or as a stream.
 
 Parsing is lenient: blank lines and each file's header are skipped, fields bind by position to the
-declared schema, and a missing or unparsable field becomes null. The quality gate decides what
-happens to such rows. Spark's CSV options change that: ``mode="FAILFAST"`` refuses lines with too
-few or too many fields, and ``enforceSchema="false"`` refuses headers that name other columns.
+declared schema, surplus ones are ignored however many there are, and a missing or unparsable field
+becomes null. The quality gate decides what happens to such rows. Two options, named as in Spark's
+own CSV reader, change that: ``mode="FAILFAST"`` refuses lines with too few or too many fields, and
+``enforceSchema="false"`` refuses headers that name other columns. Others go to the file source.
+
+Files are read whole and taken apart by the expressions that also serve the file checks, so a load
+and a check always agree on what a line is.
 """
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from gustline.functions.clock import in_utc, utc_now
-from gustline.functions.csv_text import parse_as
-from gustline.model import CSV_TIME, INGESTED_AT, READING_SCHEMA, SOURCE_FILE, TIME
+from gustline.functions.csv_text import (
+    fields_of,
+    header_names,
+    header_position,
+    is_filled,
+    lines_of,
+    parse_as,
+)
+from gustline.model import CSV_TIME, INGESTED_AT, READING_SCHEMA, SOURCE_FILE, SOURCE_PATH, TIME
 from gustline.session import scoped_settings
-from gustline.sources.folders import Folder
-from gustline.sources.landing import CSV_TEXT, FILE_NAME, LANDED_AT, landed_name
+from gustline.sources.dataset import file_stream_options
+from gustline.sources.landing import CSV_TEXT, FILE_NAME, LANDED_AT, as_delivered
 
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    # A line with more fields fails the load in any mode, and a fault dump can pass the default.
-    "maxColumns": "65536",
-    # Allocated anew for every file; the default is a hundred times the size of a usual one.
-    "inputBufferSize": "65536",
-}
+_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
@@ -51,48 +55,76 @@ def read_csv(
     schema: StructType = READING_SCHEMA,
     **options: str,
 ) -> DataFrame:
-    """Read files, folders or glob patterns as one data set. Repeated rows stay repeated."""
-    reader = spark.read.schema(_as_text(schema)).options(**(CSV_OPTIONS | options))
-    return _typed(reader.csv([paths] if isinstance(paths, str) else list(paths)), schema)
+    """Read files, glob patterns or folders with their subfolders. Repeated rows stay repeated."""
+    reader = spark.read.format("text").options(**(_WHOLE_FILES | options))
+    return _parsed(reader.load([paths] if isinstance(paths, str) else list(paths)), schema, options)
 
 
 def stream_csv(
-    spark: SparkSession, folder: str, schema: StructType = READING_SCHEMA, **options: str
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = READING_SCHEMA,
+    batch_bytes: int | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Read each file of a folder once, as it appears. Lines added to a known file are not seen."""
-    reader = spark.readStream.schema(_as_text(schema)).options(**(CSV_OPTIONS | options))
-    return _typed(reader.csv(folder), schema)
+    """Read each file below a folder once, as it appears and whatever its age.
+
+    Lines added to a known file are not seen. A micro-batch takes about ``batch_bytes``, if given.
+    """
+    settings = _WHOLE_FILES | file_stream_options(batch_bytes) | options
+    return _parsed(spark.readStream.load(folder, "text", **settings), schema, options)
 
 
 def with_lineage(scan: DataFrame) -> DataFrame:
-    """Stamp the rows of a file scan with the name of their file and the time of the load."""
-    return scan.withColumns({SOURCE_FILE: landed_name(), INGESTED_AT: utc_now()})
+    """Stamp the rows of a file scan with their file's name and full path and the load time."""
+    return scan.withColumns(
+        {
+            SOURCE_FILE: as_delivered(F.col("_metadata.file_name")),
+            INGESTED_AT: utc_now(),
+            SOURCE_PATH: as_delivered(F.col("_metadata.file_path")),
+        }
+    )
 
 
 def read_file_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a landing folder, with its name, landing time and whole text."""
+    """One row per file of a landing folder, with its name, landing time and whole text.
 
-    def described(name: Column, modified: Column, text: Column) -> list[Column]:
-        return [name.alias(FILE_NAME), in_utc(modified).alias(LANDED_AT), text.alias(CSV_TEXT)]
-
-    filled = spark.read.text(folder, wholetext=True).select(
-        described(landed_name(), F.col("_metadata.file_modification_time"), F.col("value"))
-    )
-    # A scan skips files of zero bytes, just as it does hidden ones.
-    empty = spark.createDataFrame(Folder(spark, folder).empty_files(), "name string, millis long")
-    empty = empty.where(~F.col("name").rlike("^[._]")).select(
-        described(landed_name(F.col("name")), F.timestamp_millis("millis"), F.lit(""))
+    A scan skips files of zero bytes. They are taken from its listing, and have no landing time.
+    """
+    scan = spark.read.text(folder, wholetext=True)
+    filled = scan.select(
+        F.col("_metadata.file_name").alias(FILE_NAME),
+        in_utc(F.col("_metadata.file_modification_time")).alias(LANDED_AT),
+        F.col("value").alias(CSV_TEXT),
     )
-    return filled.union(empty)
-
-
-def _as_text(schema: StructType) -> StructType:
-    """The declared columns as they stand in a file: as text, under the names of its header."""
-    names = (CSV_TIME if name == TIME else name for name in schema.names)
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
-    return texts.select(
-        *(parse_as(texts[at], field.dataType).alias(field.name) for at, field in enumerate(schema))
+    # Fetched as one string, since ``inputFiles`` would call into the JVM once per file.
+    listing = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"paths": [listing]})).select(
+        F.explode(F.regexp_extract_all("paths", F.lit(r"(?md)/([^/\n]++)$"))).alias(FILE_NAME)
     )
+    scanned = spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
+    empty = listed.join(scanned, FILE_NAME, "left_anti").withColumn(CSV_TEXT, F.lit(""))
+    files = filled.unionByName(empty, allowMissingColumns=True)
+    return files.withColumn(FILE_NAME, as_delivered(F.col(FILE_NAME)))
+
+
+def _parsed(texts: DataFrame, schema: StructType, options: dict[str, str]) -> DataFrame:
+    files = texts.select(lines_of(F.col("value")).alias("lines"))
+    files = files.withColumn("header_no", header_position(F.col("lines")))
+    if str(options.get("enforceSchema")).lower() == "false":
+        names = header_names(fields_of(F.get("lines", F.col("header_no") - 1)))
+        expected = [CSV_TIME if name == TIME else name for name in schema.names]
+        files = _refusing(files, names != F.lit(expected), "a header that names other columns")
+
+    lines = files.select("header_no", F.posexplode_outer("lines").alias("index", "line"))
+    lines = lines.where((F.col("index") >= F.col("header_no")) & is_filled(F.col("line")))
+    lines = lines.select(fields_of(F.col("line")).alias("fields"))
+    if options.get("mode", "").upper() == "FAILFAST":
+        lines = _refusing(lines, F.size("fields") != len(schema), "too few or too many fields")
+    values = (parse_as(F.get("fields", at), field.dataType) for at, field in enumerate(schema))
+    return lines.select(*(value.alias(name) for value, name in zip(values, schema.names)))
+
+
+def _refusing(rows: DataFrame, is_faulty: Column, fault: str) -> DataFrame:
+    message = F.concat("_metadata.file_path", F.lit(f" has {fault}"))
+    return rows.where(F.when(is_faulty, F.raise_error(message)).otherwise(True))

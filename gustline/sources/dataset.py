@@ -27,6 +27,16 @@ SCHEMAS = {
 }
 
 
+def file_stream_options(batch_bytes: int | None = None) -> dict[str, str]:
+    """Options for a stream that takes every file once, in micro-batches of about ``batch_bytes``.
+
+    By default Spark skips a file whose modification time is a week before the newest it has seen,
+    which is what a backlog that was copied with its times looks like.
+    """
+    sizing = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
+    return {"maxFileAge": f"{2**62}ms", **sizing}
+
+
 def no_readings(spark: SparkSession) -> DataFrame:
     """A DataFrame with the columns of a reading and no rows."""
     return spark.createDataFrame([], READING_SCHEMA)
@@ -34,10 +44,14 @@ def no_readings(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the input tables with their declared schemas. A table is a file or a folder."""
+    """Reads the input tables with their declared schemas. A table is a file or a folder.
+
+    A micro-batch of its streams takes files of about ``batch_bytes``, or else all that are there.
+    """
 
     spark: SparkSession
     folder: str
+    batch_bytes: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -49,7 +63,8 @@ class Dataset:
         """The table as a stream of its files."""
         # A stream refuses a plain path that names a file, but accepts a pattern that matches one.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        reader = self.spark.readStream.options(**file_stream_options(self.batch_bytes))
+        return reader.schema(SCHEMAS[name]).parquet(pattern)
 
     def rules(self, rule_set: str | None = DEFAULT_SET) -> list[Rule]:
         return rules_from_table(self.table("quality_rules"), rule_set)

@@ -30,14 +30,6 @@ class Folder:
         matches = self._storage.globStatus(self.child(pattern)._path) or []
         return sorted(status.getPath().getName() for status in matches)
 
-    def empty_files(self) -> list[tuple[str, int]]:
-        """The name and modification time, in epoch milliseconds, of each file of zero bytes."""
-        return [
-            (entry.getPath().getName(), entry.getModificationTime())
-            for entry in self._storage.listStatus(self._path)
-            if entry.getLen() == 0 and entry.isFile()
-        ]
-
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
         self._storage.create(self.child(name)._path).close()

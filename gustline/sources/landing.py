@@ -10,9 +10,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.shipping import ship_library
 from gustline.sources.folders import Folder
 
 FILE_NAME = "file_name"
+SUBFOLDER = "subfolder"
 LANDED_AT = "landed_at"
 CSV_TEXT = "csv_text"
 
@@ -22,10 +24,11 @@ _AWKWARD_IN_NAME = re.compile(r"^[._]|[%/:\\*?\[\]{}\x00-\x1f]")
 def land_files(files: DataFrame, landing_folder: str) -> int:
     """Write each ``csv_text``, unchanged and as UTF-8, to the file ``file_name``; return how many.
 
-    The executors write, so the folder must be on shared storage. A file appears whole or not at
-    all, and landing it again is harmless. Spark skips names that start with ``.`` or ``_`` and
-    cannot address some characters, so those are percent-encoded; :func:`landed_name` undoes that.
+    A file goes into its ``subfolder``, if ``files`` has that column and it is not null. The
+    executors write, so the folder must be on shared storage. A file appears whole or not at all,
+    and landing it again is harmless.
     """
+    ship_library(files.sparkSession)
     folder = Folder(files.sparkSession, landing_folder)
     folder.create()
     uri = re.sub(r"^s3[an]:", "s3:", quote(folder.qualified(), safe="/:@"))
@@ -33,24 +36,35 @@ def land_files(files: DataFrame, landing_folder: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, text in zip(batch[FILE_NAME].to_pylist(), batch[CSV_TEXT]):
+            places = zip(batch[SUBFOLDER].to_pylist(), batch[FILE_NAME].to_pylist())
+            for (subfolder, name), text in zip(places, batch[CSV_TEXT]):
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(unfinished, compression=None) as stream:
                     stream.write(text.as_buffer())
-                encoded = _AWKWARD_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
-                storage.move(unfinished, f"{root}/{encoded}")
+                if subfolder:
+                    storage.create_dir(f"{root}/{as_stored(subfolder)}")
+                storage.move(unfinished, f"{root}/{as_stored(subfolder, name)}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = files.select(FILE_NAME, CSV_TEXT).mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+    subfolder = F.col(SUBFOLDER) if SUBFOLDER in files.columns else F.lit(None).cast("string")
+    placed = files.select(subfolder.alias(SUBFOLDER), FILE_NAME, CSV_TEXT)
+    return placed.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
 
 
-def landed_name(name_on_disk: Column | None = None) -> Column:
-    """The name under which a file was delivered; by default the file of a scan's current row."""
-    if name_on_disk is None:
-        # Spark reports the name as it would stand in a URL.
-        name_on_disk = _percent_decoded(F.col("_metadata.file_name"))
-    return _percent_decoded(name_on_disk)
+def as_stored(*names: str | None) -> str:
+    """The path below the landing folder of delivered folder and file names.
+
+    Spark skips names that start with ``.`` or ``_`` and cannot address some characters, so those
+    are percent-encoded.
+    """
+    return "/".join(
+        _AWKWARD_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name) for name in names if name
+    )
+
+
+def as_delivered(reported: Column) -> Column:
+    """Undo :func:`as_stored` on a name or path that Spark reports, as it would stand in a URL."""
+    return _percent_decoded(_percent_decoded(reported))
 
 
 def _percent_decoded(name: Column) -> Column:

@@ -11,8 +11,8 @@ from gustline.model import PLAUSIBLE_RANGES, TIME, TURBINE
 
 DEFAULT_SET = "default"
 
-# Rules become part of the query plan, so a longer list is refused rather than collected.
-MAX_RULES = 10_000
+# Rules become part of the query plan, so by default a longer list is refused, not collected.
+DEFAULT_MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,26 +36,30 @@ PLAUSIBILITY_RULES = (
 )
 
 
-def rules_from_table(table: DataFrame, rule_set: str | None = DEFAULT_SET) -> list[Rule]:
+def rules_from_table(
+    table: DataFrame, rule_set: str | None = DEFAULT_SET, max_rules: int = DEFAULT_MAX_RULES
+) -> list[Rule]:
     """Load the usable rules of one set, or of all sets for None, in ``rule_no`` order.
 
     ``table`` has the columns ``rule_no``, ``rule_set``, ``rule_name``, ``rule_sql`` and
     ``description``.
     """
     lines = table if rule_set is None else table.where(F.col("rule_set") == rule_set)
-    rows = _collect_lines(lines.orderBy("rule_no"))
+    rows = _collect_lines(lines.orderBy("rule_no"), max_rules)
     rules = (Rule(r.rule_name, r.rule_sql, r.description, r.rule_set, r.rule_no) for r in rows)
     return usable_rules(rules, "the rule table" if rule_set is None else f"rule set {rule_set!r}")
 
 
-def rules_from_csv(spark: SparkSession, path: str) -> list[Rule]:
+def rules_from_csv(
+    spark: SparkSession, path: str, max_rules: int = DEFAULT_MAX_RULES
+) -> list[Rule]:
     """Load the usable rules of a CSV file with the header ``name,constraint[,description]``.
 
     Quoted fields may hold commas, doubled quotes and line breaks.
     """
     require_text(rules=path)
     lines = spark.read.csv(path, header=True, multiLine=True, escape='"')
-    rows = (row.asDict() for row in _collect_lines(lines))
+    rows = (row.asDict() for row in _collect_lines(lines, max_rules))
     rules = (
         Rule(row.get("name"), row.get("constraint"), row.get("description"), number=number)
         for number, row in enumerate(rows, start=1)
@@ -78,8 +82,8 @@ def usable_rules(rules: Iterable[Rule], origin: str = "the given rules") -> list
     return usable
 
 
-def _collect_lines(lines: DataFrame) -> list[Row]:
-    rows = lines.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleError(f"More than {MAX_RULES} quality rules")
+def _collect_lines(lines: DataFrame, max_rules: int) -> list[Row]:
+    rows = lines.limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise RuleError(f"More than {max_rules} quality rules; raise max_rules if that is meant")
     return rows

@@ -1,68 +1,104 @@
 """Publishing DataFrames as Parquet tables in a catalog namespace.
 
-Parquet has no transactions. Every write here can be repeated after a failure without losing or
-doubling rows, unless it says otherwise, but a table must have one writer at a time, and a reader
-may see it half replaced.
+No write touches published rows before its own are complete, so one that fails leaves them readable:
+
+- A whole table is written to the spare one of its two folders, ``a`` and ``b``, and the catalog is
+  then pointed there. The version before stays for queries still running, until the next overwrite.
+- Partitions are replaced by Spark's dynamic overwrite, which stages them and then renames each.
+
+Every write can be repeated after a failure without losing or doubling rows, unless it says
+otherwise. Parquet has no transactions, so a table must have one writer at a time, and a reader may
+see some partitions of a merge before the others.
 """
 
 import re
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gustline.errors import MissingTableError, UsageError, require_text
-from gustline.functions.clock import calendar_day
 from gustline.model import DATE
-from gustline.sources.folders import Folder, WorkingFolder
+from gustline.sources.folders import Folder
 from gustline.sources.scratch import fits_broadcast
 
 BATCH = "batch_id"
+LANE = "batch_lane"
+# The batches of a date share this many partitions, which bounds the date's files.
+LANES = 8
 
-Days = Collection[date | str]
+Partitions = Collection[date | int | str]
 
-# Marker files: a folder has been written in full, and a saved copy is no longer needed. Spark's own
-# ``_SUCCESS`` will not do, as clusters may switch it off.
+# Marker files: a folder holds the numbered version of a table, the catalog has been told so, and a
+# staged write needs no finishing. Spark's ``_SUCCESS`` will not do, as clusters may switch it off.
+_VERSION = "_VERSION_"
 _COMPLETE = "_COMPLETE"
 _SETTLED = "_SETTLED"
 
+_DATA_FILES = "{*.parquet,*=*/*.parquet,*=*/*=*/*.parquet}"
+
+
+@dataclass(frozen=True)
+class Staged:
+    """The next version of a table: written in full, but not yet seen by its readers."""
+
+    table: str
+    version: int
+    rows: DataFrame
+    row_count: int
+    partition_by: Sequence[str]
+    partitions: list[Row]
+
 
 class Warehouse:
     """The tables of one namespace, which is created if it is missing.
 
-    Each table lives in a folder of its own name below the namespace. Tables that the catalog has
-    forgotten, as a session without a metastore does on exit, are found there and registered again.
+    Each table lives in a folder of its own name below ``location``, or else where the catalog keeps
+    the namespace. Tables that the catalog has forgotten, as a session without a metastore does on
+    exit, are found there and registered again.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        require_text(namespace=namespace)
+        require_text(namespace=namespace, **({} if location is None else {"location": location}))
         if not re.fullmatch(r"\w+(\.\w+)?", namespace, re.ASCII):
             raise UsageError(f"Not a valid namespace: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
         self._registering = Lock()
-        place = f" LOCATION {str(location)!r}" if location else ""
+        wanted = location and Folder(spark, str(location)).qualified()
+        place = f" LOCATION {wanted!r}" if wanted else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{place}")
         self._root = Folder(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
+        self.location = self._root.qualified()
+        if wanted and wanted != self.location:
+            raise UsageError(f"Namespace {namespace} lies in {self.location}, not in {wanted}")
 
     def name(self, table: str) -> str:
         """The qualified name of a table, for use in SQL."""
         return f"{self.namespace}.{table}"
 
-    def path(self, table: str) -> str:
-        return self.folder(table).path
-
     def folder(self, table: str) -> Folder:
+        """The folder that holds all versions of a table."""
         return self._root.child(table)
 
+    def path(self, table: str) -> str:
+        """Where the files of the published version are."""
+        return self._files(table, self._version(table)).path
+
     def exists(self, table: str) -> bool:
         with self._registering:
-            return self.spark.catalog.tableExists(self.name(table)) or self._register_again(table)
+            version = self._version(table)
+            files = self._files(table, version)
+            is_current = not version or files.holds(_COMPLETE)
+            if is_current and self.spark.catalog.tableExists(self.name(table)):
+                return True
+            return self._register_again(table, files)
 
     def read(self, table: str) -> DataFrame:
         """The stored rows. Raises :class:`MissingTableError` if the table is absent."""
@@ -71,9 +107,16 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
-    def read_days(self, table: str, days: Days) -> DataFrame:
+    def read_days(self, table: str, days: Partitions) -> DataFrame:
         """The stored rows of some dates; the other partitions are not opened."""
-        return self.read(table).where(F.col(DATE).isin([calendar_day(day) for day in days]))
+        return self.read_partitions(table, DATE, days)
+
+    def read_partitions(self, table: str, by: str, values: Partitions) -> DataFrame:
+        """The stored rows that have one of ``values`` in the partition column ``by``."""
+        rows = self.read(table)
+        kind = rows.schema[by].dataType.simpleString()
+        listed = ", ".join(f"CAST({str(value)!r} AS {kind})" for value in values)
+        return rows.where(f"{by} IN ({listed})" if listed else "false")
 
     def row_counts(self, *tables: str) -> dict[str, int]:
         """The size of each table, counted in one job that reads no column. Absent tables have 0."""
@@ -88,13 +131,28 @@ class Warehouse:
         self.spark.catalog.createTable(self.name(table), path, "parquet", schema)
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the rows and schema of a table by ``rows``, which must not depend on it."""
-        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-        writer = writer.options(path=self.path(table), partitionOverwriteMode="static")
-        writer.saveAsTable(self.name(table))
-        self.folder(table).mark(_COMPLETE)
-        for outdated in self._unfinished_rewrites(table):
-            outdated.mark(_SETTLED)
+        """Replace the rows and schema of a table by ``rows``, which may be derived from it."""
+        self.publish(self.stage(table, rows, partition_by))
+
+    def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+        """Write the next version of a table, and leave the published one as it is."""
+        # This also moves the catalog off the spare folder, should a job have died before it did.
+        self.exists(table)
+        version = self._version(table) + 1
+        path = self._files(table, version).path
+        row_count, partitions = _write(rows, path, partition_by, "overwrite", "static")
+        written = self.spark.read.schema(rows.schema).parquet(path)
+        return Staged(table, version, written, row_count, partition_by, partitions)
+
+    def publish(self, *versions: Staged) -> None:
+        """Make staged versions the published ones. No data is moved."""
+        for staged in versions:
+            files = self._files(staged.table, staged.version)
+            with self._registering:
+                files.mark(f"{_VERSION}{staged.version}")
+                self._register(staged.table, files, staged.rows.schema, staged.partition_by)
+                self._add_partitions(staged.table, staged.partition_by, staged.partitions)
+                files.mark(_COMPLETE)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table. New columns are added to it, and stored rows read them as null.
@@ -107,14 +165,25 @@ class Warehouse:
             self.overwrite(table, rows, partition_by)
 
     def put_batch(
-        self, table: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
+        self, table: str, rows: DataFrame, batch_id: int, days: Partitions | None = None
     ) -> None:
-        """Like :meth:`append`, but a batch that is written again replaces its earlier attempt."""
-        batch = rows.withColumn(BATCH, F.lit(batch_id).cast("int"))
-        if self.exists(table):
-            self._write_into(table, batch, "overwrite")
-        else:
-            self.overwrite(table, batch, [BATCH, *partition_by])
+        """Like :meth:`append`, but a batch that is written again replaces its earlier attempt.
+
+        A batch is a partition of its own, unless it has a ``reading_date``. Then it joins one of a
+        few *lanes* of each of its ``days``, and is merged with the earlier batches there. So the
+        files of a date stay few, and a batch rewrites only a fraction of the dates it touches.
+        """
+        batch, layout = rows.withColumn(BATCH, F.lit(batch_id).cast("int")), [BATCH]
+        if DATE in rows.columns:
+            batch, layout = batch.withColumn(LANE, F.lit(batch_id % LANES)), [DATE, LANE]
+        if not self.exists(table):
+            return self.overwrite(table, batch, layout)
+        self.recover(table)
+        if DATE in rows.columns:
+            stored = self.read_days(table, distinct_days(rows) if days is None else days)
+            earlier = stored.where(f"{LANE} = {batch_id % LANES} AND {BATCH} != {batch_id}")
+            batch = clustered_by_day(earlier.unionByName(batch, allowMissingColumns=True))
+        self._write_into(table, batch, "overwrite")
 
     def add_columns(self, table: str, schema: StructType) -> None:
         """Give a table the columns of ``schema`` that it lacks, without rewriting any file."""
@@ -143,104 +212,120 @@ class Warehouse:
         self.replace(table, rows, scope=rows.select(*keys))
 
     def replace(
-        self, table: str, rows: DataFrame, scope: DataFrame, days: Days | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        scope: DataFrame,
+        partitions: Partitions | None = None,
+        by: str = DATE,
     ) -> None:
         """Delete the stored rows that match a row of ``scope`` by its columns, and insert ``rows``.
 
-        A table created here is partitioned by ``reading_date``, if it has one, and keeps the files
-        of all dates but ``days``. These must hold every date of the deleted and inserted rows, and
-        are those of ``rows`` by default.
+        A table created here is partitioned by the column ``by``, if it has one, and only its
+        ``partitions`` are written, once. These must hold all deleted and inserted rows, and are
+        those of ``rows`` by default.
         """
-        self.recover(table)
         if not self.exists(table):
-            self._create(table, rows)
-        elif self._partition_columns(table) != [DATE]:
-            self.rewrite(table, _merged(self.read(table), rows, scope))
-        else:
-            days = distinct_days(rows) if days is None else days
-            if days:
-                self.rewrite(table, _merged_by_day(self.read_days(table, days), rows, scope), days)
-
-    def rewrite(self, table: str, rows: DataFrame, days: Days = ()) -> None:
-        """Replace an unpartitioned table, or ``days`` of a dated one, by rows derived from it.
+            layout = [by] if by in rows.columns else []
+            return self.overwrite(table, rows.hint("rebalance", by) if layout else rows, layout)
+        if self._partition_columns(table) != [by]:
+            return self.overwrite(table, _merged(self.read(table), rows, scope))
 
-        The new content is saved beside the table first. If the job dies while the table is being
-        overwritten, :meth:`recover` finishes the work from that copy, so no row can be lost.
-        """
-        copy = WorkingFolder(self._rewrites(table), "rows")
-        rows.write.parquet(copy.path, mode="append")
-        copy.mark(_COMPLETE)
-        saved = self.spark.read.schema(rows.schema).parquet(copy.path)
-        self._write_into(table, saved, "overwrite")
-        if days:
-            self._empty_days(table, set(map(str, days)).difference(distinct_days(saved)))
-        copy.mark(_SETTLED)
-        copy.remove()
+        self.recover(table)
+        partitions = distinct_values(rows, by) if partitions is None else partitions
+        if partitions:
+            merged = _merged_in_place(self.read_partitions(table, by, partitions), rows, scope, by)
+            written = {value for (value,) in self._write_into(table, merged, "overwrite")}
+            self._clear(table, by, set(map(str, partitions)) - written)
 
     def recover(self, table: str) -> None:
-        """Finish a :meth:`rewrite` that was interrupted. Call it before building on a table."""
-        for copy in self._unfinished_rewrites(table):
-            saved = self.spark.read.parquet(copy.path)
-            if self.exists(table):
-                self._write_into(table, saved, "overwrite")
-            else:
-                self._create(table, saved)
-            copy.mark(_SETTLED)
-
-    def _create(self, table: str, rows: DataFrame) -> None:
-        if DATE in rows.columns:
-            self.overwrite(table, clustered_by_day(rows), [DATE])
-        else:
-            self.overwrite(table, rows)
+        """Finish a merge that died while Spark was swapping its partitions in.
 
-    def _empty_days(self, table: str, days: Days) -> None:
-        """Clear dates that are left without rows, which overwriting by partition skips."""
-        for day in days:
+        Those not yet swapped are still in Spark's staging folder. Call this before building on a
+        table that is merged into.
+        """
+        files = self._files(table, self._version(table))
+        for staging in map(files.child, files.names(".spark-staging-*")):
+            if staging.holds("*=*") and not staging.holds(f"{{_temporary,{_SETTLED}}}"):
+                saved = self.spark.read.option("basePath", staging.path)
+                self._write_into(table, saved.parquet(f"{staging.path}/*=*"), "overwrite")
+                self.spark.catalog.recoverPartitions(self.name(table))
+                staging.mark(_SETTLED)
+
+    def _version(self, table: str) -> int:
+        """The number of the published version; 0 for files that lie right in the folder."""
+        marks = self.folder(table).names(f"{{a,b}}/{_VERSION}*")
+        return max((int(mark.removeprefix(_VERSION)) for mark in marks), default=0)
+
+    def _files(self, table: str, version: int) -> Folder:
+        return self.folder(f"{table}/{'a' if version % 2 else 'b'}" if version else table)
+
+    def _clear(self, table: str, by: str, values: Partitions) -> None:
+        """Empty the partitions that are left without rows, which a dynamic overwrite skips."""
+        for value in values:
             self.spark.sql(
-                f"INSERT OVERWRITE {self.name(table)} PARTITION ({DATE} = '{day}') "
+                f"INSERT OVERWRITE {self.name(table)} PARTITION ({by} = '{value}') "
                 "BY NAME SELECT * FROM {nothing}",
-                nothing=self.spark.createDataFrame([], self.read(table).drop(DATE).schema),
+                nothing=self.spark.createDataFrame([], self.read(table).drop(by).schema).limit(0),
             )
 
-    def _rewrites(self, table: str) -> Folder:
-        return self._root.child(f"pending-rewrites/{table}")
-
-    def _unfinished_rewrites(self, table: str) -> list[Folder]:
-        rewrites = self._rewrites(table)
-        copies = map(rewrites.child, rewrites.names())
-        return [copy for copy in copies if copy.holds(_COMPLETE) and not copy.holds(_SETTLED)]
-
-    def _write_into(self, table: str, rows: DataFrame, mode: str) -> None:
-        """Append to a table, or overwrite those of its partitions that ``rows`` fall into."""
+    def _write_into(self, table: str, rows: DataFrame, mode: str) -> list[Row]:
+        """Append to a table, or overwrite the partitions that ``rows`` fall into. Returns those."""
         self.add_columns(table, rows.schema)
-        partitions = self._partition_columns(table)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(self.path(table))
-        self.folder(table).mark(_COMPLETE)
-        if partitions:
-            self.spark.catalog.recoverPartitions(self.name(table))
+        partition_by = self._partition_columns(table)
+        _, partitions = _write(rows, self.path(table), partition_by, mode, "dynamic")
+        self._add_partitions(table, partition_by, partitions)
         self.spark.catalog.refreshTable(self.name(table))
+        return partitions
+
+    def _add_partitions(self, table: str, by: Sequence[str], partitions: list[Row]) -> None:
+        def clause(values: Row) -> str:
+            literals = ("NULL" if value is None else repr(value) for value in values)
+            return f"PARTITION ({', '.join(map('{} = {}'.format, by, literals))})"
+
+        if clauses := " ".join(map(clause, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {clauses}")
 
     def _partition_columns(self, table: str) -> list[str]:
         lines = [row.col_name for row in self.spark.sql(f"DESCRIBE {self.name(table)}").collect()]
         return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []
 
-    def _register_again(self, table: str) -> bool:
-        folder = self.folder(table)
-        committed = folder.holds(f"{{{_COMPLETE},_spark_metadata/[0-9]*}}")
-        if not (committed and folder.holds("{*.parquet,*=*}")):
+    def _register(self, table: str, files: Folder, schema: StructType, by: Sequence[str]) -> None:
+        """Point the catalog at the files. Tables are external, so dropping one deletes nothing."""
+        layout = f"PARTITIONED BY ({', '.join(by)})" if by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} ({schema.toDDL()}) USING parquet {layout} "
+            f"LOCATION {files.path!r}"
+        )
+
+    def _register_again(self, table: str, files: Folder) -> bool:
+        committed = files.holds(f"{{{_VERSION}*,{_COMPLETE},_spark_metadata/[0-9]*}}")
+        # If a merge died while it swapped the only partition, the staged one tells the schema.
+        places = [files, *map(files.child, files.names(".spark-staging-*"))]
+        sample = next((place for place in places if place.holds(_DATA_FILES)), None)
+        if not (committed and sample):
             return False
-        self.spark.catalog.createTable(self.name(table), folder.path, "parquet", mergeSchema="true")
-        if self._partition_columns(table):
+        reader = self.spark.read.options(mergeSchema="true", basePath=sample.path)
+        schema = reader.parquet(sample.path if sample is files else f"{sample.path}/*=*").schema
+        last = (name for name in schema.names[-2:] if name.isidentifier())
+        by = [name for name in last if sample.holds(f"{{{name}=*,*=*/{name}=*}}")]
+        self._register(table, files, schema, by)
+        if by:
             self.spark.catalog.recoverPartitions(self.name(table))
+        files.mark(_COMPLETE)
         return True
 
 
+def distinct_values(rows: DataFrame, column: str) -> list[str]:
+    """The values of a partition column, in order and as text. The catalog lists as many."""
+    values = F.sort_array(F.collect_list(column)).cast("array<string>")
+    return rows.select(column).distinct().agg(values).first()[0]
+
+
 def distinct_days(rows: DataFrame) -> list[str]:
     """The dates in ``rows``, in order and as ISO text. The calendar bounds their number."""
-    days = rows.select(DATE).dropna().distinct()
-    numbered = days.select(F.unix_date(DATE), F.col(DATE).cast("string")).collect()
-    return [text for _, text in sorted(numbered)]
+    return distinct_values(rows, DATE)
 
 
 def clustered_by_day(rows: DataFrame) -> DataFrame:
@@ -248,16 +333,29 @@ def clustered_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DATE)
 
 
+def _write(
+    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, overwrite_mode: str
+) -> tuple[int, list[Row]]:
+    """Write rows, and return their number and the values of the partitions that they fell into."""
+    seen, measures = Observation(), [F.count("*").alias("rows")]
+    if partition_by:
+        as_texts = f"array<struct<{', '.join(f'{name}: string' for name in partition_by)}>>"
+        measures.append(F.collect_set(F.struct(*partition_by)).cast(as_texts).alias("partitions"))
+    writer = rows.observe(seen, *measures).write.mode(mode).partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
+    return seen.get["rows"], seen.get.get("partitions", [])
+
+
 def _merged(stored: DataFrame, rows: DataFrame, scope: DataFrame) -> DataFrame:
     kept = stored.join(scope, scope.columns, "left_anti").select(stored.columns)
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
-def _merged_by_day(stored: DataFrame, rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """Stored rows are already clustered by date, so a small change does not shuffle them at all."""
+def _merged_in_place(stored: DataFrame, rows: DataFrame, scope: DataFrame, by: str) -> DataFrame:
+    """Stored rows are already clustered by partition, so a small change does not shuffle them."""
     if fits_broadcast(scope):
-        return _merged(stored, clustered_by_day(rows), F.broadcast(scope))
-    return clustered_by_day(_merged(stored, rows, scope))
+        return _merged(stored, rows.hint("rebalance", by), F.broadcast(scope))
+    return _merged(stored, rows, scope).hint("rebalance", by)
 
 
 def _require_unique(rows: DataFrame, keys: Sequence[str]) -> None:

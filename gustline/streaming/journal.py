@@ -1,7 +1,8 @@
 """The memory of a stream that must be able to revise any result, however late a row comes.
 
 Such memory never expires, so it would outgrow a state store. It is a table instead, partitioned by
-micro-batch and date: a repeated batch replaces itself, and only the dates it touches are opened.
+date: a repeated batch replaces itself, only the dates that a batch touches are opened, and each
+date keeps to a few files however many batches add to it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.model import DATE
 from gustline.sources.scratch import lookup_table
-from gustline.sources.warehouse import BATCH, Days, Warehouse, distinct_days
+from gustline.sources.warehouse import BATCH, Partitions, Warehouse, distinct_days
 
 
 @dataclass(frozen=True)
@@ -26,13 +26,10 @@ class Journal:
     def name(self) -> str:
         return f"{self.table}_journal"
 
-    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, Days]:
-        """Store a micro-batch. Returns all rows of its dates, with ``batch_id``, and the dates.
-
-        The rows are not shuffled, as a file of readings holds few dates to begin with.
-        """
-        self.warehouse.put_batch(self.name, rows, batch_id, [DATE])
-        days = distinct_days(self.warehouse.read(self.name).where(F.col(BATCH) == batch_id))
+    def record(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, Partitions]:
+        """Store a micro-batch. Returns all rows of its dates, with ``batch_id``, and the dates."""
+        days = distinct_days(rows)
+        self.warehouse.put_batch(self.name, rows, batch_id, days)
         return self.warehouse.read_days(self.name, days), days
 
     def record_and_publish(

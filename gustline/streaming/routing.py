@@ -73,10 +73,12 @@ def start_deduplication(
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         firsts = least_copies(batch).withColumn(DATE, date_of())
+        days = distinct_days(batch.select(date_of()))
         if warehouse.exists(FIRST_SEEN):
-            stored = warehouse.read_days(FIRST_SEEN, distinct_days(batch.select(date_of())))
+            warehouse.recover(FIRST_SEEN)
+            stored = warehouse.read_days(FIRST_SEEN, days)
             firsts = unseen_rows(firsts, stored.where(F.col(BATCH) != batch_id))
-        warehouse.put_batch(FIRST_SEEN, clustered_by_day(firsts), batch_id, [DATE])
+        warehouse.put_batch(FIRST_SEEN, clustered_by_day(firsts), batch_id, days)
 
     valid = readings.where(is_valid()).select(*KEY, *MEASURES)
     checkpoint = checkpoint_of(warehouse, FIRST_SEEN, progress_folder)
@@ -99,8 +101,9 @@ def start_correction_audit(
     journal = Journal(warehouse, POWER_CHANGES)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        known, _ = journal.record(batch, batch_id)
-        warehouse.put_batch(POWER_CHANGES, _power_changes(known, batch_id, max_days), batch_id)
+        known, days = journal.record(batch, batch_id)
+        changes = _power_changes(known, batch_id, max_days).withColumn(DATE, date_of())
+        warehouse.put_batch(POWER_CHANGES, clustered_by_day(changes), batch_id, days)
 
     def tagged(rows: DataFrame, version: str) -> DataFrame:
         valid = rows.where(is_valid()).withColumn("version", F.lit(version))
@@ -124,9 +127,13 @@ def _power_changes(known: DataFrame, batch_id: int, max_days: int) -> DataFrame:
         for version in ("old", "new")
     )
     old, new = F.col("old"), F.col("new")
-    changes = old_rows.join(lookup_table(new_rows.distinct()), list(KEY)).where(
-        (F.greatest(old[BATCH], new[BATCH]) == batch_id)
-        & (new[INGESTED_AT] - old[INGESTED_AT]).between(hours(0), hours(24 * max_days))
+    resent = lookup_table(new_rows.distinct())
+    # One side of each join has just arrived, so stored rows never meet each other again.
+    by_old = old_rows.where(old[BATCH] == batch_id).join(resent, list(KEY))
+    by_new = old_rows.where(old[BATCH] != batch_id)
+    by_new = by_new.join(resent.where(new[BATCH] == batch_id), list(KEY))
+    changes = by_old.union(by_new).where(
+        (new[INGESTED_AT] - old[INGESTED_AT]).between(hours(0), hours(24 * max_days))
         & ~old[POWER].eqNullSafe(new[POWER])
     )
     return new_rows.join(lookup_table(changes), [*KEY, "new"]).select(

@@ -10,6 +10,7 @@ from gustline.functions.clock import date_of
 from gustline.functions.measures import is_valid
 from gustline.model import DATE, POWER, SITE, SPEED, TIME, TURBINE
 from gustline.operators.register import sited_turbines
+from gustline.sources.scratch import materialize
 from gustline.sources.warehouse import Warehouse, clustered_by_day
 from gustline.streaming.journal import Journal
 from gustline.streaming.runner import checkpoint_of, start_batches
@@ -37,8 +38,8 @@ def start_site_power(
     journal = Journal(Warehouse(readings.sparkSession, namespace), SITE_POWER)
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
-        totals = _period_totals(batch, register, period_hours, slide_hours)
-        journal.record_and_publish(clustered_by_day(totals), batch_id, [SITE, PERIOD], _site_view)
+        totals = clustered_by_day(_period_totals(batch, register, period_hours, slide_hours))
+        journal.record_and_publish(materialize(totals), batch_id, [SITE, PERIOD], _site_view)
 
     valid = readings.where(is_valid()).select(TURBINE, TIME, SPEED, POWER)
     checkpoint = checkpoint_of(journal.warehouse, SITE_POWER, progress_folder)

@@ -1,18 +1,27 @@
-"""Live views that Spark keeps as streaming aggregates: last values and reporting sessions."""
+"""Live views with few rows per turbine: last values and reporting sessions.
 
-from pyspark.sql import Column, DataFrame
+Their tables are partitioned by ranges of turbine ids, and a micro-batch writes only the ranges of
+the turbines that it has heard from.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.clock import hours
+from gustline.functions.clock import hours, minutes
 from gustline.functions.measures import is_valid
 from gustline.model import MEASURES, POWER, TIME, TURBINE
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.scratch import lookup_table, materialize
+from gustline.sources.warehouse import BATCH, Warehouse, distinct_values
 from gustline.streaming.runner import checkpoint_of, start_batches
 
 STATUS = "live_turbine_status"
 SESSIONS = "live_reporting_sessions"
 
+ID_RANGE = "turbine_range"
+# Neighbouring ids tend to report together. The ranges wrap around, so garbled ids add only so many.
+_IDS_PER_RANGE, _RANGES = 4096, 256
+
 
 def start_latest_status(
     readings: DataFrame, namespace: str, progress_folder: str, interval: str | None = None
@@ -33,13 +42,15 @@ def start_latest_status(
         "last_time",
         *((-F.col(f"{measure}.negated")).alias(measure) for measure in MEASURES),
         F.col(f"{POWER}.{TIME}").alias("power_time"),
+        _id_range(),
     )
 
-    def publish(fleet: DataFrame, _batch_id: int) -> None:
-        warehouse.overwrite(STATUS, fleet)
+    def merge(updates: DataFrame, _batch_id: int) -> None:
+        updates = materialize(updates, "status")
+        warehouse.replace(STATUS, updates, updates.select(TURBINE), by=ID_RANGE)
 
     checkpoint = checkpoint_of(warehouse, STATUS, progress_folder)
-    return start_batches(status, publish, checkpoint, interval, "complete")
+    return start_batches(status, merge, checkpoint, interval, "update")
 
 
 def with_silence(status: DataFrame, silent_hours: int = 24) -> DataFrame:
@@ -55,19 +66,59 @@ def start_reporting_sessions(
     max_pause_minutes: int = 90,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each turbine's unbroken periods of reporting. A late row can join two of them."""
+    """Keep each turbine's unbroken periods of reporting. A late row can join two of them.
+
+    The table is the only memory. The sessions of a micro-batch are merged with the stored ones of
+    their turbines, and carry its ``batch_id``, so that a repeated batch skips the turbines it did.
+    """
     warehouse = Warehouse(readings.sparkSession, namespace)
-    session = F.session_window(TIME, f"{max_pause_minutes} minutes")
-    sessions = readings.where(is_valid()).groupBy(TURBINE, session)
-    sessions = sessions.agg(
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        sessions = materialize(_sessions_within(batch, max_pause_minutes), "sessions")
+        ranges = distinct_values(sessions, ID_RANGE)
+        if not warehouse.exists(SESSIONS):
+            touched = sessions.select(TURBINE)
+        else:
+            warehouse.recover(SESSIONS)
+            stored = warehouse.read_partitions(SESSIONS, ID_RANGE, ranges)
+            done = stored.where(F.col(BATCH) == batch_id)
+            touched = lookup_table(sessions.select(TURBINE).subtract(done.select(TURBINE)))
+            both = sessions.unionByName(stored.drop(BATCH)).join(touched, TURBINE, "left_semi")
+            sessions = _joined(both, max_pause_minutes)
+        sessions = sessions.withColumn(BATCH, F.lit(batch_id))
+        warehouse.replace(SESSIONS, sessions, touched, ranges, by=ID_RANGE)
+
+    valid = readings.where(is_valid()).select(TURBINE, TIME, POWER)
+    checkpoint = checkpoint_of(warehouse, SESSIONS, progress_folder)
+    return start_batches(valid, merge, checkpoint, interval)
+
+
+def _id_range() -> Column:
+    return F.expr(f"{TURBINE} div {_IDS_PER_RANGE} % {_RANGES}").cast("int").alias(ID_RANGE)
+
+
+def _sessions_within(rows: DataFrame, max_pause_minutes: int) -> DataFrame:
+    sessions = rows.groupBy(TURBINE, F.session_window(TIME, f"{max_pause_minutes} minutes")).agg(
         F.min(TIME).alias("first_time"),
         F.max(TIME).alias("last_time"),
         F.count("*").alias("row_count"),
         F.max(POWER).alias("max_power"),
     )
+    return sessions.drop("session_window").select("*", _id_range())
 
-    def publish(current: DataFrame, _batch_id: int) -> None:
-        warehouse.overwrite(SESSIONS, current.drop("session_window"))
 
-    checkpoint = checkpoint_of(warehouse, SESSIONS, progress_folder)
-    return start_batches(sessions, publish, checkpoint, interval, "complete")
+def _joined(sessions: DataFrame, max_pause_minutes: int) -> DataFrame:
+    """Merge each turbine's sessions that overlap or lie no more than the pause apart."""
+    in_order = Window.partitionBy(TURBINE).orderBy("first_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn(
+        "is_new", F.col("first_time") - reached > minutes(max_pause_minutes)
+    )
+    numbered = marked.withColumn("number", F.count_if("is_new").over(in_order))
+    merged = numbered.groupBy(TURBINE, ID_RANGE, "number").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("row_count").alias("row_count"),
+        F.max("max_power").alias("max_power"),
+    )
+    return merged.drop("number")

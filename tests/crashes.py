@@ -1,5 +1,7 @@
 """Stopping a job on purpose, to see what repeating it does."""
 
+import os
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -19,10 +21,11 @@ def crash(method: str, table: str, after: bool = False) -> Iterator[None]:
     write = getattr(Warehouse, method)
 
     def failing(warehouse, name, *args, **kwargs):
-        if name != table or after:
+        if name != table:
+            return write(warehouse, name, *args, **kwargs)
+        if after:
             write(warehouse, name, *args, **kwargs)
-        if name == table:
-            raise OSError(MESSAGE)
+        raise OSError(MESSAGE)
 
     with mock.patch.object(Warehouse, method, failing), pytest.raises(Exception, match=MESSAGE):
         yield
@@ -33,6 +36,12 @@ def data_files(warehouse: Warehouse, table: str, partition: str = "") -> set[Pat
     return set(Path(urlparse(warehouse.path(table)).path, partition).rglob("*.parquet"))
 
 
+def back_date(path: Path) -> None:
+    """Make a file look a year old, as one from a backlog that was copied with its times."""
+    then = time.time() - 365 * 24 * 3600
+    os.utime(path, (then, then))
+
+
 def forget_tables(warehouse: Warehouse) -> None:
     """Empty the catalog but keep the files, as the end of a session without a metastore does."""
     for table in warehouse.spark.catalog.listTables(warehouse.namespace):

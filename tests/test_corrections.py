@@ -2,11 +2,12 @@
 
 import pytest
 
-from gustline.plans import tables
-from gustline.plans.corrections import backfill, publish_history
+from gustline.operators.quality import quarantined_rows
+from gustline.plans import layers, tables
+from gustline.plans.corrections import backfill, publish_history, restate
 from gustline.plans.quarantine import gate_bronze, replay_quarantine
 from gustline.sources.rules import PLAUSIBILITY_RULES, Rule
-from tests.builders import DELIVERED, at, column, frame, hourly, reading
+from tests.builders import DELIVERED, at, column, frame, hourly, reading, write_csv
 from tests.comparison import assert_same_rows
 from tests.crashes import crash
 
@@ -45,7 +46,7 @@ def test_a_replay_releases_rows_once_however_often_it_runs(spark, warehouse, sto
     warehouse.overwrite(tables.BRONZE, frame(spark, bronze))
     gate_bronze(spark, warehouse.namespace, PLAUSIBILITY_RULES)
     if stops_midway:
-        with crash("rewrite", tables.QUARANTINE):
+        with crash("overwrite", tables.QUARANTINE):
             replay_quarantine(spark, warehouse.namespace, RELAXED)
 
     for _ in range(2):
@@ -53,3 +54,45 @@ def test_a_replay_releases_rows_once_however_often_it_runs(spark, warehouse, sto
         assert column(warehouse.read(tables.VALID), "power_output") == [1.0, -0.2, -0.2]
         quarantine = warehouse.read(tables.QUARANTINE)
         assert column(quarantine, "failed_rules") == [["small_negatives_pass"]]
+
+
+def test_a_second_replay_by_the_same_rules_keeps_what_the_first_released(spark, warehouse):
+    warehouse.overwrite(tables.BRONZE, frame(spark, hourly([1.0, -0.1])))
+    gate_bronze(spark, warehouse.namespace, PLAUSIBILITY_RULES)
+    replay_quarantine(spark, warehouse.namespace, RELAXED)
+    later = quarantined_rows(frame(spark, [reading(2, -0.2)]), PLAUSIBILITY_RULES)
+    warehouse.append(tables.QUARANTINE, later)
+    replay_quarantine(spark, warehouse.namespace, RELAXED)
+    assert column(warehouse.read(tables.VALID), "power_output") == [1.0, -0.1, -0.2]
+
+
+def test_released_and_corrected_rows_reach_gold_and_outlast_later_runs(spark, warehouse, tmp_path):
+    def published() -> tuple:
+        summary = warehouse.read(tables.DAILY_SUMMARY).first()
+        return *summary[2:], column(warehouse.read(tables.QUARANTINE), "power_output")
+
+    write_csv(tmp_path / "landing", "night.csv", hourly([1.0, 2.0, -0.2, -999.0]))
+    places = (warehouse.namespace, str(tmp_path / "landing"), str(tmp_path / "progress"))
+    layers.run_layers(spark, *places, PLAUSIBILITY_RULES)
+    replay_quarantine(spark, warehouse.namespace, RELAXED)
+    backfill(spark, warehouse.namespace, resent(spark, [reading(1, 5.2), reading(0, -7.0)], 40))
+    layers.aggregate_gold(spark, warehouse.namespace)
+    assert published() == (-0.2, 5.2, 2.0, 3, [-7.0, -999.0])
+
+    replay_quarantine(spark, warehouse.namespace, [Rule("no_code", "power_output > -10")])
+    layers.run_layers(spark, *places, PLAUSIBILITY_RULES)
+    assert published() == (-7.0, 5.2, -0.6667, 3, [-999.0])
+
+
+def test_a_restatement_prefers_corrections_then_originals_and_can_be_repeated(spark, warehouse):
+    bronze = [*hourly([1.0, 1.0, -0.1, -0.1, None]), reading(1, -0.3), reading(2, -0.2)]
+    warehouse.overwrite(tables.BRONZE, frame(spark, bronze))
+    place = (warehouse.namespace, warehouse.location)
+    layers.republish(spark, *place, PLAUSIBILITY_RULES)
+    late = resent(spark, [reading(0, 4.0), reading(0, 3.0), *[reading(1, -9.0)] * 2], 41)
+    delivery = resent(spark, [reading(0, 0.5), reading(3, 2.0)], 40).union(late)
+    for _ in range(2):
+        assert restate(spark, *place, RELAXED, delivery)[tables.QUARANTINE] == 2
+    cleaned = warehouse.read(tables.CLEANED)
+    assert column(cleaned, "power_output") == [3.0, 1.0, -0.2, 2.0, 2.0]
+    assert column(cleaned, "origin") == ["correction", "gate", "replay", "correction", "gate"]

@@ -81,3 +81,17 @@ def test_a_new_header_name_adds_a_column_without_rewriting_rows(spark, warehouse
 
     assert column(warehouse.read(tables.EXTENDED), "rotor_rpm") == [None, 11.5]
     assert first_files < data_files(warehouse, tables.EXTENDED)
+
+
+@pytest.mark.parametrize(
+    ("max_extra_columns", "counts"),
+    [
+        (None, {tables.EXTENDED: 2, "added_columns": 1100}),
+        (10, {tables.EXTENDED: 1, tables.SET_ASIDE: 1}),
+    ],
+)
+def test_a_wide_header_blocks_no_other_file(spark, warehouse, max_extra_columns, counts):
+    wide = csv_text([reading(1)], ",".join([HEADER, *(f"c{n}" for n in range(1100))]))
+    files = delivery(spark, "sound.csv", csv_text([reading(0)])).union(delivery(spark, "w", wide))
+    report = intake.append_by_header(spark, warehouse.namespace, files, 0, max_extra_columns)
+    assert report == counts

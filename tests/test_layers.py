@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql.types import StructType
 
 from gustline.errors import RuleError, UsageError
-from gustline.model import READING_SCHEMA
+from gustline.model import READING_COLUMNS, READING_SCHEMA
 from gustline.plans import layers, tables
-from gustline.plans.dashboard import VIEWS, dashboard_view
+from gustline.plans.dashboard import VIEWS, dashboard_view, file_lineage
 from gustline.queries.inputs import new_warehouse
+from gustline.sources.csv_files import read_csv
 from gustline.sources.rules import PLAUSIBILITY_RULES, Rule
-from tests.builders import column, frame, hourly, reading, write_csv
-from tests.crashes import crash, data_files, forget_tables
+from tests.builders import HEADER, at, column, frame, hourly, reading, write_csv
+from tests.comparison import assert_same_rows
+from tests.crashes import back_date, crash, data_files, forget_tables
 
 FIRST = hourly(3.0 + hour % 5 for hour in range(30))
 SECOND = hourly((2.0 + hour % 4 for hour in range(30)), turbine=2)
@@ -89,7 +91,7 @@ def test_a_rerun_changes_nothing_and_a_late_file_only_its_day(spark, warehouse,
 
 def test_a_failed_stage_reruns_alone_in_a_new_session(spark, warehouse, landing, places):
     write_csv(landing, "night.csv", FIRST)
-    with crash("overwrite", tables.DAILY_SUMMARY):
+    with crash("stage", tables.DAILY_SUMMARY):
         layers.run_layers(spark, *places, PLAUSIBILITY_RULES)
     silver = data_files(warehouse, tables.CLEANED)
     forget_tables(warehouse)
@@ -129,3 +131,56 @@ def test_a_refresh_keeps_lineage_and_drops_powerless_turbines(spark, warehouse,
     assert column(warehouse.read(tables.CLEANED), "source_file") == ["b.csv", "a.csv"]
     assert column(warehouse.read(tables.QUARANTINE), "source_file") == ["a.csv"]
     assert layers.refresh_with_lineage(spark, *places, PLAUSIBILITY_RULES) == counts
+
+
+def test_a_year_old_backlog_is_read_once_in_batches_of_the_chosen_size(
+    spark, warehouse, landing, places, tmp_path
+):
+    write_csv(landing, "today.csv", FIRST[:1])
+    layers.ingest_bronze(spark, *places)
+    for site in ("north", "south"):
+        write_csv(landing / site, "old.csv", FIRST[1:2])
+        back_date(landing / site / "old.csv")
+    for _ in range(2):
+        layers.ingest_bronze(spark, *places, batch_bytes=1)
+
+    paths = column(warehouse.read(tables.BRONZE), "source_path", ["source_path"])
+    assert paths == [f"file:{landing}/{name}.csv" for name in ("north/old", "south/old", "today")]
+    assert (tmp_path / "progress" / tables.BRONZE / "commits" / "2").exists()
+
+
+def test_every_garbled_line_gives_one_row_in_batch_and_stream(spark, warehouse, landing, places):
+    # Made-up faults: a dump of 200,000 fields, a tab, NUL bytes, and a carriage return in mid-line.
+    wide = f"{at(0)},1,10,180,3" + ',"x"' * 200_000
+    landing.mkdir()
+    (landing / "a.csv").write_text("\n".join([HEADER, wide, "\t", "\0\0", f"{at(1)},1,1\r0,180,3"]))
+    layers.ingest_bronze(spark, *places)
+    expected = frame(spark, [reading(0), (), (), reading(1, speed=None)])
+    assert_same_rows(warehouse.read(tables.BRONZE).select(*READING_COLUMNS), expected)
+    assert_same_rows(read_csv(spark, str(landing)), expected)
+
+
+def test_a_rule_that_raises_leaves_all_six_tables_as_they_were(spark, warehouse, caplog):
+    warehouse.overwrite(tables.BRONZE, frame(spark, [*FIRST, reading(40, 0.0), reading(41, -5.0)]))
+    place = (warehouse.namespace, warehouse.location)
+    counts = layers.republish(spark, *place, PLAUSIBILITY_RULES)
+    assert list(counts.values()) == [1, 31, 2, 1, 0, 0]
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        layers.republish(spark, *place, [Rule("ratio", "wind_speed / power_output < 2")])
+    assert "republish failed: [DIVIDE_BY_ZERO]" in caplog.text
+    with crash("stage", tables.ANOMALY_SUMMARY):
+        layers.republish(spark, *place, [Rule("strong", "power_output > 5")])
+    forget_tables(warehouse)
+    assert warehouse.row_counts(*counts) == counts
+
+
+def test_a_traced_run_accounts_for_each_files_rows(spark, warehouse, landing):
+    landing.mkdir()
+    write_csv(landing / "b", "night.csv", hourly([3.0] * 8 + [9.0]))
+    write_csv(landing / "a", "night.csv", [reading(0), reading(0), reading(1, -5.0)])
+    place = (warehouse.namespace, warehouse.location)
+    layers.run_traced(spark, *place, str(landing), PLAUSIBILITY_RULES)
+    assert sorted(file_lineage(spark, *place).collect()) == [
+        (f"file:{landing}/a/night.csv", 3, 1, 1, 1, 0),
+        (f"file:{landing}/b/night.csv", 9, 0, 1, 8, 1),
+    ]

@@ -7,14 +7,16 @@ import pytest
 
 from gustline.functions.measures import is_valid
 from gustline.model import KEY, MEASURES, POWER
+from gustline.plans.live import run_stream
 from gustline.queries import streams
 from gustline.queries.sql_steps import KEYED_VALUES, READINGS
 from gustline.sources.dataset import SCHEMAS, Dataset
 from gustline.sources.rules import PLAUSIBILITY_RULES
+from gustline.sources.warehouse import LANES
 from gustline.streaming import days, routing, sites, status
-from tests.builders import DELIVERED, at, column, hourly, reading, table
+from tests.builders import DELIVERED, REGISTER, at, column, frame, hourly, reading, table
 from tests.comparison import assert_same_rows, run_sql
-from tests.crashes import crash, forget_tables
+from tests.crashes import back_date, crash, data_files, forget_tables
 
 
 class Feed:
@@ -127,13 +129,13 @@ def test_the_only_alert_is_withdrawn_when_late_rows_explain_it(feed, drain, ware
 
 
 def test_a_late_row_never_displaces_a_newer_status(deliver_roughly, warehouse, assert_matches):
-    deliver_roughly(status.start_latest_status, "overwrite", status.STATUS)
+    deliver_roughly(status.start_latest_status, "replace", status.STATUS)
     current = status.with_silence(warehouse.read(status.STATUS))
     assert_matches(current, streams.STREAM_LATEST_STATUS_SQL)
 
 
 def test_late_rows_join_sessions(deliver_roughly, warehouse, assert_matches):
-    deliver_roughly(status.start_reporting_sessions, "overwrite", status.SESSIONS)
+    deliver_roughly(status.start_reporting_sessions, "replace", status.SESSIONS)
     assert_matches(warehouse.read(status.SESSIONS), streams.STREAM_REPORTING_SESSIONS_SQL)
 
 
@@ -175,3 +177,77 @@ def test_with_an_interval_a_stream_keeps_running(feed, warehouse, tmp_path):
             assert warehouse.read(days.DAILY_SUMMARY).first().record_count == hour + 1
     finally:
         query.stop()
+
+
+def test_twenty_batches_of_old_files_are_read_once_into_few_files(spark, warehouse, tmp_path):
+    def run() -> int:
+        places = (str(tmp_path), warehouse.namespace, str(tmp_path / "progress"))
+        return run_stream(spark, "deduplicate", *places, batch_bytes=1)[routing.FIRST_SEEN]
+
+    feed = Feed(spark, tmp_path / "raw_readings.parquet")
+    feed.add_readings([reading(0)])
+    assert run() == 1
+    for hour in range(1, 20):
+        feed.add_readings([reading(hour - 1), reading(hour)])
+        back_date(feed.folder / f"{hour + 1}.parquet")
+    assert [run(), run()] == [20, 20]
+    assert warehouse.read(routing.FIRST_SEEN).selectExpr("max(batch_id)").first()[0] > 2 * LANES
+    assert len(data_files(warehouse, routing.FIRST_SEEN)) <= LANES
+
+
+@pytest.mark.parametrize(
+    ("start", "name"),
+    [
+        (status.start_latest_status, status.STATUS),
+        (status.start_reporting_sessions, status.SESSIONS),
+    ],
+)
+def test_a_batch_leaves_the_files_of_distant_turbines_alone(feed, drain, warehouse, start, name):
+    feed.add_readings([reading(0), reading(0, turbine=10_000)])
+    drain(start)
+    before = data_files(warehouse, name)
+    feed.add_readings([reading(1)])
+    drain(start)
+    assert len(before & data_files(warehouse, name)) == 1
+    assert column(warehouse.read(name), "last_time", ["turbine_id"]) == [at(1), at(0)]
+
+
+def test_the_status_takes_each_measure_from_its_own_newest_row(feed, drain, warehouse):
+    rows = [reading(30, None, speed=None), reading(29, 2.0, speed=7.0), reading(29, 1.0, speed=8.0)]
+    rows += [reading(40, -999.0), reading(6, None, turbine=2), reading(5.99, turbine=3)]
+    feed.add_readings(rows)
+    drain(status.start_latest_status)
+    current = status.with_silence(warehouse.read(status.STATUS).drop(status.ID_RANGE))
+    assert sorted(current.collect()) == [
+        (1, at(30), 7.0, 180.0, 1.0, at(29), False),
+        (2, at(6), 10.0, 180.0, None, None, False),
+        (3, at(5.99), 10.0, 180.0, 3.0, at(5.99), True),
+    ]
+
+
+def test_a_row_counts_in_both_site_periods_that_hold_it(spark, feed, drain, warehouse):
+    register = frame(
+        spark, [(1, 1, 7, "M", 3.0), (2, 1, 7, "M", 3.0), (3, 1, None, "M", 3.0)], REGISTER
+    )
+    feed.add_readings([reading(3, 1.0)] * 2 + [reading(6, None, 2, 4.0), reading(3, turbine=3)])
+    drain(partial(sites.start_site_power, register=register))
+    assert sorted(warehouse.read(sites.SITE_POWER).drop("reading_date").collect()) == [
+        (7, at(0), 2, 10.0, 1.0, 1.0),
+        (7, at(3), 3, 8.0, 1.0, 1.0),
+        (7, at(6), 1, 4.0, None, None),
+    ]
+
+
+def test_a_change_is_logged_for_each_copy_resent_within_thirty_days(
+    spark, tmp_path, feed, drain, warehouse
+):
+    feed.add_readings(hourly([1.0] * 4 + [None]))
+    delays = [
+        (0, 2.0, 720), (0, 2.0, 720), (1, 2.0, 720.1), (2, 2.0, -1), (3, None, 0), (4, None, 1)
+    ]
+    resent = Feed(spark, tmp_path / "resent")
+    resent.add(
+        table([(*reading(h, p), at(50 + wait), "r.csv") for h, p, wait in delays], DELIVERED)
+    )
+    drain(partial(routing.start_correction_audit, resent=resent.stream))
+    assert column(warehouse.read(routing.POWER_CHANGES), "new_power") == [2.0, 2.0, None]

@@ -1,7 +1,6 @@
 """Overwriting, appending to and merging into Parquet tables, also after a failure."""
 
 from datetime import datetime
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import date_of
 from gustline.model import DATE, DAY_KEY, KEY, POWER
 from gustline.session import scoped_settings
-from gustline.sources.scratch import BROADCAST_BYTES_SETTING
+from gustline.sources.scratch import BROADCAST_BYTES_SETTING, materialize
 from gustline.sources.warehouse import Warehouse
 from tests.builders import at, column, frame, hourly, reading
-from tests.crashes import data_files, forget_tables
+from tests.crashes import MESSAGE, crash, data_files, forget_tables
 
 TABLE = "readings"
 
@@ -91,19 +90,41 @@ def test_replacing_can_leave_a_date_without_rows(spark, warehouse):
     assert column(warehouse.read(TABLE), POWER) == [1.0]
 
 
-@pytest.mark.parametrize("build", [dated, frame])
-def test_a_merge_that_dies_halfway_through_its_write_loses_no_row(spark, warehouse, build):
-    write = Warehouse._write_into
+def failing_late(rows):
+    """The rows, with an error that strikes only while the last of them is being written."""
+    power = F.when(F.hour("reading_time") == 5, F.raise_error(MESSAGE)).otherwise(F.col(POWER))
+    return rows.withColumn(POWER, power)
+
+
+@pytest.mark.parametrize("earlier_versions", [1, 2])
+def test_an_overwrite_that_fails_inside_its_write_keeps_the_table(
+    spark, warehouse, earlier_versions
+):
+    for version in range(earlier_versions):
+        warehouse.overwrite(TABLE, frame(spark, [reading(0, float(version))]))
+    with pytest.raises(Exception, match=MESSAGE):
+        warehouse.overwrite(TABLE, failing_late(materialize(frame(spark, hourly([9.0] * 6)))))
+    for _ in range(2):
+        assert column(warehouse.read(TABLE), POWER) == [earlier_versions - 1]
+        forget_tables(warehouse)
+    warehouse.overwrite(TABLE, warehouse.read(TABLE).withColumn(POWER, F.col(POWER) + 5))
+    assert column(spark.table(warehouse.name(TABLE)), POWER) == [earlier_versions + 4]
+
 
-    def write_one_row(self, table, rows, mode):
-        write(self, table, rows.limit(1), mode)
-        raise OSError("stopped for the test")
+def test_a_version_that_the_catalog_never_heard_of_is_picked_up(spark, warehouse):
+    warehouse.overwrite(TABLE, frame(spark, [reading(0, 1.0)]))
+    with crash("_register", TABLE):
+        warehouse.overwrite(TABLE, dated(spark, [reading(0, 2.0)]), [DATE])
+    assert column(warehouse.read_days(TABLE, [at(0).date()]), POWER) == [2.0]
 
+
+@pytest.mark.parametrize("build", [dated, frame])
+def test_a_merge_that_dies_halfway_through_its_write_loses_no_row(spark, warehouse, build):
     warehouse.upsert(TABLE, build(spark, hourly([1.0] * 5)), KEY)
-    corrections = build(spark, hourly([2.0] * 2, first_hour=4))
-    with mock.patch.object(Warehouse, "_write_into", write_one_row), pytest.raises(OSError):
-        warehouse.upsert(TABLE, corrections, KEY)
-    assert warehouse.read(TABLE).count() == 1
+    corrections = materialize(build(spark, hourly([2.0] * 2, first_hour=4)))
+    with pytest.raises(Exception, match=MESSAGE):
+        warehouse.upsert(TABLE, failing_late(corrections), KEY)
+    assert column(warehouse.read(TABLE), POWER) == [1.0] * 5
 
     forget_tables(warehouse)
     warehouse.upsert(TABLE, corrections, KEY)
@@ -112,9 +133,32 @@ def test_a_merge_that_dies_halfway_through_its_write_loses_no_row(spark, warehou
     assert column(warehouse.read(TABLE), POWER) == [3.0, 1.0, 1.0, 1.0, 2.0, 2.0]
 
 
+def test_a_merge_that_dies_between_dropping_a_date_and_moving_it_in_is_finished(spark, warehouse):
+    warehouse.upsert(TABLE, dated(spark, hourly([1.0] * 3)), KEY)
+    # What Spark leaves behind at that moment: the date only in its staging folder.
+    day = data_files(warehouse, TABLE).pop().parent
+    (staging := day.parent / ".spark-staging-1").mkdir()
+    day.rename(staging / day.name)
+
+    forget_tables(warehouse)
+    for hour in range(2):
+        warehouse.upsert(TABLE, dated(spark, [reading(hour, 2.0)]), KEY)
+    assert column(warehouse.read(TABLE), POWER) == [2.0, 2.0, 1.0]
+
+
 def test_tables_that_the_catalog_forgot_are_found_with_all_their_columns(spark, warehouse):
-    warehouse.put_batch(TABLE, dated(spark, [reading(0)]), 0, [DATE])
+    warehouse.put_batch(TABLE, dated(spark, [reading(0)]), 0)
     warehouse.put_batch(TABLE, dated(spark, [reading(30)]).withColumn("rotor_rpm", F.lit(9.0)), 1)
     forget_tables(warehouse)
     assert column(warehouse.read(TABLE), "rotor_rpm") == [None, 9.0]
     assert warehouse.read_days(TABLE, [at(30).date()]).count() == 1
+
+
+def test_a_namespace_lives_at_its_location_and_nowhere_else(spark, tmp_path):
+    location = tmp_path / "reçu 1"
+    Warehouse(spark, "placed", str(location)).overwrite(TABLE, spark.range(3))
+    assert list(location.glob(f"{TABLE}/*/*.parquet"))
+    assert Warehouse(spark, "placed", f"{location}/").read(TABLE).count() == 3
+    for elsewhere, mistake in ((str(tmp_path), "lies in"), (" ", "blank: location")):
+        with pytest.raises(ValueError, match=mistake):
+            Warehouse(spark, "placed", elsewhere)
