@@ -1,15 +1,15 @@
 """Finding and dropping near-duplicate documents with BagMinHash.
 
-Two texts are *linked* if they share a band of their signatures and the weighted Jaccard similarity
-of their bags of shingles, computed exactly, reaches the threshold. A *class* is a connected
-component of the links. No bucket is capped, and yet a bucket's pairs are not listed:
+Texts that share a band of their signatures fall into one *bucket*. Two of them are *linked* if the
+weighted Jaccard similarity of their bags of shingles, computed exactly, reaches the threshold. A
+*class* is a connected component of the links. No bucket is capped, yet its pairs are not listed:
 
 1. Equal texts collapse into one node.
 2. Each member of a bucket is compared with the bucket's most central member only. That joins a
    group of near copies, however large, with about one comparison per text.
 3. Where a bucket still holds several classes, a link between them could have been missed. A text
-   can overlap another class only in the shingles that occur outside its own, which rules out
-   nearly all such pairs without looking at them. Those that remain are compared.
+   that is too far from the centre can be close to another only if they deviate from it alike, so
+   they are paired by their rare shingles. That rules out no link, but nearly all other pairs.
 """
 
 from dataclasses import dataclass
@@ -169,52 +169,45 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
 def _pairs_across_classes(
     spokes: DataFrame, labels: DataFrame, bags: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that share a bucket, lie in different classes, and could still be linked."""
-    members = _with_label(spokes.select("bucket", "node", "size"), lookup_table(labels))
-    mixed = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("classes"))
-        .where(F.col("classes") > 1)
-    )
-    members = materialize(members.join(lookup_table(mixed.drop("classes")), "bucket"))
-    reaches = _reaches(members.select("node", "label").distinct(), bags, similarity)
-    members = materialize(members.join(reaches, "node"))
-
-    # Every such pair has a member outside the bucket's largest class. It first meets the distinct
-    # sizes in its bucket, and then only the members of the sizes that suit it.
-    others = members.select(
-        "bucket",
-        F.col("node").alias("other"),
-        F.col("size").alias("other_size"),
-        F.col("label").alias("other_label"),
-        F.col("reach").alias("other_reach"),
-    )
-    sizes = others.groupBy("bucket", "other_size").agg(F.max("other_reach").alias("widest"))
-    strays = members.where(F.col("label") != F.col("largest")).join(lookup_table(sizes), "bucket")
-    strays = strays.where("other_size <= reach AND size <= widest")
-    pairs = others.join(lookup_table(strays), ["bucket", "other_size"])
-    return pairs.where(
+    """Among the members of buckets with several classes, the pairs that could join two classes."""
+    members = _with_label(spokes.select("bucket", "node"), lookup_table(labels))
+    mixed = members.groupBy("bucket").agg(_crosses_classes()).where("crosses")
+    unsettled = members.join(lookup_table(mixed), "bucket").select("node", "label").distinct()
+    holders = _rare_shingles(unsettled, bags, similarity)
+
+    # Every such pair has a member outside the largest class that holds the shingle. It first meets
+    # the distinct sizes of the holders, and then only the holders of the sizes that suit it.
+    cells = holders.groupBy("shingle", F.col("size").alias("other_size"))
+    cells = lookup_table(cells.agg(F.max("reach").alias("widest")))
+    largest = holders.groupBy("shingle", "label").count().groupBy("shingle")
+    largest = lookup_table(largest.agg(F.max_by("label", "count").alias("largest")))
+    strays = holders.join(largest, "shingle").where("label != largest")
+    strays = strays.join(cells, "shingle").where("other_size <= reach AND size <= widest")
+    others = holders.toDF("shingle", "other", "other_label", "other_size", "other_reach")
+    return others.join(lookup_table(strays), ["shingle", "other_size"]).where(
         "size <= other_reach AND label != other_label AND (other_label = largest OR node < other)"
     )
 
 
-def _reaches(nodes: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The size of the largest bag in another class to which each ``node`` could be linked.
+def _rare_shingles(nodes: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` that could be the rarest one that a ``node`` shares with another class.
 
-    Bags of sizes ``a`` and ``b`` reach similarity ``t`` only if they overlap in ``(a + b) * t /
-    (1 + t)`` shingles. A node without enough shingles outside its class for any partner is left out.
+    The two bags then overlap at most in that shingle and the node's more frequent ones. Sizes ``a``
+    and ``b`` need an overlap of ``(a + b) * t / (1 + t)`` for similarity ``t``, which bounds the
+    size of the partner: the ``reach``. This is prefix filtering with positions (Xiao and others, 2008).
     """
-    held = bags.join(lookup_table(nodes), "node")
-    held = held.select("node", "label", F.size("bag").alias("size"), "bag")
+    held = bags.join(lookup_table(nodes), "node").withColumn("size", F.size("bag"))
     held = held.select("node", "label", "size", F.explode("bag").alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("crosses"))
-    crossing = held.join(lookup_table(spread.where("crosses").select("shingle")), "shingle")
-    counted = crossing.groupBy("node", "size").count()
-    reach = F.col("count") * (1 + 1 / similarity.least) - F.col("size")
-    hopeful = counted.where(F.col("count") >= similarity.least * F.col("size"))
-    return lookup_table(hopeful.select("node", reach.alias("reach")))
+    spread = held.groupBy("shingle").agg(_crosses_classes(), F.count("*").alias("holders"))
+    crossing = held.join(lookup_table(spread.where("crosses").drop("crosses")), "shingle")
+    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    rare = crossing.withColumn("overlap", overlap).where(f"overlap >= {similarity.least}D * size")
+    reach = F.col("overlap") * (1 + 1 / similarity.least) - F.col("size")
+    return materialize(rare.select("shingle", "node", "label", "size", reach.alias("reach")))
+
+
+def _crosses_classes() -> Column:
+    return (F.min("label") != F.max("label")).alias("crosses")
 
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
