@@ -13,7 +13,7 @@ The texts are never shuffled. They are stored once in *blocks* of a few megabyte
 
 Below the last level a fingerprint has 32 bits, as a collision merely keeps a candidate. At the last
 it has 64, and an independent hash chooses the bucket. Buckets grow in number with the corpus, so a
-window's chance of being mistaken for another stays below 1e-13 at any size.
+window's chance of being mistaken for another stays below 1e-11 at any size.
 """
 
 import math
@@ -48,7 +48,9 @@ from gustline.shipping import ship_library
 from gustline.sources.scratch import materialize_and_measure, materialize_by
 
 WINDOW_WORDS = 13
-BLOCK_BYTES = 4 * 2**20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 * 2**20, 64 * 2**20
+# A bucket holds only fingerprints, so it can take the windows of several blocks' worth of text.
+BLOCKS_PER_BUCKET = 4
 
 _RESULTS = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _QUESTIONS = "block long, bucket long, payload binary, owners binary, hits long"
@@ -73,7 +75,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     window_words: int = WINDOW_WORDS,
     first_length: int = 4,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove every word inside a window that also occurs in a document with a smaller id.
 
@@ -86,10 +88,11 @@ def remove_repeated_passages(
     null id neither loses words nor causes a loss. Repeats within one document stay.
 
     Neither ``first_length`` nor ``block_bytes`` changes the result. Doubling starts at four words
-    because nearly all shorter windows are shared. A task needs about 40 times ``block_bytes`` of
-    memory, and larger blocks make for fewer and fuller messages.
+    because nearly all shorter windows are shared. A task needs about 30 times ``block_bytes`` of
+    memory. By default blocks have 4 MB, and in a corpus of terabytes up to 64 MB, so that a message
+    still carries many fingerprints.
     """
-    if min(window_words, first_length, block_bytes) < 1:
+    if min(window_words, first_length, 1 if block_bytes is None else block_bytes) < 1:
         raise UsageError("The window, the first length and the block size must be positive")
     ship_library(docs.sparkSession)
     results = StructType.fromDDL(_RESULTS)
@@ -123,9 +126,14 @@ def window_lengths(first_length: int, window_words: int) -> Iterator[int]:
 
 
 def _store_in_blocks(
-    docs: DataFrame, stored_as: dict[str, str], block_bytes: int
+    docs: DataFrame, stored_as: dict[str, str], block_bytes: int | None
 ) -> tuple[DataFrame, int]:
     """The rows with their ``block`` and ``place``, and how many buckets their windows need."""
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+    total = docs.agg(F.zeroifnull(F.sum(size))).first()[0]
+    block_bytes = block_bytes or min(max(10 * math.isqrt(total), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(math.ceil(total / (BLOCKS_PER_BUCKET * block_bytes)), 2 * n_tasks)
 
     def number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block, seen = TaskContext.get().partitionId() << 32, 0
@@ -134,17 +142,15 @@ def _store_in_blocks(
             yield batch.append_column("block", pa.array(first_block + before[:-1] // block_bytes))
             seen = before[-1]
 
-    text = F.make_valid_utf8(F.col("text").cast("string"))
     rows = docs.select(
         *(named(name).alias(stored) for name, stored in stored_as.items() if stored != "text"),
         doc_id(),
-        text.alias("text"),
-        (F.zeroifnull(F.octet_length(text)).cast("long") + _ROW_BYTES).alias("bytes"),
+        F.make_valid_utf8(F.col("text").cast("string")).alias("text"),
+        size.alias("bytes"),
     )
     rows = rows.mapInArrow(number_blocks, StructType([*rows.schema]).add("block", "long"))
     blocks = materialize_by(rows.withColumn("place", F.monotonically_increasing_id()), "block")
-    total = blocks.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
-    return blocks, max(math.ceil(total / block_bytes), 1)
+    return blocks, n_buckets
 
 
 def _next_answers(
@@ -173,7 +179,8 @@ class _Block:
 
     def survivors(self, level: _Level, answers: pa.Table) -> np.ndarray:
         """The starts of the windows that are shared; at the last level, with an earlier id."""
-        note, replies = (payloads := answers.sort_by("bucket")["payload"])[:1], payloads[1:]
+        payloads = answers.sort_by("bucket")["payload"]
+        note, replies = payloads[:1], payloads[1:]
         windows = _Candidates(self, np.flatnonzero(np.unpackbits(flat_bytes(note)[0])), level)
         elsewhere = np.empty(len(windows.order), bool)
         elsewhere[windows.order] = _unpack_flags(replies, windows.message_sizes)
@@ -198,7 +205,8 @@ class _Candidates:
 
         running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes)))
         buckets = np.empty(len(fingerprints), np.min_scalar_type(level.n_buckets))
-        buckets[self.group] = mix(running[starts + level.length] - running[starts]) % level.n_buckets
+        word_sums = running[starts + level.length] - running[starts]
+        buckets[self.group] = mix(word_sums) % level.n_buckets
         self.order = np.argsort(buckets, kind="stable")
         firsts, self.message_sizes = runs(buckets[self.order])
         self.message_buckets = buckets[self.order[firsts]].astype(np.int64)

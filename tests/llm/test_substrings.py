@@ -43,7 +43,9 @@ def test_lengths_double_up_to_the_window():
 @pytest.mark.parametrize(("length", "first_length", "block_bytes"), [(13, 4, 900), (6, 1, 10**6)])
 def test_texts_of_two_letters_full_of_near_misses(spark, length, first_length, block_bytes):
     draw = random.Random(length)
-    rows = [(draw.randrange(50), " ".join(draw.choices("ab", k=draw.randrange(90)))) for _ in range(70)]
+    rows = [
+        (draw.randrange(50), " ".join(draw.choices("ab", k=draw.randrange(90)))) for _ in range(70)
+    ]
     cut = remove_repeated_passages(documents(spark, rows), length, first_length, block_bytes)
     assert outcomes(cut) == by_all_windows(rows, length)
 
@@ -75,5 +77,6 @@ def test_twelve_shared_words_stay_and_thirteen_go_with_the_layout_kept(spark):
 @pytest.mark.parametrize("rows", [[], [(n, f"{n} " * 20) for n in range(5)]])
 def test_doubling_stops_when_no_candidate_survives(spark, rows):
     with mock.patch.object(substrings, "_next_answers", wraps=substrings._next_answers) as levels:
-        assert outcomes(remove_repeated_passages(documents(spark, rows))) == by_all_windows(rows, 13)
+        cut = remove_repeated_passages(documents(spark, rows))
+    assert outcomes(cut) == by_all_windows(rows, 13)
     assert levels.call_count == 1
