@@ -1,8 +1,8 @@
 """A BM25 inverted index that answers many queries at once with block-max WAND.
 
-Posting lists are cut into blocks by ranges of entries, and each block knows its highest score
-(Ding and Suel, 2011; Dimopoulos and others, 2013). A query skips every range whose block maxima
-cannot reach the threshold. In the others, WAND moves its cursors from pivot to pivot and scores only
+Posting lists are cut into blocks by ranges of entries, and each block knows its highest score (Ding
+and Suel, 2011; Dimopoulos and others, 2013). A query skips every range whose block maxima cannot
+reach the threshold. In the others, WAND moves its cursors from pivot to pivot and scores only
 entries that could reach it. All queries take these steps together, as array operations.
 """
 
@@ -87,7 +87,8 @@ class Bm25Index:
             enough = np.where(reach >= threshold - _SLACK, entries, _NO_PIVOT)
             pivots = np.minimum.reduceat(enough, firsts)
 
-            # Where no cursor lags behind the pivot it is scored and passed; elsewhere they catch up.
+            # Where no cursor lags behind the pivot it is scored and passed; elsewhere they catch
+            # up.
             aligned = entries[firsts] == pivots
             scored = np.repeat(np.where(aligned, pivots, -1), sizes) == entries
             scores = np.add.reduceat(self._scores[cursors] * scored, firsts)

@@ -20,7 +20,7 @@ class Chain:
 
 @dataclass(frozen=True)
 class ChainModel:
-    """A labelling scores ``features @ weights`` at each 1, and ``transitions[a, b]`` at each step."""
+    """A labelling scores ``features @ weights`` at each 1, and ``transitions`` at each step."""
 
     weights: np.ndarray
     transitions: np.ndarray

@@ -40,7 +40,8 @@ def fit_tree(features: pd.DataFrame, labels: np.ndarray, max_depth: int, min_lea
 
     is_low = features[best[0]].to_numpy(float) <= best[1]
     low, high = (
-        fit_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
+        fit_tree(features[side], labels[side], max_depth - 1, min_leaf)
+        for side in (is_low, ~is_low)
     )
     return low if low == high else Split(*best, low, high)
 

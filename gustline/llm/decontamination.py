@@ -96,7 +96,8 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTe
     ``score``, ``question_overlap`` and ``answer_overlap`` are the highest of its leaks, or 0.
     """
     evidence = ("score", "question_overlap", "answer_overlap")
-    summaries = _leaks(docs, items, test).groupBy(_identity("text_hash")).agg(
+    leaks = _leaks(docs, items, test)
+    summaries = leaks.groupBy(_identity("text_hash")).agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         *(F.max(name).alias(name) for name in evidence),
     )
@@ -109,7 +110,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTe
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
-    """The rows, with all their columns, that hold no item. Rows that share an id are judged apart."""
+    """The rows, with all their columns, that hold no item. Each is judged by its own text."""
     leaking = _leaks(docs, items, test).select(_identity("text_hash")).distinct()
     rows = docs.select(F.struct("*").alias("row"), _identity(_text_hash()))
     return rows.join(lookup_table(leaking), "identity", "left_anti").select("row.*")
@@ -125,7 +126,9 @@ def _identity(text_hash: Column | str) -> Column:
 
 
 def _leaks(docs: DataFrame, items: DataFrame, test: LeakTest) -> DataFrame:
-    items = items.select(F.col("item_id").cast("long"), whole_text("question"), whole_text("answer"))
+    items = items.select(
+        F.col("item_id").cast("long"), whole_text("question"), whole_text("answer")
+    )
     size = F.octet_length("question").cast("long") + F.octet_length("answer") + 8
     items, measured = materialize_and_measure(items.distinct(), bytes=F.zeroifnull(F.sum(size)))
     n_shards = max(math.ceil(measured["bytes"] / test.shard_bytes), 1)
@@ -191,8 +194,8 @@ class _ItemIndex:
         # A word lies in the passage that starts in its stride, and in the one before.
         within = np.clip([stride, stride - 1], 0, n_passages[row] - 1)
         passages, passage_rows = offsets_of(n_passages)[row] + within, owners_of(n_passages)
-        matches = self._bm25.search(passages.ravel(), np.tile(terms[known], 2), self._test.min_score)
-        for passage, entry, scores in matches:
+        queries = (passages.ravel(), np.tile(terms[known], 2))
+        for passage, entry, scores in self._bm25.search(*queries, self._test.min_score):
             for text, item, score in zip(passage_rows[passage], self._entry_items[entry], scores):
                 best[text][item] = max(round(score, 9), best[text].get(item, 0))
         return best

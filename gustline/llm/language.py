@@ -1,9 +1,9 @@
 """Language identification by rank-order profiles of n-grams (Cavnar and Trenkle, 1994).
 
-A *profile* lists the most frequent n-grams of one to three characters, in order. They are taken from
-the words in lower case with a space on each side; anything but a letter separates words. A text
-gets the language whose profile has the least *out-of-place distance* from its own: the sum of how
-far each of its n-grams is from the rank that it has there.
+A *profile* lists the most frequent n-grams of one to three characters, in order. They are taken
+from the words in lower case with a space on each side; anything but a letter separates words. A
+text gets the language whose profile has the least *out-of-place distance* from its own: the sum of
+how far each of its n-grams is from the rank that it has there.
 """
 
 from collections.abc import Iterator
@@ -55,8 +55,8 @@ def fit_language_profiles(
     top, measured = materialize_and_measure(top, languages=F.count_if(F.col("rank") == 1))
     if measured["languages"] > max_languages:
         raise UsageError(f"{measured['languages']} languages exceed max_languages={max_languages}")
-    ranked = top.toArrow().to_pandas().sort_values("rank")
-    return LanguageProfiles({lang: own.to_numpy() for lang, own in ranked.groupby("lang").ngram}, size)
+    ranked = top.toArrow().to_pandas().sort_values("rank").groupby("lang")["ngram"]
+    return LanguageProfiles({lang: ngrams.to_numpy() for lang, ngrams in ranked}, size)
 
 
 def identify_language(

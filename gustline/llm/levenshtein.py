@@ -4,8 +4,8 @@ Each word has a Levenshtein automaton, which accepts the strings within a few ed
 automata of all words are walked through the trie of the lexicon together. A word leaves a branch as
 soon as its automaton has no state left, and terms with a common prefix share the steps for it.
 
-An automaton is held as one bit set per number of edits (Wu and Manber, 1992): bit ``i`` of set ``e``
-says that ``e`` edits turn the word's first ``i`` characters into the path walked so far.
+An automaton is held as one bit set per number of edits (Wu and Manber, 1992): bit ``i`` of set
+``e`` says that ``e`` edits turn the word's first ``i`` characters into the path walked so far.
 """
 
 from collections.abc import Iterator, Mapping
@@ -52,7 +52,7 @@ class LexiconTrie:
             node.term = number
 
     def matches(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The word, the term and their edit distance, for every pair within the term's tolerance."""
+        """The word, the term and their edit distance, for every pair within tolerance."""
         eligible = np.flatnonzero(pc.utf8_length(words).to_numpy() <= self._longest)
         step = _MASKS_PER_PASS // (len(self._alphabet) + 1)
         found = [np.empty((3, 0), np.int64)]

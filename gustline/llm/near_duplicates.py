@@ -62,7 +62,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Repeated rows all count towards ``class_size``. Other columns are ignored.
     """
     signed = _signed(docs, similarity)
-    rows = signed.select("doc_id", "digest").join(_classes(docs, signed, similarity), "digest", "left")
+    rows = signed.join(_classes(docs, signed, similarity), "digest", "left")
     class_id = F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
     return rows.select(
         "doc_id",
@@ -78,8 +78,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = docs.select(F.struct("*").alias("row"), doc_id(), _digest())
     alone = rows.join(classes, "digest", "left_anti")
     leaders = rows.join(classes.where("leads"), "digest")
-    leaders = leaders.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).dropDuplicates(["digest"])
-    return alone.select("row.*").union(leaders.select("row.*"))
+    leaders = leaders.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return alone.select("row.*").union(leaders.dropDuplicates(["digest"]).select("row.*"))
 
 
 def _digest() -> Column:
@@ -148,22 +148,22 @@ def _bags(
 
 def _spokes(members: DataFrame) -> DataFrame:
     """Each member of a bucket but the most central one, with that one as ``other``."""
-    hub = F.max(F.struct("centrality", "node", "size"))
-    hubs = members.groupBy("bucket").agg(hub["node"].alias("other"), hub["size"].alias("other_size"))
+    hub, buckets = F.max(F.struct("centrality", "node", "size")), members.groupBy("bucket")
+    hubs = buckets.agg(hub["node"].alias("other"), hub["size"].alias("other_size"))
     return members.join(lookup_table(hubs), "bucket").where(F.col("node") != F.col("other"))
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of ``node`` and ``other`` whose bags are similar enough."""
-    comparable = F.least("size", "other_size") >= similarity.least * F.greatest("size", "other_size")
+    sizes = ("size", "other_size")
+    comparable = F.least(*sizes) >= similarity.least * F.greatest(*sizes)
     pairs = lookup_table(pairs.where(comparable).select("node", "other").distinct())
     # Nothing after the second join needs its partitioning, so Spark can split a hub's pairs.
     both = bags.join(pairs, "node").join(bags.toDF("other", "other_bag").hint("merge"), "other")
     overlap = F.size(F.array_intersect("bag", "other_bag"))
     total = F.size("bag").cast("long") + F.size("other_bag")
     similar = overlap * (1 + similarity.least) >= total * similarity.least
-    # As a generator the costly test is not taken for a join condition and checked more than once.
-    return materialize(both.select("node", F.explode(F.when(similar, F.array("other"))).alias("other")))
+    return materialize(both.where(similar).select("node", "other"), "links")
 
 
 def _pairs_across_classes(
@@ -194,7 +194,8 @@ def _rare_shingles(nodes: DataFrame, bags: DataFrame, similarity: Similarity) ->
 
     The two bags then overlap at most in that shingle and the node's more frequent ones. Sizes ``a``
     and ``b`` need an overlap of ``(a + b) * t / (1 + t)`` for similarity ``t``, which bounds the
-    size of the partner: the ``reach``. This is prefix filtering with positions (Xiao and others, 2008).
+    size of the partner: the ``reach``. This is prefix filtering with positions (Xiao and others,
+    2008).
     """
     held = bags.join(lookup_table(nodes), "node").withColumn("size", F.size("bag"))
     held = held.select("node", "label", "size", F.explode("bag").alias("shingle"))

@@ -124,7 +124,8 @@ class _Lines:
         word_bytes = row_sums(words.ends - words.starts, self._word_offsets)
         self.word_chars = word_bytes - self._count(_UTF8_CONTINUATIONS)
         self.n_symbols = self._count(SYMBOLS)
-        self.is_duplicate = pd.Index(distinct(self._strings)[0] * len(texts) + self.rows).duplicated()
+        wordings, _ = distinct(self._strings)
+        self.is_duplicate = pd.Index(wordings * len(texts) + self.rows).duplicated()
 
         starts = words.window_starts(REPEAT_WORDS)
         windows = window_hashes(words.hashes, REPEAT_WORDS)[starts]

@@ -120,7 +120,8 @@ _WORDS_SQL = r"""
 
 QUALITY_MEASURES_SQL = rf"""
     WITH docs AS ({_WORDS_SQL}),
-    words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+    words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
     windows AS (
         SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS run
         FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
@@ -144,7 +145,8 @@ QUALITY_MEASURES_SQL = rf"""
 
 REPEATED_PASSAGE_REMOVAL_SQL = f"""
     WITH docs AS ({_WORDS_SQL}),
-    words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+    words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
     windows AS (
         SELECT *, CASE WHEN count(*) OVER w = 13 THEN string_agg(word, ' ') OVER w END AS run
         FROM words

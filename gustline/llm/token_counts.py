@@ -1,12 +1,12 @@
 """Counting the tokens of a unigram tokenizer, without producing them.
 
 A unigram tokenizer cuts a text into the pieces whose scores have the highest sum. The forward score
-of a prefix does not depend on what follows it. So the distinct pre-tokens of many texts are inserted
-into a trie, a score and a token count are computed once for each node, and a text's count is the sum
-of those stored at the terminal nodes of its pre-tokens.
+of a prefix does not depend on what follows it. So the distinct pre-tokens of many texts are
+inserted into a trie, a score and a token count are computed once for each node, and a text's count
+is the sum of those stored at the terminal nodes of its pre-tokens.
 
-A pre-token ends wherever no piece holds the two characters around the cut. No token can cross such a
-place, so the counts are exactly those of segmenting the whole text.
+A pre-token ends wherever no piece holds the two characters around the cut. No token can cross such
+a place, so the counts are exactly those of segmenting the whole text.
 """
 
 import math
@@ -130,7 +130,8 @@ class _Counter:
             tried, child = ranges(offsets_of(n_open)[parent], n_tried), owners_of(n_tried)
             states = self._edges.get_indexer(open_states[tried] * _POINTS + point[child]) + 1
             before = open_costs[tried]
-            by_piece = np.minimum.reduceat(before + self._state_costs[states], offsets_of(n_tried)[:-1])
+            totals = before + self._state_costs[states]
+            by_piece = np.minimum.reduceat(totals, offsets_of(n_tried)[:-1])
             best = np.minimum(by_piece, best[parent] + self._unknown_costs(point))
 
             alive = states > 0

@@ -1,8 +1,8 @@
 """Scoring abuse with a lexicon that tolerates misspellings and looks at the context of each hit.
 
-A *hit* is a word within a few edits of a term (see :mod:`gustline.llm.levenshtein`), unless it is an
-ordinary word in its own right, as "crown" is beside "clown". A hit counts less for each edit. Its
-context then decides whether it is abuse: quotation marks around it and reporting words near it
+A *hit* is a word within a few edits of a term (see :mod:`gustline.llm.levenshtein`), unless it is
+an ordinary word in its own right, as "crown" is beside "clown". A hit counts less for each edit.
+Its context then decides whether it is abuse: quotation marks around it and reporting words near it
 lower its weight, and a reader who is addressed raises it. A logistic model turns the summed weight
 and its density into a probability.
 """
@@ -68,9 +68,10 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from a score of 0.5, else 0), and the evidence.
 
-    The evidence is ``n_words``, ``n_hits``, ``n_quoted`` of those, their summed weight as ``abuse``,
-    and the distinct ``terms`` hit. A word equally close to several terms hits the first. A null or
-    empty text scores like any other without hits. Each row is judged alone, by its whole text only.
+    The evidence is ``n_words``, ``n_hits``, ``n_quoted`` of those, their summed weight as
+    ``abuse``, and the distinct ``terms`` hit. A word equally close to several terms hits the first.
+    A null or empty text scores like any other without hits. Each row is judged alone, by its whole
+    text only.
     """
     schema = """score double, predicted int, n_words long, n_hits long, n_quoted long,
         abuse double, terms array<string>"""
@@ -238,7 +239,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method, with a weak pull to the default weights, which decide where data is scarce."""
+    """Newton's method, with a weak pull to the default weights for where data is scarce."""
     prior, pull = np.array(ToxicityModel.weights), np.array([0.1, 0.1, 0.001])
 
     def loss(weights: np.ndarray) -> float:

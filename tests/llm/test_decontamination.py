@@ -1,4 +1,4 @@
-"""Retrieval equals exhaustive BM25, and only real leaks pass verification. The items are made up."""
+"""Retrieval equals exhaustive BM25, and only real leaks are verified. The items are made up."""
 
 import math
 import random
@@ -84,10 +84,13 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, items, test):
         7: prose(4, 30),
         8: " ".join(words(104, 30) + words(7, 12)),
     }
-    rows |= {n: " ".join(words(n, n - 200) + SHORT_ITEM + words(n + 500, 90)) for n in range(200, 330)}
+    rows |= {
+        n: " ".join(words(n, n - 200) + SHORT_ITEM + words(n + 500, 90)) for n in range(200, 330)
+    }
     leaks = find_leaks(documents(spark, rows.items()), items, test).orderBy("doc_id").collect()
 
-    expected = [(0, 1), (1, 1), (3, 2), (4, 3), (7, None), (8, 7), *((n, 3) for n in range(200, 330))]
+    expected = [(0, 1), (1, 1), (3, 2), (4, 3), (7, None), (8, 7)]
+    expected += [(n, 3) for n in range(200, 330)]
     assert [(leak.doc_id, leak.item_id) for leak in leaks] == expected
     assert [(leak.question_overlap, leak.answer_overlap) for leak in leaks[:2]] == [(1, 1), (1, 0)]
 
@@ -98,7 +101,9 @@ def test_odd_rows_are_judged_by_their_own_text(spark, items, no_broadcasts):
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(ODD_ROWS)
-    flags = Counter((row.contaminated, row.n_items) for row in flag_contaminated(docs, items).collect())
+    flags = Counter(
+        (row.contaminated, row.n_items) for row in flag_contaminated(docs, items).collect()
+    )
     assert flags == {(False, 0): len(ODD_ROWS), (True, 1): 3}
 
 

@@ -57,12 +57,16 @@ def test_link_density_is_the_share_of_words_in_links():
     assert (block.words, block.link_density) == (4, 0.5)
 
 
-@given(st.lists(st.sampled_from(["<", ">", "/", "p", "a ", "td", "br", '"', "=", "!--", "&#", "x"])))
+@given(
+    st.lists(st.sampled_from(["<", ">", "/", "p", "a ", "td", "br", '"', "=", "!--", "&#", "x"]))
+)
 def test_no_markup_raises(parts):
     assert all(block.text for block in text_blocks("".join(parts)))
 
 
-@pytest.mark.parametrize("part", ["<a ", "<!--", '<p x="', "<div>", "</p>", "<script", "<svg ", "<"])
+@pytest.mark.parametrize(
+    "part", ["<a ", "<!--", '<p x="', "<div>", "</p>", "<script", "<svg ", "<"]
+)
 def test_hostile_markup_takes_linear_time(part):
     began = time.process_time()
     text_blocks(part * 100_000)

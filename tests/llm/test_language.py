@@ -18,7 +18,9 @@ def profile(texts: list[str], size: int) -> list[str]:
     for text in texts:
         for word in "".join(c if c.isalpha() else " " for c in text.lower()).split():
             padded = f" {word} "
-            counts.update(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+            counts.update(
+                padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)
+            )
     del counts[" "]
     return sorted(counts, key=lambda ngram: (-counts[ngram], ngram))[:size]
 

@@ -1,7 +1,7 @@
 """The base measures, Viterbi decoding and training. The junk texts are made up."""
 
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -33,11 +33,12 @@ def plain_measures(text: str | None) -> list:
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(own) < 50 or 100 * len(repeated) > 50 * len(own)
-    return [len(own), len("".join(own)), symbols, len(lines) - len(set(lines)), len(repeated), failed]
+    duplicates = len(lines) - len(set(lines))
+    return [len(own), len("".join(own)), symbols, duplicates, len(repeated), failed]
 
 
 def path_score(model: ChainModel, features: np.ndarray, labels: tuple[int, ...]) -> float:
-    return features @ model.weights @ labels + sum(map(model.transitions.item, zip(labels, labels[1:])))
+    return features @ model.weights @ labels + sum(map(model.transitions.item, pairwise(labels)))
 
 
 def test_viterbi_finds_the_best_of_all_labellings():
@@ -75,7 +76,8 @@ def test_the_measures_of_odd_rows_equal_plain_counting(spark, bundled_model):
     texts += [" ".join(distinct[:n]) for n in (49, 50)]
     texts += [" ".join(distinct[:25] + ["x"] * n) for n in (25, 26)]
     rows = [*ODD_ROWS, *enumerate(texts)]
-    assessed = assess_quality(with_clashing_columns(documents(spark, rows)), bundled_model).collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    assessed = assess_quality(docs, bundled_model).collect()
     assert len(assessed) == len(rows)
     for row in assessed:
         assert [row[name] for name in MEASURES] == plain_measures(row.text)
@@ -84,7 +86,8 @@ def test_the_measures_of_odd_rows_equal_plain_counting(spark, bundled_model):
 
 def test_the_share_of_content_decides_and_rows_keep_their_columns(spark, bundled_model):
     menu = " | ".join(words(1, 20))
-    article = f"{menu}\n\n{prose(2, 30)}\nWhat came next\n{prose(3, 30)}\n© 2020 All rights reserved"
+    footer = "© 2020 All rights reserved"
+    article = f"{menu}\n\n{prose(2, 30)}\nWhat came next\n{prose(3, 30)}\n{footer}"
     mostly_menu = f"{menu}\n{' | '.join(words(4, 20))}\n{prose(5, 30)}"
     docs = with_clashing_columns(documents(spark, [(1, article), (2, mostly_menu)]))
     assessed = assess_quality(docs, bundled_model).orderBy("doc_id").collect()

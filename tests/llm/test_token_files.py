@@ -62,7 +62,9 @@ def test_odd_rows_are_stored_in_order_of_id_across_shards(spark, tmp_path):
     assert len(list(tmp_path.glob("corpus/segments/*.parquet"))) > 4
 
     ids, texts = zip(*rows)
-    assert Counter((row.doc_id, row.ids) for row in stored) == Counter(zip(ids, plain_ids(texts, 2)))
+    assert Counter((row.doc_id, row.ids) for row in stored) == Counter(
+        zip(ids, plain_ids(texts, 2))
+    )
     assert [row.doc_id for row in stored] == [None, None, *sorted(ids[2:])]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
 
