@@ -25,7 +25,12 @@ from gustline.llm.chunks import Columns, map_chunks, with_text_results
 from gustline.llm.levenshtein import LONGEST_MATCH, LexiconTrie
 from gustline.llm.training import labelled_sample
 from gustline.llm.words import WHITE_SPACE, Words, distinct
-from gustline.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from gustline.sources.scratch import (
+    lookup_table,
+    materialize,
+    materialize_and_measure,
+    scratch_scope,
+)
 
 CONTEXT_WORDS = 5
 EDIT_FACTOR, QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.6, 0.1, 0.4, 1.5
@@ -45,6 +50,7 @@ _QUOTATION = re.compile(
 
 # A term must be this many times as frequent in toxic documents as in clean ones.
 _MIN_RATE_RATIO = 30
+_STEMS = (5, 7)
 
 
 def tolerated_edits(term: str) -> int:
@@ -89,9 +95,10 @@ def fit_toxicity_model(
     """Learn the lexicon and the weights from at most ``max_documents`` with a ``toxic`` label.
 
     A word becomes a term if it leans towards toxic documents more than chance explains, alone or
-    together with its misspellings. In toxic documents only its distinct contexts count, so the
-    words of a document with many copies gain nothing from them. Without examples of both labels the
-    lexicon is empty and every text gets the same score, which is below 0.5 if none is toxic.
+    together with the words of the same stem. In toxic documents only its distinct contexts count,
+    so the words of a document with many copies gain nothing from them. Without examples of both
+    labels the lexicon is empty and every text gets the same score, which is below 0.5 if none is
+    toxic.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", max_documents), "sample")
     model = _fit_lexicon(sample, max_terms, max_ordinary_words)
@@ -119,19 +126,21 @@ def _fit_lexicon(sample: DataFrame, max_terms: int, max_ordinary_words: int) ->
     # By Zipf's law about words / n**2 words occur n times, and any of them may lean by chance.
     convincing = leans & (evidence >= math.log(4 * total["words"]) - 2 * F.log(toxic + clean))
 
-    candidates = counts.where(leans & (toxic > 1) & (F.length("word") <= LONGEST_MATCH - 2))
-    candidates = candidates.orderBy(evidence.desc(), "word").limit(max_terms)
-    alone = dict(candidates.select("word", convincing).collect())
-    schema = "term string, word string, toxic long, clean long"
-    near = materialize(counts.mapInArrow(partial(_neighbours, _trie(alone)), schema))
-    pooled = near.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    together = dict(pooled.select("term", convincing).collect())
-    terms = tuple(term for term in alone if alone[term] or together[term])
+    # A word's stems are its first few letters, and all of it.
+    word = F.col("word")
+    stems = F.array_distinct(F.array(*(F.rpad(word, n, " ") for n in (*_STEMS, LONGEST_MATCH))))
+    stemmed = counts.withColumn("stem", F.explode(stems))
+    pooled = stemmed.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    candidates = stemmed.where(leans & (F.length(word) <= LONGEST_MATCH - 2))
+    chosen = candidates.join(lookup_table(pooled.where(convincing)), "stem", "left_semi")
+    chosen = chosen.drop("stem").distinct().orderBy(evidence.desc(), word)
+    terms = tuple(row.word for row in chosen.take(max_terms))
 
     # Neighbours seen only once stay hits. They stand for unseen ones when the weights are fitted.
-    ordinary = near.where(F.col("term").isin(*terms) & (clean > 1) & ~leans)
-    ordinary = ordinary.select("word", "clean").distinct().orderBy(clean.desc(), "word")
-    return ToxicityModel(terms, tuple(word for word, _ in ordinary.take(max_ordinary_words)))
+    common = counts.where((clean > 1) & ~leans)
+    ordinary = common.mapInArrow(partial(_neighbours, _trie(terms)), common.schema)
+    ordinary = ordinary.orderBy(clean.desc(), word).take(max_ordinary_words)
+    return ToxicityModel(terms, tuple(row.word for row in ordinary))
 
 
 def _evidence(toxic_share: float) -> Column:
@@ -175,8 +184,7 @@ def _word_uses(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _neighbours(trie: LexiconTrie, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        word, term, _ = trie.matches(batch["word"])
-        yield batch.take(word).add_column(0, "term", pa.array(trie.terms, pa.string()).take(term))
+        yield batch.take(np.unique(trie.matches(batch["word"])[0]))
 
 
 def _score(model: ToxicityModel, trie: LexiconTrie, texts: pa.Array) -> Columns:
