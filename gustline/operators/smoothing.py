@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.measures import rounded
-from gustline.model import KEY, POWER, TIME, TURBINE
+from gustline.model import POWER, TIME, TURBINE
 from gustline.operators.cleaning import measured_powers
 from gustline.series import Series, series_operator
 from gustline.sources.scratch import lookup_table
