@@ -38,7 +38,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     return texts.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 7) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 9) -> Tree:
     """Learn from pages with their ``html`` and the ``text`` that should be extracted from it.
 
     At most ``max_blocks`` are used, chosen by a hash. Without any, the tree keeps every block.
