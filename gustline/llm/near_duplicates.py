@@ -178,11 +178,11 @@ def _pairs_across_classes(
     # Every such pair has a member outside the largest class that holds the shingle. It first meets
     # the distinct sizes of the holders, and then only the holders of the sizes that suit it.
     cells = holders.groupBy("shingle", F.col("size").alias("other_size"))
-    cells = lookup_table(cells.agg(F.max("reach").alias("widest")))
-    largest = holders.groupBy("shingle", "label").count().groupBy("shingle")
-    largest = lookup_table(largest.agg(F.max_by("label", "count").alias("largest")))
-    strays = holders.join(largest, "shingle").where("label != largest")
-    strays = strays.join(cells, "shingle").where("other_size <= reach AND size <= widest")
+    cells = cells.agg(F.max("reach").alias("widest"))
+    classes = holders.groupBy("shingle", "label").count().groupBy("shingle")
+    cells = cells.join(classes.agg(F.max_by("label", "count").alias("largest")), "shingle")
+    strays = holders.join(lookup_table(cells), "shingle")
+    strays = strays.where("label != largest AND other_size <= reach AND size <= widest")
     others = holders.toDF("shingle", "other", "other_label", "other_size", "other_reach")
     return others.join(lookup_table(strays), ["shingle", "other_size"]).where(
         "size <= other_reach AND label != other_label AND (other_label = largest OR node < other)"
