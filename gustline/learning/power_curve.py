@@ -42,15 +42,15 @@ class PowerCurve:
         load = F.try_divide(POWER, RATED).alias("load")
         loads = points.select(MODEL, speed_bin(F.col(SPEED)).alias("bin"), load)
         loads = loads.where(F.col("bin").isNotNull() & is_finite(F.col("load")))
-        cells = materialize(loads.groupBy(MODEL, "bin", "load").count(), "loads")
-        curves_of_cell = F.explode(F.array_compact(F.array(MODEL, F.lit(_FLEET))))
-        both, keys = cells.withColumn(MODEL, curves_of_cell), [MODEL, "bin"]
-        curves = materialize(exact_median(both, keys, F.col("load"), "median_load", F.col("count")))
+        both = loads.withColumn(MODEL, F.explode(F.array(MODEL, F.lit(_FLEET)))).dropna()
+        curves = materialize(
+            exact_median(both, [MODEL, "bin"], F.col("load"), "median_load", count_name="readings")
+        )
 
         fleet = curves.where(F.col(MODEL) == _FLEET).select("bin", "median_load")
         seen = sorted(fleet.collect()) or [(0, 0.0)]
-        trusted = cells.groupBy(keys).sum("count").where(F.col("sum(count)") >= MIN_BIN_READINGS)
-        by_model = lookup_table(curves.join(trusted, keys, "left_semi"))
+        trusted = curves.where(F.col("readings") >= MIN_BIN_READINGS)
+        by_model = lookup_table(trusted.drop("readings"))
         return cls(by_model, np.interp(range(BINS), *zip(*seen)))
 
     def with_expected_load(self, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,12 @@ BANDS = 1024
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: Column, name: str, copies: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    name: str,
+    copies: Column | None = None,
+    count_name: str | None = None,
 ) -> DataFrame:
     """Return ``keys`` and the median of the non-null ``value`` as ``name``.
 
@@ -21,7 +26,7 @@ def exact_median(
     are counted first, and a histogram finds the one or two narrow bands that hold the middle ranks.
     Those are narrowed further until they fit a task, and only then sorted. For an even count the
     two middle values are averaged. A row counts ``copies`` times, if given. Groups with a null key
-    or without values give no row.
+    or without values give no row. With ``count_name``, the number of values is returned too.
     """
     keys = list(keys)
     values = rows.withColumn("_value", value).where(F.col("_value").isNotNull())
@@ -42,7 +47,9 @@ def exact_median(
         position = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
 
     ranked = candidates.withColumn("_below", _values_below(keys, "_value"))
-    return ranked.where(_holds_middle("_below")).groupBy(keys).agg(F.avg("_value").alias(name))
+    total = [F.max("_total").alias(count_name)] if count_name else []
+    groups = ranked.where(_holds_middle("_below")).groupBy(keys)
+    return groups.agg(F.avg("_value").alias(name), *total)
 
 
 def _middle_bands(banded: DataFrame, keys: list[str]) -> DataFrame:

@@ -61,3 +61,19 @@ def test_only_a_lookup_of_few_bytes_is_broadcast(spark, rows, text_length, is_br
     with scoped_settings(spark, limits):
         table = lookup_table(spark.range(rows).withColumn("text", F.lit("x" * text_length)))
         assert ("BroadcastHashJoin" in plan_of(spark.range(5).join(table, "id"))) == is_broadcast
+
+
+def test_the_hot_key_of_a_lookup_too_large_to_broadcast_is_split(spark):
+    settings = {
+        BROADCAST_BYTES_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    key = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(60_000, numPartitions=6).select(key, F.xxhash64("id"))
+    with scoped_settings(spark, settings):
+        joined = rows.join(lookup_table(rows.groupBy("key").count()), "key", "left")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
