@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gustline.errors import UsageError
@@ -111,8 +112,9 @@ def remove_repeated_passages(
         if not measured["survivors"]:
             break
 
+    schema = StructType([*blocks.schema, *results])
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    cut = answered.applyInArrow(partial(_cut, level), StructType([*blocks.schema, *results]))
+    cut = answered.applyInArrow(partial(_cut, level, to_arrow_schema(schema)), schema)
     originals = [F.col(stored).alias(name) for name, stored in stored_as.items()]
     return cut.select(*originals, *results.names)
 
@@ -264,7 +266,7 @@ def _answer(level: _Level, messages: pa.Table) -> pa.Table:
     return replies.append_column("hits", pa.array(row_sums(flags, offsets)))
 
 
-def _cut(level: _Level, rows: pa.Table, answers: pa.Table) -> pa.Table:
+def _cut(level: _Level, schema: pa.Schema, rows: pa.Table, answers: pa.Table) -> pa.Table:
     block = _Block(rows)
     words, rows = block.words, block.rows
     removed = covered(block.survivors(level, answers), level.length, len(words))
@@ -286,6 +288,8 @@ def _cut(level: _Level, rows: pa.Table, answers: pa.Table) -> pa.Table:
         .append_column("n_words", pa.array(words.counts))
         .append_column("n_removed", pa.array(row_sums(removed, words.offsets)))
         .append_column("removed_spans", spans)
+        # Timestamps among the other columns arrive in the session's zone, but must return in UTC.
+        .cast(schema)
     )
 
 

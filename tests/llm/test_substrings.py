@@ -8,6 +8,7 @@ import pytest
 
 from gustline.llm import substrings
 from gustline.llm.substrings import remove_repeated_passages, window_lengths
+from gustline.session import scoped_settings
 from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, split, with_clashing_columns, words
 
@@ -54,9 +55,10 @@ def test_odd_rows_and_a_passage_in_a_third_of_all_documents(spark):
     rows = [*ODD_ROWS, (950, prose(901, 60)), (None, prose(904, 70)), (951, prose(906, 9000))]
     rows += [(n, f"{prose(n, 30)}\n{prose(500, 60) * (n % 3 == 0)}") for n in range(90)]
     rows.append((952, "again " * 13))
-    docs = with_clashing_columns(documents(spark, rows))
-    cut = remove_repeated_passages(docs, block_bytes=20_000)
-    assert outcomes(cut) == by_all_windows(rows, 13)
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "map(1, now()) AS seen")
+    with scoped_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        cut = remove_repeated_passages(docs, block_bytes=20_000)
+        assert outcomes(cut) == by_all_windows(rows, 13)
     assert cut.where("text IS NULL AND block = 'mine' AND `a.b c` = 'mine'").count() == 2
 
 
