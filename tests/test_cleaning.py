@@ -14,6 +14,7 @@ from gustline.operators.cleaning import (
     count_copies,
     deduplicate,
     forward_fill,
+    gate_versus_repair,
     impute_missing,
     latest_copies,
     null_out_of_range,
@@ -124,3 +125,12 @@ def test_cleaning_ignores_order_repeats_and_partitioning(spark):
 def test_deduplicating_and_filling_again_changes_nothing(spark):
     once = impute_missing(deduplicate(frame(spark, hourly([None, 1.0, None, 2.0]) * 2)))
     assert_same_rows(impute_missing(deduplicate(once)), once)
+
+
+def test_the_gate_loses_readings_that_repair_keeps_and_may_choose_another_copy(spark, both_routes):
+    rows = [reading(0, 8.0, speed=-1.0), reading(0, 2.0), reading(1, -999.0), reading(2, None)]
+    compared = gate_versus_repair(frame(spark, [*rows, reading(0, 99.0, turbine=2), reading(None)]))
+    assert sorted(compared.collect()) == [
+        (1, 2, 3, 2.0, 8.0, 2.0, 8.0),
+        (2, 0, 1, None, None, None, None),
+    ]
