@@ -36,11 +36,20 @@ def header_position(lines: Column) -> Column:
     return F.nullif(F.array_position(F.transform(lines, is_filled), True), F.lit(0)).cast("int")
 
 
+def split_line(line: Column) -> Column:
+    """Split at the commas outside double quotes."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """A field without the double quotes that enclose it."""
+    return F.when(field.startswith('"'), F.regexp_replace(field, _ENCLOSED, "$1")).otherwise(field)
+
+
 def fields_of(line: Column) -> Column:
-    """Split at the commas outside double quotes, and remove the quotes that enclose a field."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    unquoted = F.transform(raw, lambda field: F.regexp_replace(field, _ENCLOSED, "$1"))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    """All fields of a line, unquoted. A load unquotes only those it keeps, in compiled code."""
+    return F.transform(split_line(line), unquoted)
 
 
 def header_names(fields: Column) -> Column:

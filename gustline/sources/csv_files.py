@@ -26,6 +26,8 @@ from gustline.functions.csv_text import (
     is_filled,
     lines_of,
     parse_as,
+    split_line,
+    unquoted,
 )
 from gustline.model import CSV_TIME, INGESTED_AT, READING_SCHEMA, SOURCE_FILE, SOURCE_PATH, TIME
 from gustline.session import scoped_settings
@@ -108,8 +110,8 @@ def read_file_texts(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn(FILE_NAME, as_delivered(F.col(FILE_NAME)))
 
 
-def _parsed(texts: DataFrame, schema: StructType, options: dict[str, str]) -> DataFrame:
-    files = texts.select(lines_of(F.col("value")).alias("lines"))
+def _parsed(scan: DataFrame, schema: StructType, options: dict[str, str]) -> DataFrame:
+    files = scan.select(lines_of(F.col("value")).alias("lines"))
     files = files.withColumn("header_no", header_position(F.col("lines")))
     if str(options.get("enforceSchema")).lower() == "false":
         names = header_names(fields_of(F.get("lines", F.col("header_no") - 1)))
@@ -118,11 +120,12 @@ def _parsed(texts: DataFrame, schema: StructType, options: dict[str, str]) -> Da
 
     lines = files.select("header_no", F.posexplode_outer("lines").alias("index", "line"))
     lines = lines.where((F.col("index") >= F.col("header_no")) & is_filled(F.col("line")))
-    lines = lines.select(fields_of(F.col("line")).alias("fields"))
+    lines = lines.select(split_line(F.col("line")).alias("fields"))
     if options.get("mode", "").upper() == "FAILFAST":
         lines = _refusing(lines, F.size("fields") != len(schema), "too few or too many fields")
-    values = (parse_as(F.get("fields", at), field.dataType) for at, field in enumerate(schema))
-    return lines.select(*(value.alias(name) for value, name in zip(values, schema.names)))
+    texts = lines.select(*(unquoted(F.get("fields", at)) for at in range(len(schema))))
+    texts = texts.toDF(*schema.names)
+    return texts.select(*(parse_as(texts[f.name], f.dataType).alias(f.name) for f in schema))
 
 
 def _refusing(rows: DataFrame, is_faulty: Column, fault: str) -> DataFrame:
