@@ -6,7 +6,7 @@ from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
-# What surrounds a block. The article may lie inside a frame, but never inside an aside.
+# What surrounds a block. The article may lie inside a frame; only a main element ends an aside.
 PLAIN, ARTICLE, FRAME, ASIDE = range(4)
 
 # Elements that do not end a block, that have no content, and whose content is not page text.
@@ -28,9 +28,10 @@ _CLOSED_BY = {
 }
 
 # Tag names, roles, and words in classes and ids, by the part of a page that they stand for.
-_ASIDE_NAMES = frozenset(
+_COMMENT_NAMES = frozenset(("comment", "reply"))
+_ASIDE_NAMES = _COMMENT_NAMES | frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager aside complementary
-    footer contentinfo comment comments reply replies respond discussion related recommended
+    footer contentinfo comments replies respond discussion related recommended
     ad ads advert adverts advertisement advertising sponsor sponsored promo share sharing social
     cookie cookies consent gdpr notice alert dialog modal popup newsletter subscribe signup login
     disclaimer copyright button""".split()
@@ -68,7 +69,8 @@ class _Element(NamedTuple):
 def text_blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
-    Every tag ends a block, except inline ones. One ``<br>`` is a space, and two end the block.
+    Every tag ends a block, except inline ones. One ``<br>`` is a space, and two end the block. The
+    text of a hidden inline element is left out of its block.
     """
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(page):
@@ -91,8 +93,12 @@ class _Reader:
         self._open, self._depths = [_Element("", PLAIN, False)], Counter()
         self._parts, self._link_words = [], 0
         self._in_link = self._after_break = False
+        # A hidden inline element, once for each element of that name that is open from it on.
+        self._hiding: list[str] = []
 
     def add_text(self, raw: str) -> None:
+        if self._hiding:
+            return
         text = _decoded(raw)
         self._parts.append(text)
         self._after_break &= text.isspace()
@@ -100,7 +106,9 @@ class _Reader:
             self._link_words += len(text.split())
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "br":
+        if self._hides(tag, attributes):
+            self._hiding.append(tag)
+        elif tag == "br":
             if self._after_break:
                 self.end_block()
             self._parts.append(" ")
@@ -118,7 +126,9 @@ class _Reader:
                 self._depths[tag] += 1
 
     def close(self, tag: str) -> None:
-        if tag == "a":
+        if tag in self._hiding[-1:]:
+            self._hiding.pop()
+        elif tag == "a":
             self._in_link = False
         elif tag not in _INLINE:
             self.end_block()
@@ -132,10 +142,16 @@ class _Reader:
             self.blocks.append(Block(" ".join(words), len(words), link_density, zone, heading))
         self._parts, self._link_words = [], 0
 
+    def _hides(self, tag: str, attributes: str) -> bool:
+        if self._hiding:
+            return tag == self._hiding[-1]
+        has_content = tag not in _VOID and not attributes.endswith("/")
+        return tag in _INLINE and has_content and _is_hidden(_values(attributes))
+
     def _pop(self) -> str:
         tag = self._open.pop().tag
         self._depths[tag] -= 1
-        self._in_link = False
+        self._in_link, self._hiding = False, []
         return tag
 
 
@@ -144,21 +160,32 @@ def _decoded(raw: str) -> str:
     return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw)
 
 
+def _values(attributes: str) -> dict[str, str]:
+    """A tag's attributes in lower case, with a hyphen between the words of camel case."""
+    return dict(_ATTRIBUTE.findall(re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()))
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
 @lru_cache(maxsize=1024)
 def _zone(outer: int, tag: str, attributes: str) -> int:
-    if outer == ASIDE or tag in ("html", "body"):
+    values = _values(attributes)
+    roles = {tag, values.get("role", "").strip("\"'")}
+    # An aside around the main element was left open, or is a wrapper with a misleading class.
+    if (outer == ASIDE and "main" not in roles) or tag in ("html", "body"):
         return outer
-    spaced = re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()
-    values = dict(_ATTRIBUTE.findall(spaced))
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+    if _is_hidden(values):
         return ASIDE
-    if tag in ("article", "main") or values.get("role", "").strip("\"'") in ("article", "main"):
-        return ARTICLE
 
     # The id of a heading or a paragraph is an anchor made from its text.
     naming = ("class", "role") if re.fullmatch(r"p|h\d", tag) else ("class", "role", "id")
     hints = _DESCRIPTION.sub("", " ".join(values.get(name, "") for name in naming))
     names = {tag, *re.findall("[a-z]+", hints)}
+    # Readers' comments are often marked up as articles of their own.
+    if "main" in roles or ("article" in roles and not names & _COMMENT_NAMES):
+        return ARTICLE
     if names & _ASIDE_NAMES:
         return ASIDE
     # The header of an article holds its headline.

@@ -25,6 +25,9 @@ LAYOUTS = [
     f'<div class="page has-sidebar">{MENU}{ARTICLE}<div id=sidebar><div class=content>{CHATTER}',
     f"{MENU}<div>{ARTICLE}</div>{MENU}<div>&copy; 2020 Someone. All rights reserved.</div>",
     f"<article>{ARTICLE}<form><label>{CHATTER}</label></form><p hidden>{CHATTER}</p></article>",
+    f'<article>{ARTICLE}</article><article id="comment-7"><p>{CHATTER}</p></article>',
+    f'<div class="page nav-fixed">{MENU}<main>{ARTICLE}</main><p>{CHATTER}</p></div>',
+    f"<nav>{MENU}<div role=main>{ARTICLE}</div><footer>{CHATTER}",
 ]
 
 
@@ -45,6 +48,8 @@ def pages(spark, rows):
         ('<script>x = "</p><p>no"</script><style>p{}</style><!-- <p>no -->yes', ["yes"]),
         ('<p title="a > b">1 < 2</p><svg/>after', ["1 < 2", "after"]),
         ("<!DOCTYPE html><title>no</title></div>stray<![if x]><p>cut <a href=", ["stray", "cut"]),
+        ('<p>a <span style="display: none">x <span>y</span> <b>z</b></span>b', ["a b"]),
+        ("<p>a <img hidden>b <i hidden>left open<p>next", ["a b", "next"]),
         (f"&#{'9' * 5000};", ["�"]),
     ],
 )
