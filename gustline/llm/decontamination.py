@@ -4,8 +4,9 @@ The items are put into a BM25 index, and every passage of every document is a qu
 items above the threshold are retrieved. BM25 knows nothing of word order, so each is then verified
 by how much of its question and of its answer the document holds in runs of words.
 
-Words are compared in lower case and without punctuation. The texts are not shuffled: the index goes
-to them. A benchmark too large for one broadcast is cut into shards, with one pass for each.
+Words are compared in lower case and without punctuation. The index goes to the texts, and each is
+judged where it is read, so a corpus of any size takes one scan and no shuffle. A benchmark too
+large for one broadcast is cut into shards. Each further one takes a pass whose leaks are joined in.
 """
 
 import math
@@ -19,15 +20,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.errors import UsageError
 from gustline.llm.arrays import covered, offsets_of, owners_of, ranges
 from gustline.llm.bm25 import Bm25Index
-from gustline.llm.chunks import Columns, doc_id, map_chunks, whole_text
+from gustline.llm.chunks import Columns, doc_id, whole_text, with_text_results
 from gustline.llm.words import WHITE_SPACE, Words, window_hashes
-from gustline.sources.scratch import lookup_table, materialize_and_measure
+from gustline.sources.scratch import materialize, materialize_and_measure
 
 # An index entry has at most this many words. A passage has twice as many and starts every so many,
 # so a leaked entry lies whole in at least one passage.
@@ -35,8 +36,8 @@ STRIDE_WORDS = 64
 RUN_WORDS = 4
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-_LEAKS = """doc_id long, text_hash long, item_id long, score double, overlap double,
-    question_overlap double, answer_overlap double"""
+_LEAKS = """leaks array<struct<item_id: long, score: double, overlap: double,
+    question_overlap: double, answer_overlap: double>>"""
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest()) -
     item of fewer than four words cannot be told from chance and matches nothing. Null ids are
     reported like any other, and if either table is empty there are no leaks.
     """
-    return _leaks(docs, items, test).drop("text_hash")
+    searched = _with_leaks(docs.select(doc_id(), "text"), items, test)
+    return searched.select("doc_id", F.inline("leaks"))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
@@ -96,50 +98,48 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTe
     ``score``, ``question_overlap`` and ``answer_overlap`` are the highest of its leaks, or 0.
     """
     evidence = ("score", "question_overlap", "answer_overlap")
-    leaks = _leaks(docs, items, test)
-    summaries = leaks.groupBy(_identity("text_hash")).agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        *(F.max(name).alias(name) for name in evidence),
-    )
-    rows = docs.select(doc_id(), _identity(_text_hash()))
-    return rows.join(lookup_table(summaries), "identity", "left").select(
+    return _with_leaks(docs.select(doc_id(), "text"), items, test).select(
         "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        *(F.zeroifnull(name).alias(name) for name in ("n_items", *evidence)),
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        *(F.zeroifnull(F.array_max(f"leaks.{name}")).alias(name) for name in evidence),
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest()) -> DataFrame:
     """The rows, with all their columns, that hold no item. Each is judged by its own text."""
-    leaking = _leaks(docs, items, test).select(_identity("text_hash")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), _identity(_text_hash()))
-    return rows.join(lookup_table(leaking), "identity", "left_anti").select("row.*")
-
+    rows = docs.select(F.struct("*").alias("row"), doc_id(), "text")
+    return _with_leaks(rows, items, test).where(F.size("leaks") == 0).select("row.*")
 
-def _text_hash() -> Column:
-    return F.xxhash64(whole_text()).alias("text_hash")
 
+def _with_leaks(rows: DataFrame, items: DataFrame, test: LeakTest) -> DataFrame:
+    """Add to each ``doc_id`` and ``text`` the array of its ``leaks``."""
+    searched, *further = (
+        with_text_results(rows, partial(_search, index), _LEAKS) for index in _shards(items, test)
+    )
+    if not further:
+        return searched
 
-def _identity(text_hash: Column | str) -> Column:
-    """A join key that tells the texts of one id apart, and matches even if the id is null."""
-    return F.struct(doc_id(), text_hash).alias("identity")
+    # This key tells the texts of one id apart, and matches even if the id is null.
+    identity = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("identity")
+    found = (part.where(F.size("leaks") > 0).select(identity, "leaks") for part in further)
+    once_each = reduce(DataFrame.union, (part.dropDuplicates(["identity"]) for part in found))
+    more = once_each.groupBy("identity").agg(F.flatten(F.collect_list("leaks")).alias("more"))
+    joined = searched.select("*", identity).join(materialize(more, "leaks"), "identity", "left")
+    return joined.withColumn("leaks", F.coalesce(F.concat("leaks", "more"), "leaks"))
 
 
-def _leaks(docs: DataFrame, items: DataFrame, test: LeakTest) -> DataFrame:
+def _shards(items: DataFrame, test: LeakTest) -> Iterator[Broadcast]:
+    """The broadcast index of each part of the benchmark, of about ``shard_bytes`` as measured."""
     items = items.select(
         F.col("item_id").cast("long"), whole_text("question"), whole_text("answer")
     )
     size = F.octet_length("question").cast("long") + F.octet_length("answer") + 8
     items, measured = materialize_and_measure(items.distinct(), bytes=F.zeroifnull(F.sum(size)))
     n_shards = max(math.ceil(measured["bytes"] / test.shard_bytes), 1)
-    rows = docs.select(doc_id(), _text_hash(), whole_text())
-
-    def search(shard: int) -> DataFrame:
+    for shard in range(n_shards):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard)
-        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(own.toArrow(), test))
-        return map_chunks(rows, partial(_search, index), _LEAKS)
-
-    return reduce(DataFrame.union, map(search, range(n_shards)))
+        yield items.sparkSession.sparkContext.broadcast(_ItemIndex(own.toArrow(), test))
 
 
 def _terms(texts: pa.Array | pa.ChunkedArray) -> Words:
@@ -172,14 +172,16 @@ class _ItemIndex:
         entry_lengths = (length[text] + number) // n_entries[text]
         self._bm25 = Bm25Index(terms, entry_lengths) if len(terms) else None
 
-    def leaks(self, texts: pa.Array) -> Iterator[dict]:
-        words = _terms(texts)
+    def leaks(self, texts: pa.Array) -> list[list[dict]]:
+        """For each text, the items that it holds and the evidence."""
+        words, leaks = _terms(texts), [[] for _ in range(len(texts))]
         for row, scores in self._retrieve(words).items():
             own_words = words.hashes[words.offsets[row] : words.offsets[row + 1]]
             own_runs = np.sort(window_hashes(own_words, RUN_WORDS))
             for item, score in scores.items():
                 if overlaps := self._verify(item, own_runs):
-                    yield {"row": row, "item_id": self._ids[item], "score": score, **overlaps}
+                    leaks[row].append({"item_id": self._ids[item], "score": score, **overlaps})
+        return leaks
 
     def _retrieve(self, words: Words) -> dict[int, dict[int, float]]:
         """For each text, the best score of each item that one of its passages retrieves."""
@@ -218,9 +220,5 @@ class _ItemIndex:
         return overlaps if question_leaks or overlaps["overlap"] >= self._test.min_overlap else None
 
 
-def _search(index: Broadcast, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for chunk in chunks:
-        if leaks := list(index.value.leaks(chunk["text"])):
-            columns = {name: [leak[name] for leak in leaks] for name in leaks[0]}
-            rows = columns.pop("row")
-            yield columns | {name: chunk[name].take(rows) for name in ("doc_id", "text_hash")}
+def _search(index: Broadcast, texts: pa.Array) -> Columns:
+    return {"leaks": index.value.leaks(texts)}

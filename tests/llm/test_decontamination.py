@@ -15,6 +15,7 @@ from gustline.llm.decontamination import (
     flag_contaminated,
     split_items,
 )
+from gustline.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words
 
 QUESTION = "Which river flows through the old town of Velmar before it meets the northern sea?"
@@ -95,16 +96,25 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, items, test):
     assert [(leak.question_overlap, leak.answer_overlap) for leak in leaks[:2]] == [(1, 1), (1, 0)]
 
 
-def test_odd_rows_are_judged_by_their_own_text(spark, items, no_broadcasts):
+@pytest.mark.parametrize("test", [LeakTest(), LeakTest(shard_bytes=4000)])
+def test_odd_rows_are_judged_by_their_own_text(spark, items, no_broadcasts, test):
     leaking = [(doc_id, " ".join(SHORT_ITEM)) for doc_id in (None, 904, 904)]
-    docs = with_clashing_columns(documents(spark, ODD_ROWS + leaking))
-    kept = drop_contaminated(docs, items)
+    many = [(None, " ".join(prose(n, 30) for n in range(10, 40)))] * 2
+    docs = with_clashing_columns(documents(spark, ODD_ROWS + leaking + many))
+    kept = drop_contaminated(docs, items, test)
     assert kept.columns == docs.columns
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(ODD_ROWS)
     flags = Counter(
-        (row.contaminated, row.n_items) for row in flag_contaminated(docs, items).collect()
+        (row.contaminated, row.n_items) for row in flag_contaminated(docs, items, test).collect()
     )
-    assert flags == {(False, 0): len(ODD_ROWS), (True, 1): 3}
+    assert flags == {(False, 0): len(ODD_ROWS), (True, 1): 3, (True, 30): 2}
+
+
+@pytest.mark.parametrize("operator", [find_leaks, flag_contaminated, drop_contaminated])
+def test_the_corpus_is_read_and_searched_once_and_never_moved(spark, items, operator):
+    result = operator(materialize(documents(spark, [(1, QUESTION)])), items)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
 
 
 def test_empty_tables_have_no_leaks(spark, items):
