@@ -4,7 +4,8 @@ Texts that share a band of their signatures fall into one *bucket*. Two of them
 weighted Jaccard similarity of their bags of shingles, computed exactly, reaches the threshold. A
 *class* is a connected component of the links. No bucket is capped, yet its pairs are not listed:
 
-1. Equal texts collapse into one node.
+1. Equal texts collapse into one node. A *flood* of them later gets its verdict by a small broadcast
+   of its own, so its rows never meet in one task.
 2. Each member of a bucket is compared with the bucket's most central member only. That joins a
    group of near copies, however large, with about one comparison per text.
 3. Where a bucket still holds several classes, a link between them could have been missed. A text
@@ -13,7 +14,7 @@ weighted Jaccard similarity of their bags of shingles, computed exactly, reaches
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from gustline.llm.chunks import Columns, doc_id, whole_text, with_text_results
 from gustline.operators.components import connected_components
 from gustline.sources.scratch import lookup_table, materialize
 
+# A text with more copies is a flood, so there is at most one flood for so many rows.
+FLOOD_COPIES = 50_000
+
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 
@@ -62,7 +66,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Repeated rows all count towards ``class_size``. Other columns are ignored.
     """
     signed = _signed(docs, similarity)
-    rows = signed.join(_classes(docs, signed, similarity), "digest", "left")
+    floods, others = _classes(docs, signed, similarity)
+    rows = signed.join(floods, "digest", "left_anti").join(others, "digest", "left")
+    rows = rows.unionByName(signed.join(floods, "digest"))
     class_id = F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
     return rows.select(
         "doc_id",
@@ -74,12 +80,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each class, with all its columns: one with the least non-null id."""
-    classes = _classes(docs, _signed(docs, similarity), similarity)
+    signed = _signed(docs, similarity)
+    classes = _classes(docs, signed, similarity)
+    # Only where a leading row is repeated, id and all, must its copies meet for one to be chosen.
+    leaders = reduce(_without_followers, classes, signed).groupBy("digest")
+    leaders = leaders.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("rows"))
+    tied = lookup_table(leaders.where("rows > 1").drop("rows"))
+
     rows = docs.select(F.struct("*").alias("row"), doc_id(), _digest())
-    alone = rows.join(classes, "digest", "left_anti")
-    leaders = rows.join(classes.where("leads"), "digest")
-    leaders = leaders.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return alone.select("row.*").union(leaders.dropDuplicates(["digest"]).select("row.*"))
+    single = reduce(_without_followers, classes, rows.join(tied, "digest", "left_anti"))
+    repeated = rows.join(tied, "digest").where("doc_id <=> class_id").dropDuplicates(["digest"])
+    return single.select("row.*").union(repeated.select("row.*"))
+
+
+def _without_followers(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows that are not in ``classes``, or have both the text and the id that lead theirs."""
+    follows = F.expr("digest = member AND NOT (leads AND doc_id <=> class_id)")
+    return rows.join(classes.withColumnRenamed("digest", "member"), follows, "left_anti")
 
 
 def _digest() -> Column:
@@ -93,8 +110,13 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(signed.drop("text"), "signatures")
 
 
-def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The class of each ``digest`` that is not alone, and whether that text ``leads`` it."""
+def _classes(
+    docs: DataFrame, signed: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The class of each ``digest`` that is not alone, and whether that text ``leads`` it.
+
+    The first table holds the floods, and the second all other texts.
+    """
     copies = signed.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
         F.count("*").alias("copies"),
@@ -121,7 +143,11 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
     )
     leads = (F.col("node") == F.col("leader")).alias("leads")
     classes = grouped.join(lookup_table(totals), "label")
-    return lookup_table(classes.select("digest", "class_id", "class_size", leads))
+    is_flood = F.col("copies") > FLOOD_COPIES
+    return tuple(
+        lookup_table(classes.where(side).select("digest", "class_id", "class_size", leads))
+        for side in (is_flood, ~is_flood)
+    )
 
 
 def _members_of_shared_buckets(texts: DataFrame) -> DataFrame:

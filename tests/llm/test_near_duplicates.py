@@ -8,10 +8,13 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gustline.llm import near_duplicates
 from gustline.llm.bag_minhash import Bags
 from gustline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from gustline.session import scoped_settings
+from gustline.sources.scratch import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import ODD_ROWS, documents, split, with_clashing_columns, words
 
 
@@ -97,6 +100,22 @@ def test_a_flood_of_near_copies_costs_few_comparisons_each(spark):
     assert sum(compared) < 3 * len(texts)
 
 
+def test_a_flood_of_equal_texts_stays_spread_when_the_classes_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FLOOD_COPIES", 100)
+    pairs = [(n, f"pair {n // 2}") for n in range(40)]
+    docs = documents(spark, [*pairs, (100, "flood"), *((n, "flood") for n in range(100, 700))])
+    room_for_one_class = {
+        BROADCAST_BYTES_SETTING: "200",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with scoped_settings(spark, room_for_one_class):
+        found = near_duplicate_classes(docs).withColumn("task", F.spark_partition_id()).collect()
+        kept = drop_near_duplicates(docs).collect()
+    assert Counter(row.class_size for row in found) == {2: 40, 601: 601}
+    assert len({row.task for row in found if row.class_id == 100}) > 1
+    assert sorted(kept) == [*pairs[::2], (100, "flood")]
+
+
 def test_of_odd_rows_exactly_one_of_each_class_stays_with_its_columns(spark):
     rows = [*ODD_ROWS, (907, " ONE\n"), (None, "one"), (908, "one two")]
     docs = with_clashing_columns(documents(spark, rows))
