@@ -1,5 +1,7 @@
 """Running NumPy code over a text column, in chunks that are small enough for any executor."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -41,6 +43,17 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sl
     return slices_by_weight(pc.binary_length(texts).to_numpy(), chunk_bytes, CHUNK_ROWS)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle workers of every kind for later tasks, and the allocators of each would
+    otherwise hold on to the most that it ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -65,6 +78,7 @@ def with_text_results(
         for texts in batches:
             for chunk in chunk_slices(texts):
                 yield record_batch(function(texts[chunk]), result_schema).to_struct_array()
+            release_memory()
 
     # Behind a generator, the optimizer cannot copy the function into a filter on its results.
     results = F.inline(F.array(per_text(whole_text(column))))
@@ -85,5 +99,6 @@ def map_chunks(
         chunks = (batch[chunk] for batch in batches for chunk in chunk_slices(batch[column]))
         for columns in function(chunks):
             yield record_batch(columns, result_schema)
+        release_memory()
 
     return rows.mapInArrow(per_partition, schema)

@@ -17,7 +17,7 @@ window's chance of being mistaken for another stays below 1e-11 at any size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,7 +43,7 @@ from gustline.llm.arrays import (
     row_sums,
     runs,
 )
-from gustline.llm.chunks import doc_id, named
+from gustline.llm.chunks import doc_id, named, release_memory
 from gustline.llm.words import Words, window_hashes
 from gustline.shipping import ship_library
 from gustline.sources.scratch import materialize_and_measure, materialize_by
@@ -113,8 +113,7 @@ def remove_repeated_passages(
             break
 
     schema = StructType([*blocks.schema, *results])
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    cut = answered.applyInArrow(partial(_cut, level, to_arrow_schema(schema)), schema)
+    cut = _per_block(blocks, answers, partial(_cut, level, to_arrow_schema(schema)), schema)
     originals = [F.col(stored).alias(name) for name, stored in stored_as.items()]
     return cut.select(*originals, *results.names)
 
@@ -159,14 +158,31 @@ def _next_answers(
     blocks: DataFrame, answers: DataFrame, previous: _Level | None, level: _Level
 ) -> DataFrame:
     def answer(messages: pa.Table) -> pa.Table:
-        return _answer(level, messages)
+        replies = _answer(level, messages)
+        release_memory()
+        return replies
 
-    texts = blocks.select("block", "place", "doc_id", "text").groupBy("block")
-    ask = partial(_ask, previous, level)
-    questions = texts.cogroup(answers.groupBy("block")).applyInArrow(ask, _QUESTIONS)
+    texts = blocks.select("block", "place", "doc_id", "text")
+    questions = _per_block(texts, answers, partial(_ask, previous, level), _QUESTIONS)
     return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
 
 
+def _per_block(
+    blocks: DataFrame,
+    answers: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``function`` to the rows of each block and the answers that it got."""
+
+    def apply(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        result = function(rows, replies)
+        release_memory()
+        return result
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+
+
 class _Block:
     """The rows of one block, in an order that is the same at every level."""
 

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gustline.errors import UsageError
@@ -33,11 +34,11 @@ _WORD_SPLITTERS = [
 
 # Those steps only lower the letters of a plain word, and part them from the signs that follow.
 _LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿА-я", "!-&(-/:;=?@"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{_SIGNS}]*+)")
+_PLAIN_WORD = re.compile(f"^(?P<letters>[{_LETTERS}]*)(?P<signs>[{_SIGNS}]*)$")
 # The byte-level step shows the bytes that are not printable as the characters from 256 on.
 _UNPRINTABLE = dict(zip([*range(33), *range(127, 161), 173], count(256)))
 
-# These bound what a worker remembers to about 150 MB. They change the speed, never the ids.
+# These bound what a worker remembers to about 40 MB. They change the speed, never the ids.
 _REMEMBERED_WORDS = 800_000
 _REMEMBERED_LENGTH = 24
 
@@ -81,7 +82,8 @@ class _TextTokenizer:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = _unpacked([self._packed_ids(text) for text in texts.to_pylist()])
+        rows = [self._packed_ids(text) for text in texts.to_pylist()]
+        ids, offsets = _unpacked(pa.array(rows, pa.large_binary()))
         return ids, np.diff(offsets)
 
     def _packed_ids(self, text: str) -> bytes:
@@ -98,36 +100,40 @@ class _WordTokenizer(_TextTokenizer):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._model = self._tokenizer.model
-        self._remembered = {"": b""}
+        # In Arrow arrays, words take a quarter of the room that they would in a dictionary.
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # Frequent words were met early, so the newest make room.
-        while len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.popitem()
         words = Words.of(texts)
         places, spellings = distinct(words.strings())
-        known = self._remembered.get
-        spellings = spellings.to_numpy(zero_copy_only=False).tolist()
-        ids, offsets = _unpacked([known(word) or self._learn(word) for word in spellings])
-        counts = np.diff(offsets)[places]
-        return ids[ranges(offsets[places], counts)], row_sums(counts, words.offsets)
-
-    def _learn(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return self._remember(word, self._packed_ids(word))
-        letters, signs = plain.groups()
-        return self._remember(word, self._merged(letters.lower()) + self._merged(signs))
-
-    def _merged(self, part: str) -> bytes:
-        if (ids := self._remembered.get(part)) is not None:
-            return ids
+        letters, signs = pc.extract_regex(spellings, _PLAIN_WORD.pattern).flatten()
+        halves = [pc.coalesce(pc.utf8_lower(letters), spellings), signs.fill_null("")]
+        numbers, parts = distinct(pa.concat_arrays(halves).cast(pa.large_string()))
+        # The two parts of each spelling come to lie next to each other.
+        ids, offsets = _unpacked(self._recall(parts).take(numbers.reshape(2, -1).T.ravel()))
+        starts, counts = offsets[::2][places], np.diff(offsets[::2])[places]
+        return ids[ranges(starts, counts)], row_sums(counts, words.offsets)
+
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The packed ids of distinct parts. Frequent ones are met early, while there is room."""
+        met = pc.index_in(self._known, parts)
+        old = met.drop_null().to_numpy()
+        new = np.delete(np.arange(len(parts)), old)
+        unknown = parts.take(new)
+        learned = pa.array(list(map(self._learn, unknown.to_pylist())), pa.large_binary())
+        ids = pa.concat_arrays([self._known_ids.filter(met.is_valid()), learned])
+        if len(self._known) < _REMEMBERED_WORDS:
+            short = pc.less_equal(pc.utf8_length(unknown), _REMEMBERED_LENGTH)
+            self._known = pa.concat_arrays([self._known, unknown.filter(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, learned.filter(short)])
+        return ids.take(np.argsort(np.concatenate((old, new))))
+
+    def _learn(self, part: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(part):
+            return self._packed_ids(part)
         shown = part if part.isascii() else part.encode().decode("latin-1").translate(_UNPRINTABLE)
-        return self._remember(part, _packed([token.id for token in self._model.tokenize(shown)]))
-
-    def _remember(self, word: str, ids: bytes) -> bytes:
-        if len(word) <= _REMEMBERED_LENGTH:
-            self._remembered[word] = ids
-        return ids
+        return _packed([token.id for token in self._model.tokenize(shown)])
 
 
 @lru_cache(maxsize=1)
@@ -146,6 +152,6 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-def _unpacked(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    data, byte_offsets = flat_bytes(pa.array(rows, pa.large_binary()))
+def _unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, byte_offsets = flat_bytes(rows)
     return data.view(np.uint32).astype(ID_TYPE, copy=False), byte_offsets // ID_TYPE.itemsize
