@@ -46,14 +46,16 @@ class LeakTest:
 
     An item is retrieved if a passage gets ``min_score`` of the BM25 that the item gets for itself.
     An *overlap* is the share of words that lie in a run of four that the document has too. A leak
-    needs ``min_overlap`` of the whole item, or else ``min_question_overlap`` of a question that has
-    at least ``min_question_words``. ``shard_bytes`` is the benchmark text in one broadcast index.
+    needs ``min_overlap`` of the whole item, or ``min_question_overlap`` of a question that has at
+    least ``min_question_words``, or ``min_excerpt_words`` in a row of an item however long.
+    ``shard_bytes`` is the benchmark text in one broadcast index.
     """
 
     min_score: float = 0.35
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
     min_question_words: int = 10
+    min_excerpt_words: int = STRIDE_WORDS
     shard_bytes: int = 8 * 2**20
 
     def __post_init__(self):
@@ -217,7 +219,10 @@ class _ItemIndex:
             len(question) >= max(self._test.min_question_words, 1)
             and overlaps["question_overlap"] >= self._test.min_question_overlap
         )
-        return overlaps if question_leaks or overlaps["overlap"] >= self._test.min_overlap else None
+        most_in_a_row = np.diff(np.flatnonzero(~np.pad(found, 1))).max() - 1
+        is_excerpt = most_in_a_row > max(self._test.min_excerpt_words - RUN_WORDS, 0)
+        is_leak = question_leaks or is_excerpt or overlaps["overlap"] >= self._test.min_overlap
+        return overlaps if is_leak else None
 
 
 def _search(index: Broadcast, texts: pa.Array) -> Columns:

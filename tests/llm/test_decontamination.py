@@ -84,13 +84,15 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, items, test):
         6: " ".join(SHORT_ITEM[:10] + words(103, 200)),
         7: prose(4, 30),
         8: " ".join(words(104, 30) + words(7, 12)),
+        9: " ".join(words(105, 80) + LONG_ITEM[88:152] + words(106, 80)),
+        10: " ".join(LONG_ITEM[88:151]),
     }
     rows |= {
         n: " ".join(words(n, n - 200) + SHORT_ITEM + words(n + 500, 90)) for n in range(200, 330)
     }
     leaks = find_leaks(documents(spark, rows.items()), items, test).orderBy("doc_id").collect()
 
-    expected = [(0, 1), (1, 1), (3, 2), (4, 3), (7, None), (8, 7)]
+    expected = [(0, 1), (1, 1), (3, 2), (4, 3), (7, None), (8, 7), (9, 2)]
     expected += [(n, 3) for n in range(200, 330)]
     assert [(leak.doc_id, leak.item_id) for leak in leaks] == expected
     assert [(leak.question_overlap, leak.answer_overlap) for leak in leaks[:2]] == [(1, 1), (1, 0)]
