@@ -1,14 +1,17 @@
 """Revising what is stored: backfilling resent readings, and replaying the quarantine."""
 
+from unittest import mock
+
 import pytest
 
 from gustline.operators.quality import quarantined_rows
 from gustline.plans import layers, tables
-from gustline.plans.corrections import backfill, publish_history, restate
+from gustline.plans.corrections import backfill, merge_delivery, publish_history, restate
 from gustline.plans.quarantine import gate_bronze, replay_quarantine
 from gustline.sources.rules import PLAUSIBILITY_RULES, Rule
+from gustline.sources.warehouse import Warehouse
 from tests.builders import DELIVERED, at, column, frame, hourly, reading, write_csv
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.crashes import crash
 
 RELAXED = [Rule("small_negatives_pass", "power_output >= -0.5")]
@@ -22,6 +25,19 @@ def history(warehouse) -> list[float]:
     return column(warehouse.read(tables.HISTORY), "mean_power", ("turbine_id", "reading_date"))
 
 
+def test_the_delivery_that_creates_a_table_is_shuffled_once(spark, warehouse):
+    with mock.patch.object(Warehouse, "overwrite") as write:
+        merge_delivery(spark, warehouse.namespace, resent(spark, hourly([1.0] * 30), night=40))
+    assert plan_of(write.call_args.args[1]).count("Exchange ") == 1
+
+
+def test_the_latest_and_then_least_of_many_copies_is_merged(spark, warehouse, both_routes):
+    earlier = resent(spark, [reading(0, 1.0)] * 9 + [reading(30, 2.0)], night=40)
+    later = resent(spark, [reading(0, None), reading(0, 5.0), reading(0, 4.0)], night=41)
+    merge_delivery(spark, warehouse.namespace, earlier.union(later))
+    assert column(warehouse.read(tables.MERGED), "power_output") == [4.0, 2.0]
+
+
 def test_backfills_add_up_to_a_full_recompute_and_can_be_repeated(spark, warehouse):
     bronze = hourly([1.0, 1.0, None], first_hour=22) + hourly([5.0], turbine=2)
     warehouse.overwrite(tables.BRONZE, frame(spark, bronze))

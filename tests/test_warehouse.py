@@ -1,6 +1,7 @@
 """Overwriting, appending to and merging into Parquet tables, also after a failure."""
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gustline.session import scoped_settings
 from gustline.sources.scratch import BROADCAST_BYTES_SETTING, materialize
 from gustline.sources.warehouse import Warehouse
 from tests.builders import at, column, frame, hourly, reading
+from tests.comparison import plan_of
 from tests.crashes import MESSAGE, crash, data_files, forget_tables
 
 TABLE = "readings"
@@ -61,6 +63,22 @@ def test_an_upsert_that_is_too_large_to_broadcast_gives_the_same_table(spark, wa
     assert column(warehouse.read(TABLE), POWER) == [1.0] * 30 + [None] * 42
 
 
+@pytest.mark.parametrize(("hours", "shuffled"), [([0, 24, 48, 72], 0), ([0, 24, 25, 26, 48], 1)])
+def test_a_small_change_shuffles_only_dates_whose_own_keys_cannot_be_broadcast(
+    spark, warehouse, hours, shuffled
+):
+    warehouse.upsert(TABLE, dated(spark, hourly([1.0] * 72)), KEY)
+    with (
+        scoped_settings(spark, {BROADCAST_BYTES_SETTING: "200"}),
+        mock.patch.object(warehouse, "_write_into", wraps=warehouse._write_into) as write,
+    ):
+        warehouse.upsert(TABLE, dated(spark, [reading(hour, None) for hour in hours]), KEY)
+    above_union = [plan_of(call.args[1]).partition("Union")[0] for call in write.call_args_list]
+    assert len(above_union) == 2 and sum("Exchange" in plan for plan in above_union) == shuffled
+    expected = [None if hour in hours else 1.0 for hour in sorted({*range(72), *hours})]
+    assert column(warehouse.read(TABLE), POWER) == expected
+
+
 def test_an_upsert_leaves_the_files_of_other_dates_alone(spark, warehouse):
     warehouse.upsert(TABLE, dated(spark, hourly([1.0] * 48)), KEY)
     before = data_files(warehouse, TABLE)
