@@ -1,10 +1,13 @@
 """Filling gaps from neighbours and the remaining sensors, so that long ones keep their shape."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import hour_of
 from gustline.functions.measures import bearing, clamp, is_finite, unit_vector
+from gustline.learning.hours import of_site_hour, per_site, within_site
 from gustline.learning.power_curve import EXPECTED_LOAD, PowerCurve
 from gustline.model import (
     DIRECTION,
@@ -22,7 +25,8 @@ from gustline.model import (
 from gustline.operators.cleaning import FILL_SOURCE_COLUMNS, impute_missing
 from gustline.operators.register import with_tidy_models
 from gustline.series import Series, series_operator
-from gustline.sources.scratch import lookup_table, materialize
+from gustline.series.sizing import scanning_in
+from gustline.sources.scratch import materialize
 
 # Evidence, in m/s or MW, that a learned factor is 1; it steadies turbines with little history.
 PRIOR = 5.0
@@ -48,7 +52,9 @@ def fill_from_neighbours(readings: Series, register: DataFrame) -> Series:
         for measure, source in FILL_SOURCE_COLUMNS.items()
     }
     hourly = _turbine_hours(carried.with_columns(measured), register)
-    estimates = materialize(_hourly_estimates(hourly), "estimates")
+    with scanning_in(hourly.sparkSession, readings.tasks):
+        estimate_hours = partial(_hourly_estimates, curve=PowerCurve.fit(hourly))
+        estimates = materialize(per_site(hourly, estimate_hours), "estimates")
 
     filled = {}
     for measure, source in FILL_SOURCE_COLUMNS.items():
@@ -56,8 +62,12 @@ def fill_from_neighbours(readings: Series, register: DataFrame) -> Series:
         is_better = (F.col(source) != "measured") & estimate["value"].isNotNull()
         filled[measure] = F.when(is_better, estimate["value"]).otherwise(F.col(measure))
         filled[source] = F.when(is_better, estimate["source"]).otherwise(F.col(source))
-    joined = carried.with_columns({HOUR: hour_of()}).join(estimates, by=[HOUR], how="left")
-    return joined.with_columns(filled).select(*KEY, *MEASURES, *FILL_SOURCE_COLUMNS.values())
+    # Only readings with a gap travel to the estimates.
+    sources = F.array(*FILL_SOURCE_COLUMNS.values())
+    is_complete = sources == F.lit(["measured"] * len(MEASURES))
+    gaps = carried.where(~is_complete).with_columns({HOUR: hour_of()})
+    bridged = gaps.join(estimates, by=[HOUR], how="left").with_columns(filled)
+    return carried.where(is_complete).union(bridged.select(*carried.columns))
 
 
 def _turbine_hours(readings: Series, register: DataFrame) -> DataFrame:
@@ -73,10 +83,9 @@ def _turbine_hours(readings: Series, register: DataFrame) -> DataFrame:
     return materialize(hourly.join(turbines, how="left").frame(), "hours")
 
 
-def _hourly_estimates(hourly: DataFrame) -> DataFrame:
+def _hourly_estimates(hourly: DataFrame, curve: PowerCurve) -> DataFrame:
     """For each turbine-hour with a gap, a ``value`` and its ``source`` per measure."""
-    curve = PowerCurve.fit(hourly)
-    rated_guess = F.coalesce(RATED, F.max(POWER).over(Window.partitionBy(TURBINE)))
+    rated_guess = F.coalesce(RATED, F.max(POWER).over(within_site(TURBINE)))
     compared = _with_neighbours(curve.with_expected_load(hourly)).withColumn(RATED, rated_guess)
     learned = {
         f"estimated_{SPEED}": _speed_estimate(curve),
@@ -137,11 +146,10 @@ def _with_neighbours(hourly: DataFrame) -> DataFrame:
         "delivered": F.when(producing, F.least(F.col(POWER), expected * 1.5)),
         "expected": F.when(producing, expected),
     }
-    totals = (F.sum(term).alias(name) for name, term in terms.items())
-    sites = lookup_table(hourly.groupBy(SITE, HOUR).agg(*totals))
+    totals = {name: of_site_hour(F.sum(term)) for name, term in terms.items()}
     others = {name: F.col(name) - F.zeroifnull(term) for name, term in terms.items()}
     direction = F.when(others["directions"] > 0, bearing(others["east"], others["north"]))
-    return hourly.join(sites, [SITE, HOUR], "left").select(
+    return hourly.withColumns(totals).select(
         *hourly.columns,
         F.try_divide(others["speed"], others["speeds"]).alias("near_speed"),
         direction.alias("near_direction"),
@@ -150,7 +158,7 @@ def _with_neighbours(hourly: DataFrame) -> DataFrame:
 
 
 def _turbine_total(value: Column) -> Column:
-    return F.zeroifnull(F.sum(value).over(Window.partitionBy(TURBINE)))
+    return F.zeroifnull(F.sum(value).over(within_site(TURBINE)))
 
 
 def _turbine_factor(actual: Column, predicted: Column) -> Column:

@@ -1,15 +1,23 @@
 """The table that most models start from: one row per turbine and clock hour."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gustline.functions.clock import date_of, hour_of
 from gustline.model import DATE, HOUR, MODEL, POWER, RATED, SITE, SPEED, TURBINE
 from gustline.operators.register import rated_turbines, with_tidy_models
 from gustline.series import per_turbine
+from gustline.series.density import task_rows
+from gustline.series.sizing import spread, tasks_for
+from gustline.sources.scratch import lookup_table, materialize_and_measure
 
 LOAD = "load"
 
+# The id of a turbine without a site, which keeps such turbines from gathering in one task.
+_LONE = "_lone_turbine"
+
 
 @per_turbine
 def rated_hours(readings: DataFrame, register: DataFrame, *extras: Column) -> DataFrame:
@@ -22,3 +30,35 @@ def rated_hours(readings: DataFrame, register: DataFrame, *extras: Column) -> Da
     turbines = with_tidy_models(rated_turbines(register)).select(TURBINE, SITE, MODEL, RATED)
     derived = {LOAD: F.col(POWER) / F.col(RATED), DATE: date_of(HOUR)}
     return hourly.join(turbines, TURBINE).withColumns(derived)
+
+
+def per_site(hourly: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step whose windows lie :func:`within_site` to stored turbine-hours.
+
+    A site that fits a task is shuffled once for all of those windows. A larger one is never
+    gathered: each window shuffles it by its own keys.
+    """
+    spark = hourly.sparkSession
+    is_large = F.col(SITE).isNotNull() & (F.col("count") > task_rows(spark))
+    sizes, totals = materialize_and_measure(
+        hourly.groupBy(SITE).count(), hours=F.zeroifnull(F.sum("count")), large=F.count_if(is_large)
+    )
+    tasks = tasks_for(spark, totals["hours"])
+    rows = hourly.withColumn(_LONE, F.when(F.col(SITE).isNull(), F.col(TURBINE)))
+    if not totals["large"]:
+        return step(spread(rows, tasks, SITE, _LONE)).drop(_LONE)
+    sites = lookup_table(sizes.where(is_large).select(SITE))
+    small, large = (rows.join(sites, SITE, how) for how in ("left_anti", "left_semi"))
+    whole = step(spread(small, tasks, SITE, _LONE))
+    return whole.unionByName(step(spread(large, tasks, SITE, _LONE, HOUR))).drop(_LONE)
+
+
+def within_site(key: str) -> WindowSpec:
+    """The rows of a site that share ``key``, for a step of :func:`per_site`."""
+    return Window.partitionBy(SITE, _LONE, key)
+
+
+def of_site_hour(aggregate: Column) -> Column:
+    """An aggregate over a row's site in its hour, or null if either is unknown."""
+    is_known = F.col(SITE).isNotNull() & F.col(HOUR).isNotNull()
+    return F.when(is_known, aggregate.over(within_site(HOUR)))
