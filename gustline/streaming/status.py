@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.functions.clock import hours, minutes
+from gustline.functions.clock import SECONDS_PER_MINUTE, hours, minutes, period_number
 from gustline.functions.measures import is_valid
 from gustline.model import MEASURES, POWER, TIME, TURBINE
+from gustline.series import Series
 from gustline.sources.scratch import lookup_table, materialize
 from gustline.sources.warehouse import BATCH, Warehouse, distinct_values
 from gustline.streaming.runner import checkpoint_of, start_batches
@@ -98,13 +99,25 @@ def _id_range() -> Column:
 
 
 def _sessions_within(rows: DataFrame, max_pause_minutes: int) -> DataFrame:
-    sessions = rows.groupBy(TURBINE, F.session_window(TIME, f"{max_pause_minutes} minutes")).agg(
+    """The sessions of one micro-batch, found without gathering a dense turbine's rows."""
+    figures = (
         F.min(TIME).alias("first_time"),
         F.max(TIME).alias("last_time"),
         F.count("*").alias("row_count"),
         F.max(POWER).alias("max_power"),
     )
-    return sessions.drop("session_window").select("*", _id_range())
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        sessions = ordinary.groupBy(TURBINE, F.session_window(TIME, f"{max_pause_minutes} minutes"))
+        return sessions.agg(*figures).drop("session_window").select("*", _id_range())
+
+    def by_period(dense: DataFrame) -> DataFrame:
+        # The rows of a period as long as the pause share a session, and merge before the shuffle.
+        period = period_number(TIME, max_pause_minutes * SECONDS_PER_MINUTE).alias("period")
+        pieces = dense.groupBy(TURBINE, period).agg(*figures)
+        return _joined(pieces.select("*", _id_range()), max_pause_minutes)
+
+    return Series.of(rows).clustered().route(whole, by_period).frame()
 
 
 def _joined(sessions: DataFrame, max_pause_minutes: int) -> DataFrame:

@@ -10,12 +10,14 @@ from gustline.model import KEY, MEASURES, POWER
 from gustline.plans.live import run_stream
 from gustline.queries import streams
 from gustline.queries.sql_steps import KEYED_VALUES, READINGS
+from gustline.series import TASK_ROWS_SETTING
+from gustline.session import scoped_settings
 from gustline.sources.dataset import SCHEMAS, Dataset
 from gustline.sources.rules import PLAUSIBILITY_RULES
 from gustline.sources.warehouse import LANES
 from gustline.streaming import days, routing, sites, status
 from tests.builders import DELIVERED, REGISTER, at, column, frame, hourly, reading, table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 from tests.crashes import back_date, crash, data_files, forget_tables
 
 
@@ -146,6 +148,17 @@ def test_a_pause_of_exactly_ninety_minutes_continues_a_session(feed, drain, ware
     assert column(warehouse.read(status.SESSIONS), "row_count", ["first_time"]) == [3, 1]
 
 
+def test_a_fast_loggers_rows_merge_by_period_before_they_are_gathered(spark):
+    hours = [step / 100 for step in range(101)] + [2.5, 4.0001, 4.5]
+    rows = frame(spark, [reading(hour, hour if hour < 3 else None) for hour in hours])
+    with scoped_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        sessions = status._sessions_within(rows, 90)
+    below_last_shuffle = plan_of(sessions).rpartition("Exchange ")[2]
+    assert "partial_count" in below_last_shuffle and "session_window" not in below_last_shuffle
+    found = sorted(row[1:5] for row in sessions.collect())
+    assert found == [(at(0), at(2.5), 102, 2.5), (at(4.0001), at(4.5), 2, None)]
+
+
 def test_site_periods_take_in_late_rows(
     spark, deliver_roughly, warehouse, odd_dataset, assert_matches
 ):
