@@ -1,5 +1,7 @@
 """Exponential smoothing: a running baseline that favours recent readings."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.measures import rounded
-from gustline.model import POWER, TIME, TURBINE
+from gustline.model import KEY, POWER, TIME, TURBINE
 from gustline.operators.cleaning import measured_powers
 from gustline.series import Series, series_operator
 from gustline.sources.scratch import lookup_table
@@ -19,39 +21,50 @@ SMOOTHED = "smoothed_mw"
 def smoothed_power(readings: Series, weight: float = 0.2) -> Series:
     """Give each deduplicated power a level that has moved towards it by the share ``weight``.
 
-    The first level is the first power. The recurrence runs in pandas on many series or slices at
-    once. It is linear, so the level at which a slice starts follows from summaries of the others.
+    The first level is the first power. The recurrence runs in pandas, on one batch of rows at a
+    time. It is linear, so the level at which a slice starts follows from summaries of the others.
     """
     if not 0 < weight <= 1:
         raise ValueError("The weight must be above 0 and at most 1")
-    series = measured_powers(readings).settle().with_slicing()
-
-    @F.arrow_udf("array<double>")
-    def smooth(lists: pa.Array) -> pa.Array:
-        powers = pd.Series(lists.flatten()).groupby(lists.value_parent_indices().to_numpy())
-        levels = powers.ewm(alpha=weight, adjust=False).mean()
-        return pa.ListArray.from_arrays(np.cumsum(np.append(0, lists.value_lengths())), levels)
+    series = measured_powers(readings).clustered().settle().with_slicing()
 
-    def in_groups(powers: DataFrame, *keys: str) -> DataFrame:
+    def whole(powers: DataFrame) -> DataFrame:
         # A series starts from its own first power, which leaves the first level equal to it.
-        start = F.first("start") if "start" in powers.columns else F.min_by(POWER, TIME)
-        groups = powers.groupBy(TURBINE, *keys).agg(
-            F.sort_array(F.collect_list(F.struct(TIME, POWER))).alias("own"), start.alias("start")
-        )
-        levels = smooth(F.array_prepend(f"own.{POWER}", F.col("start")))
-        groups = groups.withColumn(SMOOTHED, F.slice(levels, 2, F.size("own")))
-        rows = groups.select(TURBINE, F.inline(F.arrays_zip("own", SMOOTHED)))
-        return rows.select(TURBINE, "own.*", SMOOTHED)
+        return _levels(powers.withColumn("start", F.col(POWER)), [TURBINE], weight)
 
     def by_slice(powers: DataFrame) -> DataFrame:
         sliced = powers.withColumn("slice", series.slicing.number())
         starts = lookup_table(_starting_levels(sliced, weight))
-        return in_groups(sliced.join(starts, [TURBINE, "slice"]), "slice")
+        return _levels(sliced.join(starts, [TURBINE, "slice"]), [TURBINE, "slice"], weight)
 
-    levels = series.route(in_groups, by_slice)
+    levels = series.route(whole, by_slice)
     return levels.with_columns({SMOOTHED: rounded(SMOOTHED, 6)})
 
 
+def _levels(powers: DataFrame, keys: list[str], weight: float) -> DataFrame:
+    """Smooth each group of ``keys`` from its level ``start``, however many batches it spans."""
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level = 0.0
+        for batch in filter(len, batches):
+            opens = batch["start"].is_valid().to_numpy(zero_copy_only=False, writable=True)
+            # A group that began in an earlier batch goes on from the level that it had reached.
+            opens[0] = True
+            firsts = np.flatnonzero(opens)
+            starts = batch["start"].fill_null(level).to_numpy()[firsts]
+            values = pd.Series(np.insert(batch[POWER].to_numpy().astype(float), firsts, starts))
+            is_start = np.insert(np.zeros_like(opens), firsts, True)
+            means = values.groupby(is_start.cumsum()).ewm(alpha=weight, adjust=False).mean()
+            levels = means.to_numpy()[~is_start]
+            level = levels[-1]
+            yield batch.drop_columns("start").append_column(SMOOTHED, pa.array(levels))
+
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(TIME, POWER)) == 1
+    marked = powers.withColumn("start", F.when(is_first, F.col("start").cast("double")))
+    rows = marked.sortWithinPartitions(*keys, TIME, POWER).select(*KEY, POWER, "start")
+    return rows.mapInArrow(smooth, rows.withColumnRenamed("start", SMOOTHED).schema)
+
+
 def _starting_levels(sliced: DataFrame, weight: float) -> DataFrame:
     """The smoothed level just before each slice."""
     age = F.row_number().over(Window.partitionBy(TURBINE, "slice").orderBy(F.desc(TIME))) - 1

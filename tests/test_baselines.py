@@ -11,7 +11,7 @@ from gustline.queries import cleaning as queries
 from gustline.series import TASK_ROWS_SETTING
 from gustline.session import scoped_settings
 from tests.builders import column, frame, hourly, reading
-from tests.comparison import series_of
+from tests.comparison import plan_of, series_of
 
 
 def smooth(powers: list[float], weight: float = 0.2) -> list[float]:
@@ -47,6 +47,16 @@ def test_a_small_weight_remembers_powers_from_many_slices_ago(spark, both_routes
     assert levels == pytest.approx(smooth(powers, 0.01), abs=5.1e-7)
 
 
+def test_series_reach_python_as_rows_and_carry_their_level_across_batches(spark, both_routes):
+    series = [[float(step * step % 11) for step in range(1, end)] for end in (8, 2, 31, 6)]
+    rows = [row for turbine, powers in enumerate(series, 1) for row in hourly(powers, turbine)]
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        smoothed = smoothed_power(frame(spark, rows[::-1]))
+        levels = column(smoothed, "smoothed_mw")
+    assert "collect_list" not in plan_of(smoothed)
+    assert levels == pytest.approx([v for powers in series for v in smooth(powers)], abs=5.1e-7)
+
+
 @pytest.mark.parametrize("task_rows", ["100000", "1000", "20"])
 def test_clipping_matches_discarding_until_nothing_changes(spark, odd_dataset, task_rows):
     expected = series_of("power_output", odd_dataset)
