@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from gustline.functions.clock import date_of, hours
 from gustline.functions.measures import clamp, is_stopped
 from gustline.learning.holdout import HOLDOUT_DAYS, is_held_out
-from gustline.learning.hours import LOAD, rated_hours
+from gustline.learning.hours import LOAD, of_site_hour, per_site, rated_hours
 from gustline.learning.linear import ridge_prediction
 from gustline.learning.power_curve import PowerCurve, speed_bin
-from gustline.model import DATE, HOUR, PLAUSIBLE_RANGES, POWER, RATED, SITE, SPEED, TURBINE
+from gustline.model import DATE, HOUR, PLAUSIBLE_RANGES, POWER, RATED, SPEED, TURBINE
 from gustline.series import Readings, as_frame, per_turbine
-from gustline.sources.scratch import lookup_table, materialize
+from gustline.series.sizing import scanning_in, tasks_for
+from gustline.sources.scratch import materialize_and_measure
 
 ACTUAL = "actual_power"
 
@@ -33,24 +34,28 @@ def forecast_next_hour(
     last hour. It gains on that because a turbine's own gusts pass while its site's weather stays,
     and because the power curve limits how far output can move in either direction.
     """
-    known = materialize(as_frame(_hours_ahead(rated_hours(readings, register))), "hours")
-    sites = known.groupBy(SITE, HOUR).agg(
-        *(F.avg(name).alias(f"site_{name}") for name in (SPEED, LOAD, "recent_load"))
-    )
-    cases = known.dropna(subset=[POWER, ACTUAL])
-    is_recent = is_held_out(cases, holdout_days)
-    curve = PowerCurve.fit(known.where(~is_recent))
-    cases, features = _with_features(cases.join(lookup_table(sites), [SITE, HOUR], "left"), curve)
-
+    spark, hourly = register.sparkSession, as_frame(_hours_ahead(rated_hours(readings, register)))
+    known, size = materialize_and_measure(hourly, hours=F.count("*"))
     change = (F.col(ACTUAL) - F.col(POWER)) / F.col(RATED)
-    # With these weights the errors count in MW, although the model predicts loads.
-    expected = ridge_prediction(cases.where(~is_recent), features, change, F.pow(RATED, 2), RIDGE)
+    with scanning_in(spark, tasks_for(spark, size["hours"])):
+        is_recent = is_held_out(known.dropna(subset=[POWER, ACTUAL]), holdout_days)
+        curve = PowerCurve.fit(known.where(~is_recent))
+        earlier, features = _with_features(per_site(known.where(~is_recent), _cases), curve)
+        # With these weights the errors count in MW, although the model predicts loads.
+        expected = ridge_prediction(earlier, features, change, F.pow(RATED, 2), RIDGE)
+
+    recent, _ = _with_features(per_site(known.where(is_recent), _cases), curve)
     forecast = clamp(F.col(POWER) + expected * F.col(RATED), *PLAUSIBLE_RANGES[POWER])
     previous = F.col(POWER).alias("previous_power")
-    recent = cases.where(is_recent)
     return recent.select(TURBINE, HOUR, previous, ACTUAL, forecast.alias("forecast_power"))
 
 
+def _cases(known: DataFrame) -> DataFrame:
+    """The hours that have both powers, with the means over all turbines of their site."""
+    means = {f"site_{name}": of_site_hour(F.avg(name)) for name in (SPEED, LOAD, "recent_load")}
+    return known.withColumns(means).dropna(subset=[POWER, ACTUAL])
+
+
 @per_turbine
 def _hours_ahead(hourly: DataFrame) -> DataFrame:
     """Date each hour's measures an hour later, and add that later hour's power, if it has one."""

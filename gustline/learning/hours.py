@@ -61,4 +61,7 @@ def within_site(key: str) -> WindowSpec:
 def of_site_hour(aggregate: Column) -> Column:
     """An aggregate over a row's site in its hour, or null if either is unknown."""
     is_known = F.col(SITE).isNotNull() & F.col(HOUR).isNotNull()
-    return F.when(is_known, aggregate.over(within_site(HOUR)))
+    # In a fixed order, a mean on the edge of a speed bin always falls to the same side.
+    in_order = within_site(HOUR).orderBy(TURBINE)
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.when(is_known, aggregate.over(everything))
