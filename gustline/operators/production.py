@@ -28,6 +28,7 @@ from gustline.operators.summaries import hourly_means
 from gustline.series import (
     Readings,
     aggregate_per_turbine,
+    as_series,
     exact_median,
     join_per_turbine,
     per_turbine,
@@ -121,9 +122,9 @@ def site_power_ramps(readings: Readings, register: DataFrame, min_share: float =
     Only turbines with power in both hours count, so one that falls silent causes no ramp.
     """
     steps = hourly_steps(hourly_means(readings, POWER))
-    sited = join_per_turbine(steps, sited_turbines(rated_turbines(register)))
+    sited = as_series(steps).join(sited_turbines(rated_turbines(register)))
     change = F.sum(POWER) - F.sum("previous_power")
-    ramps = sited.groupBy(SITE, HOUR).agg(
+    ramps = sited.regroup(SITE, HOUR).agg(
         F.count("*").alias("turbine_count"),
         F.sum("previous_power").alias("previous_mw"),
         F.sum(POWER).alias("current_mw"),

@@ -15,8 +15,10 @@ from gustline.series.copies import least_copies
 from gustline.series.core import (
     Readings,
     Series,
+    aggregate_per_hour,
     aggregate_per_turbine,
     as_frame,
+    as_series,
     join_per_turbine,
     per_turbine,
     series_operator,
@@ -33,8 +35,10 @@ __all__ = [
     "Readings",
     "RunningTotal",
     "Series",
+    "aggregate_per_hour",
     "aggregate_per_turbine",
     "as_frame",
+    "as_series",
     "exact_median",
     "join_per_turbine",
     "least_copies",
