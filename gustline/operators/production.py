@@ -33,6 +33,7 @@ from gustline.series import (
     join_per_turbine,
     per_turbine,
 )
+from gustline.series.sizing import spread_if_large, tasks_for
 from gustline.sources.scratch import lookup_table, materialize
 
 LOAD = "load_factor"
@@ -147,17 +148,21 @@ def stoppages(readings: Readings, register: DataFrame) -> DataFrame:
 
     An hour's loss is the mean power of the producing turbines of the same group, 0 without any.
     """
-    hourly = join_per_turbine(hourly_means(readings, SPEED, POWER), register)
+    hourly = as_series(hourly_means(readings, SPEED, POWER)).join(register)
     hourly = hourly.where((F.col(POWER) > 0) | is_stopped())
     # One pass serves both needs: a group's producers merge into one row, each stop keeps its own.
-    stopped_turbine = F.when(F.col(POWER) == 0, F.col(TURBINE)).alias(TURBINE)
-    cells = hourly.groupBy(GROUP, HOUR, stopped_turbine).agg(F.avg(POWER).alias(POWER))
+    hourly = hourly.with_columns({TURBINE: F.when(F.col(POWER) == 0, F.col(TURBINE))})
+    cells = hourly.regroup(GROUP, HOUR, TURBINE).agg(F.avg(POWER).alias(POWER))
     cells = materialize(cells, "stoppages")
-    producing = cells.where(F.col(TURBINE).isNull()).drop(TURBINE)
+    counts = cells.agg(F.count("*"), F.count(TURBINE)).first()
+    cell_tasks, stop_tasks = (tasks_for(cells.sparkSession, count) for count in counts)
+    cells = spread_if_large(cells, cell_tasks, GROUP, HOUR)
+    # Stored means compress so well that Spark would otherwise broadcast millions of them.
+    producing = cells.where(F.col(TURBINE).isNull()).drop(TURBINE).hint("merge")
     stopped = cells.where(F.col(TURBINE).isNotNull()).drop(POWER)
 
     position = F.row_number().over(Window.partitionBy(TURBINE).orderBy(HOUR))
-    losses = stopped.join(producing, [GROUP, HOUR], "left")
+    losses = spread_if_large(stopped.join(producing, [GROUP, HOUR], "left"), stop_tasks, TURBINE)
     runs = losses.withColumn("run", F.col(HOUR) - hours(position)).groupBy(TURBINE, "run")
     return runs.agg(
         F.min(HOUR).alias("stop_start"),
