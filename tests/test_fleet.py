@@ -2,10 +2,12 @@
 
 import pytest
 
+from gustline.operators.cleaning import deduplicate
 from gustline.operators.coverage import silent_turbine_days
 from gustline.operators.gaps import hourly_grid, interpolate_power, reading_gaps, stuck_sensor_runs
 from gustline.operators.production import energy_rollup, level_shifts, site_power_ramps, stoppages
 from gustline.operators.wind import daily_wind_summary, wind_rose
+from gustline.series import Series
 from tests.builders import REGISTER, at, column, frame, hourly, reading
 
 
@@ -20,6 +22,17 @@ def test_the_grid_averages_within_an_hour_and_skips_dates_without_readings(spark
     assert column(grid, "power_output", ["hour_start"]) == [2.0] * 46 + [5.0] * 2
 
 
+def test_the_grid_carries_power_over_midnight_and_over_hours_without_any(spark, both_routes):
+    powers = {0: None, 3: 1.0, 3.25: None, 3.5: 3.0, 23: 4.0, 25: None, 26: 5.0}
+    rows = [*(reading(hour, power) for hour, power in powers.items()), reading(9, None, turbine=2)]
+    grid = hourly_grid(deduplicate(Series.of(frame(spark, rows)))).frame()
+    filled, counts = [2.0] * 23 + [4.0] * 3 + [5.0] * 22, {3: 2, 23: 1, 26: 1}
+    assert sorted(grid.collect()) == [
+        *((1, at(hour), counts.get(hour, 0), power) for hour, power in enumerate(filled)),
+        *((2, at(hour), 0, None) for hour in range(24)),
+    ]
+
+
 def test_interpolation_goes_by_elapsed_time_not_by_rows(spark, both_routes):
     rows = [reading(0, None), reading(1, 1.0), reading(2, None), reading(5, 5.0), reading(9, None)]
     assert column(interpolate_power(frame(spark, rows)), "estimated_power") == [1.0, 2.0, 5.0]
